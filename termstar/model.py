@@ -1,0 +1,198 @@
+"""The warehouse's tables: their columns, types and constraints.
+
+Cleaning, validation, storage and the integrity checks are all driven by these declarations.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+AMOUNT = "decimal(12,2)"
+TOTAL = "decimal(22,2)"
+LOAD_TIME = "created_at"
+
+# No payment names its enrolment. The two meet on the account: one student in one course.
+ACCOUNT = ("student_id", "course_id")
+
+
+@dataclass(frozen=True)
+class Field:
+    """One column. ``max_length`` counts code points."""
+
+    name: str
+    sql_type: str
+    required: bool = False
+    max_length: int | None = None
+
+    @property
+    def raw_type(self) -> str:
+        """The type in an extract, where dates and amounts are still text."""
+        return "string" if self.sql_type in ("date", AMOUNT) else self.sql_type
+
+
+@dataclass(frozen=True)
+class Table:
+    """One table. Where it has a key, that is its first field.
+
+    ``unique`` names a further column without repeats. The table refers to each of its ``parents``
+    by a column named like that parent's key. ``year`` is the SQL expression that its files are
+    partitioned by, and a ``stamped`` table also stores the time at which each row was loaded.
+    """
+
+    name: str
+    fields: tuple[Field, ...]
+    unique: str | None = None
+    parents: tuple[Table, ...] = ()
+    year: str | None = None
+    stamped: bool = False
+
+    @property
+    def key(self) -> str:
+        return self.fields[0].name
+
+    @property
+    def columns(self) -> list[str]:
+        return [field.name for field in self.fields]
+
+    @property
+    def attributes(self) -> list[str]:
+        """All columns but the key."""
+        return self.columns[1:]
+
+    @property
+    def stored_fields(self) -> tuple[Field, ...]:
+        return (*self.fields, Field(LOAD_TIME, "timestamp_ntz")) if self.stamped else self.fields
+
+    @property
+    def schema(self) -> str:
+        return ", ".join(f"{field.name} {field.sql_type}" for field in self.stored_fields)
+
+    @property
+    def raw_schema(self) -> str:
+        return ", ".join(f"{field.name} {field.raw_type}" for field in self.fields)
+
+    def columns_of_type(self, sql_type: str) -> list[str]:
+        return [field.name for field in self.fields if field.sql_type == sql_type]
+
+
+def plain_fields(**sql_types: str) -> tuple[Field, ...]:
+    """Fields without constraints, for tables that the jobs derive themselves."""
+    return tuple(Field(name, sql_type) for name, sql_type in sql_types.items())
+
+
+STUDENTS = Table(
+    "students",
+    (
+        Field("student_id", "bigint", required=True),
+        Field("first_name", "string", required=True, max_length=100),
+        Field("last_name", "string", required=True, max_length=100),
+        Field("date_of_birth", "date"),
+        Field("gender", "string", max_length=20),
+        Field("country", "string", max_length=100),
+    ),
+    stamped=True,
+)
+
+COURSES = Table(
+    "courses",
+    (
+        Field("course_id", "bigint", required=True),
+        Field("course_code", "string", required=True, max_length=20),
+        Field("course_name", "string", required=True, max_length=255),
+        Field("department", "string", max_length=100),
+        Field("credit_points", "int"),
+        Field("level", "string", max_length=50),
+    ),
+    unique="course_code",
+    stamped=True,
+)
+
+ENROLMENTS = Table(
+    "enrolments",
+    (
+        Field("enrolment_id", "bigint", required=True),
+        Field("student_id", "bigint", required=True),
+        Field("course_id", "bigint", required=True),
+        Field("enrolment_date", "date", required=True),
+        Field("semester", "string", required=True, max_length=20),
+        Field("status", "string", required=True, max_length=20),
+    ),
+    parents=(STUDENTS, COURSES),
+    year="year(enrolment_date)",
+)
+
+PAYMENTS = Table(
+    "payments",
+    (
+        Field("payment_id", "bigint", required=True),
+        Field("student_id", "bigint", required=True),
+        Field("course_id", "bigint", required=True),
+        Field("payment_date", "date", required=True),
+        Field("amount", AMOUNT, required=True),
+        Field("payment_method", "string", max_length=50),
+    ),
+    parents=(STUDENTS, COURSES),
+    year="year(payment_date)",
+)
+
+DIM_DATE = Table(
+    "dim_date",
+    (
+        Field("date_key", "int", required=True),
+        Field("date_actual", "date", required=True),
+        Field("day", "int"),
+        Field("month", "int"),
+        Field("year", "int"),
+        Field("month_name", "string", max_length=20),
+        Field("quarter", "int"),
+    ),
+)
+
+DIM_STUDENT = Table(
+    "dim_student",
+    (
+        Field("student_key", "bigint", required=True),
+        Field("student_id", "bigint", required=True),
+        Field("full_name", "string", max_length=255),
+        Field("gender", "string", max_length=20),
+        Field("country", "string", max_length=100),
+    ),
+    unique="student_id",
+)
+
+DIM_COURSE = Table(
+    "dim_course",
+    (
+        Field("course_key", "bigint", required=True),
+        Field("course_id", "bigint", required=True),
+        Field("course_code", "string", max_length=20),
+        Field("course_name", "string", max_length=255),
+        Field("department", "string", max_length=100),
+        Field("credit_points", "int"),
+        Field("level", "string", max_length=50),
+    ),
+    unique="course_id",
+)
+
+FACT_ENROLMENTS = Table(
+    "fact_enrolments",
+    (
+        Field("fact_enrolment_id", "bigint", required=True),
+        Field("student_key", "bigint", required=True),
+        Field("course_key", "bigint", required=True),
+        Field("date_key", "int", required=True),
+        Field("enrolment_id", "bigint", required=True),
+        Field("payment_id", "bigint"),
+        Field("student_id", "bigint", required=True),
+        Field("course_id", "bigint", required=True),
+        Field("payment_amount", AMOUNT),
+        Field("enrolment_status", "string", max_length=20),
+        Field("semester", "string", max_length=20),
+    ),
+    parents=(DIM_STUDENT, DIM_COURSE, DIM_DATE),
+    year="date_key div 10000",
+)
+
+NORMALISED_TABLES = (STUDENTS, COURSES, ENROLMENTS, PAYMENTS)
+STAR_TABLES = (DIM_DATE, DIM_STUDENT, DIM_COURSE, FACT_ENROLMENTS)
+WAREHOUSE_TABLES = NORMALISED_TABLES + STAR_TABLES
