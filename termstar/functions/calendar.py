@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_SEMESTER = "[0-9]{4}S[12]"
+
 
 def date_key(column: str) -> Column:
     """A date as the integer yyyymmdd."""
@@ -27,7 +31,14 @@ def date_attributes(column: str) -> list[Column]:
 def semester_index(column: str) -> Column:
     """Semesters since year 0 for a label such as ``2021S2``; null for any other spelling."""
     return F.expr(
-        rf"""CASE WHEN {column} RLIKE r'\A[0-9]{{4}}S[12]\z'
+        rf"""CASE WHEN {column} RLIKE r'\A{_SEMESTER}\z'
             THEN int(left({column}, 4)) * 2 + int(right({column}, 1)) - 1
         END"""
     )
+
+
+def index_of_semester(label: str) -> int:
+    """``semester_index`` of one label."""
+    if not re.fullmatch(_SEMESTER, label):
+        raise ValueError(f"a semester is written like 2021S2, not like {label!r}")
+    return int(label[:4]) * 2 + int(label[-1]) - 1

@@ -14,6 +14,12 @@ from termstar.sources.extracts import Records
 from termstar.sources.scratch import Scratch
 
 
+def timetables(enrolments: DataFrame) -> DataFrame:
+    """Each student's different ``courses`` in each semester: at most the catalogue."""
+    courses = F.collect_set("course_id").alias("courses")
+    return enrolments.groupBy("student_id", "semester").agg(courses)
+
+
 def course_popularity(records: Records) -> DataFrame:
     """All courses ranked by their number of different students, overall and in their department.
 
@@ -92,10 +98,7 @@ def retakes(records: Records, scratch: Scratch) -> DataFrame:
 
 def course_pairs(records: Records) -> DataFrame:
     """The students that two courses share in a semester, and their share of both classes."""
-    timetables = records.enrolments.groupBy("semester", "student_id").agg(
-        F.collect_set("course_id").alias("courses")
-    )
-    return count_together(timetables, "courses", ["semester"]).selectExpr(
+    return count_together(timetables(records.enrolments), "courses", ["semester"]).selectExpr(
         "semester",
         "item_a AS course_a",
         "item_b AS course_b",
