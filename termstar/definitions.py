@@ -6,14 +6,14 @@ take the most literal route, such as listing every pair, and share no code with
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from importlib.resources import files
 
-_PACKAGE = files("termstar")
 
-
-def definition(package: str, name: str) -> str:
-    """The statement in ``<package>/sql/<name>.sql``, ready to run."""
-    return with_shared_tables(_read(package, "sql", f"{name}.sql"))
+def definition_of(query: Callable[..., object]) -> str:
+    """The statement in ``sql/<the query's name>.sql`` beside the query's code, ready to run."""
+    package = query.__module__.rpartition(".")[0]
+    return with_shared_tables(_read(package, query.__name__))
 
 
 def with_shared_tables(statement: str) -> str:
@@ -22,11 +22,11 @@ def with_shared_tables(statement: str) -> str:
     These come in three sets, named with the suffix of their extract: none for the first, ``_next``
     for the later one and ``_csv`` for the CSV delivery.
     """
-    extract_tables = _read("sql", "extract_tables.sql")
-    shared = [_read("sql", "csv_tables.sql")]
+    extract_tables = _read(__package__, "extract_tables")
+    shared = [_read(__package__, "csv_tables")]
     shared += [extract_tables.replace("$suffix", suffix) for suffix in ("", "_next", "_csv")]
     return f"WITH {', '.join(shared)} SELECT * FROM (\n{statement})"
 
 
-def _read(*path: str) -> str:
-    return _PACKAGE.joinpath("/".join(path)).read_text(encoding="utf-8")
+def _read(package: str, name: str) -> str:
+    return (files(package) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
