@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termstar.model import ENROLMENTS
 from termstar.operators.changes import differing_columns, old_and_new
 from termstar.operators.frames import union_labelled
 from termstar.operators.joins import sharing_keys
 from termstar.plans.dimensions import course_members, student_members
 from termstar.sources.extracts import Records
+from termstar.tables import ENROLMENTS
 
 
 def dimension_drift(first: Records, later: Records) -> DataFrame:

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from termstar import matching
 from termstar.functions.money import times, total
-from termstar.model import ACCOUNT, TOTAL
 from termstar.operators.frames import union_all
 from termstar.operators.joins import look_up
 from termstar.sources.extracts import Records
+from termstar.tables import ACCOUNT, TOTAL
 
 # Equal charges at most this many days apart look like one charge taken twice.
 REPEAT_GAP_DAYS = 3

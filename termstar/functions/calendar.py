@@ -23,7 +23,7 @@ def date_attributes(column: str) -> list[Column]:
         F.dayofmonth(column).alias("day"),
         F.month(column).alias("month"),
         F.year(column).alias("year"),
-        F.date_format(column, "MMM").alias("month_name"),
+        F.monthname(column).alias("month_name"),
         F.quarter(column).alias("quarter"),
     ]
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from termstar.model import AMOUNT
+from termstar.tables import AMOUNT
 
 # Spellings of "no value" that spreadsheets and data tools write. Case and spaces count.
 MISSING_MARKERS = (

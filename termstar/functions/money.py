@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from termstar.model import TOTAL
+from termstar.tables import TOTAL
 
 
 def total(amount: Column | str) -> Column:

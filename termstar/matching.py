@@ -12,21 +12,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termstar.functions.money import or_zero, times
-from termstar.model import ACCOUNT, AMOUNT
 from termstar.operators.dedupe import least_per_key
 from termstar.operators.joins import look_up
 from termstar.operators.range_join import left_join_on_or_after
 from termstar.operators.timeline import aggregate_as_of
+from termstar.tables import ACCOUNT, AMOUNT
 
 
-def fact_rows(enrolments: DataFrame, payments: DataFrame, *payment_columns: str) -> DataFrame:
+def fact_rows(enrolments: DataFrame, payments: DataFrame, *also_equal: str) -> DataFrame:
     """Each enrolment once per matching payment, with ``payment_id`` and ``payment_amount``.
 
-    Its ``status`` becomes ``enrolment_status``. Further ``payment_columns`` are carried along.
+    Its ``status`` becomes ``enrolment_status``. ``also_equal`` names further columns in which the
+    two must agree.
     """
-    paid = payments.select(*ACCOUNT, "payment_date", "payment_id", "amount", *payment_columns)
+    keys = [*ACCOUNT, *also_equal]
+    paid = payments.select(*keys, "payment_date", "payment_id", "amount")
     return (
-        left_join_on_or_after(enrolments, paid, ACCOUNT, "enrolment_date", "payment_date")
+        left_join_on_or_after(enrolments, paid, keys, "enrolment_date", "payment_date")
         .withColumn("payment_amount", F.expr(f"CAST(coalesce(amount, 0) AS {AMOUNT})"))
         .withColumnRenamed("status", "enrolment_status")
         .drop("payment_date", "amount")

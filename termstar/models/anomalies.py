@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termstar import matching
-from termstar.model import ACCOUNT, TOTAL
 from termstar.operators.joins import look_up
 from termstar.sources.extracts import Records
 from termstar.sources.scratch import Scratch
+from termstar.tables import ACCOUNT, TOTAL
 
 # Peers count as having this many further payments, spread over the bands as all payments are.
 PRIOR_PAYMENTS = 20

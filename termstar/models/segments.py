@@ -68,7 +68,8 @@ def _standard_position(profiles: DataFrame) -> Column:
 
 def _best_model(points: DataFrame) -> KMeansModel:
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=SEGMENTS, seed=seed, weightCol="students", maxIter=100, tol=1e-2).fit(points)
+        k_means = KMeans(k=SEGMENTS, seed=seed, weightCol="students", maxIter=100, tol=1e-2)
+        return k_means.fit(points)
 
-    models = side_by_side(points.sparkSession, fit, SEEDS)
+    models = side_by_side(points.sparkSession, fit, SEEDS).values()
     return min(models, key=lambda model: model.summary.trainingCost)

@@ -44,9 +44,9 @@ def is_lopsided(rows: DataFrame, key: str) -> bool:
     Reads only that column, and shuffles one count per task instead of the rows.
     """
     tasks = shuffle_partitions(rows.sparkSession)
-    loads = rows.where(f"{key} IS NOT NULL").groupBy(F.expr(f"pmod(hash({key}), {tasks})")).count()
-    largest, all_rows = loads.agg(F.max("count"), F.sum("count")).first()
-    return all_rows is not None and largest > max(LOPSIDED_ROWS, LOPSIDED_FACTOR * all_rows / tasks)
+    task = F.pmod(F.hash(key), F.lit(tasks))
+    loads = dict(rows.where(F.isnotnull(key)).groupBy(task).count().collect()).values()
+    return max(loads, default=0) > max(LOPSIDED_ROWS, LOPSIDED_FACTOR * sum(loads) / tasks)
 
 
 def _position(keys: Sequence[Column | str], order: Sequence[str]) -> Column:

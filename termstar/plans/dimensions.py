@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termstar.functions.calendar import date_attributes
-from termstar.model import DIM_COURSE, DIM_DATE, DIM_STUDENT, Table
 from termstar.operators.changes import absent_rows
 from termstar.operators.numbering import number_rows
 from termstar.session import side_by_side
 from termstar.sources.extracts import Records
 from termstar.sources.scratch import Scratch
 from termstar.sources.store import Draft, Snapshot, TableStore
+from termstar.tables import DIM_COURSE, DIM_DATE, DIM_STUDENT, Table
 
 
 def student_members(records: Records) -> DataFrame:

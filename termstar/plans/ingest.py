@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termstar.model import AMOUNT, NORMALISED_TABLES, STUDENTS, TOTAL, Field, Table, plain_fields
 from termstar.operators.frames import union_labelled
 from termstar.plans.normalised import require_none
 from termstar.quality.acceptance import cleaned_rows
@@ -13,6 +12,7 @@ from termstar.session import side_by_side
 from termstar.sources.csv_delivery import lines_of, parse_lines
 from termstar.sources.extracts import Records
 from termstar.sources.store import Draft, Snapshot, TableStore
+from termstar.tables import AMOUNT, NORMALISED_TABLES, STUDENTS, TOTAL, Field, Table, plain_fields
 
 _FILE_NAME = Field("file_name", "string")
 

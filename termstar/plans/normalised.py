@@ -7,13 +7,19 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termstar.model import NORMALISED_TABLES, Table
 from termstar.operators.changes import old_and_new
 from termstar.operators.frames import union_labelled
-from termstar.quality.acceptance import judge, kept_rows, quarantine_of
+from termstar.quality.acceptance import (
+    judge_references,
+    judge_values_and_keys,
+    kept_rows,
+    quarantine_of,
+    with_raw_text,
+)
 from termstar.session import side_by_side
 from termstar.sources.extracts import Records
 from termstar.sources.store import Draft, Snapshot, TableStore
+from termstar.tables import NORMALISED_TABLES, Table
 
 
 class RejectedRowsError(ValueError):
@@ -54,14 +60,20 @@ def replace_normalised(
     the extract, also to a parent that is not being stored. If ``strict``, any rejected row raises
     ``RejectedRowsError``.
     """
-    parents = Records(
-        lambda table: draft.read(table) if table in tables else kept_rows(extract[table], table)
-    )
+
+    def judge(table: Table) -> DataFrame:
+        return judge_values_and_keys(extract[table], table)
+
+    def accepted_parent(table: Table) -> DataFrame:
+        return draft.read(table) if table in tables else kept_rows(extract[table], table)
+
+    judged = side_by_side(draft.spark, judge, tables)
+    parents = Records(accepted_parent)
 
     def replace(table: Table) -> None:
         draft.clear(table)
         draft.clear(quarantine_of(table))
-        append_judged(draft, table, judge(extract[table], table, parents))
+        append_judged(draft, table, judge_references(judged[table], table, parents))
 
     side_by_side(draft.spark, replace, [table for table in tables if not table.parents])
     side_by_side(draft.spark, replace, [table for table in tables if table.parents])
@@ -71,7 +83,8 @@ def replace_normalised(
 
 def append_judged(draft: Draft, table: Table, judged: DataFrame) -> None:
     """Add the rows without a ``reason`` to the table and the others to its quarantine."""
-    draft.append_split(table, quarantine_of(table), judged, F.expr("reason IS NOT NULL"))
+    rows = with_raw_text(judged, table)
+    draft.append_split(table, quarantine_of(table), rows, F.isnotnull("reason"))
 
 
 def rejected_rows(snapshot: Snapshot, tables: Sequence[Table] = NORMALISED_TABLES) -> DataFrame:

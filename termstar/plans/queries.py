@@ -13,7 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termstar.functions.money import total
-from termstar.model import (
+from termstar.operators.frames import union_labelled
+from termstar.plans import dimensions, facts, ingest, merging, normalised, refresh, warehouse
+from termstar.quality.acceptance import read_accepted, read_later_accepted
+from termstar.quality.integrity import star_violations
+from termstar.sources.csv_delivery import read_line_archive
+from termstar.sources.extracts import read_extract, read_later_extract
+from termstar.sources.scratch import Scratch
+from termstar.sources.store import TableStore
+from termstar.tables import (
     COURSES,
     DIM_COURSE,
     DIM_DATE,
@@ -25,14 +33,6 @@ from termstar.model import (
     TOTAL,
     Table,
 )
-from termstar.operators.frames import union_labelled
-from termstar.plans import dimensions, facts, ingest, merging, normalised, refresh, warehouse
-from termstar.quality.acceptance import read_accepted, read_later_accepted
-from termstar.quality.integrity import star_violations
-from termstar.sources.csv_delivery import read_line_archive
-from termstar.sources.extracts import read_extract, read_later_extract
-from termstar.sources.scratch import Scratch
-from termstar.sources.store import TableStore
 
 FIRST_EXTRACT_DATE = date(2023, 12, 31)
 LATER_EXTRACT_DATE = date(2024, 6, 30)
@@ -56,7 +56,7 @@ def warehouse_run_from_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def warehouse_rerun(spark: SparkSession, folder: str) -> DataFrame:
     """Table sizes and totals after loading the first extract, the later one, and that one again."""
-    store = TableStore.empty(spark)
+    store = TableStore.temporary(spark)
     later = read_later_extract(spark, folder)
     runs = {
         run: warehouse.load_warehouse(store, extract)
@@ -67,7 +67,7 @@ def warehouse_rerun(spark: SparkSession, folder: str) -> DataFrame:
 
 def warehouse_restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     """A recovery drill: what readers see before a run, after it stops midway, and after restart."""
-    store = TableStore.empty(spark)
+    store = TableStore.temporary(spark)
     later, run_id = read_later_extract(spark, folder), LATER_EXTRACT_DATE.isoformat()
     stages = {"before": warehouse.load_warehouse(store, read_extract(spark, folder))}
     with suppress(warehouse.RunStopped):
@@ -94,14 +94,14 @@ def warehouse_restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_star_integrity(spark: SparkSession, folder: str) -> DataFrame:
     """Load the first extract, and count the rows that break each of the star's constraints."""
-    star = warehouse.load_warehouse(TableStore.empty(spark), read_extract(spark, folder))
+    star = warehouse.load_warehouse(TableStore.temporary(spark), read_extract(spark, folder))
     return star_violations(star)
 
 
 def csv_extract_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest an archived CSV delivery into typed tables, and account for every file."""
     lines = read_line_archive(spark, folder)
-    return ingest.file_accounts(ingest.ingest_delivery(TableStore.empty(spark), lines), lines)
+    return ingest.file_accounts(ingest.ingest_delivery(TableStore.temporary(spark), lines), lines)
 
 
 def csv_students_optional_column(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,7 +111,7 @@ def csv_students_optional_column(spark: SparkSession, folder: str) -> DataFrame:
 
 def normalised_full_reload(spark: SparkSession, folder: str) -> DataFrame:
     """What replacing the normalised tables with the later extract adds, removes and changes."""
-    store = TableStore.empty(spark)
+    store = TableStore.temporary(spark)
     before = normalised.load_normalised(store, read_extract(spark, folder))
     after = normalised.load_normalised(store, read_later_extract(spark, folder))
     return normalised.reload_summary(before, after)
@@ -139,13 +139,13 @@ def load_payments(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Every row that the load of the first extract rejects, with the reason."""
-    loaded = normalised.load_normalised(TableStore.empty(spark), read_extract(spark, folder))
+    loaded = normalised.load_normalised(TableStore.temporary(spark), read_extract(spark, folder))
     return normalised.rejected_rows(loaded)
 
 
 def quarantine_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Which quarantined rows the later extract's students and courses set free."""
-    store = TableStore.empty(spark)
+    store = TableStore.temporary(spark)
     before = normalised.load_normalised(store, read_extract(spark, folder))
     after = refresh.replay_quarantine(store, read_later_accepted(spark, folder))
     return refresh.replay_outcomes(before, after)
@@ -183,7 +183,7 @@ def dim_course_insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_student_history(spark: SparkSession, folder: str) -> DataFrame:
     """Dated versions of each student, recording the changes that the dimension ignores."""
-    store = TableStore.empty(spark)
+    store = TableStore.temporary(spark)
     extracts = {
         FIRST_EXTRACT_DATE: read_accepted(spark, folder),
         LATER_EXTRACT_DATE: read_later_accepted(spark, folder),
@@ -198,13 +198,13 @@ def dim_student_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_enrolments_build(spark: SparkSession, folder: str) -> DataFrame:
     """The fact of the first extract, with its dimension keys."""
-    star = warehouse.load_star(TableStore.empty(spark), read_accepted(spark, folder))
+    star = warehouse.load_star(TableStore.temporary(spark), read_accepted(spark, folder))
     return star.read(FACT_ENROLMENTS)
 
 
 def fact_enrolments_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     """The fact rebuilt from the later extract, against dimensions that keep their first values."""
-    store = TableStore.empty(spark)
+    store = TableStore.temporary(spark)
     warehouse.load_star(store, read_accepted(spark, folder))
     star = warehouse.load_star(store, read_later_accepted(spark, folder))
     return facts.fact_with_dimensions(star).select(
@@ -224,14 +224,14 @@ def fact_enrolments_rebuild(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_one_row_per_enrolment(spark: SparkSession, folder: str) -> DataFrame:
     """A stored fact with exactly one row per enrolment, counting each payment at most once."""
-    draft = TableStore.empty(spark).draft()
+    draft = TableStore.temporary(spark).draft()
     draft.replace(facts.FACT_PER_ENROLMENT, facts.fact_per_enrolment(read_accepted(spark, folder)))
     return draft.publish().read(facts.FACT_PER_ENROLMENT)
 
 
 def fact_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Each semester's fact rows and revenue before and after merging in the later extract."""
-    store = TableStore.empty(spark)
+    store = TableStore.temporary(spark)
     before = warehouse.load_warehouse(store, read_extract(spark, folder))
     after = refresh.refresh_warehouse(store, read_later_accepted(spark, folder))
     return _before_and_after(
@@ -241,7 +241,7 @@ def fact_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def payments_append_new(spark: SparkSession, folder: str) -> DataFrame:
     """The months that the later extract's new payments restate. It is offered twice, harmlessly."""
-    store = TableStore.empty(spark)
+    store = TableStore.temporary(spark)
     first = read_accepted(spark, folder).payments
     ledgers = []
     with Scratch(spark) as scratch:
@@ -265,7 +265,7 @@ def payments_append_new(spark: SparkSession, folder: str) -> DataFrame:
 
 def enrolments_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The stored enrolments after merging in the later extract, with what happened to each."""
-    store = TableStore.empty(spark)
+    store = TableStore.temporary(spark)
     draft = store.draft()
     draft.replace(ENROLMENTS, read_accepted(spark, folder).enrolments)
     draft.publish()
@@ -280,17 +280,17 @@ def enrolments_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _load_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    store = TableStore.empty(spark)
+    store = TableStore.temporary(spark)
     return normalised.load_normalised(store, read_extract(spark, folder), [table]).records()[table]
 
 
 def _build_dimension(spark: SparkSession, folder: str, dimension: Table) -> DataFrame:
-    store = TableStore.empty(spark)
+    store = TableStore.temporary(spark)
     return dimensions.load_dimension(store, dimension, read_accepted(spark, folder)).read(dimension)
 
 
 def _grow_dimension(spark: SparkSession, folder: str, dimension: Table) -> DataFrame:
-    store = TableStore.empty(spark)
+    store = TableStore.temporary(spark)
     before = dimensions.load_dimension(store, dimension, read_accepted(spark, folder))
     after = dimensions.load_dimension(store, dimension, read_later_accepted(spark, folder))
     return dimensions.dimension_growth(before, after, dimension)

@@ -6,34 +6,31 @@ new course has taken over its code: codes are unique within an extract, not acro
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termstar.model import (
-    ACCOUNT,
-    COURSES,
-    ENROLMENTS,
-    FACT_ENROLMENTS,
-    NORMALISED_TABLES,
-    PAYMENTS,
-    STUDENTS,
-    Table,
-)
 from termstar.operators.frames import union_all, union_labelled
 from termstar.operators.joins import sharing_keys
 from termstar.operators.numbering import number_rows
 from termstar.plans.dimensions import extend_dimensions, highest_key
 from termstar.plans.facts import keyed_fact_rows
 from termstar.plans.merging import append_absent, replace_keys, upsert
-from termstar.plans.normalised import append_judged
 from termstar.quality.acceptance import judge_references, quarantine_of, unknown_parent_reason
+from termstar.quality.integrity import require_sound_star
 from termstar.session import side_by_side
 from termstar.sources.extracts import Records
 from termstar.sources.scratch import Scratch
 from termstar.sources.store import Draft, Snapshot, TableStore
-
-_PARENT_TABLES = (STUDENTS, COURSES)
-_CHILD_TABLES = (ENROLMENTS, PAYMENTS)
+from termstar.tables import (
+    ACCOUNT,
+    CHILD_TABLES,
+    FACT_ENROLMENTS,
+    NORMALISED_TABLES,
+    PARENT_TABLES,
+    Table,
+)
 
 
 def refresh_warehouse(store: TableStore, later: Records) -> Snapshot:
@@ -48,31 +45,43 @@ def refresh_warehouse(store: TableStore, later: Records) -> Snapshot:
         def merge(table: Table) -> DataFrame:
             return upsert(draft, table, later[table], scratch).where("action != 'unchanged'")
 
-        changes = dict(zip(NORMALISED_TABLES, side_by_side(store.spark, merge, NORMALISED_TABLES)))
+        changes = side_by_side(store.spark, merge, NORMALISED_TABLES)
         if union_all(rows.select("action") for rows in changes.values()).isEmpty():
             return store.current()
 
         extend_dimensions(draft, Records(lambda table: changes[table].select("new.*")))
-        accounts = union_all(_accounts(changes[table]) for table in _CHILD_TABLES).distinct()
-        _redo_accounts(draft, scratch.keep(accounts), scratch)
+        _redo_accounts(draft, (_both_versions(changes[table]) for table in CHILD_TABLES), scratch)
     return draft.publish()
 
 
 def replay_quarantine(store: TableStore, later: Records) -> Snapshot:
     """Add the later records' new students and courses, and release the rows that waited for them.
 
-    Rows that were quarantined for any other reason stay where they are.
+    Rows that were quarantined for any other reason stay where they are. A released row gives way to
+    one that has been stored under its id meanwhile. If the store has a star, that follows suit.
     """
     draft = store.draft()
-    side_by_side(store.spark, lambda table: append_absent(draft, table, later[table]), _PARENT_TABLES)
 
-    def replay(table: Table) -> None:
-        held = draft.read(quarantine_of(table))
-        retried = held.withColumn("reason", F.expr(f"if({_waits_for_parent(table)}, NULL, reason)"))
-        draft.clear(quarantine_of(table))
-        append_judged(draft, table, judge_references(retried, table, draft.records()))
+    def add_new(table: Table) -> None:
+        append_absent(draft, table, later[table])
+
+    side_by_side(store.spark, add_new, PARENT_TABLES)
+    with Scratch(store.spark) as scratch:
 
-    side_by_side(store.spark, replay, _CHILD_TABLES)
+        def release(table: Table) -> DataFrame:
+            other_reason = F.expr(f"if({_waits_for_parent(table)}, NULL, reason)")
+            held = draft.read(quarantine_of(table)).withColumn("reason", other_reason)
+            retried = scratch.keep(judge_references(held, table, draft.records()))
+            released = retried.where("reason IS NULL")
+            draft.replace(quarantine_of(table), retried.where("reason IS NOT NULL"))
+            append_absent(draft, table, released)
+            return released
+
+        released = side_by_side(store.spark, release, CHILD_TABLES)
+        if draft.holds(FACT_ENROLMENTS):
+            stored = draft.records()
+            extend_dimensions(draft, Records(lambda table: released.get(table, stored[table])))
+            _redo_accounts(draft, released.values(), scratch)
     return draft.publish()
 
 
@@ -87,16 +96,18 @@ def replay_outcomes(before: Snapshot, after: Snapshot) -> DataFrame:
             f"{table.key} AS row_id", *ACCOUNT, "coalesce(reason, 'released') AS outcome"
         )
 
-    return union_labelled("table_name", {table.name: outcomes(table) for table in _CHILD_TABLES})
+    return union_labelled("table_name", {table.name: outcomes(table) for table in CHILD_TABLES})
 
 
-def _accounts(changes: DataFrame) -> DataFrame:
-    """The accounts that changed rows belong to, and those that they were moved away from."""
+def _both_versions(changes: DataFrame) -> DataFrame:
+    """Changed rows as they are and as they were, since a change may move one between accounts."""
     versions = changes.select(F.explode(F.array("old", "new")).alias("version"))
-    return versions.where("version IS NOT NULL").select("version.*").select(*ACCOUNT)
+    return versions.where("version IS NOT NULL").select("version.*")
 
 
-def _redo_accounts(draft: Draft, accounts: DataFrame, scratch: Scratch) -> None:
+def _redo_accounts(draft: Draft, touched: Iterable[DataFrame], scratch: Scratch) -> None:
+    """Build the fact rows anew for the accounts of the ``touched`` rows, and check the star."""
+    accounts = scratch.keep(union_all(rows.select(*ACCOUNT) for rows in touched).distinct())
     merged = draft.records()
     rows = keyed_fact_rows(
         draft,
@@ -106,6 +117,7 @@ def _redo_accounts(draft: Draft, accounts: DataFrame, scratch: Scratch) -> None:
     after = highest_key(draft, FACT_ENROLMENTS)
     fresh = number_rows(rows, FACT_ENROLMENTS.key, scratch, after=after)
     replace_keys(draft, FACT_ENROLMENTS, accounts, ACCOUNT, fresh)
+    require_sound_star(draft)
 
 
 def _waits_for_parent(table: Table) -> str:

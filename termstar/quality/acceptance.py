@@ -6,8 +6,10 @@
    one code, the lowest id stays.
 4. A kept row is *accepted* if the student and the course that it refers to are accepted.
 
-``accepted`` gives just the surviving rows, lazily. ``judge`` gives every row with its verdict, for
-loads that quarantine the rest.
+``accepted`` gives just the surviving rows, lazily. The ``judge_`` functions give every row with its
+verdict, for loads that quarantine the rest. A rejected row's ``reason`` is the first that applies
+of ``amount_overflow``, ``required``, ``too_long``, ``repeated_id``, ``repeated_code``,
+``unknown_student`` and ``unknown_course``.
 """
 
 from __future__ import annotations
@@ -16,11 +18,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termstar.functions import cleaning
-from termstar.model import AMOUNT, Field, Table, plain_fields
 from termstar.operators.dedupe import is_lopsided, least_per_key, mark_least_per_key
 from termstar.operators.frames import select_once
 from termstar.operators.joins import look_up
 from termstar.sources.extracts import Records, read_extract, read_later_extract
+from termstar.tables import AMOUNT, Field, Table, plain_fields
 
 
 def quarantine_of(table: Table) -> Table:
@@ -80,40 +82,40 @@ def read_later_accepted(spark: SparkSession, folder: str) -> Records:
     return accepted(read_later_extract(spark, folder))
 
 
-def judge(raw: DataFrame, table: Table, parents: Records) -> DataFrame:
-    """Every raw row in the quarantine's columns. ``reason`` is null exactly for accepted rows.
+def judge_values(raw: DataFrame, table: Table) -> DataFrame:
+    """Every raw row in the quarantine's columns, with a ``reason`` if it is not sound.
 
-    Otherwise it is the first that applies of ``amount_overflow``, ``required``, ``too_long``,
-    ``repeated_id``, ``repeated_code``, ``unknown_student`` and ``unknown_course``.
+    ``raw`` is null wherever the cleaned values spell it, which keeps it out of later shuffles for
+    nearly all rows. ``with_raw_text`` fills it in again.
     """
-    rows = judge_values(raw, table)
-    lopsided = is_lopsided(raw, table.key)
-    rows = _reject_repeats(rows, table.key, table.attributes, "repeated_id", lopsided)
-    if table.unique:
-        rows = _reject_repeats(rows, table.unique, [table.key], "repeated_code", lopsided=True)
-    return judge_references(rows, table, parents)
-
-
-def judge_values(raw: DataFrame, table: Table) -> DataFrame:
-    """Every raw row in the quarantine's columns, with a ``reason`` if it is not sound."""
-    as_text = ", ".join(f"string({name}) AS {name}" for name in table.columns)
-    complete = raw.withColumns(
-        {
-            field.name: F.lit(None).cast("string")
-            for field in table.fields
-            if not field.required and field.name not in raw.columns
-        }
+    types = dict(raw.dtypes)
+    sent = {name: f"_sent_{name}" for name in table.columns if name in types}
+    rows = cleaned_rows(raw, table, *(F.col(name).alias(copy) for name, copy in sent.items()))
+    respelt = " OR ".join(
+        f"{copy} IS DISTINCT FROM CAST({name} AS {types[name]})" for name, copy in sent.items()
     )
+    as_sent = _as_text({name: sent.get(name, "NULL") for name in table.columns})
     overflows = F.lit(False)
     for name in table.columns_of_type(AMOUNT):
-        overflows |= F.col(name).isNull() & cleaning.is_number(f"raw.{name}")
+        overflows |= F.isnull(name) & cleaning.is_number(f"string({sent[name]})")
     reason = (
         F.when(overflows, "amount_overflow")
         .when(F.expr(_lacks_required(table)), "required")
         .when(F.expr(_has_long_text(table)), "too_long")
     )
-    rows = cleaned_rows(complete, table, F.expr(f"struct({as_text}) AS raw"))
-    return rows.withColumn("reason", reason)
+    return rows.select(
+        *table.columns, F.when(F.expr(respelt), as_sent).alias("raw"), reason.alias("reason")
+    )
+
+
+def judge_values_and_keys(raw: DataFrame, table: Table) -> DataFrame:
+    """Like ``judge_values``, with a ``reason`` also for the sound rows that are not kept."""
+    lopsided = is_lopsided(raw, table.key)
+    rows = judge_values(raw, table)
+    rows = _reject_repeats(rows, table.key, table.attributes, "repeated_id", lopsided)
+    if table.unique:
+        rows = _reject_repeats(rows, table.unique, [table.key], "repeated_code", lopsided=True)
+    return rows
 
 
 def judge_references(rows: DataFrame, table: Table, parents: Records) -> DataFrame:
@@ -125,6 +127,17 @@ def judge_references(rows: DataFrame, table: Table, parents: Records) -> DataFra
     return rows
 
 
+def with_raw_text(judged: DataFrame, table: Table) -> DataFrame:
+    """Judged rows with their ``raw`` text, also where cleaning changed no spelling."""
+    unchanged = _as_text({name: name for name in table.columns})
+    return judged.withColumn("raw", F.coalesce("raw", unchanged))
+
+
+def _as_text(values: dict[str, str]) -> Column:
+    texts = ", ".join(f"string({value}) AS {name}" for name, value in values.items())
+    return F.expr(f"struct({texts})")
+
+
 def _reject_repeats(
     rows: DataFrame, key: str, order: list[str], reason: str, lopsided: bool
 ) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termstar.functions import cleaning
-from termstar.model import AMOUNT, COURSES, NORMALISED_TABLES, STUDENTS, Field, Table
 from termstar.operators.frames import union_all, union_labelled
 from termstar.quality.acceptance import kept_rows
 from termstar.sources.extracts import Records
+from termstar.tables import AMOUNT, COURSES, NORMALISED_TABLES, STUDENTS, Field, Table
 
 _PARSERS = {"date": cleaning.to_date, AMOUNT: cleaning.to_amount}
 

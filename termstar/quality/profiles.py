@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termstar.functions import cleaning
-from termstar.model import NORMALISED_TABLES, Field, Table
 from termstar.operators.frames import select_once, union_labelled
 from termstar.session import side_by_side
 from termstar.sources.extracts import Records
 from termstar.sources.store import Snapshot, TableStore
+from termstar.tables import NORMALISED_TABLES, Field, Table
 
 TRUE_NULL = "(null)"
 

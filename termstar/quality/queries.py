@@ -6,17 +6,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termstar.model import COURSES, NORMALISED_TABLES, Table
 from termstar.operators.frames import union_labelled
 from termstar.quality import constraints, profiles
 from termstar.sources.extracts import LATER_SUFFIX, read_extract
 from termstar.sources.store import TableStore
+from termstar.tables import COURSES, NORMALISED_TABLES, Table
 
 
 def clean_missing_markers(spark: SparkSession, folder: str) -> DataFrame:
     """Store the four tables with null for every missing marker, and count the markers found."""
     extract = read_extract(spark, folder)
-    profiles.write_unmarked(TableStore.empty(spark), extract)
+    profiles.write_unmarked(TableStore.temporary(spark), extract)
     return profiles.marker_counts(extract)
 
 

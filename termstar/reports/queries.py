@@ -44,7 +44,7 @@ def course_rank_in_semester(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_suite_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Write the six standard reports after each of two loads, and total the final ones."""
-    warehouse, reports = TableStore.empty(spark), TableStore.empty(spark)
+    warehouse, reports = TableStore.temporary(spark), TableStore.temporary(spark)
     for records in (read_accepted(spark, folder), read_later_accepted(spark, folder)):
         load_star(warehouse, records)
         standard.refresh_reports(warehouse, reports)
@@ -103,7 +103,7 @@ def course_pairs_in_semester(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_students(spark: SparkSession, folder: str) -> DataFrame:
     """Store a student summary per department and semester, and estimate all totals from them."""
-    draft = TableStore.empty(spark).draft()
+    draft = TableStore.temporary(spark).draft()
     draft.replace(sketches.STUDENT_SKETCHES, sketches.student_sketches(read_accepted(spark, folder)))
     return sketches.distinct_students(draft.publish().read(sketches.STUDENT_SKETCHES))
 

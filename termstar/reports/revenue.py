@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from termstar import matching
 from termstar.functions.money import total
-from termstar.model import TOTAL
 from termstar.operators.frames import union_all
 from termstar.operators.joins import look_up
 from termstar.operators.numbering import rank_descending
 from termstar.sources.extracts import Records
 from termstar.sources.scratch import Scratch
+from termstar.tables import TOTAL
 
 
 def booked_versus_received(records: Records) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termstar.functions import cleaning
-from termstar.model import AMOUNT, Table, plain_fields
 from termstar.operators.frames import select_once
 from termstar.operators.joins import look_up
 from termstar.sources.extracts import Records
+from termstar.tables import AMOUNT, Table, plain_fields
 
 # 2**14 HyperLogLog registers: at most 8 KB a summary, and a standard error below 1%.
 REGISTER_BITS = 14

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from termstar import matching
 from termstar.functions.calendar import date_key
 from termstar.functions.money import total
-from termstar.model import DIM_COURSE, FACT_ENROLMENTS, TOTAL, Table, plain_fields
 from termstar.operators.frames import union_labelled
 from termstar.session import side_by_side
 from termstar.sources.extracts import Records
 from termstar.sources.store import Snapshot, TableStore
+from termstar.tables import DIM_COURSE, FACT_ENROLMENTS, TOTAL, Table, plain_fields
 
 TOP_COURSES = 5
 
@@ -74,7 +74,7 @@ def monthly_revenue(facts: Facts) -> DataFrame:
     months = facts.rows.groupBy(
         F.expr("int(date_key div 10000) AS year"), F.expr("int(date_key div 100 % 100) AS month")
     ).agg(total("payment_amount").alias("total_revenue"))
-    month_name = F.expr("date_format(make_date(year, month, 1), 'MMM') AS month_name")
+    month_name = F.expr("monthname(make_date(year, month, 1)) AS month_name")
     return months.select("year", "month", month_name, "total_revenue").orderBy("year", "month")
 
 

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termstar.functions.calendar import semester_index
-from termstar.model import ACCOUNT
 from termstar.operators.cooccurrence import count_together
 from termstar.operators.joins import look_up
 from termstar.operators.numbering import sequence_within
 from termstar.sources.extracts import Records
 from termstar.sources.scratch import Scratch
+from termstar.tables import ACCOUNT
 
 
 def timetables(enrolments: DataFrame) -> DataFrame:

@@ -12,14 +12,16 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-_SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
-
 _SESSION_SETTINGS = {
-    _SPLIT_SKEWED_JOINS: "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Recording a Python call site costs milliseconds for every column expression built.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load compiles a few hundred classes, and a stream the same ones for every batch. These
+    # settings let later steps and restarted streams use them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -29,14 +31,19 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**_SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Give the session those of the settings for which it has made no choice of its own."""
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def prefer_split_joins(spark: SparkSession) -> None:
     """Let Spark split a skewed join even if the next step then needs a shuffle of its own.
 
-    By default Spark keeps a hot key in one task when an aggregate on the same key follows the
-    join. A session that has made its own choice is left alone.
+    By default it keeps a hot key in one task when an aggregate on the same key follows the join.
     """
-    if spark.conf.get(_SPLIT_SKEWED_JOINS, None) is None:
-        spark.conf.set(_SPLIT_SKEWED_JOINS, "true")
+    set_defaults(spark, {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"})
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -45,11 +52,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def side_by_side(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
+) -> dict[Item, Result]:
     """Run ``job`` on all items at once, so that one job's last tasks don't leave cores idle.
 
-    Waits for all of them. Results come in the order of the items; the first failure is raised.
+    Waits for all of them, and then returns each item's result or raises the first failure.
     """
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
-        return [future.result() for future in running]
+        running = {item: pool.submit(inheritable_thread_target(spark)(job), item) for item in items}
+        return {item: future.result() for item, future in running.items()}

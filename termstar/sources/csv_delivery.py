@@ -15,11 +15,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termstar.functions.csv_fields import field_text, split_fields
-from termstar.model import NORMALISED_TABLES, Table
 from termstar.operators.frames import select_once, union_all
 from termstar.operators.joins import look_up
 from termstar.session import prefer_split_joins
 from termstar.sources.files import Files
+from termstar.tables import NORMALISED_TABLES, Table
 
 LINE_ARCHIVE = "csv_lines.parquet"
 

@@ -7,8 +7,8 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termstar.model import COURSES, ENROLMENTS, PAYMENTS, STUDENTS, Table
 from termstar.session import prefer_split_joins
+from termstar.tables import COURSES, ENROLMENTS, PAYMENTS, STUDENTS, Table
 
 LATER_SUFFIX = "_next"
 

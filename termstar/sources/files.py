@@ -54,16 +54,22 @@ class Files:
 
 
 class OwnFolder(Files):
-    """A new, uniquely named folder. It is the only thing this library ever deletes."""
+    """A new, uniquely named folder that lasts at most as long as the Spark application.
+
+    It is the only thing that this library ever deletes.
+    """
 
     def __init__(self, spark: SparkSession, parent: str) -> None:
         super().__init__(spark, parent)
         self._folder = f"{parent.rstrip('/')}/termstar-{uuid.uuid4().hex}"
         self.make_folder(self._folder)
+        self._system.deleteOnExit(self._path(self._folder))
 
     def path(self, name: str) -> str:
         """The path of an entry in this folder."""
         return f"{self._folder}/{name}"
 
     def discard(self) -> None:
-        self._system.delete(self._path(self._folder), True)
+        own = self._path(self._folder)
+        self._system.delete(own, True)
+        self._system.cancelDeleteOnExit(own)

@@ -27,8 +27,8 @@ def shared_folder(spark: SparkSession) -> str:
 class Scratch(OwnFolder):
     """A private working folder inside the shared one.
 
-    In a ``with`` block it is deleted at the end. Otherwise it stays, because a lazy result may
-    still read from it.
+    In a ``with`` block it is deleted at the end of the block. Otherwise it stays until the
+    application ends, because a lazy result may still read from it.
     """
 
     def __init__(self, spark: SparkSession) -> None:

@@ -19,11 +19,11 @@ from urllib.parse import quote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termstar.model import LOAD_TIME, Table
 from termstar.session import prefer_split_joins
 from termstar.sources.extracts import Records
 from termstar.sources.files import Files
 from termstar.sources.scratch import Scratch
+from termstar.tables import LOAD_TIME, Table
 
 _PART = "part"
 _SET_ASIDE = "aside"
@@ -39,8 +39,8 @@ class TableStore:
         self.files = Files(spark, self.root)
 
     @classmethod
-    def empty(cls, spark: SparkSession) -> TableStore:
-        """A new store in the cluster's shared working folder."""
+    def temporary(cls, spark: SparkSession) -> TableStore:
+        """An empty store in the shared working folder. It lasts as long as the application."""
         return cls(spark, Scratch(spark).path("tables"))
 
     def current(self) -> Snapshot:

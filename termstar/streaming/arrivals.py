@@ -7,9 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termstar.model import Table
 from termstar.operators.frames import union_labelled
 from termstar.sources.csv_delivery import located_lines
+from termstar.tables import Table
 
 
 def watch_table(spark: SparkSession, table: Table, folder: str) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from termstar.model import ENROLMENTS, Field, Table, plain_fields
 from termstar.operators.changes import old_and_new, stored_versions
 from termstar.operators.dedupe import least_per_key
 from termstar.plans.ingest import append_records
@@ -15,6 +14,7 @@ from termstar.sources.csv_delivery import number_lines
 from termstar.sources.scratch import Scratch
 from termstar.sources.store import Draft, TableStore
 from termstar.streaming.sink import commit_batches
+from termstar.tables import ENROLMENTS, Field, Table, plain_fields
 
 HEADCOUNT = Table(
     "semester_headcount", plain_fields(semester="string", status="string", enrolments="bigint")

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from termstar import matching
-from termstar.model import ACCOUNT, PAYMENTS, TOTAL, Table, plain_fields
 from termstar.operators.joins import sharing_keys
 from termstar.plans.merging import add_to_totals
 from termstar.plans.normalised import append_judged
@@ -22,6 +21,7 @@ from termstar.sources.scratch import Scratch
 from termstar.sources.store import Draft, TableStore
 from termstar.streaming.arrivals import first_arrivals
 from termstar.streaming.sink import commit_batches
+from termstar.tables import ACCOUNT, PAYMENTS, TOTAL, Table, plain_fields
 
 LEDGER = Table("payment_ledger", PAYMENTS.fields, parents=PAYMENTS.parents)
 

@@ -7,7 +7,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termstar.model import ENROLMENTS, PAYMENTS, STUDENTS, Table
 from termstar.plans.ingest import ingested
 from termstar.quality.acceptance import read_accepted
 from termstar.session import side_by_side
@@ -17,18 +16,19 @@ from termstar.sources.scratch import Scratch
 from termstar.sources.store import TableStore
 from termstar.streaming import enrolments, payments, star
 from termstar.streaming.arrivals import watch_extracts, watch_table
-from _checks.streaming.replay import (
+from termstar.streaming.replay import (
     Landing,
     replay,
     stage_csv_files,
     stage_rows,
     watch_staged_csv_files,
 )
+from termstar.tables import CHILD_TABLES, ENROLMENTS, PAYMENTS, STUDENTS, Table
 
 
 def stream_csv_enrolments_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The typed records of the archived enrolment CSV files, each file ingested exactly once."""
-    store = TableStore.empty(spark)
+    store = TableStore.temporary(spark)
     with Scratch(spark) as scratch:
         lines = lines_of(read_line_archive(spark, folder), ENROLMENTS)
         landing = stage_csv_files(scratch, ENROLMENTS.name, lines)
@@ -43,7 +43,7 @@ def stream_csv_enrolments_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_payments_load(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger of valid payments, each booked once however often it is sent."""
-    store = TableStore.empty(spark)
+    store = TableStore.temporary(spark)
     with Scratch(spark) as scratch:
         known = _static_records(scratch, folder)
         landing, stream = _stream(scratch, folder, PAYMENTS)
@@ -53,7 +53,7 @@ def stream_payments_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_daily_receipts(spark: SparkSession, folder: str) -> DataFrame:
     """Daily totals of payments and refunds per method, however late the rows arrive."""
-    store = TableStore.empty(spark)
+    store = TableStore.temporary(spark)
     with Scratch(spark) as scratch:
         landing, stream = _stream(scratch, folder, PAYMENTS)
         replay(lambda: payments.start_daily_receipts(stream, store), [landing])
@@ -62,7 +62,7 @@ def stream_daily_receipts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_top_courses_per_semester(spark: SparkSession, folder: str) -> DataFrame:
     """Each semester's five highest-earning courses once all payments have arrived."""
-    store = TableStore.empty(spark)
+    store = TableStore.temporary(spark)
     with Scratch(spark) as scratch:
         known = _static_records(scratch, folder)
         landing, stream = _stream(scratch, folder, PAYMENTS)
@@ -72,7 +72,7 @@ def stream_top_courses_per_semester(spark: SparkSession, folder: str) -> DataFra
 
 def stream_dim_student_insert(spark: SparkSession, folder: str) -> DataFrame:
     """The student dimension after streaming in the first extract and then the later one."""
-    store = TableStore.empty(spark)
+    store = TableStore.temporary(spark)
     with Scratch(spark) as scratch:
         landings, stream = _stream_both_extracts(scratch, folder, STUDENTS, together=STUDENTS.key)
         for landing in landings:
@@ -82,7 +82,7 @@ def stream_dim_student_insert(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_semester_headcount(spark: SparkSession, folder: str) -> DataFrame:
     """Enrolments per semester and status, with both extracts arriving mixed."""
-    store = TableStore.empty(spark)
+    store = TableStore.temporary(spark)
     with Scratch(spark) as scratch:
         landings, stream = _stream_both_extracts(scratch, folder, ENROLMENTS)
         replay(lambda: enrolments.start_headcount(stream, store), landings)
@@ -91,10 +91,10 @@ def stream_semester_headcount(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_fact_enrolments(spark: SparkSession, folder: str) -> DataFrame:
     """The fact rows of a stream of enrolments and a stream of payments that arrive unrelated."""
-    store = TableStore.empty(spark)
+    store = TableStore.temporary(spark)
     with Scratch(spark) as scratch:
-        staged = side_by_side(spark, lambda table: _stream(scratch, folder, table), [ENROLMENTS, PAYMENTS])
-        landings, streams = zip(*staged)
+        staged = side_by_side(spark, lambda table: _stream(scratch, folder, table), CHILD_TABLES)
+        landings, streams = zip(*staged.values())
         replay(lambda: star.start_fact(*streams, store), landings)
     return star.streamed_fact(store.current())
 
@@ -111,7 +111,7 @@ def _stream_both_extracts(
         rows = read_extract(scratch.spark, folder, suffix)[table]
         return stage_rows(scratch, table.name + suffix, rows, together)
 
-    landings = side_by_side(scratch.spark, stage, ["", LATER_SUFFIX])
+    landings = list(side_by_side(scratch.spark, stage, ["", LATER_SUFFIX]).values())
     folders = {landing.name: landing.folder for landing in landings}
     return landings, watch_extracts(scratch.spark, table, folders)
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from termstar.session import set_defaults
 from termstar.sources.scratch import Scratch
 from termstar.sources.store import Draft, TableStore
 
@@ -49,20 +49,7 @@ def commit_batches(
             apply(draft, batch, scratch)
         draft.publish(**{LAST_BATCH: number})
 
+    set_defaults(stream.sparkSession, _STATE_SETTINGS)
     writer = stream.writeStream.outputMode("update").foreachBatch(commit)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _unless_set(store.spark, _STATE_SETTINGS):
-        return writer.option("checkpointLocation", f"{store.root}/_stream").start()
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Lend the session the settings it lacks. A query copies them when it starts."""
-    lent = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in lent:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in lent:
-            spark.conf.unset(name)
+    return writer.option("checkpointLocation", f"{store.root}/_stream").start()

@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from termstar import matching
-from termstar.model import (
+from termstar.operators.dedupe import least_per_key
+from termstar.operators.frames import union_all, union_labelled
+from termstar.operators.joins import sharing_keys
+from termstar.plans.dimensions import insert_absent, with_full_name
+from termstar.quality.acceptance import sound_rows
+from termstar.sources.scratch import Scratch
+from termstar.sources.store import Draft, Snapshot, TableStore
+from termstar.streaming.sink import commit_batches
+from termstar.tables import (
     ACCOUNT,
     AMOUNT,
     DIM_STUDENT,
@@ -19,14 +27,6 @@ from termstar.model import (
     Table,
     plain_fields,
 )
-from termstar.operators.dedupe import least_per_key
-from termstar.operators.frames import union_labelled
-from termstar.operators.joins import lacking_keys, sharing_keys
-from termstar.plans.dimensions import insert_absent, with_full_name
-from termstar.quality.acceptance import sound_rows
-from termstar.sources.scratch import Scratch
-from termstar.sources.store import Draft, Snapshot, TableStore
-from termstar.streaming.sink import commit_batches
 
 STREAMED_DIM_STUDENT = replace(
     DIM_STUDENT,
@@ -86,10 +86,11 @@ def start_fact(
         events = scratch.keep(_account_histories(arrived, draft.read(ACCOUNT_EVENTS)))
         draft.append(ACCOUNT_EVENTS, events.where("is_new"))
 
-        still_unpaid = lacking_keys(draft.read(UNPAID_ROWS), arrived, ACCOUNT)
+        newly_paid = events.where("is_new AND payment_id IS NOT NULL")
+        waiting = matching.with_unpaid_flag(draft.read(UNPAID_ROWS), newly_paid).where("unpaid")
         draft.clear(UNPAID_ROWS)
-        rows = _new_and_unpaid_rows(events).union(still_unpaid)
-        draft.append_split(PAID_ROWS, UNPAID_ROWS, rows, F.expr("payment_id IS NULL"))
+        rows = union_all([_new_rows(events), waiting])
+        draft.append_split(PAID_ROWS, UNPAID_ROWS, rows, F.isnull("payment_id"))
 
     sound = sound_rows(enrolments, ENROLMENTS).unionByName(
         sound_rows(payments, PAYMENTS), allowMissingColumns=True
@@ -112,12 +113,14 @@ def _account_histories(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def _new_and_unpaid_rows(events: DataFrame) -> DataFrame:
-    """The accounts' pairs with a new side, and all their unpaid enrolments."""
+def _new_rows(events: DataFrame) -> DataFrame:
+    """The pairs with a new side, and the new enrolments that are unpaid.
+
+    New enrolments meet all payments and old ones only the new, so no old pair is formed again.
+    """
     enrolments = events.where("enrolment_id IS NOT NULL").select(*ENROLMENTS.columns, "is_new")
-    payments = events.where("payment_id IS NOT NULL").withColumnRenamed("is_new", "newly_paid")
-    return (
-        matching.fact_rows(enrolments, payments, "newly_paid")
-        .where("payment_id IS NULL OR is_new OR newly_paid")
-        .select(PAID_ROWS.columns)
+    payments = events.where("payment_id IS NOT NULL").withColumn(
+        "is_new", F.expr("explode(if(is_new, array(true, false), array(true)))")
     )
+    rows = matching.fact_rows(enrolments, payments, "is_new")
+    return rows.where("is_new OR payment_id IS NOT NULL").select(PAID_ROWS.columns)

@@ -193,6 +193,8 @@ FACT_ENROLMENTS = Table(
     year="date_key div 10000",
 )
 
-NORMALISED_TABLES = (STUDENTS, COURSES, ENROLMENTS, PAYMENTS)
+PARENT_TABLES = (STUDENTS, COURSES)
+CHILD_TABLES = (ENROLMENTS, PAYMENTS)
+NORMALISED_TABLES = PARENT_TABLES + CHILD_TABLES
 STAR_TABLES = (DIM_DATE, DIM_STUDENT, DIM_COURSE, FACT_ENROLMENTS)
 WAREHOUSE_TABLES = NORMALISED_TABLES + STAR_TABLES
