@@ -12,7 +12,7 @@ from termstar.functions.money import times, total
 from termstar.operators.frames import union_all
 from termstar.operators.joins import look_up
 from termstar.sources.extracts import Records
-from termstar.tables import ACCOUNT, TOTAL
+from termstar.tables import ACCOUNT, ENROLMENTS, PAYMENTS
 
 # Equal charges at most this many days apart look like one charge taken twice.
 REPEAT_GAP_DAYS = 3
@@ -23,14 +23,13 @@ AGE_BAND_ENDS = (30, 90, 180, 365)
 
 def fanned_out_enrolments(records: Records) -> DataFrame:
     """The enrolments that several payments match, and that the fact so holds several times."""
-    days = matching.enrolment_days(records.enrolments)
-    several = matching.with_matching_payments(days, records.payments).where("payments > 1")
-    return look_up(records.enrolments, several, [*ACCOUNT, "enrolment_date"]).selectExpr(
+    several = matching.enrolment_totals(records).where("fact_rows > 1")
+    return several.selectExpr(
         "enrolment_id",
         *ACCOUNT,
         "semester",
-        "payments AS fact_rows",
-        f"CAST(amount AS {TOTAL}) AS total_amount",
+        "fact_rows",
+        "payment_amount AS total_amount",
         "first_payment_date",
         "last_payment_date",
     )
@@ -38,10 +37,8 @@ def fanned_out_enrolments(records: Records) -> DataFrame:
 
 def double_counted_payments(records: Records) -> DataFrame:
     """The payments that match several enrolments, with the revenue that this invents."""
-    account_day = [*ACCOUNT, "payment_date"]
-    days = records.payments.select(account_day).distinct()
-    matched = matching.with_matching_enrolments(days, records.enrolments)
-    return look_up(records.payments, matched.where("enrolments_matched > 1"), account_day).select(
+    several = matching.payment_matches(records).where("enrolments_matched > 1")
+    return several.select(
         "payment_id",
         *ACCOUNT,
         "amount",
@@ -52,7 +49,8 @@ def double_counted_payments(records: Records) -> DataFrame:
 
 def unmatched_payments(records: Records) -> DataFrame:
     """The payments that never reach the fact: made without an enrolment, or before the first."""
-    opened = records.enrolments.groupBy(*ACCOUNT).agg(F.min("enrolment_date").alias("opened_on"))
+    enrolments = records.unchecked(ENROLMENTS)
+    opened = enrolments.groupBy(*ACCOUNT).agg(F.min("enrolment_date").alias("opened_on"))
     return (
         look_up(records.payments, opened, ACCOUNT, "left")
         .where("opened_on IS NULL OR payment_date < opened_on")
@@ -69,14 +67,8 @@ def unmatched_payments(records: Records) -> DataFrame:
 
 def revenue_reconciliation(records: Records) -> DataFrame:
     """For each course: ``fact_revenue`` = ``received`` - ``unmatched`` + ``double_counted``."""
-    days = matching.payment_days(records.payments)
-    paid = matching.with_matching_enrolments(days, records.enrolments)
-    activity = union_all(
-        [
-            paid.select("course_id", "amount", "enrolments_matched"),
-            records.enrolments.select("course_id"),
-        ]
-    )
+    paid = matching.payment_matches(records).select("course_id", "amount", "enrolments_matched")
+    activity = union_all([paid, records.enrolments.select("course_id")])
     sums = activity.groupBy("course_id").agg(
         total("amount").alias("received"),
         total(F.expr("if(enrolments_matched IS NULL, amount, NULL)")).alias("unmatched"),
@@ -125,7 +117,7 @@ def unpaid_ageing(records: Records, reporting_day: date) -> DataFrame:
     day = f"DATE'{reporting_day}'"
     unpaid = matching.with_unpaid_flag(
         records.enrolments.where(f"enrolment_date <= {day}"),
-        records.payments.where(f"payment_date <= {day}"),
+        records.unchecked(PAYMENTS).where(f"payment_date <= {day}"),
     ).where("unpaid")
     starts = (0, *(end + 1 for end in AGE_BAND_ENDS))
     bands = " ".join(

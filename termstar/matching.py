@@ -3,92 +3,84 @@
 A payment *matches* every enrolment of its student and course that is dated on or before it. The
 fact has one row per match, and one row of amount 0 for an enrolment without any. An account with
 many enrolments and many payments thus has quadratically many fact rows. Only ``fact_rows`` lists
-them; everything else here works on daily totals and takes linear time.
+them; everything else here works with running totals and takes linear time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termstar.functions.money import or_zero, times
-from termstar.operators.dedupe import least_per_key
+from termstar.functions.money import or_zero
 from termstar.operators.joins import look_up
-from termstar.operators.range_join import left_join_on_or_after
-from termstar.operators.timeline import aggregate_as_of
-from termstar.tables import ACCOUNT, AMOUNT
+from termstar.operators.range_join import PAIR_SLICE_ROWS, left_join_on_or_after
+from termstar.operators.slicing import Slicing, slice_large_keys
+from termstar.operators.timeline import TIMELINE_SLICE_ROWS, aggregate_as_of
+from termstar.sources.extracts import Records
+from termstar.tables import ACCOUNT, AMOUNT, ENROLMENTS, PAYMENTS
+
+# How to combine a value over a row's matches, and the SQL expression for the value.
+Summary = tuple[Callable[[str], Column], str]
 
 
-def fact_rows(enrolments: DataFrame, payments: DataFrame, *also_equal: str) -> DataFrame:
+def fact_rows(records: Records, keys: Sequence[str] = ACCOUNT) -> DataFrame:
     """Each enrolment once per matching payment, with ``payment_id`` and ``payment_amount``.
 
-    Its ``status`` becomes ``enrolment_status``. ``also_equal`` names further columns in which the
-    two must agree.
+    Its ``status`` becomes ``enrolment_status``. ``keys`` may name further columns, besides the
+    account, in which the two must agree.
     """
-    keys = [*ACCOUNT, *also_equal]
-    paid = payments.select(*keys, "payment_date", "payment_id", "amount")
+    paid = records.unchecked(PAYMENTS).select(*keys, "payment_date", "payment_id", "amount")
+    slicing = _slicing(records, keys, PAIR_SLICE_ROWS)
     return (
-        left_join_on_or_after(enrolments, paid, keys, "enrolment_date", "payment_date")
+        left_join_on_or_after(records.enrolments, paid, slicing, "enrolment_date", "payment_date")
         .withColumn("payment_amount", F.expr(f"CAST(coalesce(amount, 0) AS {AMOUNT})"))
         .withColumnRenamed("status", "enrolment_status")
         .drop("payment_date", "amount")
     )
 
 
-def enrolment_days(enrolments: DataFrame, *by: str) -> DataFrame:
-    """The number of ``enrolments`` per account, day and any further columns."""
-    return enrolments.groupBy(*ACCOUNT, "enrolment_date", *by).agg(F.count("*").alias("enrolments"))
-
-
-def payment_days(payments: DataFrame) -> DataFrame:
-    """The number of ``payments`` and their ``amount`` per account and day."""
-    return payments.groupBy(*ACCOUNT, "payment_date").agg(
-        F.count("*").alias("payments"), F.sum("amount").alias("amount")
-    )
+def enrolment_totals(records: Records) -> DataFrame:
+    """Each enrolment with its number of ``fact_rows`` and their sum, ``payment_amount``.
 
-
-def with_matching_payments(days: DataFrame, payments: DataFrame) -> DataFrame:
-    """Add to enrolment days what matches each of their enrolments, or nulls if nothing does.
-
-    That is the number of ``payments``, their ``amount``, ``first_payment_date`` and
-    ``last_payment_date``.
+    ``first_payment_date`` and ``last_payment_date`` are null if no payment matches it.
     """
-    paid = payment_days(payments).withColumn("paid_on", F.col("payment_date"))
-    totals = {
-        "payments": F.sum("payments"),
-        "amount": F.sum("amount"),
-        "first_payment_date": F.min("paid_on"),
-        "last_payment_date": F.max("paid_on"),
-    }
-    return aggregate_as_of(
-        days, paid, ACCOUNT, "enrolment_date", "payment_date", totals, later=True
+    totals = _over_matching_payments(
+        records,
+        fact_rows=(F.sum, "1"),
+        payment_amount=(F.sum, "amount"),
+        first_payment_date=(F.min, "payment_date"),
+        last_payment_date=(F.max, "payment_date"),
+    )
+    return totals.withColumns(
+        {"fact_rows": F.expr("coalesce(fact_rows, 1)"), "payment_amount": or_zero("payment_amount")}
     )
 
 
-def with_first_payment(days: DataFrame, payments: DataFrame) -> DataFrame:
-    """Add to enrolment days the struct ``first_payment``: the earliest match, lowest id first."""
-    first_of_day = least_per_key(payments, [*ACCOUNT, "payment_date"], ["payment_id"]).select(
-        *ACCOUNT, "payment_date", F.struct("payment_date", "payment_method").alias("payment")
-    )
-    earliest = {"first_payment": F.min("payment")}
-    return aggregate_as_of(
-        days, first_of_day, ACCOUNT, "enrolment_date", "payment_date", earliest, later=True
-    )
+def first_payments(records: Records) -> DataFrame:
+    """Each enrolment with the struct ``first_payment``: its earliest match, lowest id first."""
+    payment = "struct(payment_date, payment_id, payment_method)"
+    return _over_matching_payments(records, first_payment=(F.min, payment))
 
 
-def with_matching_enrolments(days: DataFrame, enrolments: DataFrame) -> DataFrame:
-    """Add to payment days what each of their payments matches, or nulls if it matches nothing.
+def payment_matches(records: Records) -> DataFrame:
+    """Each payment with the number of ``enrolments_matched`` and the struct ``latest_enrolment``.
 
-    That is the count ``enrolments_matched`` and the struct ``latest_enrolment``, which holds the
-    latest ``enrolment_date`` and that day's highest ``enrolment_id``.
+    That holds the latest matching ``enrolment_date`` and that day's highest ``enrolment_id``. Both
+    columns are null if the payment matches nothing.
     """
-    enrolled = enrolments.groupBy(*ACCOUNT, "enrolment_date").agg(
-        F.count("*").alias("enrolments"),
-        F.expr("struct(enrolment_date, max(enrolment_id) AS enrolment_id) AS enrolment"),
+    enrolled = records.unchecked(ENROLMENTS).selectExpr(
+        "*", "1 AS enrolments_matched", "struct(enrolment_date, enrolment_id) AS latest_enrolment"
     )
-    matches = {"enrolments_matched": F.sum("enrolments"), "latest_enrolment": F.max("enrolment")}
     return aggregate_as_of(
-        days, enrolled, ACCOUNT, "payment_date", "enrolment_date", matches, later=False
+        records.payments,
+        enrolled,
+        _slicing(records, ACCOUNT, TIMELINE_SLICE_ROWS),
+        "payment_date",
+        "enrolment_date",
+        {"enrolments_matched": F.sum, "latest_enrolment": F.max},
+        later=False,
     )
 
 
@@ -102,18 +94,18 @@ def with_unpaid_flag(enrolments: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
-def fact_totals(enrolments: DataFrame, payments: DataFrame) -> DataFrame:
-    """What the fact adds up to per account, ``enrolment_date`` and ``semester``.
-
-    Each row has the number of ``enrolments``, their number of ``fact_rows`` and the sum of those
-    rows as ``payment_amount``.
-    """
-    days = with_matching_payments(enrolment_days(enrolments, "semester"), payments)
-    return days.select(
-        *ACCOUNT,
+def _over_matching_payments(records: Records, **summaries: Summary) -> DataFrame:
+    values = [f"{value} AS {name}" for name, (_, value) in summaries.items()]
+    return aggregate_as_of(
+        records.enrolments,
+        records.unchecked(PAYMENTS).selectExpr("*", *values),
+        _slicing(records, ACCOUNT, TIMELINE_SLICE_ROWS),
         "enrolment_date",
-        "semester",
-        "enrolments",
-        F.expr("enrolments * coalesce(payments, 1) AS fact_rows"),
-        or_zero(times("amount", "enrolments")).alias("payment_amount"),
+        "payment_date",
+        {name: combine for name, (combine, _) in summaries.items()},
+        later=True,
     )
+
+
+def _slicing(records: Records, keys: Sequence[str], slice_rows: int) -> Slicing:
+    return slice_large_keys(records.source.enrolments, records.source.payments, keys, slice_rows)

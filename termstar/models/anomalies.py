@@ -64,14 +64,11 @@ def _described(records: Records) -> DataFrame:
         .when(F.col("country").isin(home), "home")
         .otherwise("international")
     )
-    account_day = [*ACCOUNT, "payment_date"]
-    days = matching.with_matching_enrolments(
-        records.payments.select(account_day).distinct(), records.enrolments
-    )
     kinds = records.students.select("student_id", kind.alias("student_kind"))
-    return look_up(look_up(records.payments, kinds, ["student_id"]), days, account_day).selectExpr(
+    return look_up(matching.payment_matches(records), kinds, ["student_id"]).selectExpr(
         "payment_id",
-        *account_day,
+        *ACCOUNT,
+        "payment_date",
         "amount",
         "student_kind",
         "datediff(payment_date, latest_enrolment.enrolment_date) AS days_after_enrolment",

@@ -11,6 +11,7 @@ from termstar import matching
 from termstar.session import side_by_side
 from termstar.sources.extracts import Records
 from termstar.sources.scratch import Scratch
+from termstar.tables import PAYMENTS
 
 SEGMENTS = 5
 
@@ -23,7 +24,7 @@ _COORDINATES = ("ln(enrolments)", "double(semesters)", "withdrawn_share", "unpai
 def student_profiles(records: Records) -> DataFrame:
     """Each enrolled student's enrolments, semesters, and shares withdrawn and unpaid."""
     return (
-        matching.with_unpaid_flag(records.enrolments, records.payments)
+        matching.with_unpaid_flag(records.enrolments, records.unchecked(PAYMENTS))
         .groupBy("student_id")
         .agg(
             F.expr("count(*) AS enrolments"),

@@ -2,40 +2,47 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termstar.operators.frames import union_all
+from termstar.operators.slicing import LEFT, Slicing
+
+# Each slice gets a copy of its key's daily totals, so it should be longer than a few years of days.
+TIMELINE_SLICE_ROWS = 4_000
 
 
 def aggregate_as_of(
     probes: DataFrame,
     events: DataFrame,
-    keys: Sequence[str],
+    slicing: Slicing,
     probe_day: str,
     event_day: str,
-    aggregates: Mapping[str, Column],
+    aggregates: Mapping[str, Callable[[str], Column]],
     *,
     later: bool,
 ) -> DataFrame:
     """Add to each probe the ``aggregates`` over its key's events up to and including its day.
 
-    With ``later``, they cover the events from its day on instead. The aggregates must ignore nulls
-    and use only columns that the probes lack.
+    With ``later``, they cover the events from its day on instead. Where there are no such events
+    they are null. ``aggregates`` maps columns that only the events have to functions that can also
+    combine their own results, such as ``F.sum``, ``F.min`` and ``F.max``.
 
-    Both sides are put on one timeline per key and a running aggregate passes over it once. Group
-    both sides by day beforehand: then the calendar bounds a timeline's length, however many rows
-    the key has.
+    Both sides are put on one timeline per key, in one shuffle, and a running aggregate passes over
+    it. A large key has one timeline for each slice of its probes, with its events totalled by day.
     """
-    timeline = union_all(
-        [probes.withColumn("_is_probe", F.lit(True)), events.withColumnRenamed(event_day, probe_day)]
-    )
-    so_far = (
-        Window.partitionBy(*keys)
-        .orderBy(F.desc(probe_day) if later else F.asc(probe_day))
-        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    running = [aggregate.over(so_far).alias(name) for name, aggregate in aggregates.items()]
-    return timeline.select(*probes.columns, *running, "_is_probe").where("_is_probe").drop("_is_probe")
+    keys, columns = slicing.keys, probes.columns
+    events = events.selectExpr(*keys, f"{event_day} AS {probe_day}", *aggregates)
+    if slicing.counts is not None:
+        totals = [aggregate(name).alias(name) for name, aggregate in aggregates.items()]
+        days = slicing.large(events).groupBy(*keys, probe_day).agg(*totals)
+        events = slicing.to_all_slices(slicing.small(events).unionByName(days), LEFT)
+        probes = slicing.to_one_slice(probes, LEFT)
+        keys = [*keys, LEFT]
+
+    so_far = Window.partitionBy(keys).orderBy(F.desc(probe_day) if later else F.asc(probe_day))
+    running = [aggregate(name).over(so_far).alias(name) for name, aggregate in aggregates.items()]
+    timeline = union_all([probes.selectExpr("*", "true AS _is_probe"), events])
+    return timeline.select(*columns, *running, "_is_probe").where("_is_probe").drop("_is_probe")

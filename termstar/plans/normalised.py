@@ -12,7 +12,7 @@ from termstar.operators.frames import union_labelled
 from termstar.quality.acceptance import (
     judge_references,
     judge_values_and_keys,
-    kept_rows,
+    kept_ids,
     quarantine_of,
     with_raw_text,
 )
@@ -65,7 +65,7 @@ def replace_normalised(
         return judge_values_and_keys(extract[table], table)
 
     def accepted_parent(table: Table) -> DataFrame:
-        return draft.read(table) if table in tables else kept_rows(extract[table], table)
+        return draft.read(table) if table in tables else kept_ids(extract[table], table).distinct()
 
     judged = side_by_side(draft.spark, judge, tables)
     parents = Records(accepted_parent)

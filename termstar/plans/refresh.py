@@ -109,11 +109,8 @@ def _redo_accounts(draft: Draft, touched: Iterable[DataFrame], scratch: Scratch)
     """Build the fact rows anew for the accounts of the ``touched`` rows, and check the star."""
     accounts = scratch.keep(union_all(rows.select(*ACCOUNT) for rows in touched).distinct())
     merged = draft.records()
-    rows = keyed_fact_rows(
-        draft,
-        sharing_keys(merged.enrolments, accounts, ACCOUNT),
-        sharing_keys(merged.payments, accounts, ACCOUNT),
-    )
+    affected = Records(lambda table: sharing_keys(merged[table], accounts, ACCOUNT), merged)
+    rows = keyed_fact_rows(draft, affected)
     after = highest_key(draft, FACT_ENROLMENTS)
     fresh = number_rows(rows, FACT_ENROLMENTS.key, scratch, after=after)
     replace_keys(draft, FACT_ENROLMENTS, accounts, ACCOUNT, fresh)

@@ -6,7 +6,7 @@
    one code, the lowest id stays.
 4. A kept row is *accepted* if the student and the course that it refers to are accepted.
 
-``accepted`` gives just the surviving rows, lazily. The ``judge_`` functions give every row with its
+``Accepted`` gives just the surviving rows, lazily. The ``judge_`` functions give every row with its
 verdict, for loads that quarantine the rest. A rejected row's ``reason`` is the first that applies
 of ``amount_overflow``, ``required``, ``too_long``, ``repeated_id``, ``repeated_code``,
 ``unknown_student`` and ``unknown_course``.
@@ -59,27 +59,41 @@ def kept_rows(raw: DataFrame, table: Table) -> DataFrame:
     return least_per_key(rows, [table.unique], [table.key]) if table.unique else rows
 
 
-def accepted(extract: Records) -> Records:
-    """The accepted rows of a raw extract."""
+def kept_ids(raw: DataFrame, table: Table) -> DataFrame:
+    """The ids of the kept rows, perhaps repeated.
 
-    def accept(table: Table) -> DataFrame:
-        rows = kept_rows(extract[table], table)
+    Some sound row wins every id, so only a table with a unique column needs the contest held.
+    """
+    rows = kept_rows(raw, table) if table.unique else sound_rows(raw, table)
+    return rows.select(table.key)
+
+
+class Accepted(Records):
+    """The accepted rows of a raw extract. Nothing is computed until a table is used."""
+
+    def __init__(self, extract: Records) -> None:
+        super().__init__(self._with_known_parents, derived_from=extract)
+        self._kept = Records(lambda table: kept_rows(extract[table], table))
+        self._ids = Records(lambda table: kept_ids(extract[table], table))
+
+    def unchecked(self, table: Table) -> DataFrame:
+        return self._kept[table]
+
+    def _with_known_parents(self, table: Table) -> DataFrame:
+        rows = self._kept[table]
         for parent in table.parents:
-            rows = look_up(rows, records[parent].select(parent.key), [parent.key], "left_semi")
+            rows = look_up(rows, self._ids[parent], [parent.key], "left_semi")
         return rows
 
-    records = Records(accept)
-    return records
-
 
 def read_accepted(spark: SparkSession, folder: str) -> Records:
     """The accepted rows of the first extract in a folder."""
-    return accepted(read_extract(spark, folder))
+    return Accepted(read_extract(spark, folder))
 
 
 def read_later_accepted(spark: SparkSession, folder: str) -> Records:
     """The accepted rows of the later extract in a folder."""
-    return accepted(read_later_extract(spark, folder))
+    return Accepted(read_later_extract(spark, folder))
 
 
 def judge_values(raw: DataFrame, table: Table) -> DataFrame:

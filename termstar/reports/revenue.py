@@ -20,7 +20,8 @@ def booked_versus_received(records: Records) -> DataFrame:
 
     The windows run over one row per month, and readable dates span about 7,000 months.
     """
-    booked = _fact_totals(records).selectExpr("enrolment_date AS day", "payment_amount AS booked")
+    enrolments = matching.enrolment_totals(records)
+    booked = enrolments.selectExpr("enrolment_date AS day", "payment_amount AS booked")
     received = records.payments.selectExpr("payment_date AS day", "amount AS received")
     active_months = (
         union_all([booked, received])
@@ -54,11 +55,11 @@ def department_rollup(records: Records) -> DataFrame:
     """
     courses = records.courses.select("course_id", "department", "level")
     return (
-        look_up(_fact_totals(records), courses, ["course_id"])
+        look_up(matching.enrolment_totals(records), courses, ["course_id"])
         .rollup("department", "level", "semester")
         .agg(
             F.expr("3 - bit_count(grouping_id()) AS depth"),
-            F.sum("enrolments").alias("enrolments"),
+            F.count("*").alias("enrolments"),
             F.count_distinct("student_id").alias("students"),
             total("payment_amount").alias("total_revenue"),
         )
@@ -71,7 +72,7 @@ def department_rollup(records: Records) -> DataFrame:
 def by_country_and_gender(records: Records) -> DataFrame:
     """Each quarter's students and revenue by country and gender, with the share of the quarter."""
     per_student = (
-        _fact_totals(records)
+        matching.enrolment_totals(records)
         .groupBy(
             F.year("enrolment_date").alias("year"),
             F.quarter("enrolment_date").alias("quarter"),
@@ -92,7 +93,7 @@ def by_country_and_gender(records: Records) -> DataFrame:
 def student_ranks(records: Records, scratch: Scratch) -> DataFrame:
     """Every enrolled student's revenue with its rank overall and in their country, and decile."""
     revenue = (
-        _fact_totals(records)
+        matching.enrolment_totals(records)
         .groupBy("student_id")
         .agg(total("payment_amount").alias("total_revenue"))
     )
@@ -108,16 +109,15 @@ def days_to_first_payment(records: Records) -> DataFrame:
 
     The percentiles are exact. They are read off a histogram with one row per number of days.
     """
-    days = matching.enrolment_days(records.enrolments, "semester")
     histogram = (
-        matching.with_first_payment(days, records.payments)
+        matching.first_payments(records)
         .where("first_payment IS NOT NULL")
         .groupBy(
             "semester",
             F.col("first_payment.payment_method").alias("payment_method"),
             F.datediff("first_payment.payment_date", "enrolment_date").alias("wait"),
         )
-        .agg(F.sum("enrolments").alias("waiting"))
+        .agg(F.count("*").alias("waiting"))
     )
     group = Window.partitionBy("semester", "payment_method")
     positions = histogram.withColumns(
@@ -132,7 +132,3 @@ def days_to_first_payment(records: Records) -> DataFrame:
         F.expr("min(wait) FILTER (WHERE 2 * reached >= size) AS median_days"),
         F.expr("min(wait) FILTER (WHERE 10 * reached >= 9 * size) AS p90_days"),
     )
-
-
-def _fact_totals(records: Records) -> DataFrame:
-    return matching.fact_totals(records.enrolments, records.payments)

@@ -44,7 +44,7 @@ class Facts:
     def of(cls, records: Records) -> Facts:
         """The totals of the fact that the records would give. Their own ids serve as keys."""
         rows = (
-            matching.fact_totals(records.enrolments, records.payments)
+            matching.enrolment_totals(records)
             .withColumnsRenamed({"student_id": "student_key", "course_id": "course_key"})
             .withColumn("date_key", date_key("enrolment_date"))
         )

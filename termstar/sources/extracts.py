@@ -19,17 +19,32 @@ class Records:
     A table is opened on first use, so a job needs only the tables that it reads.
     """
 
-    def __init__(self, open_table: Callable[[Table], DataFrame]) -> None:
+    def __init__(
+        self, open_table: Callable[[Table], DataFrame], derived_from: Records | None = None
+    ) -> None:
         self._open = cache(open_table)
+        self._derived_from = derived_from
 
-    @classmethod
-    def of(cls, **frames: DataFrame) -> Records:
+    @staticmethod
+    def of(derived_from: Records | None = None, **frames: DataFrame) -> Records:
         """Records from DataFrames given by table name."""
-        return cls(lambda table: frames[table.name])
+        return Records(lambda table: frames[table.name], derived_from)
 
     def __getitem__(self, table: Table) -> DataFrame:
         return self._open(table)
 
+    def unchecked(self, table: Table) -> DataFrame:
+        """The table, perhaps with further rows whose student or course is unknown.
+
+        Such rows match no checked row on the account, so one side of that join can skip the check.
+        """
+        return self[table]
+
+    @property
+    def source(self) -> Records:
+        """The stored rows that these are computed from: a cheap stand-in for estimating sizes."""
+        return self._derived_from.source if self._derived_from else self
+
     @property
     def students(self) -> DataFrame:
         return self[STUDENTS]

@@ -96,7 +96,11 @@ def start_top_courses(
 
     def add(draft: Draft, batch: DataFrame, scratch: Scratch) -> None:
         arrived = scratch.keep(batch.select(*ACCOUNT, "payment_date", "amount"))
-        totals = matching.fact_totals(sharing_keys(known.enrolments, arrived, ACCOUNT), arrived)
+        everything = Records.of(enrolments=known.enrolments, payments=arrived)
+        paid_for = sharing_keys(known.enrolments, arrived, ACCOUNT)
+        totals = matching.enrolment_totals(
+            Records.of(everything, enrolments=paid_for, payments=arrived)
+        )
         credit(draft, totals.selectExpr(*keys, "payment_amount AS total_revenue"))
 
     opening = store.draft()

@@ -14,6 +14,7 @@ from termstar.operators.frames import union_all, union_labelled
 from termstar.operators.joins import sharing_keys
 from termstar.plans.dimensions import insert_absent, with_full_name
 from termstar.quality.acceptance import sound_rows
+from termstar.sources.extracts import Records
 from termstar.sources.scratch import Scratch
 from termstar.sources.store import Draft, Snapshot, TableStore
 from termstar.streaming.sink import commit_batches
@@ -122,5 +123,6 @@ def _new_rows(events: DataFrame) -> DataFrame:
     payments = events.where("payment_id IS NOT NULL").withColumn(
         "is_new", F.expr("explode(if(is_new, array(true, false), array(true)))")
     )
-    rows = matching.fact_rows(enrolments, payments, "is_new")
+    records = Records.of(enrolments=enrolments, payments=payments)
+    rows = matching.fact_rows(records, keys=[*ACCOUNT, "is_new"])
     return rows.where("is_new OR payment_id IS NOT NULL").select(PAID_ROWS.columns)
