@@ -52,7 +52,7 @@ def unmatched_payments(records: Records) -> DataFrame:
     enrolments = records.unchecked(ENROLMENTS)
     opened = enrolments.groupBy(*ACCOUNT).agg(F.min("enrolment_date").alias("opened_on"))
     return (
-        look_up(records.payments, opened, ACCOUNT, "left")
+        look_up(records.payments, opened, ACCOUNT)
         .where("opened_on IS NULL OR payment_date < opened_on")
         .selectExpr(
             "payment_id",

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termstar.audits import drift, payments
+from termstar.audits import drift, labels, payments
 from termstar.quality.acceptance import read_accepted, read_later_accepted
 
 REPORTING_DAY = date(2023, 8, 31)
@@ -44,6 +44,11 @@ def unpaid_enrolment_ageing(
     return payments.unpaid_ageing(read_accepted(spark, folder), reporting_day)
 
 
+def stray_label_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Spellings of semesters, statuses and other labels that split the groups of the reports."""
+    return labels.stray_spellings(read_accepted(spark, folder))
+
+
 def dimension_drift_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Where the insert-only dimensions have gone stale against the later extract."""
     return drift.dimension_drift(read_accepted(spark, folder), read_later_accepted(spark, folder))

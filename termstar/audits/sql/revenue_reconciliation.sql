@@ -1,7 +1,8 @@
 WITH entries AS (
     SELECT course_id, amount AS received FROM accepted_payments
     UNION ALL BY NAME
-    SELECT course_id, amount AS unmatched FROM accepted_payments ANTI JOIN matches USING (payment_id)
+    SELECT course_id, amount AS unmatched
+    FROM accepted_payments ANTI JOIN matches USING (payment_id)
     UNION ALL BY NAME
     SELECT course_id, payment_amount AS double_counted FROM fact
     QUALIFY row_number() OVER (PARTITION BY payment_id) > 1

@@ -8,12 +8,17 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from importlib.resources import files
+from importlib.resources.abc import Traversable
+
+
+def has_definition(query: Callable[..., object]) -> bool:
+    """False for estimates and learned scores, which SQL can't state."""
+    return _own_file(query).is_file()
 
 
 def definition_of(query: Callable[..., object]) -> str:
     """The statement in ``sql/<the query's name>.sql`` beside the query's code, ready to run."""
-    package = query.__module__.rpartition(".")[0]
-    return with_shared_tables(_read(package, query.__name__))
+    return with_shared_tables(_own_file(query).read_text("utf-8"))
 
 
 def with_shared_tables(statement: str) -> str:
@@ -22,11 +27,15 @@ def with_shared_tables(statement: str) -> str:
     These come in three sets, named with the suffix of their extract: none for the first, ``_next``
     for the later one and ``_csv`` for the CSV delivery.
     """
-    extract_tables = _read(__package__, "extract_tables")
-    shared = [_read(__package__, "csv_tables")]
+    extract_tables = _sql_file(__package__, "extract_tables").read_text("utf-8")
+    shared = [_sql_file(__package__, "csv_tables").read_text("utf-8")]
     shared += [extract_tables.replace("$suffix", suffix) for suffix in ("", "_next", "_csv")]
     return f"WITH {', '.join(shared)} SELECT * FROM (\n{statement})"
 
 
-def _read(package: str, name: str) -> str:
-    return (files(package) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+def _own_file(query: Callable[..., object]) -> Traversable:
+    return _sql_file(query.__module__.rpartition(".")[0], query.__name__)
+
+
+def _sql_file(package: str, name: str) -> Traversable:
+    return files(package) / "sql" / f"{name}.sql"

@@ -6,6 +6,8 @@ not on other rows, the time zone, the locale or Spark's ANSI mode.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -56,6 +58,11 @@ def without_markers(column: str) -> Column:
     return F.expr(f"CASE WHEN {column} NOT IN ({_MARKER_LIST}) THEN {column} END")
 
 
+def folded(column: str) -> Column:
+    """Text for loose comparison: no markers, no outer spaces, and A to Z lowered."""
+    return F.translate(F.trim(without_markers(column)), ascii_uppercase, ascii_lowercase)
+
+
 def unpadded_length(column: str) -> Column:
     """The number of code points before the trailing spaces."""
     return F.expr(f"length(rtrim({column}))")

@@ -88,7 +88,7 @@ def with_unpaid_flag(enrolments: DataFrame, payments: DataFrame) -> DataFrame:
     """Add ``unpaid``: whether no payment matches the enrolment."""
     last_paid = payments.groupBy(*ACCOUNT).agg(F.max("payment_date").alias("last_paid"))
     return (
-        look_up(enrolments, last_paid, ACCOUNT, "left")
+        look_up(enrolments, last_paid, ACCOUNT)
         .withColumn("unpaid", F.expr("last_paid IS NULL OR last_paid < enrolment_date"))
         .drop("last_paid")
     )

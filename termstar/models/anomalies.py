@@ -29,10 +29,14 @@ _STEPS_PER_DOUBLING = 64
 
 _PEERS = ("course_id", "student_kind")
 
+# Three bands span a factor of four, so a half, a third and a whole fee each have their own.
+_RELATIVE_SIZE = "int(round(1.5D * log2(abs(amount) / usual_amount)))"
+
 _BANDS = {
-    "amount": """CASE
-        WHEN amount = 0 THEN 'zero'
-        ELSE concat(if(amount < 0, 'refund ', 'charge '), round(1.5D * log2(abs(amount) / usual_amount)))
+    "amount": f"""CASE
+        WHEN amount > 0 THEN concat('charge ', {_RELATIVE_SIZE})
+        WHEN amount < 0 THEN concat('refund ', {_RELATIVE_SIZE})
+        ELSE 'zero'
     END""",
     "timing": "coalesce(string(floor(log2(days_after_enrolment + 1))), 'no enrolment yet')",
 }
@@ -41,9 +45,9 @@ _BANDS = {
 def payment_scores(records: Records, scratch: Scratch) -> DataFrame:
     """Every payment with its ``anomaly_score``, the two parts of it, and what they are based on."""
     payments = scratch.keep(_described(records))
-    compared = look_up(payments, scratch.keep(_usual_amounts(payments)), _PEERS, "left")
-    banded = compared.withColumns({f"{aspect}_band": F.expr(band) for aspect, band in _BANDS.items()})
-    cell = [*_PEERS, *(f"{aspect}_band" for aspect in _BANDS)]
+    compared = look_up(payments, scratch.keep(_usual_amounts(payments)), _PEERS)
+    bands = {f"{aspect}_band": F.expr(band) for aspect, band in _BANDS.items()}
+    banded, cell = compared.withColumns(bands), [*_PEERS, *bands]
     surprises = scratch.keep(_surprises(banded.groupBy(cell).count()).drop("count"))
     return look_up(banded, surprises, cell).selectExpr(
         *payments.columns,

@@ -70,7 +70,8 @@ def _stage_scales(intakes: Mapping[int, int], target: int) -> dict[int, float]:
     """For each stage, the students who will be at it over the weighted number seen at it so far."""
     scales = {0: 0.0}
     for start, students in {**intakes, target: _next_intake(intakes, target)}.items():
-        seen = sum(size * DECAY ** (start - index) for index, size in intakes.items() if index < start)
+        earlier = [index for index in intakes if index < start]
+        seen = sum(intakes[index] * DECAY ** (start - index) for index in earlier)
         if seen:
             scales[target - start] = students / seen
     return scales

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from string import ascii_lowercase, ascii_uppercase
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termstar.functions import cleaning
@@ -26,8 +24,8 @@ def duplicate_groups(raw_students: DataFrame, scratch: Scratch) -> DataFrame:
     rows = select_once(
         raw_students,
         "student_id",
-        _comparable("first_name"),
-        _comparable("last_name"),
+        cleaning.folded("first_name").alias("first_name"),
+        cleaning.folded("last_name").alias("last_name"),
         cleaning.to_date("date_of_birth").alias("date_of_birth"),
     ).dropna()
     shared = (
@@ -35,13 +33,7 @@ def duplicate_groups(raw_students: DataFrame, scratch: Scratch) -> DataFrame:
         .agg(F.min("student_id").alias("lowest_id"), F.max("student_id").alias("highest_id"))
         .where("lowest_id < highest_id")
     )
-    links = look_up(rows, shared, _IDENTITY).select("student_id", "lowest_id")
+    links = look_up(rows, shared, _IDENTITY, "inner").select("student_id", "lowest_id")
     members = connected_components(links, scratch).toDF("student_id", "group_id")
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
     return look_up(members, sizes, ["group_id"])
-
-
-def _comparable(name: str) -> Column:
-    """A name without outer spaces and with A to Z lowered. Other letters stay as they are."""
-    trimmed = F.trim(cleaning.without_markers(name))
-    return F.translate(trimmed, ascii_uppercase, ascii_lowercase).alias(name)

@@ -58,7 +58,7 @@ def transitions(schedules: DataFrame) -> DataFrame:
 
 
 def pathway_rank(records: Records, scratch: Scratch) -> DataFrame:
-    """Each enrolled course's ``inflow``, ``outflow`` and PageRank ``score`` over the transitions."""
+    """Each enrolled course's ``inflow``, ``outflow`` and PageRank ``score``."""
     schedules = scratch.keep(timetables(records.enrolments))
     links = scratch.keep(transitions(schedules))
     ends = [
@@ -113,14 +113,12 @@ def recommendations(records: Records, semester: str, scratch: Scratch) -> DataFr
         F.expr("array_distinct(flatten(collect_list(courses))) AS taken"),
         F.expr("max_by(courses, semester) AS latest"),
     )
-    cues = f"""concat(
-        transform(latest, course -> struct(false AS by_place, course AS cue)),
-        transform(
-            sequence(1L, size(taken) + {SUGGESTIONS}), place -> struct(true AS by_place, place AS cue)
-        )
-    )"""
+    latest_courses = "transform(latest, course -> struct(false AS by_place, course AS cue))"
+    places = f"sequence(1L, size(taken) + {SUGGESTIONS})"
+    top_places = f"transform({places}, place -> struct(true AS by_place, place AS cue))"
+    cues = students.selectExpr("student_id", "taken", f"inline({latest_courses} || {top_places})")
     scores = (
-        look_up(students.selectExpr("student_id", "taken", f"inline({cues})"), pointers, ["by_place", "cue"])
+        look_up(cues, pointers, ["by_place", "cue"], "inner")
         .where("NOT array_contains(taken, course_id)")
         .groupBy("student_id", "course_id")
         .agg(F.expr("double(sum(confidence)) + max(popularity) AS score"))
@@ -146,7 +144,8 @@ def _popularity(courses: DataFrame, schedules: DataFrame) -> DataFrame:
         courses.select("course_id")
         .join(takers, "course_id", "left")
         .fillna(0, ["students"])
-        .withColumns({"place": F.row_number().over(most_first), "popularity": POPULARITY_WEIGHT * share})
+        .withColumn("place", F.row_number().over(most_first))
+        .withColumn("popularity", POPULARITY_WEIGHT * share)
     )
 
 
@@ -163,5 +162,7 @@ def _pointers(links: DataFrame, catalogue: DataFrame) -> DataFrame:
         .where(f"confidence >= {RULE_CONFIDENCE}")
         .join(catalogue.select("course_id", "popularity"), "course_id")
     )
-    places = catalogue.selectExpr("true AS by_place", "bigint(place) AS cue", "course_id", "0 AS confidence", "popularity")
+    places = catalogue.selectExpr(
+        "true AS by_place", "bigint(place) AS cue", "course_id", "0 AS confidence", "popularity"
+    )
     return union_all([rules, places])

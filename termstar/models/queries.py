@@ -15,8 +15,8 @@ LATEST_SEMESTER = "2023S2"
 
 def duplicate_student_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The student ids that belong to one person, over the raw rows of both extracts."""
-    students = read_extract(spark, folder).students.union(read_later_extract(spark, folder).students)
-    return identity.duplicate_groups(students, Scratch(spark))
+    first, later = read_extract(spark, folder), read_later_extract(spark, folder)
+    return identity.duplicate_groups(first.students.union(later.students), Scratch(spark))
 
 
 def course_pathway_rank(spark: SparkSession, folder: str) -> DataFrame:

@@ -56,9 +56,8 @@ def student_segments(records: Records, scratch: Scratch) -> DataFrame:
 
 def _standard_position(profiles: DataFrame) -> Column:
     """A profile's coordinates, each scaled to mean 0 and variance 1, or 0 if it is constant."""
-    moments = profiles.selectExpr(
-        *(f"struct(avg({name}), stddev_pop({name}), min({name}) = max({name}))" for name in _COORDINATES)
-    ).first()
+    summary = "struct(avg({0}), stddev_pop({0}), min({0}) = max({0}))"
+    moments = profiles.selectExpr(*map(summary.format, _COORDINATES)).first()
     return F.array(
         *(
             F.lit(0.0) if is_constant else (F.expr(name) - mean) / deviation
@@ -69,8 +68,10 @@ def _standard_position(profiles: DataFrame) -> Column:
 
 def _best_model(points: DataFrame) -> KMeansModel:
     def fit(seed: int) -> KMeansModel:
-        k_means = KMeans(k=SEGMENTS, seed=seed, weightCol="students", maxIter=100, tol=1e-2)
-        return k_means.fit(points)
+        # Only the row solver copes with fewer different profiles than segments.
+        return KMeans(
+            k=SEGMENTS, seed=seed, weightCol="students", maxIter=100, tol=1e-2, solver="row"
+        ).fit(points)
 
     models = side_by_side(points.sparkSession, fit, SEEDS).values()
     return min(models, key=lambda model: model.summary.trainingCost)

@@ -8,7 +8,8 @@ holders AS (
     FROM holders
     JOIN taken USING (student_id)
     WHERE course_id > bundle[-1]
-    QUALIFY count(*) OVER (PARTITION BY grown) >= (SELECT greatest(5, ceil(n / 200)) FROM population)
+    QUALIFY count(*) OVER (PARTITION BY grown)
+        >= (SELECT greatest(5, ceil(n / 200)) FROM population)
 )
 SELECT
     array_to_string(bundle, ',') AS course_ids,

@@ -48,7 +48,8 @@ def withdrawal_risk(records: Records, semester: str, scratch: Scratch) -> DataFr
     else:
         examples = scratch.keep(_with_features(enrolments, overall_rate))
         examples = examples.withColumn("features", array_to_vector("features"))
-        model = LogisticRegression(regParam=1 / labelled, tol=1e-5).fit(examples.dropna(subset="label"))
+        regression = LogisticRegression(regParam=1 / labelled, tol=1e-5)
+        model = regression.fit(examples.dropna(subset="label"))
         scored = model.transform(examples).withColumn("risk", vector_to_array("probability")[1])
     return scored.where("is_target").select("enrolment_id", "withdrew", "risk")
 

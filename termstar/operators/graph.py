@@ -44,29 +44,29 @@ def page_rank(nodes: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame
     """The weighted PageRank ``score`` of each ``node``. The scores add up to 1.
 
     ``links`` has ``source``, ``target`` and ``weight``. A node without links hands its score on
-    evenly. Everything that is spread evenly goes by way of one extra node, null, so that a step is
-    a single join and needs no total from all the nodes.
+    evenly. What is spread evenly is not written out for each node but held by one extra node, null,
+    which moves it on as all nodes together would. A step is then a single join and aggregate.
     """
     count = nodes.count()
-    scores = nodes.selectExpr("node", f"1D / {max(count, 1)} AS score")
     if count == 0:
-        return scores
+        return nodes.selectExpr("node", "0D AS score")
     moves = scratch.keep(_moves(nodes, links, count))
+    scores = nodes.limit(1).selectExpr("nullif(node, node) AS node", "1D AS score")
     change = 1.0
     while change > TOLERANCE:
         for _ in range(STEPS_PER_PASS):
             scores = _step(scores, moves)
         scores = scratch.keep(scores)
         change = _distance(scores, _step(scores, moves))
-    real = scores.where("node IS NOT NULL")
-    (mass,) = real.agg(F.sum("score")).first()
-    return real.withColumn("score", F.col("score") / mass)
+    even_share = scores.where("node IS NULL").first().score / count
+    ranked = nodes.join(scores, "node", "left")
+    return ranked.select("node", (F.coalesce("score", F.lit(0)) + even_share).alias("score"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Attach each node's higher neighbours to its lowest neighbour."""
     lowest = _lowest_neighbours(links).withColumnRenamed("high", "low")
-    return look_up(links, lowest, ["low"], "left").selectExpr(
+    return look_up(links, lowest, ["low"]).selectExpr(
         "high", "coalesce(lowest, low) AS low", "lowest IS NOT NULL AS moved"
     )
 
@@ -93,10 +93,9 @@ def _moves(nodes: DataFrame, links: DataFrame, count: int) -> DataFrame:
         .join(outflow, "source", "left")
         .selectExpr("source", f"if(outflow IS NULL, 1D, 1D - {DAMPING}D) AS chance")
     )
-    from_extra = nodes.selectExpr("node AS target", f"{DAMPING}D / {count} AS chance")
-    # Without this pause, a graph with no links would swing to and fro for ever.
-    pause = nodes.sparkSession.sql(f"SELECT 1D - {DAMPING}D AS chance")
-    return union_all([along_links, to_extra, from_extra, pause])
+    from_nodes = union_all([along_links, to_extra])
+    from_extra = from_nodes.groupBy("target").agg(F.expr(f"sum(chance) / {count} AS chance"))
+    return union_all([from_nodes, from_extra])
 
 
 def _step(scores: DataFrame, moves: DataFrame) -> DataFrame:

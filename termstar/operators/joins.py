@@ -12,15 +12,15 @@ def look_up(
     rows: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
-    how: str = "inner",
+    how: str = "left",
     nulls_match: bool = False,
 ) -> DataFrame:
     """Join ``rows``, in which a key may be hot, with a ``table`` that has few rows per key.
 
-    Spark broadcasts the table if it measures small enough. Otherwise it splits oversized
-    partitions of ``rows``, but only when both sides come straight from a shuffle, and a table that
-    was just grouped by the same keys doesn't. Matching on a computed copy of the table's keys gives
-    that smaller side a shuffle of its own.
+    Spark broadcasts the table if it measures small enough; in a left join it never picks ``rows``
+    for that. Otherwise it splits oversized partitions of ``rows``, but only when both sides come
+    straight from a shuffle, and a table that was just grouped by the same keys doesn't. Matching on
+    a computed copy of the table's keys gives that smaller side a shuffle of its own.
     """
     copies = {f"_looked_up_{key}": key for key in keys}
     others = [name for name in table.columns if name not in keys]

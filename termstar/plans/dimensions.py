@@ -27,8 +27,9 @@ def course_members(records: Records) -> DataFrame:
 
 def date_members(records: Records) -> DataFrame:
     """Every day that has an enrolment or a payment. Days in between are not filled in."""
-    days = records.enrolments.select("enrolment_date").union(records.payments.select("payment_date"))
-    return days.toDF("observed").distinct().select(date_attributes("observed"))
+    enrolled = records.enrolments.selectExpr("enrolment_date AS observed")
+    paid = records.payments.selectExpr("payment_date AS observed")
+    return enrolled.union(paid).distinct().select(date_attributes("observed"))
 
 
 MEMBERS = {DIM_DATE: date_members, DIM_STUDENT: student_members, DIM_COURSE: course_members}
@@ -45,7 +46,7 @@ def natural_key(dimension: Table) -> str:
 
 def highest_key(snapshot: Snapshot, table: Table) -> int:
     """The table's highest surrogate key, 0 if it has no rows."""
-    if not snapshot.has_files(table):
+    if not snapshot.folders(table):
         return 0
     return snapshot.read(table).agg(F.max(table.key)).first()[0] or 0
 

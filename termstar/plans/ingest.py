@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from termstar.operators.frames import union_labelled
 from termstar.plans.normalised import require_none
 from termstar.quality.acceptance import cleaned_rows
 from termstar.session import side_by_side
-from termstar.sources.csv_delivery import lines_of, parse_lines
+from termstar.sources.csv_delivery import lines_of, open_delivery, parse_lines
 from termstar.sources.extracts import Records
 from termstar.sources.store import Draft, Snapshot, TableStore
 from termstar.tables import AMOUNT, NORMALISED_TABLES, STUDENTS, TOTAL, Field, Table, plain_fields
@@ -43,22 +45,24 @@ def ingest_delivery(store: TableStore, lines: DataFrame) -> Snapshot:
 def append_records(draft: Draft, table: Table, lines: DataFrame) -> None:
     """Add the records in the table's files to its typed table. None is dropped."""
     parsed = cleaned_rows(parse_lines(lines, table), table, "file_name", "line_text", "malformed")
-    draft.append_split(ingested(table), malformed_of(table), parsed, F.col("malformed"))
+    draft.append_split(ingested(table), malformed_of(table), parsed, "malformed")
 
 
-def stage_delivery(draft: Draft, lines: DataFrame, strict: bool = False) -> None:
-    """Replace the staged delivery. Values stay text, so the quarantine can show them as sent.
+def stage_delivery(draft: Draft, folder: str, strict: bool = False) -> None:
+    """Replace the staged delivery with the one in a folder.
 
-    If ``strict``, any malformed line raises ``RejectedRowsError``.
+    Values stay text, so that the quarantine can show them as they were sent. If ``strict``, any
+    malformed line raises ``RejectedRowsError``.
     """
 
-    def stage(table: Table) -> None:
+    def stage(lines: DataFrame, table: Table) -> None:
         records, malformed = delivered(table), malformed_of(table)
         draft.clear(records)
         draft.clear(malformed)
-        draft.append_split(records, malformed, parse_lines(lines, table), F.col("malformed"))
+        draft.append_split(records, malformed, parse_lines(lines, table), "malformed")
 
-    side_by_side(draft.spark, stage, NORMALISED_TABLES)
+    with open_delivery(draft.spark, folder) as lines:
+        side_by_side(draft.spark, partial(stage, lines), NORMALISED_TABLES)
     if strict:
         set_aside = {table.name: draft.read(malformed_of(table)) for table in NORMALISED_TABLES}
         rejected = union_labelled("table_name", set_aside).withColumn("reason", F.lit("malformed"))
@@ -70,6 +74,13 @@ def staged_delivery(snapshot: Snapshot) -> Records:
     return Records(lambda table: snapshot.read(delivered(table)).select(table.columns))
 
 
+def receive_delivery(store: TableStore, folder: str, strict: bool = False) -> Records:
+    """Stage and publish the delivery in a folder, and return it as a raw extract."""
+    draft = store.draft()
+    stage_delivery(draft, folder, strict)
+    return staged_delivery(draft.publish())
+
+
 def file_accounts(snapshot: Snapshot, lines: DataFrame) -> DataFrame:
     """What became of each file of an ingested delivery, also of one without records."""
 
@@ -93,7 +104,8 @@ def file_accounts(snapshot: Snapshot, lines: DataFrame) -> DataFrame:
             )
         )
 
-    files = union_labelled("table_name", {table.name: accounts(table) for table in NORMALISED_TABLES})
+    by_table = {table.name: accounts(table) for table in NORMALISED_TABLES}
+    files = union_labelled("table_name", by_table)
     return files.select("file_name", *files.drop("file_name").columns)
 
 

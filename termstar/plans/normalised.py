@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termstar.operators.changes import old_and_new
@@ -65,7 +65,9 @@ def replace_normalised(
         return judge_values_and_keys(extract[table], table)
 
     def accepted_parent(table: Table) -> DataFrame:
-        return draft.read(table) if table in tables else kept_ids(extract[table], table).distinct()
+        if table in tables:
+            return draft.read(table)
+        return kept_ids(extract[table], table).distinct()
 
     judged = side_by_side(draft.spark, judge, tables)
     parents = Records(accepted_parent)
@@ -84,7 +86,7 @@ def replace_normalised(
 def append_judged(draft: Draft, table: Table, judged: DataFrame) -> None:
     """Add the rows without a ``reason`` to the table and the others to its quarantine."""
     rows = with_raw_text(judged, table)
-    draft.append_split(table, quarantine_of(table), rows, F.isnotnull("reason"))
+    draft.append_split(table, quarantine_of(table), rows, "reason IS NOT NULL")
 
 
 def rejected_rows(snapshot: Snapshot, tables: Sequence[Table] = NORMALISED_TABLES) -> DataFrame:
@@ -96,6 +98,22 @@ def rejected_rows(snapshot: Snapshot, tables: Sequence[Table] = NORMALISED_TABLE
     return union_labelled("table_name", {table.name: rejected(table) for table in tables})
 
 
+def load_outcomes(snapshot: Snapshot) -> DataFrame:
+    """For each table, the number and ``share`` of rows accepted, and rejected for each reason."""
+
+    def outcomes(table: Table) -> DataFrame:
+        accepted = snapshot.read(table).selectExpr("'accepted' AS outcome")
+        return accepted.union(snapshot.read(quarantine_of(table)).select("reason"))
+
+    offered = F.sum("row_count").over(Window.partitionBy("table_name"))
+    return (
+        union_labelled("table_name", {table.name: outcomes(table) for table in NORMALISED_TABLES})
+        .groupBy("table_name", "outcome")
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("share", F.col("row_count") / offered)
+    )
+
+
 def require_none(rejected: DataFrame, attempt: Snapshot) -> None:
     """Raise ``RejectedRowsError`` if there are rows, which have a ``table_name`` and ``reason``."""
     broken = rejected.groupBy("table_name", "reason").count().collect()

@@ -143,6 +143,12 @@ def quarantine_rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
     return normalised.rejected_rows(loaded)
 
 
+def load_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each table the load of the first extract accepts, and why it rejects the rest."""
+    loaded = normalised.load_normalised(TableStore.temporary(spark), read_extract(spark, folder))
+    return normalised.load_outcomes(loaded)
+
+
 def quarantine_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Which quarantined rows the later extract's students and courses set free."""
     store = TableStore.temporary(spark)
@@ -302,5 +308,6 @@ def _before_and_after(before: DataFrame, after: DataFrame, amount: str, *groups:
     figures = []
     for state in states:
         figures.append(F.expr(f"count_if(state = '{state}') AS rows_{state}"))
-        figures.append(total(F.expr(f"if(state = '{state}', {amount}, NULL)")).alias(f"amount_{state}"))
+        in_state = F.expr(f"if(state = '{state}', {amount}, NULL)")
+        figures.append(total(in_state).alias(f"amount_{state}"))
     return union_labelled("state", states).groupBy(*map(F.expr, groups)).agg(*figures)

@@ -16,7 +16,8 @@ SELECT
     file_name,
     table_name,
     count(lacks_id) AS records,
-    (SELECT count(*) FROM csv_body WHERE malformed AND file_name = files.file_name) AS malformed_lines,
+    (SELECT count(*) FROM csv_body WHERE malformed AND file_name = files.file_name)
+        AS malformed_lines,
     count(*) FILTER (lacks_id) AS null_ids,
     count(*) FILTER (lacks_date) AS null_dates,
     sum(amount)::DECIMAL(22, 2) AS total_amount

@@ -12,7 +12,8 @@ both_facts AS (
     SELECT true, semester, amount
     FROM merged_enrolments AS e
     LEFT JOIN merged_payments AS p
-        ON (e.student_id, e.course_id) = (p.student_id, p.course_id) AND enrolment_date <= payment_date
+        ON (e.student_id, e.course_id) = (p.student_id, p.course_id)
+        AND enrolment_date <= payment_date
 )
 SELECT
     semester,

@@ -9,7 +9,8 @@ SELECT
     *,
     CASE
         WHEN student_id NOT IN (
-            SELECT student_id FROM accepted_students UNION SELECT student_id FROM accepted_students_next
+            SELECT student_id FROM accepted_students
+            UNION SELECT student_id FROM accepted_students_next
         ) THEN 'unknown_student'
         WHEN course_id NOT IN (
             SELECT course_id FROM accepted_courses UNION SELECT course_id FROM accepted_courses_next

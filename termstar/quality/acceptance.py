@@ -136,7 +136,7 @@ def judge_references(rows: DataFrame, table: Table, parents: Records) -> DataFra
     """Give a ``reason`` to the rows that have none yet and refer to a row not in ``parents``."""
     for parent in table.parents:
         known = parents[parent].selectExpr(parent.key, "true AS _known")
-        rows = look_up(rows, known, [parent.key], "left")
+        rows = look_up(rows, known, [parent.key])
         rows = _reject(rows, "_known IS NULL", unknown_parent_reason(parent)).drop("_known")
     return rows
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from termstar.functions import cleaning
 from termstar.operators.frames import union_all, union_labelled
-from termstar.quality.acceptance import kept_rows
+from termstar.quality.acceptance import kept_ids
 from termstar.sources.extracts import Records
 from termstar.tables import AMOUNT, COURSES, NORMALISED_TABLES, STUDENTS, Field, Table
 
@@ -21,9 +21,8 @@ def key_problems(raw: DataFrame, table: Table) -> DataFrame:
         versions.groupBy(F.col(table.key).alias("row_id"))
         .agg(F.sum("copies").alias("row_count"), F.count("*").alias("versions"))
         .where("row_id IS NULL OR row_count > 1")
-        .selectExpr(
-            "row_id", "if(row_id IS NULL, 'null_id', 'repeated') AS problem", "row_count", "versions"
-        )
+        .withColumn("problem", F.expr("if(row_id IS NULL, 'null_id', 'repeated')"))
+        .select("row_id", "problem", "row_count", "versions")
     )
 
 
@@ -104,9 +103,11 @@ def _references_to_nothing(extract: Records, parent: Table) -> DataFrame:
         .agg(F.count("*").alias("row_count"))
     )
     delivered = extract[parent].select(key).distinct().withColumn("cause", F.lit("rejected"))
+    accepted = kept_ids(extract[parent], parent).withColumn("accepted", F.lit(True))
+    # Spark would push an anti join below the count, and so shuffle every reference.
     return (
         references.join(delivered, key, "left")
-        .join(kept_rows(extract[parent], parent).selectExpr(key, "true AS accepted"), key, "left")
+        .join(accepted.distinct(), key, "left")
         .where("accepted IS NULL")
         .fillna({"cause": "absent"})
         .withColumns({"column_name": F.lit(key), "referenced_id": F.col(key)})

@@ -6,7 +6,8 @@ WITH cells AS (
 SELECT
     table_name,
     raw AS raw_text,
-    CASE WHEN text IS NULL THEN 'missing' WHEN day IS NULL THEN 'unreadable' ELSE 'date' END AS outcome,
+    CASE WHEN text IS NULL THEN 'missing' WHEN day IS NULL THEN 'unreadable' ELSE 'date' END
+        AS outcome,
     day AS parsed_date,
     count(*) AS row_count
 FROM cells

@@ -1,6 +1,8 @@
 WITH cells AS (
     SELECT 'students' AS table_name, column_name, raw FROM students
-    UNPIVOT INCLUDE NULLS (raw FOR column_name IN (first_name, last_name, date_of_birth, gender, country))
+    UNPIVOT INCLUDE NULLS (
+        raw FOR column_name IN (first_name, last_name, date_of_birth, gender, country)
+    )
     UNION ALL
     SELECT 'courses', column_name, raw FROM courses
     UNPIVOT INCLUDE NULLS (raw FOR column_name IN (course_code, course_name, department, level))

@@ -104,7 +104,8 @@ def course_pairs_in_semester(spark: SparkSession, folder: str) -> DataFrame:
 def approx_distinct_students(spark: SparkSession, folder: str) -> DataFrame:
     """Store a student summary per department and semester, and estimate all totals from them."""
     draft = TableStore.temporary(spark).draft()
-    draft.replace(sketches.STUDENT_SKETCHES, sketches.student_sketches(read_accepted(spark, folder)))
+    summaries = sketches.student_sketches(read_accepted(spark, folder))
+    draft.replace(sketches.STUDENT_SKETCHES, summaries)
     return sketches.distinct_students(draft.publish().read(sketches.STUDENT_SKETCHES))
 
 

@@ -97,7 +97,8 @@ def student_ranks(records: Records, scratch: Scratch) -> DataFrame:
         .groupBy("student_id")
         .agg(total("payment_amount").alias("total_revenue"))
     )
-    students = scratch.keep(records.students.select("student_id", "country").join(revenue, "student_id"))
+    countries = records.students.select("student_id", "country")
+    students = scratch.keep(countries.join(revenue, "student_id"))
     ranked = rank_descending(students, "total_revenue", "overall_rank", scratch)
     ranked = rank_descending(ranked, "total_revenue", "country_rank", scratch, within=["country"])
     decile = f"int(1 + 10 * (overall_rank - 1) div {max(students.count(), 1)})"

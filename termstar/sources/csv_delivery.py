@@ -82,7 +82,8 @@ def parse_lines(lines: DataFrame, table: Table) -> DataFrame:
     its header has broken quoting, or if it has more fields than the header.
     """
     filled = lines_of(lines, table).where("trim(line_text) != ''")
-    body = look_up(filled, _headers(filled, table), ["file_name"]).where("line_no != header_no")
+    headed = look_up(filled, _headers(filled, table), ["file_name"])
+    body = headed.where("line_no IS DISTINCT FROM header_no")
     fields = split_fields(F.col("line_text")).alias("fields")
     split = select_once(body, "file_name", "line_text", "header", "index_of", fields)
     return split.select(

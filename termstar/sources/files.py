@@ -15,6 +15,10 @@ class Files:
         self._path = context._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(folder).getFileSystem(context._jsc.hadoopConfiguration())
 
+    def qualified(self, path: str) -> str:
+        """The path with its file system, so that it means the same wherever it is used."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
@@ -31,11 +35,13 @@ class Files:
     def move(self, source: str, target: str) -> None:
         """Give a file or folder a name that is not taken yet."""
         if self.exists(target):
-            raise FileExistsError(target)
+            raise FileExistsError(f"{target} already exists")
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
     def read_text(self, path: str) -> str:
+        if not self.exists(path):
+            raise FileNotFoundError(f"{path} does not exist")
         stream = self._system.open(self._path(path))
         try:
             return bytes(stream.readAllBytes()).decode()

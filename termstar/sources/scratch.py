@@ -18,7 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(_SHARED_FOLDER, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise ValueError(f"set {_SHARED_FOLDER} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="termstar-"))
     return context.getCheckpointDir()

@@ -16,8 +16,7 @@ from datetime import datetime, timezone
 from typing import Any
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from termstar.session import prefer_split_joins
 from termstar.sources.extracts import Records
@@ -25,6 +24,10 @@ from termstar.sources.files import Files
 from termstar.sources.scratch import Scratch
 from termstar.tables import LOAD_TIME, Table
 
+# Once this many writes have been appended to a table, or to one year of it, they become one.
+COMPACT_AFTER = 100
+
+_COMPACTED = "compacted-"
 _PART = "part"
 _SET_ASIDE = "aside"
 
@@ -32,11 +35,12 @@ _SET_ASIDE = "aside"
 class TableStore:
     """A folder of versioned tables, with one writer at a time and any number of readers."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, compact_after: int = COMPACT_AFTER) -> None:
         prefer_split_joins(spark)
         self.spark = spark
-        self.root = root.rstrip("/")
-        self.files = Files(spark, self.root)
+        self.files = Files(spark, root)
+        self.root = self.files.qualified(root)
+        self.compact_after = compact_after
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> TableStore:
@@ -57,6 +61,33 @@ class TableStore:
         """Begin the next version. With the ``run_id`` of a stopped run, go on where it stopped."""
         return Draft(self.current(), run_id)
 
+    def restore(self, version: int) -> Snapshot:
+        """Publish an earlier version again, as the next one. No data is copied."""
+        draft = self.draft()
+        draft.contents = self.at(version).contents
+        return draft.publish()
+
+    def unused_folders(self, versions_kept: int) -> list[str]:
+        """The written folders that none of the latest versions refers to, for an operator to clear.
+
+        The folders of a run that is under way, or stopped and still to be resumed, are among them.
+        """
+        if versions_kept < 1:
+            raise ValueError("at least the current version must be kept")
+        latest = self._latest_version()
+        used = {
+            tuple(folder.split("/")[:2])
+            for version in range(max(latest - versions_kept, 0) + 1, latest + 1)
+            for entry in self.at(version).contents["tables"].values()
+            for folder in entry["folders"]
+        }
+        return [
+            f"{self.root}/{table}/{write}"
+            for table in sorted(self.at(latest).contents["tables"])
+            for write in self.files.names(f"{self.root}/{table}")
+            if (table, write) not in used
+        ]
+
     def version_file(self, version: int) -> str:
         return f"{self.root}/_versions/{version:010d}.json"
 
@@ -88,28 +119,31 @@ class Snapshot:
     def holds(self, table: Table) -> bool:
         return table.name in self.contents["tables"]
 
-    def has_files(self, table: Table) -> bool:
-        """False if the table is known to be empty without reading it."""
-        return bool(self._folders(table))
+    def folders(self, table: Table, years: Collection[int] | None = None) -> list[str]:
+        """Where the table, or some years of it, lies below the store's root."""
+        folders = self.contents["tables"][table.name]["folders"] if self.holds(table) else []
+        if years is None:
+            return list(folders)
+        endings = tuple(f"/{_PART}={year}" for year in years)
+        return [folder for folder in folders if folder.endswith(endings)]
+
+    def paths(self, table: Table) -> list[str]:
+        """The full paths of the table's Parquet folders, for other tools to read."""
+        return [f"{self.store.root}/{folder}" for folder in self.folders(table)]
 
     def read(self, table: Table, years: Collection[int] | None = None) -> DataFrame:
         """The table, or some years of it. A table that was never written is empty."""
-        folders = [f"{self.store.root}/{folder}" for folder in self._folders(table, years)]
-        if folders:
-            return self.spark.read.schema(table.schema).parquet(*folders)
-        nulls = [f"CAST(NULL AS {field.sql_type}) AS {field.name}" for field in table.stored_fields]
-        return self.spark.range(0).selectExpr(*nulls).where("false")
+        return self._read_folders(table, self.folders(table, years))
 
     def records(self) -> Records:
         """The normalised tables without their load times."""
         return Records(lambda table: self.read(table).select(table.columns))
 
-    def _folders(self, table: Table, years: Collection[int] | None = None) -> list[str]:
-        folders = self.contents["tables"][table.name]["folders"] if self.holds(table) else []
-        if years is None:
-            return list(folders)
-        endings = tuple(f"/{_PART}={year}" for year in years)
-        return [folder for folder in folders if folder.endswith(endings)]
+    def _read_folders(self, table: Table, folders: Collection[str]) -> DataFrame:
+        if not folders:
+            return self.spark.sql(table.empty_select)
+        paths = [f"{self.store.root}/{folder}" for folder in folders]
+        return self.spark.read.schema(table.schema).parquet(*paths)
 
 
 class Draft(Snapshot):
@@ -141,10 +175,7 @@ class Draft(Snapshot):
 
     def clear(self, table: Table, years: Collection[int] | None = None) -> None:
         """Leave the table's rows, or those of some years, out of this version."""
-        self.declare(table)
-        dropped = set(self._folders(table, years))
-        entry = self.contents["tables"][table.name]
-        entry["folders"] = [folder for folder in entry["folders"] if folder not in dropped]
+        self._change(table, dropped=set(self.folders(table, years)))
 
     def replace(self, table: Table, rows: DataFrame, years: Collection[int] | None = None) -> None:
         """Put ``rows`` in place of the table, or of some years. They may be derived from it."""
@@ -152,25 +183,29 @@ class Draft(Snapshot):
         self.append(table, rows)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows without touching the stored ones."""
+        """Add rows to the stored ones."""
         columns = self._stored_columns(rows, table)
         if table.year:
-            self._write_parts(table, rows.select(*columns, F.expr(table.year).alias(_PART)))
+            dated = rows.selectExpr(*columns, f"{table.year} AS {_PART}")
+            folders = self._write_parts(table, dated)
         else:
-            folder = f"{table.name}/{uuid.uuid4().hex}"
-            rows.select(columns).write.parquet(f"{self.store.root}/{folder}")
-            self._add_folder(table, folder)
-
-    def append_split(self, table: Table, side: Table, rows: DataFrame, set_aside: Column) -> None:
-        """In one pass, add the rows that match ``set_aside`` to ``side``, the rest to ``table``."""
-        usual_part = F.expr(table.year).cast("string") if table.year else F.lit("all")
-        part = F.when(set_aside, _SET_ASIDE).otherwise(usual_part)
-        side_only = [name for name in side.columns if name not in table.columns]
-        routed = rows.withColumns(
-            {_PART: part, **{name: F.when(set_aside, F.col(name)) for name in side_only}}
+            folders = [f"{table.name}/{uuid.uuid4().hex}"]
+            rows.selectExpr(*columns).write.parquet(f"{self.store.root}/{folders[0]}")
+        self._add(table, folders)
+
+    def append_split(self, table: Table, side: Table, rows: DataFrame, set_aside: str) -> None:
+        """In one pass, add the rows that meet a condition to ``side``, the rest to ``table``."""
+        usual_part = f"string({table.year})" if table.year else "'all'"
+        side_only = [field for field in side.fields if field.name not in table.columns]
+        routed = rows.selectExpr(
+            *self._stored_columns(rows, table),
+            *(field.holding(f"if({set_aside}, {field.name}, NULL)") for field in side_only),
+            f"if({set_aside}, '{_SET_ASIDE}', {usual_part}) AS {_PART}",
         )
-        self.declare(side)
-        self._write_parts(table, routed.select(*self._stored_columns(rows, table, side), _PART), side)
+        folders = self._write_parts(table, routed)
+        aside = [folder for folder in folders if folder.endswith(_SET_ASIDE)]
+        self._add(side, aside)
+        self._add(table, [folder for folder in folders if folder not in aside])
 
     def finish_step(self, step: str) -> None:
         """Record progress, so that a run with the same id need not repeat the step."""
@@ -192,25 +227,39 @@ class Draft(Snapshot):
         if progress:
             self.contents = json.loads(files.read_text(f"{self._run_folder}/{progress[-1]}"))
 
-    def _stored_columns(self, rows: DataFrame, *tables: Table) -> list[Column]:
-        """The tables' columns in their declared types. Rows without a load time get this one."""
-        types = {field.name: field.sql_type for table in tables for field in table.stored_fields}
+    def _stored_columns(self, rows: DataFrame, table: Table) -> list[str]:
+        """The table's columns in their declared types. Rows without a load time get this one."""
         now = f"TIMESTAMP_NTZ'{self.contents['load_time']}'"
         values = {LOAD_TIME: f"coalesce({LOAD_TIME}, {now})" if LOAD_TIME in rows.columns else now}
-        return [
-            F.expr(f"CAST({values.get(name, name)} AS {sql_type}) AS {name}")
-            for name, sql_type in types.items()
-        ]
+        return [field.holding(values.get(field.name, field.name)) for field in table.stored_fields]
 
-    def _write_parts(self, table: Table, rows: DataFrame, side: Table | None = None) -> None:
-        self.declare(table)
+    def _write_parts(self, table: Table, rows: DataFrame) -> list[str]:
         folder = f"{table.name}/{uuid.uuid4().hex}"
         rows.write.partitionBy(_PART).parquet(f"{self.store.root}/{folder}")
-        for name in self.store.files.names(f"{self.store.root}/{folder}"):
-            if name.startswith(f"{_PART}="):
-                owner = side if name == f"{_PART}={_SET_ASIDE}" else table
-                self._add_folder(owner, f"{folder}/{name}")
-
-    def _add_folder(self, table: Table, folder: str) -> None:
+        names = self.store.files.names(f"{self.store.root}/{folder}")
+        return [f"{folder}/{name}" for name in names if name.startswith(f"{_PART}=")]
+
+    def _add(self, table: Table, folders: list[str]) -> None:
+        self._change(table, added=folders)
+        for folder in folders:
+            self._compact(table, ending=folder[folder.rindex("/") :] if table.year else "")
+
+    def _compact(self, table: Table, ending: str) -> None:
+        """Rewrite many appended folders as one. A row takes part in this at most once."""
+        appended = [
+            folder
+            for folder in self.folders(table)
+            if folder.endswith(ending) and f"/{_COMPACTED}" not in folder
+        ]
+        if len(appended) >= self.store.compact_after:
+            folder = f"{table.name}/{_COMPACTED}{uuid.uuid4().hex}{ending}"
+            rows = self._read_folders(table, appended).hint("rebalance")
+            rows.write.parquet(f"{self.store.root}/{folder}")
+            self._change(table, dropped=appended, added=[folder])
+
+    def _change(
+        self, table: Table, dropped: Collection[str] = (), added: Collection[str] = ()
+    ) -> None:
         self.declare(table)
-        self.contents["tables"][table.name]["folders"].append(folder)
+        staying = [folder for folder in self.folders(table) if folder not in dropped]
+        self.contents["tables"][table.name]["folders"] = [*staying, *added]

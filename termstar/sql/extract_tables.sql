@@ -1,6 +1,7 @@
 -- One extract, from its raw tables to the accepted rows, the dimensions' members and the fact.
 texts$suffix AS (
-    SELECT unnest([first_name, last_name, date_of_birth, gender, country]) AS raw FROM students$suffix
+    SELECT unnest([first_name, last_name, date_of_birth, gender, country]) AS raw
+    FROM students$suffix
     UNION SELECT unnest([course_code, course_name, department, level]) FROM courses$suffix
     UNION SELECT unnest([enrolment_date, semester, status]) FROM enrolments$suffix
     UNION SELECT unnest([payment_date, amount, payment_method]) FROM payments$suffix
@@ -23,7 +24,8 @@ readings$suffix AS (
                 AND TRY_CAST(raw AS DATE) BETWEEN DATE '1677-09-22' AND DATE '2262-04-11'
             THEN TRY_CAST(raw AS DATE)
         END AS day,
-        regexp_full_match(raw, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *') AS is_number,
+        regexp_full_match(raw, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
+            AS is_number,
         if(is_number, TRY_CAST(trim(raw, ' ') AS DECIMAL(38, 24)), NULL) AS number,
         TRY_CAST(round(number, 2) AS DECIMAL(12, 2)) AS money
     FROM texts$suffix
@@ -100,7 +102,8 @@ sound_enrolments$suffix AS (
 ),
 sound_payments$suffix AS (
     SELECT * FROM cleaned_payments$suffix
-    WHERE COLUMNS(* EXCLUDE payment_method) IS NOT NULL AND coalesce(length(payment_method), 0) <= 50
+    WHERE COLUMNS(* EXCLUDE payment_method) IS NOT NULL
+        AND coalesce(length(payment_method), 0) <= 50
 ),
 accepted_students$suffix AS (
     SELECT DISTINCT ON (student_id) * FROM sound_students$suffix
@@ -108,7 +111,8 @@ accepted_students$suffix AS (
 ),
 kept_courses$suffix AS (
     SELECT DISTINCT ON (course_id) * FROM sound_courses$suffix
-    ORDER BY course_code, course_name, department NULLS LAST, credit_points NULLS LAST, level NULLS LAST
+    ORDER BY
+        course_code, course_name, department NULLS LAST, credit_points NULLS LAST, level NULLS LAST
 ),
 accepted_courses$suffix AS (
     SELECT DISTINCT ON (course_code) * FROM kept_courses$suffix ORDER BY course_id

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termstar.operators.frames import union_labelled
 from termstar.sources.csv_delivery import located_lines
 from termstar.tables import Table
 
+GENERATION = "generation"
+
 
 def watch_table(spark: SparkSession, table: Table, folder: str) -> DataFrame:
     """The raw rows of the Parquet files that arrive anywhere below a folder."""
@@ -18,16 +17,14 @@ def watch_table(spark: SparkSession, table: Table, folder: str) -> DataFrame:
     return reader.parquet(folder)
 
 
-def watch_extracts(spark: SparkSession, table: Table, folders: Mapping[str, str]) -> DataFrame:
-    """One stream of the named landing folders of successive extracts, given oldest first.
+def watch_extracts(spark: SparkSession, table: Table, folder: str) -> DataFrame:
+    """Like ``watch_table``, with each row's ``generation``: the higher, the later its extract.
 
-    Each row has its folder's name as ``source_table`` and its place in the order as ``generation``.
+    That is the number in the name of a subfolder such as ``generation=2``, or 0 if there is none.
     """
-    streams = {
-        name: watch_table(spark, table, folder).withColumn("generation", F.lit(generation))
-        for generation, (name, folder) in enumerate(folders.items())
-    }
-    return union_labelled("source_table", streams)
+    after_label = F.substring_index("_metadata.file_path", f"/{GENERATION}=", -1)
+    number = F.substring_index(after_label, "/", 1).try_cast("int")
+    return watch_table(spark, table, folder).withColumn(GENERATION, F.coalesce(number, F.lit(0)))
 
 
 def watch_csv_files(spark: SparkSession, table: Table, folder: str) -> DataFrame:

@@ -69,6 +69,6 @@ def start_headcount(
 def _superseding(arrived: DataFrame, versions: DataFrame) -> DataFrame:
     """The ids that get a ``new`` current row from the batch, with the ``old`` one if any."""
     key, order = ENROLMENT_VERSIONS.key, ENROLMENT_VERSIONS.attributes
-    current = least_per_key(stored_versions(arrived.select(key).distinct(), versions, key), [key], order)
-    offered = least_per_key(arrived, [key], order)
+    rivals = stored_versions(arrived.select(key).distinct(), versions, key)
+    current, offered = (least_per_key(rows, [key], order) for rows in (rivals, arrived))
     return old_and_new(current, offered, key, "right").where("old IS NULL OR new < old")

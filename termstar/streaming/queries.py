@@ -11,7 +11,7 @@ from termstar.plans.ingest import ingested
 from termstar.quality.acceptance import read_accepted
 from termstar.session import side_by_side
 from termstar.sources.csv_delivery import lines_of, read_line_archive
-from termstar.sources.extracts import LATER_SUFFIX, Records, read_extract
+from termstar.sources.extracts import LATER_SUFFIX, Records, read_extract, read_later_extract
 from termstar.sources.scratch import Scratch
 from termstar.sources.store import TableStore
 from termstar.streaming import enrolments, payments, star
@@ -23,21 +23,17 @@ from termstar.streaming.replay import (
     stage_rows,
     watch_staged_csv_files,
 )
-from termstar.tables import CHILD_TABLES, ENROLMENTS, PAYMENTS, STUDENTS, Table
+from termstar.tables import CHILD_TABLES, DIM_STUDENT, ENROLMENTS, PAYMENTS, STUDENTS, Table
 
 
 def stream_csv_enrolments_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The typed records of the archived enrolment CSV files, each file ingested exactly once."""
     store = TableStore.temporary(spark)
     with Scratch(spark) as scratch:
-        lines = lines_of(read_line_archive(spark, folder), ENROLMENTS)
-        landing = stage_csv_files(scratch, ENROLMENTS.name, lines)
-        replay(
-            lambda: enrolments.start_csv_ingest(
-                watch_staged_csv_files(scratch, landing), ENROLMENTS, store
-            ),
-            [landing],
-        )
+        landing = Landing(scratch, ENROLMENTS)
+        stage_csv_files(landing, lines_of(read_line_archive(spark, folder), ENROLMENTS))
+        lines = watch_staged_csv_files(spark, landing)
+        replay(lambda: enrolments.start_csv_ingest(lines, ENROLMENTS, store), [landing])
     return store.current().read(ingested(ENROLMENTS))
 
 
@@ -77,7 +73,9 @@ def stream_dim_student_insert(spark: SparkSession, folder: str) -> DataFrame:
         landings, stream = _stream_both_extracts(scratch, folder, STUDENTS, together=STUDENTS.key)
         for landing in landings:
             replay(lambda: star.start_student_dimension(stream, store), [landing])
-    return store.current().read(star.STREAMED_DIM_STUDENT)
+    source_table = f"'{STUDENTS.name}' || if(generation = 0, '', '{LATER_SUFFIX}') AS source_table"
+    dimension = store.current().read(star.STREAMED_DIM_STUDENT)
+    return dimension.selectExpr(*DIM_STUDENT.columns, source_table)
 
 
 def stream_semester_headcount(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,20 +98,22 @@ def stream_fact_enrolments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _stream(scratch: Scratch, folder: str, table: Table) -> tuple[Landing, DataFrame]:
-    landing = stage_rows(scratch, table.name, read_extract(scratch.spark, folder)[table])
+    landing = Landing(scratch, table)
+    stage_rows(landing, read_extract(scratch.spark, folder)[table])
     return landing, watch_table(scratch.spark, table, landing.folder)
 
 
 def _stream_both_extracts(
     scratch: Scratch, folder: str, table: Table, together: str | None = None
 ) -> tuple[list[Landing], DataFrame]:
-    def stage(suffix: str) -> Landing:
-        rows = read_extract(scratch.spark, folder, suffix)[table]
-        return stage_rows(scratch, table.name + suffix, rows, together)
-
-    landings = list(side_by_side(scratch.spark, stage, ["", LATER_SUFFIX]).values())
-    folders = {landing.name: landing.folder for landing in landings}
-    return landings, watch_extracts(scratch.spark, table, folders)
+    extracts = [read_extract(scratch.spark, folder), read_later_extract(scratch.spark, folder)]
+    rows = {
+        Landing(scratch, table, generation): extract[table]
+        for generation, extract in enumerate(extracts)
+    }
+    landings = list(rows)
+    side_by_side(scratch.spark, lambda each: stage_rows(each, rows[each], together), landings)
+    return landings, watch_extracts(scratch.spark, table, landings[0].folder)
 
 
 def _static_records(scratch: Scratch, folder: str) -> Records:

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from termstar.sources.scratch import Scratch
+from termstar.streaming.arrivals import GENERATION
+from termstar.tables import Table
 
 DELIVERIES = 3
 
@@ -19,33 +21,31 @@ _DELIVERY = "delivery"
 
 
 class Landing:
-    """A landing ``folder``, and the deliveries that are waiting to arrive in it."""
+    """A table's landing ``folder``, and one extract's deliveries that wait to arrive in it."""
 
-    def __init__(self, scratch: Scratch, name: str) -> None:
+    def __init__(self, scratch: Scratch, table: Table, generation: int = 0) -> None:
         self._scratch = scratch
-        self.name = name
-        self.folder = scratch.path(f"{name}-landing")
-        self.waiting = scratch.path(f"{name}-waiting")
-        scratch.make_folder(self.folder)
+        self.folder = scratch.path(f"landing/{table.name}")
+        self.waiting = scratch.path(f"waiting/{table.name}-{generation}")
+        self._arrived = f"{self.folder}/{GENERATION}={generation}"
+        scratch.make_folder(self._arrived)
 
     def deliver(self, number: int) -> None:
         """Let all files of one delivery arrive, if it has any."""
         name = f"{_DELIVERY}={number}"
         if self._scratch.exists(f"{self.waiting}/{name}"):
-            self._scratch.move(f"{self.waiting}/{name}", f"{self.folder}/{name}")
+            self._scratch.move(f"{self.waiting}/{name}", f"{self._arrived}/{name}")
 
 
-def stage_rows(scratch: Scratch, name: str, rows: DataFrame, together: str | None = None) -> Landing:
+def stage_rows(landing: Landing, rows: DataFrame, together: str | None = None) -> None:
     """Deal rows out to deliveries in turn, or so that those equal in ``together`` share one."""
-    landing = Landing(scratch, name)
     lot = F.xxhash64(together) if together else F.monotonically_increasing_id()
-    rows.withColumn(_DELIVERY, _delivery_of(lot)).write.partitionBy(_DELIVERY).parquet(landing.waiting)
-    return landing
+    dealt = rows.withColumn(_DELIVERY, _delivery_of(lot))
+    dealt.write.partitionBy(_DELIVERY).parquet(landing.waiting)
 
 
-def stage_csv_files(scratch: Scratch, name: str, lines: DataFrame) -> Landing:
+def stage_csv_files(landing: Landing, lines: DataFrame) -> None:
     """Write archived lines out as CSV text. All parts of a file are in the same delivery."""
-    landing = Landing(scratch, name)
     place = [_DELIVERY, "file_name", "part"]
     placed = lines.withColumns(
         {_DELIVERY: _delivery_of(F.crc32("file_name")), "part": F.expr(f"line_no div {PART_LINES}")}
@@ -60,13 +60,12 @@ def stage_csv_files(scratch: Scratch, name: str, lines: DataFrame) -> Landing:
         .write.partitionBy(place)
         .text(landing.waiting, lineSep="\n")
     )
-    return landing
 
 
-def watch_staged_csv_files(scratch: Scratch, landing: Landing) -> DataFrame:
+def watch_staged_csv_files(spark: SparkSession, landing: Landing) -> DataFrame:
     """The located lines of the files that ``stage_csv_files`` wrote, under their own names."""
-    schema = f"value string, {_DELIVERY} int, file_name string, part bigint"
-    parts = scratch.spark.readStream.schema(schema).text(landing.folder, lineSep="\n")
+    schema = f"value string, {GENERATION} int, {_DELIVERY} int, file_name string, part bigint"
+    parts = spark.readStream.schema(schema).text(landing.folder, lineSep="\n")
     return parts.selectExpr(
         "file_name", "struct(part, _metadata.file_block_start) AS block", "value AS line_text"
     )

@@ -32,6 +32,7 @@ def commit_batches(
 
     The batch's number is published along with its changes, so a batch that Spark offers again after
     a failure is recognised. The stream's checkpoint lies in the store, which keeps the two in step.
+    Each stream therefore needs a store of its own.
 
     ``apply`` should first ``keep`` the batch in the scratch folder that it is given. That evaluates
     the batch once, and lets Spark plan the rest adaptively and by the batch's true size.

@@ -3,7 +3,8 @@ WITH earnings AS (
     FROM accepted_enrolments AS e
     JOIN accepted_courses USING (course_id)
     LEFT JOIN (SELECT DISTINCT * FROM sound_payments) AS p
-        ON (e.student_id, e.course_id) = (p.student_id, p.course_id) AND enrolment_date <= payment_date
+        ON (e.student_id, e.course_id) = (p.student_id, p.course_id)
+        AND enrolment_date <= payment_date
     GROUP BY ALL
 )
 SELECT *, (rank() OVER (PARTITION BY semester ORDER BY total_revenue DESC))::INTEGER AS revenue_rank

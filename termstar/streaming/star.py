@@ -32,7 +32,7 @@ from termstar.tables import (
 STREAMED_DIM_STUDENT = replace(
     DIM_STUDENT,
     name="streamed_dim_student",
-    fields=DIM_STUDENT.fields + plain_fields(source_table="string"),
+    fields=DIM_STUDENT.fields + plain_fields(generation="int"),
 )
 
 _PAIR_FIELDS = plain_fields(
@@ -59,8 +59,8 @@ def start_student_dimension(
 ) -> StreamingQuery:
     """Insert each unseen student with a key above all earlier ones. Stored rows never change.
 
-    ``students`` has raw rows with their ``source_table`` and ``generation``. If a batch brings a
-    student in several extracts, the oldest wins, as it would have done in a batch of its own.
+    ``students`` has raw rows with their ``generation``. If a batch brings a student in several
+    extracts, the oldest wins, as it would have done in a batch of its own.
     """
 
     def insert(draft: Draft, batch: DataFrame, scratch: Scratch) -> None:
@@ -68,7 +68,7 @@ def start_student_dimension(
         members = with_full_name(least_per_key(scratch.keep(batch), [STUDENTS.key], order))
         insert_absent(draft, STREAMED_DIM_STUDENT, members.select(STREAMED_DIM_STUDENT.attributes))
 
-    sound = sound_rows(students, STUDENTS, "source_table", "generation")
+    sound = sound_rows(students, STUDENTS, "generation")
     return commit_batches(sound, store, insert, every)
 
 
@@ -91,7 +91,7 @@ def start_fact(
         waiting = matching.with_unpaid_flag(draft.read(UNPAID_ROWS), newly_paid).where("unpaid")
         draft.clear(UNPAID_ROWS)
         rows = union_all([_new_rows(events), waiting])
-        draft.append_split(PAID_ROWS, UNPAID_ROWS, rows, F.isnull("payment_id"))
+        draft.append_split(PAID_ROWS, UNPAID_ROWS, rows, "payment_id IS NULL")
 
     sound = sound_rows(enrolments, ENROLMENTS).unionByName(
         sound_rows(payments, PAYMENTS), allowMissingColumns=True

@@ -29,6 +29,10 @@ class Field:
         """The type in an extract, where dates and amounts are still text."""
         return "string" if self.sql_type in ("date", AMOUNT) else self.sql_type
 
+    def holding(self, value: str) -> str:
+        """The SQL that gives a value this column's type and name."""
+        return f"CAST({value} AS {self.sql_type}) AS {self.name}"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -71,6 +75,11 @@ class Table:
     def raw_schema(self) -> str:
         return ", ".join(f"{field.name} {field.raw_type}" for field in self.fields)
 
+    @property
+    def empty_select(self) -> str:
+        """An SQL query with the stored columns and no rows."""
+        return f"SELECT {', '.join(field.holding('NULL') for field in self.stored_fields)} LIMIT 0"
+
     def columns_of_type(self, sql_type: str) -> list[str]:
         return [field.name for field in self.fields if field.sql_type == sql_type]
 
