@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from termstar.operators.frames import union_labelled
 from termstar.plans.normalised import require_none
 from termstar.quality.acceptance import cleaned_rows
 from termstar.session import side_by_side
-from termstar.sources.csv_delivery import lines_of, open_delivery, parse_lines
+from termstar.sources.csv_delivery import parse_lines, read_delivery
 from termstar.sources.extracts import Records
 from termstar.sources.store import Draft, Snapshot, TableStore
 from termstar.tables import AMOUNT, NORMALISED_TABLES, STUDENTS, TOTAL, Field, Table, plain_fields
@@ -35,10 +33,14 @@ def malformed_of(table: Table) -> Table:
     return Table(f"{table.name}_malformed", plain_fields(file_name="string", line_text="string"))
 
 
-def ingest_delivery(store: TableStore, lines: DataFrame) -> Snapshot:
+def ingest_delivery(store: TableStore, delivery: Records) -> Snapshot:
     """Add a delivery's records to the four typed tables, and publish them together."""
     draft = store.draft()
-    side_by_side(draft.spark, lambda table: append_records(draft, table, lines), NORMALISED_TABLES)
+
+    def ingest(table: Table) -> None:
+        append_records(draft, table, delivery[table])
+
+    side_by_side(draft.spark, ingest, NORMALISED_TABLES)
     return draft.publish()
 
 
@@ -54,15 +56,15 @@ def stage_delivery(draft: Draft, folder: str, strict: bool = False) -> None:
     Values stay text, so that the quarantine can show them as they were sent. If ``strict``, any
     malformed line raises ``RejectedRowsError``.
     """
+    delivery = read_delivery(draft.spark, folder)
 
-    def stage(lines: DataFrame, table: Table) -> None:
+    def stage(table: Table) -> None:
         records, malformed = delivered(table), malformed_of(table)
         draft.clear(records)
         draft.clear(malformed)
-        draft.append_split(records, malformed, parse_lines(lines, table), "malformed")
+        draft.append_split(records, malformed, parse_lines(delivery[table], table), "malformed")
 
-    with open_delivery(draft.spark, folder) as lines:
-        side_by_side(draft.spark, partial(stage, lines), NORMALISED_TABLES)
+    side_by_side(draft.spark, stage, NORMALISED_TABLES)
     if strict:
         set_aside = {table.name: draft.read(malformed_of(table)) for table in NORMALISED_TABLES}
         rejected = union_labelled("table_name", set_aside).withColumn("reason", F.lit("malformed"))
@@ -81,7 +83,7 @@ def receive_delivery(store: TableStore, folder: str, strict: bool = False) -> Re
     return staged_delivery(draft.publish())
 
 
-def file_accounts(snapshot: Snapshot, lines: DataFrame) -> DataFrame:
+def file_accounts(snapshot: Snapshot, delivery: Records) -> DataFrame:
     """What became of each file of an ingested delivery, also of one without records."""
 
     def accounts(table: Table) -> DataFrame:
@@ -90,7 +92,7 @@ def file_accounts(snapshot: Snapshot, lines: DataFrame) -> DataFrame:
         kinds = {
             "record": snapshot.read(ingested(table)),
             "malformed": snapshot.read(malformed_of(table)),
-            "delivered": lines_of(lines, table).select("file_name"),
+            "delivered": delivery[table].select("file_name"),
         }
         return (
             union_labelled("kind", kinds)

@@ -17,7 +17,7 @@ from termstar.operators.frames import union_labelled
 from termstar.plans import dimensions, facts, ingest, merging, normalised, refresh, warehouse
 from termstar.quality.acceptance import read_accepted, read_later_accepted
 from termstar.quality.integrity import star_violations
-from termstar.sources.csv_delivery import read_line_archive
+from termstar.sources.csv_delivery import read_delivery
 from termstar.sources.extracts import read_extract, read_later_extract
 from termstar.sources.scratch import Scratch
 from termstar.sources.store import TableStore
@@ -99,14 +99,15 @@ def check_star_integrity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_extract_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest an archived CSV delivery into typed tables, and account for every file."""
-    lines = read_line_archive(spark, folder)
-    return ingest.file_accounts(ingest.ingest_delivery(TableStore.temporary(spark), lines), lines)
+    """Ingest a CSV delivery into typed tables, and account for every file."""
+    delivery = read_delivery(spark, folder)
+    typed = ingest.ingest_delivery(TableStore.temporary(spark), delivery)
+    return ingest.file_accounts(typed, delivery)
 
 
 def csv_students_optional_column(spark: SparkSession, folder: str) -> DataFrame:
-    """The student records of an archived CSV delivery, whatever each file's layout."""
-    return ingest.student_records(read_line_archive(spark, folder))
+    """The student records of a CSV delivery, whatever each file's layout."""
+    return ingest.student_records(read_delivery(spark, folder).students)
 
 
 def normalised_full_reload(spark: SparkSession, folder: str) -> DataFrame:

@@ -126,7 +126,7 @@ def judge_values_and_keys(raw: DataFrame, table: Table) -> DataFrame:
     """Like ``judge_values``, with a ``reason`` also for the sound rows that are not kept."""
     lopsided = is_lopsided(raw, table.key)
     rows = judge_values(raw, table)
-    rows = _reject_repeats(rows, table.key, table.attributes, "repeated_id", lopsided)
+    rows = _reject_repeats(rows, table.key, [*table.attributes, "raw"], "repeated_id", lopsided)
     if table.unique:
         rows = _reject_repeats(rows, table.unique, [table.key], "repeated_code", lopsided=True)
     return rows

@@ -1,6 +1,6 @@
 """Read CSV deliveries whose files differ in column order, quoting and completeness.
 
-A delivery is handled as a table of lines: ``file_name`` (the table's name, a slash and the file's
+Each table's files are handled as lines: ``file_name`` (the table's name, a slash and the file's
 own name), ``line_no`` (any value that rises within a file) and ``line_text``. Only the headers are
 gathered per file. All other lines are parsed where they lie, so a large file is spread over many
 tasks.
@@ -8,16 +8,14 @@ tasks.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termstar.functions.csv_fields import field_text, split_fields
-from termstar.operators.frames import select_once, union_all
+from termstar.operators.frames import select_once
 from termstar.operators.joins import look_up
-from termstar.session import prefer_split_joins
+from termstar.session import prefer_split_joins, set_defaults
+from termstar.sources.extracts import Records
 from termstar.sources.files import Files
 from termstar.tables import NORMALISED_TABLES, Table
 
@@ -27,30 +25,30 @@ _LINE_SCHEMA = "file_name string, line_no bigint, line_text string"
 _LEADING_BYTE_ORDER_MARK = "\\A\ufeff"
 
 
-def read_line_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of a delivery that was archived as one Parquet table."""
-    prefer_split_joins(spark)
-    return spark.read.schema(_LINE_SCHEMA).parquet(f"{folder}/{LINE_ARCHIVE}")
-
-
-@contextmanager
-def open_delivery(spark: SparkSession, folder: str) -> Iterator[DataFrame]:
-    """The lines of the delivery in a folder.
+def read_delivery(spark: SparkSession, folder: str) -> Records:
+    """The lines of each table of the delivery in a folder.
 
     The folder holds, for each of the four tables, a file ``<table>.csv`` or a folder ``<table>/``
-    of CSV files. It may instead hold the whole delivery as a line archive.
+    of CSV files. It may instead hold the lines of all files, archived as one Parquet table.
     """
     files = Files(spark, folder)
     if files.exists(f"{folder}/{LINE_ARCHIVE}"):
-        yield read_line_archive(spark, folder)
-        return
+        return read_line_archive(spark, folder)
+
     prefer_split_joins(spark)
-    # Caching fixes how the files are cut into tasks, and with that the numbers of their lines.
-    lines = union_all(_read_files(spark, files, folder, table) for table in NORMALISED_TABLES)
-    try:
-        yield lines.persist()
-    finally:
-        lines.unpersist()
+    # Finding the headers and parsing the rest are two scans, which must number the lines alike. So
+    # the way in which files are cut into tasks must not follow the size of the cluster.
+    cores = spark.sparkContext.defaultParallelism
+    set_defaults(spark, {"spark.sql.files.minPartitionNum": str(cores)})
+    paths = {table: _paths(files, folder, table) for table in NORMALISED_TABLES}
+    return Records(lambda table: number_lines(located_lines(spark.read.text(paths[table]), table)))
+
+
+def read_line_archive(spark: SparkSession, folder: str) -> Records:
+    """The lines of each table of a delivery that was archived as one Parquet table."""
+    prefer_split_joins(spark)
+    archive = spark.read.schema(_LINE_SCHEMA).parquet(f"{folder}/{LINE_ARCHIVE}")
+    return Records(lambda table: archive.where(F.col("file_name").startswith(f"{table.name}/")))
 
 
 def located_lines(text: DataFrame, table: Table) -> DataFrame:
@@ -69,11 +67,6 @@ def number_lines(located: DataFrame) -> DataFrame:
     return located.select("file_name", line_no.alias("line_no"), "line_text")
 
 
-def lines_of(lines: DataFrame, table: Table) -> DataFrame:
-    """The lines of the files that hold ``table``."""
-    return lines.where(F.col("file_name").startswith(f"{table.name}/"))
-
-
 def parse_lines(lines: DataFrame, table: Table) -> DataFrame:
     """One row for each line of the table's files that is neither blank nor the header.
 
@@ -81,7 +74,7 @@ def parse_lines(lines: DataFrame, table: Table) -> DataFrame:
     line lacks them), the file's ``header`` fields and ``malformed``. A line is malformed if it or
     its header has broken quoting, or if it has more fields than the header.
     """
-    filled = lines_of(lines, table).where("trim(line_text) != ''")
+    filled = lines.where("trim(line_text) != ''")
     headed = look_up(filled, _headers(filled, table), ["file_name"])
     body = headed.where("line_no IS DISTINCT FROM header_no")
     fields = split_fields(F.col("line_text")).alias("fields")
@@ -111,9 +104,9 @@ def _named_field(name: str) -> Column:
     return field_text(F.col("fields"), F.col(f"index_of.{name}")).alias(name)
 
 
-def _read_files(spark: SparkSession, files: Files, folder: str, table: Table) -> DataFrame:
+def _paths(files: Files, folder: str, table: Table) -> list[str]:
     places = (f"{folder}/{table.name}.csv", f"{folder}/{table.name}")
     paths = [path for path in places if files.exists(path)]
     if not paths:
         raise FileNotFoundError(f"the delivery has neither {places[0]} nor {places[1]}/")
-    return number_lines(located_lines(spark.read.text(paths), table))
+    return paths

@@ -11,6 +11,7 @@ from __future__ import annotations
 import copy
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Collection
 from datetime import datetime, timezone
 from typing import Any
@@ -131,6 +132,14 @@ class Snapshot:
         """The full paths of the table's Parquet folders, for other tools to read."""
         return [f"{self.store.root}/{folder}" for folder in self.folders(table)]
 
+    def writes(self, table: Table) -> dict[str, str]:
+        """The path of each write that the table has rows in, with the SQL condition for them."""
+        conditions = defaultdict(list)
+        for folder in self.folders(table):
+            write, is_split, part = folder.partition(f"/{_PART}=")
+            conditions[write].append(f"{_PART} = '{part}'" if is_split else "true")
+        return {f"{self.store.root}/{write}": " OR ".join(own) for write, own in conditions.items()}
+
     def read(self, table: Table, years: Collection[int] | None = None) -> DataFrame:
         """The table, or some years of it. A table that was never written is empty."""
         return self._read_folders(table, self.folders(table, years))

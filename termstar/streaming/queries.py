@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from termstar.plans.ingest import ingested
 from termstar.quality.acceptance import read_accepted
 from termstar.session import side_by_side
-from termstar.sources.csv_delivery import lines_of, read_line_archive
+from termstar.sources.csv_delivery import read_line_archive
 from termstar.sources.extracts import LATER_SUFFIX, Records, read_extract, read_later_extract
 from termstar.sources.scratch import Scratch
 from termstar.sources.store import TableStore
@@ -31,7 +31,7 @@ def stream_csv_enrolments_ingest(spark: SparkSession, folder: str) -> DataFrame:
     store = TableStore.temporary(spark)
     with Scratch(spark) as scratch:
         landing = Landing(scratch, ENROLMENTS)
-        stage_csv_files(landing, lines_of(read_line_archive(spark, folder), ENROLMENTS))
+        stage_csv_files(landing, read_line_archive(spark, folder).enrolments)
         lines = watch_staged_csv_files(spark, landing)
         replay(lambda: enrolments.start_csv_ingest(lines, ENROLMENTS, store), [landing])
     return store.current().read(ingested(ENROLMENTS))

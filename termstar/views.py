@@ -28,12 +28,13 @@ def create_views(snapshot: Snapshot, databases: Mapping[str, Sequence[Table]] =
 
 
 def _select(snapshot: Snapshot, table: Table) -> str:
-    folders = snapshot.folders(table)
-    if not folders:
-        return table.empty_select
+    """An SQL query for the table, with one scan of each write that it has rows in."""
     columns = ", ".join(field.name for field in table.stored_fields)
-    pattern = f"{snapshot.store.root}/{{{','.join(folders)}}}"
-    return f"SELECT {columns} FROM parquet.{_quoted(pattern)}"
+    scans = [
+        f"SELECT {columns} FROM parquet.{_quoted(path)} WHERE {condition}"
+        for path, condition in snapshot.writes(table).items()
+    ]
+    return " UNION ALL ".join(scans) or table.empty_select
 
 
 def _quoted(name: str) -> str:

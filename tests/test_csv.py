@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from termstar.functions.csv_fields import field_text, split_fields
 from termstar.plans.ingest import ingest_delivery, ingested, malformed_of, student_records
-from termstar.sources.csv_delivery import open_delivery
+from termstar.sources.csv_delivery import read_delivery
 from termstar.tables import COURSES, PAYMENTS, STUDENTS
 from tests import campus
 from tests.support import bag, frame, in_order, settings, values, write_csv_delivery
@@ -66,24 +66,21 @@ def test_each_file_is_read_by_its_own_header(spark, delivery):
     south = '  \n"shoe","first_name","student_id","student_id"\n"44","NA","3","4"\n'
     (delivery / "students" / "north + 5%.csv").write_bytes(north.encode())
     (delivery / "students" / "south.csv.gz").write_bytes(gzip.compress(south.encode()))
-    with open_delivery(spark, str(delivery)) as lines:
-        records = student_records(lines).drop("last_name", "gender", "country")
-        assert bag(records) == bag(
-            [
-                ("students/north + 5%.csv", 1, "Ola", date(2001, 2, 3), True),
-                ("students/north + 5%.csv", 2, None, None, True),
-                ("students/south.csv.gz", 3, None, None, False),
-            ]
-        )
+    records = student_records(read_delivery(spark, str(delivery)).students)
+    assert bag(records.drop("last_name", "gender", "country")) == bag(
+        [
+            ("students/north + 5%.csv", 1, "Ola", date(2001, 2, 3), True),
+            ("students/north + 5%.csv", 2, None, None, True),
+            ("students/south.csv.gz", 3, None, None, False),
+        ]
+    )
 
 
 def test_a_large_file_is_shared_by_many_tasks_and_has_one_header(spark, delivery):
     body = "".join(f"Name,{number}\n" for number in range(5_000))
     (delivery / "students" / "all.csv").write_text("\n" * 5_000 + "first_name,student_id\n" + body)
-    with (
-        settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}),
-        open_delivery(spark, str(delivery)) as lines,
-    ):
+    lines = read_delivery(spark, str(delivery)).students
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
         records = student_records(lines).withColumn("task", F.spark_partition_id())
         assert values(records, "student_id") == list(range(5_000))
         assert len(set(values(records, "task"))) > 10
@@ -91,8 +88,7 @@ def test_a_large_file_is_shared_by_many_tasks_and_has_one_header(spark, delivery
 
 def test_malformed_lines_are_set_aside_with_their_file(spark, delivery, store):
     (delivery / "students" / "a.csv").write_text('student_id,country\n1,NO\n2,NO,extra\n3,"NO\n')
-    with open_delivery(spark, str(delivery)) as lines:
-        snapshot = ingest_delivery(store, lines)
+    snapshot = ingest_delivery(store, read_delivery(spark, str(delivery)))
     assert values(snapshot.read(ingested(STUDENTS)), "student_id") == [1]
     assert bag(snapshot.read(malformed_of(STUDENTS))) == bag(
         [("students/a.csv", "2,NO,extra"), ("students/a.csv", '3,"NO')]
@@ -103,5 +99,5 @@ def test_malformed_lines_are_set_aside_with_their_file(spark, delivery, store):
 
 def test_a_delivery_that_lacks_a_table_is_refused(spark, tmp_path):
     folder = write_csv_delivery(tmp_path, {"students": campus.STUDENTS})
-    with pytest.raises(FileNotFoundError, match="courses"), open_delivery(spark, folder):
-        pass
+    with pytest.raises(FileNotFoundError, match="courses"):
+        read_delivery(spark, folder)

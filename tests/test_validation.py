@@ -13,6 +13,7 @@ from termstar.plans.normalised import (
 from termstar.quality.acceptance import Accepted, cleaned_rows, quarantine_of
 from termstar.sources.store import TableStore
 from termstar.tables import COURSES, NORMALISED_TABLES, PAYMENTS, STUDENTS
+from termstar.views import create_views
 from tests import campus
 from tests.support import bag, in_order, raw_extract, values
 
@@ -77,6 +78,12 @@ def test_lazy_acceptance_agrees_with_the_load(spark, loaded, table):
     assert bag(Accepted(raw_extract(spark, DIRTY))[table]) == bag(loaded.records()[table])
 
 
+def test_sql_tells_accepted_rows_from_rejected_ones(spark, loaded):
+    create_views(loaded)
+    assert values(spark.table("oltp.payments"), "payment_id") == [21, 22, 23, 24, 25, 26]
+    assert values(spark.table("oltp.payments_quarantine"), "payment_id") == [27, 28, 29]
+
+
 def test_students_and_courses_share_one_load_time(loaded):
     students, courses = (values(loaded.read(table), "created_at") for table in (STUDENTS, COURSES))
     assert students + courses == [students[0]] * 8
