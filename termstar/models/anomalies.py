@@ -21,7 +21,7 @@ from termstar.tables import ACCOUNT, TOTAL
 # Peers count as having this many further payments, spread over the bands as all payments are.
 PRIOR_PAYMENTS = 20
 
-# A score is minus the decimal logarithm of a share, so this flags about one payment in a thousand.
+# A score is minus the decimal logarithm of a share, so this flags a few payments in a thousand.
 REVIEW_SCORE = 4.5
 
 # Medians are taken over this many steps per doubling: about 1% apart, and few enough to count.

@@ -11,6 +11,7 @@ from termstar.quality.acceptance import cleaned_rows
 from termstar.session import side_by_side
 from termstar.sources.csv_delivery import parse_lines, read_delivery
 from termstar.sources.extracts import Records
+from termstar.sources.scratch import Scratch
 from termstar.sources.store import Draft, Snapshot, TableStore
 from termstar.tables import AMOUNT, NORMALISED_TABLES, STUDENTS, TOTAL, Field, Table, plain_fields
 
@@ -46,8 +47,10 @@ def ingest_delivery(store: TableStore, delivery: Records) -> Snapshot:
 
 def append_records(draft: Draft, table: Table, lines: DataFrame) -> None:
     """Add the records in the table's files to its typed table. None is dropped."""
-    parsed = cleaned_rows(parse_lines(lines, table), table, "file_name", "line_text", "malformed")
-    draft.append_split(ingested(table), malformed_of(table), parsed, "malformed")
+    with Scratch(draft.spark) as scratch:
+        parsed = parse_lines(lines, table, scratch)
+        typed = cleaned_rows(parsed, table, "file_name", "line_text", "malformed")
+        draft.append_split(ingested(table), malformed_of(table), typed, "malformed")
 
 
 def stage_delivery(draft: Draft, folder: str, strict: bool = False) -> None:
@@ -62,7 +65,9 @@ def stage_delivery(draft: Draft, folder: str, strict: bool = False) -> None:
         records, malformed = delivered(table), malformed_of(table)
         draft.clear(records)
         draft.clear(malformed)
-        draft.append_split(records, malformed, parse_lines(delivery[table], table), "malformed")
+        with Scratch(draft.spark) as scratch:
+            parsed = parse_lines(delivery[table], table, scratch)
+            draft.append_split(records, malformed, parsed, "malformed")
 
     side_by_side(draft.spark, stage, NORMALISED_TABLES)
     if strict:
@@ -111,9 +116,9 @@ def file_accounts(snapshot: Snapshot, delivery: Records) -> DataFrame:
     return files.select("file_name", *files.drop("file_name").columns)
 
 
-def student_records(lines: DataFrame) -> DataFrame:
+def student_records(lines: DataFrame, scratch: Scratch) -> DataFrame:
     """The cleaned student records, and whether each one's file has the optional birth date."""
-    records = parse_lines(lines, STUDENTS).where("NOT malformed")
+    records = parse_lines(lines, STUDENTS, scratch).where("NOT malformed")
     has_birth_column = F.array_contains("header", "date_of_birth").alias("has_birth_column")
     return cleaned_rows(records, STUDENTS, "file_name", has_birth_column).select(
         "file_name", *STUDENTS.columns, "has_birth_column"

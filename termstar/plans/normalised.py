@@ -65,9 +65,7 @@ def replace_normalised(
         return judge_values_and_keys(extract[table], table)
 
     def accepted_parent(table: Table) -> DataFrame:
-        if table in tables:
-            return draft.read(table)
-        return kept_ids(extract[table], table).distinct()
+        return draft.read(table) if table in tables else kept_ids(extract[table], table)
 
     judged = side_by_side(draft.spark, judge, tables)
     parents = Records(accepted_parent)

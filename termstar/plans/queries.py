@@ -107,7 +107,7 @@ def csv_extract_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_students_optional_column(spark: SparkSession, folder: str) -> DataFrame:
     """The student records of a CSV delivery, whatever each file's layout."""
-    return ingest.student_records(read_delivery(spark, folder).students)
+    return ingest.student_records(read_delivery(spark, folder).students, Scratch(spark))
 
 
 def normalised_full_reload(spark: SparkSession, folder: str) -> DataFrame:

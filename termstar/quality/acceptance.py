@@ -60,12 +60,13 @@ def kept_rows(raw: DataFrame, table: Table) -> DataFrame:
 
 
 def kept_ids(raw: DataFrame, table: Table) -> DataFrame:
-    """The ids of the kept rows, perhaps repeated.
+    """The ids of the kept rows.
 
     Some sound row wins every id, so only a table with a unique column needs the contest held.
     """
-    rows = kept_rows(raw, table) if table.unique else sound_rows(raw, table)
-    return rows.select(table.key)
+    if table.unique:
+        return kept_rows(raw, table).select(table.key)
+    return sound_rows(raw, table).select(table.key).distinct()
 
 
 class Accepted(Records):

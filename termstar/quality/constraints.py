@@ -107,7 +107,7 @@ def _references_to_nothing(extract: Records, parent: Table) -> DataFrame:
     # Spark would push an anti join below the count, and so shuffle every reference.
     return (
         references.join(delivered, key, "left")
-        .join(accepted.distinct(), key, "left")
+        .join(accepted, key, "left")
         .where("accepted IS NULL")
         .fillna({"cause": "absent"})
         .withColumns({"column_name": F.lit(key), "referenced_id": F.col(key)})

@@ -17,6 +17,7 @@ from termstar.operators.joins import look_up
 from termstar.session import prefer_split_joins, set_defaults
 from termstar.sources.extracts import Records
 from termstar.sources.files import Files
+from termstar.sources.scratch import Scratch
 from termstar.tables import NORMALISED_TABLES, Table
 
 LINE_ARCHIVE = "csv_lines.parquet"
@@ -67,7 +68,7 @@ def number_lines(located: DataFrame) -> DataFrame:
     return located.select("file_name", line_no.alias("line_no"), "line_text")
 
 
-def parse_lines(lines: DataFrame, table: Table) -> DataFrame:
+def parse_lines(lines: DataFrame, table: Table, scratch: Scratch) -> DataFrame:
     """One row for each line of the table's files that is neither blank nor the header.
 
     It has ``file_name``, ``line_text``, the table's columns as text (null where the file or the
@@ -75,8 +76,9 @@ def parse_lines(lines: DataFrame, table: Table) -> DataFrame:
     its header has broken quoting, or if it has more fields than the header.
     """
     filled = lines.where("trim(line_text) != ''")
-    headed = look_up(filled, _headers(filled, table), ["file_name"])
-    body = headed.where("line_no IS DISTINCT FROM header_no")
+    # Once written, the headers have a known size. While that is small, no line is shuffled.
+    headers = scratch.keep(_headers(filled, table))
+    body = look_up(filled, headers, ["file_name"]).where("line_no IS DISTINCT FROM header_no")
     fields = split_fields(F.col("line_text")).alias("fields")
     split = select_once(body, "file_name", "line_text", "header", "index_of", fields)
     return split.select(

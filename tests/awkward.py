@@ -75,9 +75,10 @@ def _add_hot_keys(chance: Random, extract: dict[str, list[tuple]]) -> None:
     account = (HOT_STUDENT, HOT_COURSE)
     extract["students"].append((HOT_STUDENT, "Block", "Booking", None, None, "NO"))
     extract["courses"].append((HOT_COURSE, "!", "Induction", "Sea", 1, "I"))
-    for number in [*range(10_000, 10_012), *[10_012] * 2_500]:
+    bookings = [(number, *account) for number in range(10_000, 10_012)]
+    for ids in [*bookings, *[(10_012, HOT_STUDENT, HOT_COURSE + 1)] * 2_500]:
         semester, status = chance.choice(SEMESTERS), chance.choice(STATUSES)
-        extract["enrolments"].append((number, *account, _day(chance, 900), semester, status))
+        extract["enrolments"].append((*ids, _day(chance, 900), semester, status))
     for number in range(10_000, 18_000):
         amount = f"{chance.randrange(-20, 200)}.50"
         extract["payments"].append((number, *account, _day(chance, 600), amount, "CARD"))

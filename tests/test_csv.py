@@ -61,12 +61,12 @@ def delivery(tmp_path):
     return tmp_path / "in"
 
 
-def test_each_file_is_read_by_its_own_header(spark, delivery):
+def test_each_file_is_read_by_its_own_header(spark, delivery, scratch):
     north = "\ufeffstudent_id,first_name,date_of_birth\r\n1,Ola,2001-2-3\r\n\r\n2\r\n"
     south = '  \n"shoe","first_name","student_id","student_id"\n"44","NA","3","4"\n'
     (delivery / "students" / "north + 5%.csv").write_bytes(north.encode())
     (delivery / "students" / "south.csv.gz").write_bytes(gzip.compress(south.encode()))
-    records = student_records(read_delivery(spark, str(delivery)).students)
+    records = student_records(read_delivery(spark, str(delivery)).students, scratch)
     assert bag(records.drop("last_name", "gender", "country")) == bag(
         [
             ("students/north + 5%.csv", 1, "Ola", date(2001, 2, 3), True),
@@ -76,16 +76,23 @@ def test_each_file_is_read_by_its_own_header(spark, delivery):
     )
 
 
-def test_a_large_file_is_shared_by_many_tasks_and_has_one_header(spark, delivery):
+def test_a_large_file_is_shared_by_many_tasks_and_has_one_header(spark, delivery, scratch):
     body = "".join(f"Name,{number}\n" for number in range(5_000))
     (delivery / "students" / "all.csv").write_text("\n" * 5_000 + "first_name,student_id\n" + body)
     lines = read_delivery(spark, str(delivery)).students
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        records = student_records(lines).withColumn("task", F.spark_partition_id())
+        records = student_records(lines, scratch).withColumn("task", F.spark_partition_id())
         assert values(records, "student_id") == list(range(5_000))
         assert len(set(values(records, "task"))) > 10
 
 
+def test_lines_too_many_to_broadcast_are_still_not_shuffled(spark, delivery, scratch, capsys):
+    (delivery / "students" / "all.csv").write_text("student_id\n" + "12345\n" * 50_000)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
+        student_records(read_delivery(spark, str(delivery)).students, scratch).explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+
+
 def test_malformed_lines_are_set_aside_with_their_file(spark, delivery, store):
     (delivery / "students" / "a.csv").write_text('student_id,country\n1,NO\n2,NO,extra\n3,"NO\n')
     snapshot = ingest_delivery(store, read_delivery(spark, str(delivery)))

@@ -88,6 +88,13 @@ def test_a_hot_key_is_spread_over_the_tasks_of_a_match(spark):
         assert largest_task_share(totals) < 0.15
 
 
+def test_small_cells_with_many_pairs_are_not_coalesced(spark):
+    left = frame(spark, "key opened a", dated_rows(1, 400))
+    right = frame(spark, "key paid b", dated_rows(2, 400))
+    plan = slice_large_keys(left, right, ["key"], slice_rows=16)
+    assert largest_task_share(left_join_on_or_after(left, right, plan, "opened", "paid")) < 0.3
+
+
 def test_a_hot_key_is_spread_over_the_tasks_of_a_look_up(spark):
     rows = spark.range(0, 20_000, 1, 16).selectExpr("if(id % 2 = 0, 0, id) AS key", "hash(id) AS v")
     with settings(spark, AS_IF_LARGE):
