@@ -18,7 +18,8 @@ from termstar.session import build_session
 from termstar.sources.extracts import Records, read_extract
 from termstar.sources.store import Snapshot, TableStore
 from termstar.streaming.jobs import JOBS, Feed
-from termstar.views import create_views
+from termstar.tables import FACT_ENROLMENTS, STUDENTS
+from termstar.views import create_temporary_views, create_views
 
 # Where a later extract is validated, and its rejected rows are kept, before it is merged in.
 INCOMING = "_incoming"
@@ -90,8 +91,11 @@ def reports(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def sql(spark: SparkSession, arguments: Namespace) -> None:
-    """Run a Spark SQL statement on the databases oltp (normalised tables) and dw (star)."""
-    create_views(_loaded(spark, arguments.warehouse).current())
+    """Run Spark SQL on the stored tables, by plain name or as oltp.<table> and dw.<table>."""
+    snapshot = _loaded(spark, arguments.warehouse).current()
+    create_temporary_views(snapshot)
+    if snapshot.holds(FACT_ENROLMENTS):
+        create_views(snapshot)
     _deliver(spark.sql(arguments.statement), arguments)
 
 
@@ -104,8 +108,9 @@ def stream(spark: SparkSession, arguments: Namespace) -> None:
     """Keep tables current from the files that arrive in a landing folder."""
     known = _loaded(spark, arguments.warehouse).current().records() if arguments.warehouse else None
     store = TableStore(spark, arguments.store)
-    JOBS[arguments.job](Feed(arguments.landing, store, known, arguments.every)).awaitTermination()
-    print(f"{store.root} is at version {store.current().version}")
+    feed = Feed(arguments.landing, store, known, arguments.every, arguments.batch_files)
+    JOBS[arguments.job](feed).awaitTermination()
+    _print_status(store.current())
 
 
 def _loaded(spark: SparkSession, folder: str) -> TableStore:
@@ -121,14 +126,20 @@ def _validated(store: TableStore, arguments: Namespace) -> Records:
         extract = ingest.receive_delivery(incoming, arguments.input, arguments.strict)
     else:
         extract = read_extract(store.spark, arguments.input, arguments.suffix)
-    return normalised.load_normalised(incoming, extract, strict=arguments.strict).records()
+    known = store.current().records()
+    validated = normalised.load_normalised(incoming, extract, strict=arguments.strict, known=known)
+    _print_status(validated)
+    return validated.records()
 
 
 def _print_status(snapshot: Snapshot) -> None:
-    totals = warehouse.table_totals("version", {snapshot.version: snapshot})
-    totals.orderBy("table_name").show(truncate=False)
-    outcomes = normalised.load_outcomes(snapshot).orderBy("table_name", "outcome")
-    outcomes.show(100, truncate=False)
+    print(snapshot.store.root)
+    if tables := snapshot.tables:
+        totals = warehouse.table_totals("version", {snapshot.version: snapshot}, tables)
+        totals.orderBy("table_name").show(len(tables), truncate=False)
+    if snapshot.holds(STUDENTS):
+        outcomes = normalised.load_outcomes(snapshot).orderBy("table_name", "outcome")
+        outcomes.show(100, truncate=False)
 
 
 def _deliver(result: DataFrame, arguments: Namespace) -> None:
@@ -158,6 +169,7 @@ _ARGUMENTS = {
     "--output": {"help": "write the whole result to this new Parquet folder instead of printing"},
     "--warehouse": {"help": "the warehouse in which ledger and top-courses look rows up"},
     "--every": {"help": "keep running at an interval such as '1 minute', instead of once"},
+    "--batch-files": {"type": int, "help": "work off a backlog in batches of this many files"},
 }
 
 _EXTRACT = ("input", "warehouse", "--format", "--suffix", "--strict")
@@ -172,7 +184,7 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], None], tuple[str, ...]] = {
     reports: ("warehouse", "reports", "--rows"),
     sql: ("warehouse", "statement", "--rows", "--output"),
     query: ("name", "input", "--rows", "--output"),
-    stream: ("job", "landing", "store", "--warehouse", "--every"),
+    stream: ("job", "landing", "store", "--warehouse", "--every", "--batch-files"),
 }
 
 

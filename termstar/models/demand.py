@@ -25,7 +25,7 @@ def demand_forecast(records: Records, semester: str, scratch: Scratch) -> DataFr
     """``forecast_students`` for a semester, learned only from the semesters before it.
 
     There is a row for each course with an earlier enrolment. ``actual_students`` and
-    ``year_before_students`` are what to judge the forecast by.
+    ``year_before_students`` are what to screen the forecast by.
     """
     target = index_of_semester(semester)
     seats = scratch.keep(_seats(records.enrolments))

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from termstar.operators.changes import old_and_new
 from termstar.operators.frames import union_labelled
 from termstar.quality.acceptance import (
-    judge_references,
-    judge_values_and_keys,
     kept_ids,
     quarantine_of,
+    screen_references,
+    screen_values_and_keys,
     with_raw_text,
 )
 from termstar.session import side_by_side
@@ -41,10 +41,11 @@ def load_normalised(
     extract: Records,
     tables: Sequence[Table] = NORMALISED_TABLES,
     strict: bool = False,
+    known: Records | None = None,
 ) -> Snapshot:
     """Replace normalised tables with an extract's accepted rows, and publish them together."""
     draft = store.draft()
-    replace_normalised(draft, extract, tables, strict)
+    replace_normalised(draft, extract, tables, strict, known)
     return draft.publish()
 
 
@@ -53,27 +54,30 @@ def replace_normalised(
     extract: Records,
     tables: Sequence[Table] = NORMALISED_TABLES,
     strict: bool = False,
+    known: Records | None = None,
 ) -> None:
     """Replace the tables with the extract's accepted rows and their quarantines with the rest.
 
-    Each table is read, judged and written in one pass, parents first. References are checked within
-    the extract, also to a parent that is not being stored. If ``strict``, any rejected row raises
-    ``RejectedRowsError``.
+    Each table is read, screened and written in one pass, parents first. A row may refer to the
+    extract's accepted students and courses, whether or not they are being stored, and to those of
+    ``known``. If ``strict``, any rejected row raises ``RejectedRowsError``.
     """
 
-    def judge(table: Table) -> DataFrame:
-        return judge_values_and_keys(extract[table], table)
+    def screen(table: Table) -> DataFrame:
+        return screen_values_and_keys(extract[table], table)
 
-    def accepted_parent(table: Table) -> DataFrame:
-        return draft.read(table) if table in tables else kept_ids(extract[table], table)
+    def parent_ids(table: Table) -> DataFrame:
+        rows = draft.read(table) if table in tables else kept_ids(extract[table], table)
+        ids = rows.select(table.key)
+        return ids.union(known[table].select(table.key)).distinct() if known else ids
 
-    judged = side_by_side(draft.spark, judge, tables)
-    parents = Records(accepted_parent)
+    screened = side_by_side(draft.spark, screen, tables)
+    parents = Records(parent_ids)
 
     def replace(table: Table) -> None:
         draft.clear(table)
         draft.clear(quarantine_of(table))
-        append_judged(draft, table, judge_references(judged[table], table, parents))
+        append_screened(draft, table, screen_references(screened[table], table, parents))
 
     side_by_side(draft.spark, replace, [table for table in tables if not table.parents])
     side_by_side(draft.spark, replace, [table for table in tables if table.parents])
@@ -81,9 +85,9 @@ def replace_normalised(
         require_none(rejected_rows(draft, tables), draft)
 
 
-def append_judged(draft: Draft, table: Table, judged: DataFrame) -> None:
+def append_screened(draft: Draft, table: Table, screened: DataFrame) -> None:
     """Add the rows without a ``reason`` to the table and the others to its quarantine."""
-    rows = with_raw_text(judged, table)
+    rows = with_raw_text(screened, table)
     draft.append_split(table, quarantine_of(table), rows, "reason IS NOT NULL")
 
 

@@ -17,7 +17,7 @@ from termstar.operators.numbering import number_rows
 from termstar.plans.dimensions import extend_dimensions, highest_key
 from termstar.plans.facts import keyed_fact_rows
 from termstar.plans.merging import append_absent, replace_keys, upsert
-from termstar.quality.acceptance import judge_references, quarantine_of, unknown_parent_reason
+from termstar.quality.acceptance import quarantine_of, screen_references, unknown_parent_reason
 from termstar.quality.integrity import require_sound_star
 from termstar.session import side_by_side
 from termstar.sources.extracts import Records
@@ -71,7 +71,7 @@ def replay_quarantine(store: TableStore, later: Records) -> Snapshot:
         def release(table: Table) -> DataFrame:
             other_reason = F.expr(f"if({_waits_for_parent(table)}, NULL, reason)")
             held = draft.read(quarantine_of(table)).withColumn("reason", other_reason)
-            retried = scratch.keep(judge_references(held, table, draft.records()))
+            retried = scratch.keep(screen_references(held, table, draft.records()))
             released = retried.where("reason IS NULL")
             draft.replace(quarantine_of(table), retried.where("reason IS NOT NULL"))
             append_absent(draft, table, released)

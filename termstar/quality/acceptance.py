@@ -6,9 +6,9 @@
    one code, the lowest id stays.
 4. A kept row is *accepted* if the student and the course that it refers to are accepted.
 
-``Accepted`` gives just the surviving rows, lazily. The ``judge_`` functions give every row with its
-verdict, for loads that quarantine the rest. A rejected row's ``reason`` is the first that applies
-of ``amount_overflow``, ``required``, ``too_long``, ``repeated_id``, ``repeated_code``,
+``Accepted`` gives just the surviving rows, lazily. The ``screen_`` functions keep every row, for
+loads that quarantine the rest. A rejected row's ``reason`` is the first that applies of
+``amount_overflow``, ``required``, ``too_long``, ``repeated_id``, ``repeated_code``,
 ``unknown_student`` and ``unknown_course``.
 """
 
@@ -97,7 +97,7 @@ def read_later_accepted(spark: SparkSession, folder: str) -> Records:
     return Accepted(read_later_extract(spark, folder))
 
 
-def judge_values(raw: DataFrame, table: Table) -> DataFrame:
+def screen_values(raw: DataFrame, table: Table) -> DataFrame:
     """Every raw row in the quarantine's columns, with a ``reason`` if it is not sound.
 
     ``raw`` is null wherever the cleaned values spell it, which keeps it out of later shuffles for
@@ -123,17 +123,17 @@ def judge_values(raw: DataFrame, table: Table) -> DataFrame:
     )
 
 
-def judge_values_and_keys(raw: DataFrame, table: Table) -> DataFrame:
-    """Like ``judge_values``, with a ``reason`` also for the sound rows that are not kept."""
+def screen_values_and_keys(raw: DataFrame, table: Table) -> DataFrame:
+    """Like ``screen_values``, with a ``reason`` also for the sound rows that are not kept."""
     lopsided = is_lopsided(raw, table.key)
-    rows = judge_values(raw, table)
+    rows = screen_values(raw, table)
     rows = _reject_repeats(rows, table.key, [*table.attributes, "raw"], "repeated_id", lopsided)
     if table.unique:
         rows = _reject_repeats(rows, table.unique, [table.key], "repeated_code", lopsided=True)
     return rows
 
 
-def judge_references(rows: DataFrame, table: Table, parents: Records) -> DataFrame:
+def screen_references(rows: DataFrame, table: Table, parents: Records) -> DataFrame:
     """Give a ``reason`` to the rows that have none yet and refer to a row not in ``parents``."""
     for parent in table.parents:
         known = parents[parent].selectExpr(parent.key, "true AS _known")
@@ -142,10 +142,10 @@ def judge_references(rows: DataFrame, table: Table, parents: Records) -> DataFra
     return rows
 
 
-def with_raw_text(judged: DataFrame, table: Table) -> DataFrame:
-    """Judged rows with their ``raw`` text, also where cleaning changed no spelling."""
+def with_raw_text(screened: DataFrame, table: Table) -> DataFrame:
+    """Screened rows with their ``raw`` text, also where cleaning changed no spelling."""
     unchanged = _as_text({name: name for name in table.columns})
-    return judged.withColumn("raw", F.coalesce("raw", unchanged))
+    return screened.withColumn("raw", F.coalesce("raw", unchanged))
 
 
 def _as_text(values: dict[str, str]) -> Column:

@@ -7,7 +7,7 @@ times, and so does a payment that matches several enrolments; the audits show by
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from termstar.functions.money import total
 from termstar.operators.frames import union_labelled
 from termstar.session import side_by_side
 from termstar.sources.extracts import Records
+from termstar.sources.scratch import Scratch
 from termstar.sources.store import Snapshot, TableStore
 from termstar.tables import DIM_COURSE, FACT_ENROLMENTS, TOTAL, Table, plain_fields
 
@@ -29,31 +30,40 @@ class Facts:
     """What the reports read.
 
     ``rows`` has the fact's keys, ``semester`` and ``payment_amount``, and each row stands for
-    ``fact_rows`` rows of the fact. ``courses`` gives the code and name of each ``course_key``.
+    ``fact_rows`` rows of the fact. ``totals`` is the same, but need not tell students or the days
+    of a month apart. ``courses`` gives the code and name of each ``course_key``.
     """
 
     rows: DataFrame
+    totals: DataFrame
     courses: DataFrame
 
     @classmethod
     def stored(cls, star: Snapshot) -> Facts:
         rows = star.read(FACT_ENROLMENTS).withColumn("fact_rows", F.lit(1))
-        return cls(rows, star.read(DIM_COURSE))
+        return cls(rows, rows, star.read(DIM_COURSE))
 
     @classmethod
     def of(cls, records: Records) -> Facts:
-        """The totals of the fact that the records would give. Their own ids serve as keys."""
+        """The fact that the records would give, per enrolment. Their own ids serve as keys."""
         rows = (
             matching.enrolment_totals(records)
             .withColumnsRenamed({"student_id": "student_key", "course_id": "course_key"})
             .withColumn("date_key", date_key("enrolment_date"))
         )
-        return cls(rows, records.courses.withColumnRenamed("course_id", "course_key"))
+        return cls(rows, rows, records.courses.withColumnRenamed("course_id", "course_key"))
+
+    def summed(self, scratch: Scratch) -> Facts:
+        """With the ``totals`` added up once, so that several reports share one pass."""
+        month = F.expr("date_key - date_key % 100 + 1 AS date_key")
+        sums = [F.sum(name).alias(name) for name in ("fact_rows", "payment_amount")]
+        totals = self.rows.groupBy("semester", "course_key", month).agg(*sums)
+        return replace(self, totals=scratch.keep(totals))
 
 
 def enrolments_per_semester(facts: Facts) -> DataFrame:
     """The number of fact rows in each semester."""
-    counts = facts.rows.groupBy("semester").agg(F.sum("fact_rows").alias("total_enrolments"))
+    counts = facts.totals.groupBy("semester").agg(F.sum("fact_rows").alias("total_enrolments"))
     return counts.orderBy("semester")
 
 
@@ -71,7 +81,7 @@ def average_student_load(facts: Facts) -> DataFrame:
 
 def monthly_revenue(facts: Facts) -> DataFrame:
     """Revenue by month of enrolment. The date key spells the month, so no dimension is joined."""
-    months = facts.rows.groupBy(
+    months = facts.totals.groupBy(
         F.expr("int(date_key div 10000) AS year"), F.expr("int(date_key div 100 % 100) AS month")
     ).agg(total("payment_amount").alias("total_revenue"))
     month_name = F.expr("monthname(make_date(year, month, 1)) AS month_name")
@@ -127,10 +137,10 @@ SUITE: dict[Table, Callable[[Facts], DataFrame]] = {
 
 def refresh_reports(warehouse: TableStore, reports: TableStore) -> Snapshot:
     """Replace all six reports, each in its own folder, from one version of the stored star."""
-    star = warehouse.current()
-    facts = Facts.stored(star)
-    draft = reports.draft()
-    side_by_side(draft.spark, lambda report: draft.replace(report, SUITE[report](facts)), SUITE)
+    star, draft = warehouse.current(), reports.draft()
+    with Scratch(draft.spark) as scratch:
+        facts = Facts.stored(star).summed(scratch)
+        side_by_side(draft.spark, lambda report: draft.replace(report, SUITE[report](facts)), SUITE)
     return draft.publish(warehouse_version=star.version)
 
 
@@ -148,7 +158,7 @@ def report_totals(reports: Snapshot) -> DataFrame:
 
 def _course_revenue(facts: Facts, *by: str) -> DataFrame:
     """Revenue by course code and name. Keys are summed first, so the join sees each only once."""
-    by_key = facts.rows.groupBy(*by, "course_key").agg(F.sum("payment_amount").alias("revenue"))
+    by_key = facts.totals.groupBy(*by, "course_key").agg(F.sum("payment_amount").alias("revenue"))
     return (
         by_key.join(facts.courses, "course_key")
         .groupBy(*by, "course_code", "course_name")

@@ -18,12 +18,13 @@ from typing import Any
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from termstar.session import prefer_split_joins
 from termstar.sources.extracts import Records
 from termstar.sources.files import Files
 from termstar.sources.scratch import Scratch
-from termstar.tables import LOAD_TIME, Table
+from termstar.tables import LOAD_TIME, Table, plain_fields
 
 # Once this many writes have been appended to a table, or to one year of it, they become one.
 COMPACT_AFTER = 100
@@ -117,6 +118,16 @@ class Snapshot:
         """Small facts that were published along with the tables, such as a stream's position."""
         return self.contents["notes"]
 
+    @property
+    def tables(self) -> list[Table]:
+        """All tables of this version with their stored columns, but without their constraints."""
+        tables = []
+        for name, entry in sorted(self.contents["tables"].items()):
+            columns = StructType.fromDDL(entry["schema"])
+            types = {column.name: column.dataType.simpleString() for column in columns}
+            tables.append(Table(name, plain_fields(**types)))
+        return tables
+
     def holds(self, table: Table) -> bool:
         return table.name in self.contents["tables"]
 

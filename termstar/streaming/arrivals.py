@@ -1,9 +1,13 @@
-"""Streams of the files that arrive in landing folders."""
+"""Streams of the files that arrive in landing folders.
+
+A batch takes all files that are waiting, or ``batch_files`` of them and leaves the rest for later.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from termstar.sources.csv_delivery import located_lines
 from termstar.tables import Table
@@ -11,25 +15,31 @@ from termstar.tables import Table
 GENERATION = "generation"
 
 
-def watch_table(spark: SparkSession, table: Table, folder: str) -> DataFrame:
+def watch_table(
+    spark: SparkSession, table: Table, folder: str, batch_files: int | None = None
+) -> DataFrame:
     """The raw rows of the Parquet files that arrive anywhere below a folder."""
-    reader = spark.readStream.schema(table.raw_schema).option("recursiveFileLookup", True)
-    return reader.parquet(folder)
+    reader = _reader(spark, batch_files).schema(table.raw_schema)
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
-def watch_extracts(spark: SparkSession, table: Table, folder: str) -> DataFrame:
+def watch_extracts(
+    spark: SparkSession, table: Table, folder: str, batch_files: int | None = None
+) -> DataFrame:
     """Like ``watch_table``, with each row's ``generation``: the higher, the later its extract.
 
     That is the number in the name of a subfolder such as ``generation=2``, or 0 if there is none.
     """
     after_label = F.substring_index("_metadata.file_path", f"/{GENERATION}=", -1)
-    number = F.substring_index(after_label, "/", 1).try_cast("int")
-    return watch_table(spark, table, folder).withColumn(GENERATION, F.coalesce(number, F.lit(0)))
+    number = F.coalesce(F.substring_index(after_label, "/", 1).try_cast("int"), F.lit(0))
+    return watch_table(spark, table, folder, batch_files).withColumn(GENERATION, number)
 
 
-def watch_csv_files(spark: SparkSession, table: Table, folder: str) -> DataFrame:
+def watch_csv_files(
+    spark: SparkSession, table: Table, folder: str, batch_files: int | None = None
+) -> DataFrame:
     """The located lines of the CSV files that arrive, each whole, in a folder."""
-    return located_lines(spark.readStream.schema("value string").text(folder), table)
+    return located_lines(_reader(spark, batch_files).schema("value string").text(folder), table)
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
@@ -45,3 +55,8 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
         .where("_is_new")
         .drop("_is_new")
     )
+
+
+def _reader(spark: SparkSession, batch_files: int | None) -> DataStreamReader:
+    reader = spark.readStream
+    return reader.option("maxFilesPerTrigger", batch_files) if batch_files else reader

@@ -26,6 +26,7 @@ class Feed:
     store: TableStore
     warehouse: Records | None = None
     every: str | None = None
+    batch_files: int | None = None
 
     @property
     def known(self) -> Records:
@@ -33,23 +34,17 @@ class Feed:
             raise ValueError("this job needs a warehouse to look rows up in")
         return self.warehouse
 
-    def folder(self, table: Table) -> str:
-        return f"{self.landing}/{table.name}"
-
-    def rows(self, table: Table) -> DataFrame:
-        return watch_table(self.store.spark, table, self.folder(table))
-
-    def extracts(self, table: Table) -> DataFrame:
-        return watch_extracts(self.store.spark, table, self.folder(table))
+    def rows(self, table: Table, watch: Callable[..., DataFrame] = watch_table) -> DataFrame:
+        return watch(self.store.spark, table, f"{self.landing}/{table.name}", self.batch_files)
 
 
 def _csv_enrolments(feed: Feed) -> StreamingQuery:
-    lines = watch_csv_files(feed.store.spark, ENROLMENTS, feed.folder(ENROLMENTS))
+    lines = feed.rows(ENROLMENTS, watch_csv_files)
     return enrolments.start_csv_ingest(lines, ENROLMENTS, feed.store, feed.every)
 
 
 def _headcount(feed: Feed) -> StreamingQuery:
-    return enrolments.start_headcount(feed.extracts(ENROLMENTS), feed.store, feed.every)
+    return enrolments.start_headcount(feed.rows(ENROLMENTS, watch_extracts), feed.store, feed.every)
 
 
 def _ledger(feed: Feed) -> StreamingQuery:
@@ -65,7 +60,7 @@ def _top_courses(feed: Feed) -> StreamingQuery:
 
 
 def _students(feed: Feed) -> StreamingQuery:
-    return star.start_student_dimension(feed.extracts(STUDENTS), feed.store, feed.every)
+    return star.start_student_dimension(feed.rows(STUDENTS, watch_extracts), feed.store, feed.every)
 
 
 def _fact(feed: Feed) -> StreamingQuery:

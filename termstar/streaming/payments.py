@@ -13,8 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from termstar import matching
 from termstar.operators.joins import sharing_keys
 from termstar.plans.merging import add_to_totals
-from termstar.plans.normalised import append_judged
-from termstar.quality.acceptance import judge_references, judge_values, sound_rows
+from termstar.plans.normalised import append_screened
+from termstar.quality.acceptance import screen_references, screen_values, sound_rows
 from termstar.reports.standard import TOP_COURSES
 from termstar.sources.extracts import Records
 from termstar.sources.scratch import Scratch
@@ -56,11 +56,12 @@ def start_ledger(
     """
 
     def book(draft: Draft, batch: DataFrame, scratch: Scratch) -> None:
-        append_judged(draft, LEDGER, judge_references(scratch.keep(batch), LEDGER, known))
+        append_screened(draft, LEDGER, screen_references(scratch.keep(batch), LEDGER, known))
 
     # Two spellings of one sound payment are the same payment, so only unsound rows keep raw text.
-    judged = judge_values(payments, PAYMENTS).withColumn("raw", F.expr("nvl2(reason, raw, NULL)"))
-    return commit_batches(first_arrivals(judged), store, book, every)
+    raw_if_unsound = F.when(F.isnotnull("reason"), F.col("raw"))
+    screened = screen_values(payments, PAYMENTS).withColumn("raw", raw_if_unsound)
+    return commit_batches(first_arrivals(screened), store, book, every)
 
 
 def start_daily_receipts(

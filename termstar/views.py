@@ -27,6 +27,12 @@ def create_views(snapshot: Snapshot, databases: Mapping[str, Sequence[Table]] =
             snapshot.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_select(snapshot, table)}")
 
 
+def create_temporary_views(snapshot: Snapshot) -> None:
+    """Give this session a view of every table that the version holds, under its plain name."""
+    for table in snapshot.tables:
+        snapshot.read(table).createOrReplaceTempView(table.name)
+
+
 def _select(snapshot: Snapshot, table: Table) -> str:
     """An SQL query for the table, with one scan of each write that it has rows in."""
     columns = ", ".join(field.name for field in table.stored_fields)

@@ -51,8 +51,10 @@ def test_reports(run, warehouse, tmp_path):
 
 
 def test_a_merge_is_undone_by_a_restore(spark, run, warehouse, tmp_path):
-    later = write_csv_delivery(tmp_path / "later", campus.LATER)
-    assert "|2|fact_enrolments|8|1500.50|" in run("merge", later, warehouse)
+    # Known students and courses need not be sent again. The line that is too long is made up.
+    changes = {**campus.LATER, "students": campus.LATER["students"][:1], "courses": [range(7)]}
+    merged = run("merge", write_csv_delivery(tmp_path / "later", changes), warehouse)
+    assert "|2|courses_malformed|1|" in merged and "|2|fact_enrolments|8|1500.50|" in merged
     assert "|3|fact_enrolments|6|890.50|" in run("restore", warehouse, 1)
     needed = TableStore(spark, warehouse).current().folders(FACT_ENROLMENTS)[0].rpartition("/")[0]
     unused = run("unused", warehouse, "--keep", 1)
@@ -76,8 +78,10 @@ def test_a_query_writes_its_result_but_overwrites_nothing(spark, run, tmp_path):
     assert "already exists" in run(*command, tmp_path / "result", status=1)
 
 
-def test_a_stream_looks_rows_up_in_the_warehouse(run, warehouse, tmp_path):
-    write_rows(tmp_path / "landing" / "payments" / "today.parquet", "payments", campus.PAYMENTS)
-    command = ("stream", "ledger", tmp_path / "landing", tmp_path / "ledger")
+def test_a_stream_works_off_its_backlog_in_batches(run, warehouse, tmp_path):
+    for name, rows in {"monday": campus.PAYMENTS[:4], "tuesday": campus.PAYMENTS[3:]}.items():
+        write_rows(tmp_path / "landing" / "payments" / f"{name}.parquet", "payments", rows)
+    command = ("stream", "ledger", tmp_path / "landing", tmp_path / "ledger", "--batch-files", 1)
     assert "needs a warehouse" in run(*command, status=1)
-    assert run(*command, "--warehouse", warehouse).endswith("isatversion1\n")
+    assert "|2|payment_ledger|6|1125.50|" in run(*command, "--warehouse", warehouse)
+    assert "|35.00|" in run("sql", tmp_path / "ledger", "SELECT min(amount) FROM payment_ledger")
