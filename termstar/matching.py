@@ -19,7 +19,7 @@ from termstar.operators.range_join import PAIR_SLICE_ROWS, left_join_on_or_after
 from termstar.operators.slicing import Slicing, slice_large_keys
 from termstar.operators.timeline import TIMELINE_SLICE_ROWS, aggregate_as_of
 from termstar.sources.extracts import Records
-from termstar.tables import ACCOUNT, AMOUNT, ENROLMENTS, PAYMENTS
+from termstar.tables import ACCOUNT, AMOUNT, CHILD_TABLES, ENROLMENTS, PAYMENTS
 
 # How to combine a value over a row's matches, and the SQL expression for the value.
 Summary = tuple[Callable[[str], Column], str]
@@ -108,4 +108,7 @@ def _over_matching_payments(records: Records, **summaries: Summary) -> DataFrame
 
 
 def _slicing(records: Records, keys: Sequence[str], slice_rows: int) -> Slicing:
-    return slice_large_keys(records.source.enrolments, records.source.payments, keys, slice_rows)
+    """Size the accounts from the records' source, in which the ids may still be text."""
+    as_ids = {name: F.expr(f"try_cast({name} AS bigint)") for name in ACCOUNT}
+    enrolments, payments = (records.source[table].withColumns(as_ids) for table in CHILD_TABLES)
+    return slice_large_keys(enrolments, payments, keys, slice_rows)

@@ -29,16 +29,14 @@ _STEPS_PER_DOUBLING = 64
 
 _PEERS = ("course_id", "student_kind")
 
-# Three bands span a factor of four, so a half, a third and a whole fee each have their own.
-_RELATIVE_SIZE = "int(round(1.5D * log2(abs(amount) / usual_amount)))"
+# With two bands per doubling, a quarter, a third, a half and a whole fee each have their own.
+_RELATIVE_SIZE = "rint(2 * log2(abs(double(amount)) / double(usual_amount)))"
 
+# Charges have bands around 1000 and refunds around -1000. Band 0 is for a payment of nothing, and
+# timing band -1 for one that matches no enrolment.
 _BANDS = {
-    "amount": f"""CASE
-        WHEN amount > 0 THEN concat('charge ', {_RELATIVE_SIZE})
-        WHEN amount < 0 THEN concat('refund ', {_RELATIVE_SIZE})
-        ELSE 'zero'
-    END""",
-    "timing": "coalesce(string(floor(log2(days_after_enrolment + 1))), 'no enrolment yet')",
+    "amount": f"int(coalesce(sign(amount) * (1000 + {_RELATIVE_SIZE}), 0))",
+    "timing": "int(coalesce(log2(days_after_enrolment + 1), -1))",
 }
 
 
@@ -81,7 +79,7 @@ def _described(records: Records) -> DataFrame:
 
 def _usual_amounts(payments: DataFrame) -> DataFrame:
     """The median size of the peers' payments other than zero."""
-    step = f"int(round({_STEPS_PER_DOUBLING} * log2(abs(amount))))"
+    step = f"int(rint({_STEPS_PER_DOUBLING} * log2(abs(amount))))"
     usual = f"CAST(pow(2, median({step}) / {_STEPS_PER_DOUBLING}) AS {TOTAL}) AS usual_amount"
     return payments.where("amount != 0").groupBy(*_PEERS).agg(F.expr(usual))
 

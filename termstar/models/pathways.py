@@ -1,37 +1,16 @@
-"""The ways that students take through the catalogue: central courses, bundles and suggestions."""
+"""The steps that students take from course to course, and the courses central to them."""
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termstar.operators.frames import union_all
 from termstar.operators.graph import page_rank
-from termstar.operators.joins import look_up
 from termstar.reports.study import timetables
-from termstar.session import shuffle_partitions
 from termstar.sources.extracts import Records
 from termstar.sources.scratch import Scratch
 
-# A bundle is frequent if one student in this many took it, and at least this many students.
-BUNDLE_ONE_IN = 200
-BUNDLE_MIN_STUDENTS = 5
-
-SUGGESTIONS = 5
-
-# One course points to another if at least this share of its students went on to that one.
-RULE_CONFIDENCE = 0.03
-
-# Each course counts as having this many further students who went nowhere, so that a rule needs
-# more than one or two students behind it to weigh much.
-RULE_PRIOR_STUDENTS = 20
-
-# What a course that every student took would add to a score. It is less than any rule.
-POPULARITY_WEIGHT = 0.02
-
 
 def transitions(schedules: DataFrame) -> DataFrame:
     """For timetables, the ``weight`` of each step from a ``source`` to another ``target`` course.
@@ -74,95 +53,3 @@ def pathway_rank(records: Records, scratch: Scratch) -> DataFrame:
     courses = scratch.keep(flows)
     ranked = courses.join(page_rank(courses, links, scratch), "node")
     return ranked.withColumnRenamed("node", "course_id")
-
-
-def frequent_bundles(records: Records, scratch: Scratch) -> DataFrame:
-    """Every set of two or more courses that many students took in full, by parallel FP-growth."""
-    careers = scratch.keep(
-        records.enrolments.groupBy("student_id").agg(F.collect_set("course_id").alias("items"))
-    )
-    students = max(careers.count(), 1)
-    least = max(BUNDLE_MIN_STUDENTS, math.ceil(students / BUNDLE_ONE_IN))
-    # The miner rounds support times students up. Half a student less keeps that exact.
-    miner = FPGrowth(
-        minSupport=min(1.0, (least - 0.5) / students),
-        numPartitions=shuffle_partitions(scratch.spark),
-    )
-    bundles = miner.fit(careers).freqItemsets
-    return bundles.where(f"size(items) > 1 AND freq >= {least}").selectExpr(
-        "array_join(CAST(sort_array(items) AS array<string>), ',') AS course_ids",
-        "size(items) AS bundle_size",
-        "freq AS students",
-        f"freq / {students} AS support",
-    )
-
-
-def recommendations(records: Records, semester: str, scratch: Scratch) -> DataFrame:
-    """Five courses that each student hasn't taken, from what was taken before ``semester``.
-
-    A course scores the confidence of every rule that points to it from the student's latest
-    timetable, plus a little for its popularity. The result is the exact top five of the whole
-    catalogue by that score: a course that no rule points to can only get there as one of the five
-    most popular that the student hasn't taken, and those are always considered.
-    """
-    schedules = scratch.keep(timetables(records.enrolments.where(F.col("semester") < semester)))
-    catalogue = scratch.keep(_popularity(records.courses, schedules))
-    pointers = scratch.keep(_pointers(transitions(schedules), catalogue))
-
-    students = schedules.groupBy("student_id").agg(
-        F.expr("array_distinct(flatten(collect_list(courses))) AS taken"),
-        F.expr("max_by(courses, semester) AS latest"),
-    )
-    latest_courses = "transform(latest, course -> struct(false AS by_place, course AS cue))"
-    places = f"sequence(1L, size(taken) + {SUGGESTIONS})"
-    top_places = f"transform({places}, place -> struct(true AS by_place, place AS cue))"
-    cues = students.selectExpr("student_id", "taken", f"inline({latest_courses} || {top_places})")
-    scores = (
-        look_up(cues, pointers, ["by_place", "cue"], "inner")
-        .where("NOT array_contains(taken, course_id)")
-        .groupBy("student_id", "course_id")
-        .agg(F.expr("double(sum(confidence)) + max(popularity) AS score"))
-    )
-    best_first = Window.partitionBy("student_id").orderBy(F.desc("score"), "course_id")
-    return (
-        scores.withColumn("position", F.row_number().over(best_first))
-        .where(f"position <= {SUGGESTIONS}")
-        .select("student_id", "position", "course_id", "score")
-    )
-
-
-def _popularity(courses: DataFrame, schedules: DataFrame) -> DataFrame:
-    """One row per catalogue course with its ``students``, ``place`` and ``popularity`` score."""
-    takers = (
-        schedules.select("student_id", F.explode("courses").alias("course_id"))
-        .groupBy("course_id")
-        .agg(F.count_distinct("student_id").alias("students"))
-    )
-    most_first = Window.orderBy(F.desc("students"), "course_id")
-    share = F.col("students") / (F.first("students").over(most_first) + 1)
-    return (
-        courses.select("course_id")
-        .join(takers, "course_id", "left")
-        .fillna(0, ["students"])
-        .withColumn("place", F.row_number().over(most_first))
-        .withColumn("popularity", POPULARITY_WEIGHT * share)
-    )
-
-
-def _pointers(links: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """The courses that each cue points to. A cue is a course, or a place in the popularity order.
-
-    Confidences are decimals, so that their sum doesn't depend on the order of addition.
-    """
-    sources = catalogue.selectExpr("course_id AS source", "students")
-    confidence = f"CAST(weight / (students + {RULE_PRIOR_STUDENTS}) AS decimal(7,6)) AS confidence"
-    rules = (
-        links.join(sources, "source")
-        .selectExpr("false AS by_place", "source AS cue", "target AS course_id", confidence)
-        .where(f"confidence >= {RULE_CONFIDENCE}")
-        .join(catalogue.select("course_id", "popularity"), "course_id")
-    )
-    places = catalogue.selectExpr(
-        "true AS by_place", "bigint(place) AS cue", "course_id", "0 AS confidence", "popularity"
-    )
-    return union_all([rules, places])

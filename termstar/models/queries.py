@@ -4,7 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termstar.models import anomalies, demand, identity, pathways, segments, withdrawal
+from termstar.models import (
+    anomalies,
+    bundles,
+    demand,
+    identity,
+    pathways,
+    segments,
+    suggestions,
+    withdrawal,
+)
 from termstar.quality.acceptance import read_accepted
 from termstar.sources.extracts import read_extract, read_later_extract
 from termstar.sources.scratch import Scratch
@@ -26,14 +35,14 @@ def course_pathway_rank(spark: SparkSession, folder: str) -> DataFrame:
 
 def frequent_course_bundles(spark: SparkSession, folder: str) -> DataFrame:
     """The sets of courses that many students take: the programmes that exist in practice."""
-    return pathways.frequent_bundles(read_accepted(spark, folder), Scratch(spark))
+    return bundles.frequent_bundles(read_accepted(spark, folder), Scratch(spark))
 
 
 def course_recommendations(
     spark: SparkSession, folder: str, semester: str = LATEST_SEMESTER
 ) -> DataFrame:
     """Five further courses for each student, from what students like them went on to take."""
-    return pathways.recommendations(read_accepted(spark, folder), semester, Scratch(spark))
+    return suggestions.recommendations(read_accepted(spark, folder), semester, Scratch(spark))
 
 
 def course_demand_forecast(

@@ -84,8 +84,7 @@ def slice_large_keys(
         .selectExpr(*keys, *(f"int(least({side}, {most_slices})) AS {side}" for side in sides))
     )
     # Estimating once, here, makes every use of the list see the same keys.
-    large_keys = estimates.collect()
-    if not large_keys:
+    large_keys = estimates.toArrow()
+    if large_keys.num_rows == 0:
         return Slicing(list(keys))
-    counts = left.sparkSession.createDataFrame(large_keys, estimates.schema)
-    return Slicing(list(keys), F.broadcast(counts))
+    return Slicing(list(keys), F.broadcast(left.sparkSession.createDataFrame(large_keys)))

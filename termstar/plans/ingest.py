@@ -117,9 +117,14 @@ def file_accounts(snapshot: Snapshot, delivery: Records) -> DataFrame:
 
 
 def student_records(lines: DataFrame, scratch: Scratch) -> DataFrame:
-    """The cleaned student records, and whether each one's file has the optional birth date."""
+    """The typed student records, and whether each one's file has the optional birth date.
+
+    The warehouse's limits don't apply yet, so text keeps even its excess trailing spaces.
+    """
+    types = {field.name: field.sql_type for field in STUDENTS.fields}
+    unlimited = Table(STUDENTS.name, plain_fields(**types))
     records = parse_lines(lines, STUDENTS, scratch).where("NOT malformed")
     has_birth_column = F.array_contains("header", "date_of_birth").alias("has_birth_column")
-    return cleaned_rows(records, STUDENTS, "file_name", has_birth_column).select(
+    return cleaned_rows(records, unlimited, "file_name", has_birth_column).select(
         "file_name", *STUDENTS.columns, "has_birth_column"
     )

@@ -170,8 +170,10 @@ def _cleaned(field: Field, arriving_type: str | None) -> Column:
         return F.lit(None).cast(field.sql_type)
     if arriving_type != "string":
         return F.expr(f"try_cast({field.name} AS {field.sql_type})")
-    if field.sql_type == "string":
+    if field.max_length:
         return cleaning.to_text(field.name, field.max_length)
+    if field.sql_type == "string":
+        return cleaning.without_markers(field.name)
     if field.sql_type == "date":
         return cleaning.to_date(field.name)
     if field.sql_type == AMOUNT:

@@ -76,6 +76,13 @@ def test_each_file_is_read_by_its_own_header(spark, delivery, scratch):
     )
 
 
+def test_student_records_keep_their_text_however_long(spark, delivery, scratch):
+    padded = "F" + " " * 30
+    (delivery / "students" / "all.csv").write_text(f"gender\n{padded}\n")
+    records = student_records(read_delivery(spark, str(delivery)).students, scratch)
+    assert values(records, "gender") == [padded]
+
+
 def test_a_large_file_is_shared_by_many_tasks_and_has_one_header(spark, delivery, scratch):
     body = "".join(f"Name,{number}\n" for number in range(5_000))
     (delivery / "students" / "all.csv").write_text("\n" * 5_000 + "first_name,student_id\n" + body)

@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from termstar.models import anomalies, pathways, queries
+from termstar.models import anomalies, queries, suggestions
 from termstar.quality.acceptance import Accepted
 from tests import campus
 from tests.awkward import awkward_tables
@@ -92,9 +92,9 @@ def test_recommendations_are_the_best_of_the_whole_catalogue(spark, awkward, onl
 
     def score(student, course):
         *_, latest = taken[student].values()
-        rules = (counted[c, course] / (takers[c] + pathways.RULE_PRIOR_STUDENTS) for c in latest)
-        popularity = pathways.POPULARITY_WEIGHT * takers[course] / (max(takers.values()) + 1)
-        return popularity + sum(rule for rule in rules if rule >= pathways.RULE_CONFIDENCE)
+        rules = (counted[c, course] / (takers[c] + suggestions.RULE_PRIOR_STUDENTS) for c in latest)
+        popularity = suggestions.POPULARITY_WEIGHT * takers[course] / (max(takers.values()) + 1)
+        return popularity + sum(rule for rule in rules if rule >= suggestions.RULE_CONFIDENCE)
 
     result = queries.course_recommendations(spark, awkward).toPandas().sort_values("position")
     for student, history in histories.items():
