@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termstar.session import shuffle_partitions
+from termstar.operators.itemsets import frequent_itemsets
 from termstar.sources.extracts import Records
 from termstar.sources.scratch import Scratch
 
@@ -18,21 +17,15 @@ BUNDLE_MIN_STUDENTS = 5
 
 
 def frequent_bundles(records: Records, scratch: Scratch) -> DataFrame:
-    """Every set of two or more courses that many students took in full, by parallel FP-growth."""
-    careers = scratch.keep(
-        records.enrolments.groupBy("student_id").agg(F.collect_set("course_id").alias("items"))
-    )
-    students = max(careers.count(), 1)
+    """Every set of two or more courses that many students took in full, in any semesters."""
+    careers = records.enrolments.groupBy("student_id").agg(F.collect_set("course_id"))
+    baskets = scratch.keep(careers.toDF("basket", "items"))
+    students = max(baskets.count(), 1)
     least = max(BUNDLE_MIN_STUDENTS, math.ceil(students / BUNDLE_ONE_IN))
-    # The miner rounds support times students up. Half a student less keeps that exact.
-    miner = FPGrowth(
-        minSupport=min(1.0, (least - 0.5) / students),
-        numPartitions=shuffle_partitions(scratch.spark),
-    )
-    bundles = miner.fit(careers).freqItemsets
-    return bundles.where(f"size(items) > 1 AND freq >= {least}").selectExpr(
-        "array_join(CAST(sort_array(items) AS array<string>), ',') AS course_ids",
+    bundles = frequent_itemsets(baskets, least, scratch).where("size(items) > 1")
+    return bundles.selectExpr(
+        "array_join(CAST(items AS array<string>), ',') AS course_ids",
         "size(items) AS bundle_size",
-        "freq AS students",
-        f"freq / {students} AS support",
+        "count AS students",
+        f"count / {students} AS support",
     )

@@ -15,6 +15,7 @@ from termstar.operators.changes import absent_rows
 from termstar.operators.cooccurrence import count_together
 from termstar.operators.dedupe import is_lopsided, least_per_key, mark_least_per_key
 from termstar.operators.graph import connected_components, page_rank
+from termstar.operators.itemsets import frequent_itemsets
 from termstar.operators.joins import lacking_keys, look_up, sharing_keys
 from termstar.operators.numbering import number_rows, rank_descending, sequence_within
 from termstar.operators.range_join import left_join_on_or_after
@@ -177,6 +178,22 @@ def test_items_are_counted_together_also_in_long_baskets(spark):
     assert bag(counts, "g", "item_a", "item_b", "together", "with_a", "with_b") == bag(expected)
 
 
+def test_frequent_itemsets_of_every_size_are_found(spark, scratch):
+    chance = Random(8)
+    baskets = [[-1, *chance.sample(range(9), chance.randint(0, 6))] for _ in range(150)]
+    baskets += [[10, 2, -1, 5, 7]] * 12 + [list(range(-1, 13))]
+    held = Counter(
+        subset
+        for items in baskets
+        for size in range(1, len(items) + 1)
+        for subset in combinations(sorted(items), size)
+    )
+    found = frequent_itemsets(frame(spark, "basket items", list(enumerate(baskets))), 13, scratch)
+    assert bag((tuple(items), count) for items, count in in_order(found)) == bag(
+        (subset, count) for subset, count in held.items() if count >= 13
+    )
+
+
 def test_components_follow_long_chains_and_large_stars(spark, scratch):
     chain = Random(7).sample(range(-20, 44), 64)
     edges = [*zip(chain, chain[1:]), *((900, leaf) for leaf in range(100, 400)), (70, 70)]
