@@ -64,7 +64,7 @@ def runs(request, spark, data_dir, tmp_path_factory):
 
     cases = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
     names = dict.fromkeys(case["name"] for case in cases)
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield Runs(folder, {name: pool.submit(run, name) for name in names})
     pool.shutdown(cancel_futures=True)
 
