@@ -73,6 +73,20 @@ def test_a_batch_that_fails_counts_exactly_once(send, monkeypatch, published):
     assert in_order(stored.read(payments.DAILY_RECEIPTS)) == [day]
 
 
+def test_a_job_with_an_interval_keeps_picking_up_files(store, landing):
+    query = JOBS["daily-receipts"](Feed(str(landing), store, every="200 milliseconds"))
+    try:
+        for number, payment in enumerate(campus.PAYMENTS[:2], start=1):
+            write_rows(landing / "unfinished", "payments", [payment])
+            (landing / "unfinished").rename(landing / "payments" / f"{number}.parquet")
+            # The first wait may end with a look at the folder that began before the file came.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert store.current().read(payments.DAILY_RECEIPTS).count() == number
+    finally:
+        query.stop()
+
+
 def test_a_refund_lets_an_unpaid_course_move_up(send):
     def leaders(stored):
         ranking = stored.read(payments.TOP_COURSES_PER_SEMESTER).where("semester = '2022S1'")
