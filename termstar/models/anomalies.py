@@ -16,7 +16,7 @@ from termstar import matching
 from termstar.operators.joins import look_up
 from termstar.sources.extracts import Records
 from termstar.sources.scratch import Scratch
-from termstar.tables import ACCOUNT, TOTAL
+from termstar.tables import ACCOUNT
 
 # Peers count as having this many further payments, spread over the bands as all payments are.
 PRIOR_PAYMENTS = 20
@@ -24,8 +24,8 @@ PRIOR_PAYMENTS = 20
 # A score is minus the decimal logarithm of a share, so this flags a few payments in a thousand.
 REVIEW_SCORE = 4.5
 
-# Medians are taken over this many steps per doubling: about 1% apart, and few enough to count.
-_STEPS_PER_DOUBLING = 64
+# The middle of two amounts may end in half a cent.
+_MEDIAN = "decimal(13,3)"
 
 _PEERS = ("course_id", "student_kind")
 
@@ -78,10 +78,15 @@ def _described(records: Records) -> DataFrame:
 
 
 def _usual_amounts(payments: DataFrame) -> DataFrame:
-    """The median size of the peers' payments other than zero."""
-    step = f"int(rint({_STEPS_PER_DOUBLING} * log2(abs(amount))))"
-    usual = f"CAST(pow(2, median({step}) / {_STEPS_PER_DOUBLING}) AS {TOTAL}) AS usual_amount"
-    return payments.where("amount != 0").groupBy(*_PEERS).agg(F.expr(usual))
+    """The exact median size of the peers' payments other than zero, from counts per size."""
+    sizes = payments.where("amount != 0").groupBy(*_PEERS, F.abs("amount").alias("size")).count()
+    peers = Window.partitionBy(*_PEERS)
+    positions = sizes.withColumns(
+        {"reached": F.sum("count").over(peers.orderBy("size")), "total": F.sum("count").over(peers)}
+    )
+    lower, upper = (f"min(size) FILTER (WHERE 2 * reached {is_} total)" for is_ in (">=", ">"))
+    usual = F.expr(f"CAST(({lower} + {upper}) / 2 AS {_MEDIAN}) AS usual_amount")
+    return positions.groupBy(*_PEERS).agg(usual)
 
 
 def _surprises(cells: DataFrame) -> DataFrame:

@@ -23,9 +23,6 @@ PRIOR_ENROLMENTS = {"student_id": 10, "department": 100}
 LATENESS_DAYS = 90
 AGES = (16, 60)
 
-# Training examples whose features agree to within this step are pooled.
-FEATURE_STEP = 0.05
-
 _LABEL = "CASE WHEN status = 'WITHDRAWN' THEN 1D WHEN status IN ('COMPLETED', 'FAILED') THEN 0D END"
 
 _FEATURES = (
@@ -49,9 +46,9 @@ def withdrawal_risk(records: Records, semester: str, scratch: Scratch) -> DataFr
     if withdrawals in (0, labelled):
         scored = enrolments.withColumn("risk", F.lit(overall_rate))
     else:
-        examples = scratch.keep(_pooled(_with_features(enrolments, overall_rate, scratch)))
+        examples = scratch.keep(_examples(_with_features(enrolments, overall_rate, scratch)))
         examples = examples.withColumn("features", array_to_vector("features"))
-        regression = LogisticRegression(weightCol="count", regParam=1 / labelled, tol=1e-5)
+        regression = LogisticRegression(regParam=1 / labelled, tol=1e-5)
         model = regression.fit(examples.where("NOT is_target"))
         scored = model.transform(examples).withColumn("risk", vector_to_array("probability")[1])
     return scored.where("is_target").select("enrolment_id", "withdrew", "risk")
@@ -86,20 +83,10 @@ def _with_features(enrolments: DataFrame, overall_rate: float, scratch: Scratch)
     return rows.withColumn("features", F.expr(f"array({', '.join(_FEATURES)})"))
 
 
-def _pooled(rows: DataFrame) -> DataFrame:
-    """The enrolments to score as they are, and those to learn from counted on a grid of features.
-
-    The fit passes over its examples many times, and the grid keeps them few at any size.
-    """
-    on_grid = f"transform(features, value -> rint(value / {FEATURE_STEP}D) * {FEATURE_STEP}D)"
-    examples = rows.where("is_target OR label IS NOT NULL").selectExpr(
-        "is_target",
-        "label",
-        "withdrew",
-        "if(is_target, enrolment_id, NULL) AS enrolment_id",
-        f"if(is_target, features, {on_grid}) AS features",
-    )
-    return examples.groupBy(examples.columns).count()
+def _examples(rows: DataFrame) -> DataFrame:
+    """All enrolments to score, and all that have an outcome to learn from."""
+    wanted = rows.where("is_target OR label IS NOT NULL")
+    return wanted.select("enrolment_id", "is_target", "label", "withdrew", "features")
 
 
 def _track_record(enrolments: DataFrame, key: str, prior: int, overall_rate: float) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from decimal import Decimal
 from itertools import pairwise, product
 
 import numpy as np
@@ -235,3 +236,12 @@ def test_planted_oddities_get_the_highest_anomaly_scores(spark, scratch):
     assert len(scores) == 604
     assert set(scores[scores.anomaly_score > 1].payment_id) == {901, 902, 903, 904}
     assert list(scores[scores.needs_review].payment_id) == [904]
+
+
+def test_the_usual_amount_is_the_exact_median(spark, scratch):
+    amounts = {50: ["100.00"] * 3, 51: ["1", "10.01", "-10.02", "999", "0"], 52: ["5", "7", "7000"]}
+    paid = [(course, amount) for course, listed in amounts.items() for amount in listed]
+    payments = [(n, 7, course, "2022-03-10", fee, None) for n, (course, fee) in enumerate(paid)]
+    records = Accepted(raw_extract(spark, {**campus.FIRST, "payments": payments}))
+    usual = dict(in_order(anomalies.payment_scores(records, scratch), "course_id", "usual_amount"))
+    assert usual == {50: 100, 51: Decimal("10.015"), 52: 7}
