@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termstar.session import shuffle_partitions
+
 # A basket is handed out in runs of this many items, each with the items that follow it.
 RUN_ITEMS = 16
 
@@ -19,6 +21,17 @@ def count_together(baskets: DataFrame, items: str, within: Sequence[str] = ()) -
     makes no basket longer. Equal baskets are merged before they are unfolded, a long basket is
     shared out over several tasks, and each task sums its own counts before any are shuffled.
     """
+    pairs = unfold_pairs(baskets, items, within).groupBy(*within, "item_a", "item_b")
+    together = pairs.agg(F.sum("baskets").alias("together"))
+    alone = baskets.select(*within, F.explode(items).alias("item")).groupBy(*within, "item").count()
+    for side in "ab":
+        counts = alone.toDF(*within, f"item_{side}", f"with_{side}")
+        together = together.join(counts, [*within, f"item_{side}"])
+    return together
+
+
+def unfold_pairs(baskets: DataFrame, items: str, within: Sequence[str] = ()) -> DataFrame:
+    """Rows of ``item_a``, ``item_b`` and a number of ``baskets`` with both, still to be summed."""
     runs = (
         baskets.select(*within, F.sort_array(items).alias("basket"))
         .where("size(basket) > 1")
@@ -26,14 +39,10 @@ def count_together(baskets: DataFrame, items: str, within: Sequence[str] = ()) -
         .groupBy(*within, F.expr("slice(basket, start, size(basket)) AS rest"))
         .agg(F.count("*").alias("baskets"))
     )
-    together = (
-        runs.selectExpr("*", f"posexplode(slice(rest, 1, {RUN_ITEMS})) AS (place, item_a)")
+    # Runs are small in bytes but not in work, so Spark must not coalesce them.
+    return (
+        runs.repartition(shuffle_partitions(baskets.sparkSession), F.xxhash64(*within, "rest"))
+        .selectExpr("*", f"posexplode(slice(rest, 1, {RUN_ITEMS})) AS (place, item_a)")
         .selectExpr("*", "explode(slice(rest, place + 2, size(rest))) AS item_b")
-        .groupBy(*within, "item_a", "item_b")
-        .agg(F.sum("baskets").alias("together"))
+        .select(*within, "item_a", "item_b", "baskets")
     )
-    alone = baskets.select(*within, F.explode(items).alias("item")).groupBy(*within, "item").count()
-    for side in "ab":
-        counts = alone.toDF(*within, f"item_{side}", f"with_{side}")
-        together = together.join(counts, [*within, f"item_{side}"])
-    return together

@@ -17,8 +17,8 @@ def frequent_itemsets(baskets: DataFrame, least: int, scratch: Scratch) -> DataF
     if it is without its last item too, so each pass counts just the one-item extensions of the sets
     found before (Agrawal and Srikant, "Fast Algorithms for Mining Association Rules", 1994).
 
-    A pass scans the baskets and shuffles nothing but counts. Unlike the prefix trees of FP-growth,
-    what a task holds in memory doesn't grow with the number of baskets.
+    A pass scans only the stored holders of the last pass's sets. Unlike the prefix trees of
+    FP-growth, what a task holds in memory doesn't grow with the number of baskets.
     """
     members = baskets.select("basket", F.explode("items").alias("item"))
     singles = scratch.keep(members.groupBy("item").count().where(f"count >= {least}"))
@@ -34,7 +34,8 @@ def frequent_itemsets(baskets: DataFrame, least: int, scratch: Scratch) -> DataF
         candidates = _extended(holders)
         counts = candidates.groupBy("items").agg(F.sum("count").alias("count"))
         found.append(scratch.keep(counts.where(f"count >= {least}")))
-        holders = candidates.join(found[-1], "items", "left_semi")
+        frequent = look_up(candidates, found[-1].select("items"), ["items"], "left_semi")
+        holders = scratch.keep(frequent.where("size(rest) > 0"))
     return union_all(found)
 
 

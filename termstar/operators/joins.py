@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A set of keys is described to a scan by at most this many ranges.
+MAX_KEY_RANGES = 64
+
 
 def look_up(
     rows: DataFrame,
@@ -40,3 +43,23 @@ def sharing_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
 def lacking_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key doesn't occur in ``others``."""
     return look_up(rows, others.select(*keys).distinct(), keys, "left_anti")
+
+
+def near_keys(stored: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The stored rows in a few ranges that cover all values of the integer ``key`` in ``others``.
+
+    A join with ``others`` gives the same result on these as on all rows. But the ranges reach the
+    scan, which skips the files and pages outside them. ``others`` is read now, so keep it first.
+    """
+    return stored.where(key_ranges(others, key))
+
+
+def key_ranges(rows: DataFrame, key: str) -> str:
+    """An SQL condition that all of the rows' keys meet, and few others if those keys are few."""
+    bounds = (F.min(key), F.max(key))
+    lowest, highest = rows.agg(*bounds).first()
+    if lowest is None:
+        return "false"
+    shift = ((highest - lowest) // (MAX_KEY_RANGES - 1)).bit_length()
+    ranges = rows.dropna(subset=key).groupBy(F.shiftright(key, shift)).agg(*bounds).collect()
+    return " OR ".join(f"({key} >= {low}L AND {key} <= {high}L)" for _, low, high in ranges)

@@ -22,7 +22,18 @@ def number_rows(
     order: Sequence[Column | str] = (),
     after: int = 0,
 ) -> DataFrame:
-    """Add a column that counts the rows from ``after + 1``, along ``order`` if one is given.
+    """Add a column that counts the rows from ``after + 1``, along ``order`` if one is given."""
+    return numbered_and_highest(rows, name, scratch, order, after)[0]
+
+
+def numbered_and_highest(
+    rows: DataFrame,
+    name: str,
+    scratch: Scratch,
+    order: Sequence[Column | str] = (),
+    after: int = 0,
+) -> tuple[DataFrame, int]:
+    """Like ``number_rows``, with the last number that was given, or ``after`` if there is none.
 
     Each task numbers its own rows, and adds the number of rows in the tasks before it. The local
     numbers are written out before they are counted, so a lost executor can't renumber anything.
@@ -36,7 +47,8 @@ def number_rows(
     sizes = (rows_in_task.get(number, 0) for number in range(max(rows_in_task, default=0)))
     starts = ",".join(map(str, accumulate(sizes, initial=after + 1)))
     start = f"CAST(split('{starts}', ',') AS array<bigint>)[{task}]"
-    return placed.withColumn(name, F.expr(f"{start} + ({name} & {2**_POSITION_BITS - 1})"))
+    numbered = placed.withColumn(name, F.expr(f"{start} + ({name} & {2**_POSITION_BITS - 1})"))
+    return numbered, after + sum(rows_in_task.values())
 
 
 def rank_descending(

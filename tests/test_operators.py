@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from termstar.operators import slicing
 from termstar.operators.changes import absent_rows
-from termstar.operators.cooccurrence import count_together
+from termstar.operators.cooccurrence import count_together, unfold_pairs
 from termstar.operators.dedupe import is_lopsided, least_per_key, mark_least_per_key
 from termstar.operators.graph import connected_components, page_rank
 from termstar.operators.itemsets import frequent_itemsets
-from termstar.operators.joins import lacking_keys, look_up, sharing_keys
+from termstar.operators.joins import lacking_keys, look_up, near_keys, sharing_keys
 from termstar.operators.numbering import number_rows, rank_descending, sequence_within
 from termstar.operators.range_join import left_join_on_or_after
 from termstar.operators.slicing import Slicing, slice_large_keys
@@ -215,3 +215,16 @@ def test_page_rank_solves_its_equations(spark, scratch):
     nodes = spark.range(7).toDF("node")
     scores = page_rank(nodes, frame(spark, "source target weight", links), scratch)
     assert dict(in_order(scores)) == pytest.approx(dict(enumerate(expected)), abs=1e-9)
+
+
+def test_the_pairs_of_one_long_basket_are_unfolded_by_many_tasks(spark):
+    basket = spark.sql("SELECT sequence(1, 500) AS items")
+    assert largest_task_share(unfold_pairs(basket, "items")) < 0.35
+
+
+@pytest.mark.parametrize("keys", [[5], [-(2**63), 0, 2**63 - 1], [*range(0, 3_000, 7), 9_000]])
+def test_key_ranges_cover_the_keys_and_little_else(spark, keys):
+    stored = frame(spark, "key", [(key,) for key in {*keys, *range(10_000)}])
+    wanted = frame(spark, "key", [(key,) for key in [*keys, None]])
+    near = values(near_keys(stored, wanted, "key"), "key")
+    assert set(keys) <= set(near) and len(near) <= 7 * len(keys)
