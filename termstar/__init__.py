@@ -1,6 +1,12 @@
 """A student-records warehouse on PySpark: validated loads, a star schema and its reports."""
 
-from termstar.plans.refresh import refresh_warehouse, replay_quarantine
+from termstar.plans.erasure import erase_students
+from termstar.plans.refresh import (
+    merge_extract,
+    refresh_warehouse,
+    replay_extract,
+    replay_quarantine,
+)
 from termstar.plans.warehouse import load_warehouse, load_warehouse_from_csv
 from termstar.reports.standard import refresh_reports
 from termstar.session import build_session
@@ -12,10 +18,13 @@ __all__ = [
     "TableStore",
     "build_session",
     "create_views",
+    "erase_students",
     "load_warehouse",
     "load_warehouse_from_csv",
+    "merge_extract",
     "read_extract",
     "refresh_reports",
     "refresh_warehouse",
+    "replay_extract",
     "replay_quarantine",
 ]

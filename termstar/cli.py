@@ -6,24 +6,24 @@ import argparse
 import logging
 import sys
 from argparse import Namespace
+from collections import defaultdict
 from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from termstar.plans import ingest, normalised, refresh, warehouse
+from termstar.plans import erasure, normalised, refresh, warehouse
 from termstar.queries import QUERIES
 from termstar.reports import standard
 from termstar.session import build_session
+from termstar.sources.csv_layout import SKIPPED_FILES
 from termstar.sources.extracts import Records, read_extract
 from termstar.sources.store import Snapshot, TableStore
 from termstar.streaming.jobs import JOBS, Feed
 from termstar.tables import FACT_ENROLMENTS, STUDENTS
 from termstar.views import create_temporary_views, create_views
 
-# Where a later extract is validated, and its rejected rows are kept, before it is merged in.
-INCOMING = "_incoming"
-
 # Failures that the user can put right, so they are reported without a traceback.
 _EXPECTED_FAILURES = (AnalysisException, OSError, ValueError, warehouse.RunStopped)
 
@@ -43,26 +43,35 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def load(spark: SparkSession, arguments: Namespace) -> None:
     """Validate an extract, replace the normalised tables and bring the star up to date."""
-    options = {name: getattr(arguments, name) for name in ("strict", "run_id", "stop_after")}
+    options = _load_options(arguments)
     if arguments.format == "csv":
         folders = (arguments.input, arguments.warehouse)
         _print_status(warehouse.load_warehouse_from_csv(spark, *folders, **options))
     else:
         store = TableStore(spark, arguments.warehouse)
-        extract = read_extract(spark, arguments.input, arguments.suffix)
-        _print_status(warehouse.load_warehouse(store, extract, **options))
+        _print_status(warehouse.load_warehouse(store, _extract(spark, arguments), **options))
 
 
 def merge(spark: SparkSession, arguments: Namespace) -> None:
     """Merge a later extract in by id, keeping older history, and redo the affected fact rows."""
     store = _loaded(spark, arguments.warehouse)
-    _print_status(refresh.refresh_warehouse(store, _validated(store, arguments)))
+    extract, options = _extract(spark, arguments), _load_options(arguments)
+    _print_status(refresh.merge_extract(store, extract, **options))
 
 
 def replay(spark: SparkSession, arguments: Namespace) -> None:
     """Release the quarantined rows whose student or course a later extract brings."""
     store = _loaded(spark, arguments.warehouse)
-    _print_status(refresh.replay_quarantine(store, _validated(store, arguments)))
+    extract, options = _extract(spark, arguments), _load_options(arguments)
+    _print_status(refresh.replay_extract(store, extract, **options))
+
+
+def erase(spark: SparkSession, arguments: Namespace) -> None:
+    """Erase students from every table, give up earlier versions, and list the folders to delete."""
+    store = _loaded(spark, arguments.warehouse)
+    erased = erasure.erase_students(store, spark.read.parquet(arguments.students))
+    erased.summary.orderBy("table_name").show(100, truncate=False)
+    print("To complete the erasure, delete these folders:", *erased.leftovers, sep="\n")
 
 
 def restore(spark: SparkSession, arguments: Namespace) -> None:
@@ -106,7 +115,7 @@ def query(spark: SparkSession, arguments: Namespace) -> None:
 
 def stream(spark: SparkSession, arguments: Namespace) -> None:
     """Keep tables current from the files that arrive in a landing folder."""
-    known = _loaded(spark, arguments.warehouse).current().records() if arguments.warehouse else None
+    known = _loaded(spark, arguments.warehouse) if arguments.warehouse else None
     store = TableStore(spark, arguments.store)
     feed = Feed(arguments.landing, store, known, arguments.every, arguments.batch_files)
     JOBS[arguments.job](feed).awaitTermination()
@@ -120,16 +129,20 @@ def _loaded(spark: SparkSession, folder: str) -> TableStore:
     return store
 
 
-def _validated(store: TableStore, arguments: Namespace) -> Records:
-    incoming = TableStore(store.spark, f"{store.root}/{INCOMING}")
+def _extract(spark: SparkSession, arguments: Namespace) -> Records | str:
     if arguments.format == "csv":
-        extract = ingest.receive_delivery(incoming, arguments.input, arguments.strict)
-    else:
-        extract = read_extract(store.spark, arguments.input, arguments.suffix)
-    known = store.current().records()
-    validated = normalised.load_normalised(incoming, extract, strict=arguments.strict, known=known)
-    _print_status(validated)
-    return validated.records()
+        return arguments.input
+    return read_extract(spark, arguments.input, arguments.suffix)
+
+
+def _load_options(arguments: Namespace) -> dict[str, Any]:
+    formats = defaultdict(list)
+    for named in arguments.date_format:
+        column, _, name = named.partition("=")
+        formats[column].append(name)
+    plain = ("strict", "max_rejected_share", "multiline", "run_id", "stop_after")
+    given = {name: value for name, value in vars(arguments).items() if name in plain}
+    return {**given, "date_formats": formats}
 
 
 def _print_status(snapshot: Snapshot) -> None:
@@ -140,6 +153,9 @@ def _print_status(snapshot: Snapshot) -> None:
     if snapshot.holds(STUDENTS):
         outcomes = normalised.load_outcomes(snapshot).orderBy("table_name", "outcome")
         outcomes.show(100, truncate=False)
+    for findings in (snapshot.read(SKIPPED_FILES), refresh.shared_course_codes(snapshot)):
+        if not findings.isEmpty():
+            findings.orderBy(findings.columns).show(100, truncate=False)
 
 
 def _deliver(result: DataFrame, arguments: Namespace) -> None:
@@ -150,7 +166,8 @@ def _deliver(result: DataFrame, arguments: Namespace) -> None:
 
 
 _ARGUMENTS = {
-    "input": {"help": "the folder that holds the extract"},
+    "input": {"help": "the folder that holds the extract, or a glob of CSV deliveries or files"},
+    "students": {"help": "a Parquet table with the column student_id"},
     "warehouse": {"help": "the warehouse's folder"},
     "reports": {"help": "the folder to keep the reports in"},
     "version": {"type": int, "help": "the number of the version to go back to"},
@@ -162,6 +179,18 @@ _ARGUMENTS = {
     "--format": {"choices": ("csv", "parquet"), "default": "csv", "help": "default: %(default)s"},
     "--suffix": {"default": "", "help": "what follows each table's name in a Parquet extract"},
     "--strict": {"action": "store_true", "help": "fail on any bad row instead of quarantining it"},
+    "--max-rejected-share": {
+        "type": float,
+        "default": 1.0,
+        "help": "fail if more than this share of a table is bad, for example 0.05",
+    },
+    "--date-format": {
+        "action": "append",
+        "default": [],
+        "metavar": "COLUMN=FORMAT",
+        "help": "also read dates like payment_date=DD/MM/YYYY; may be repeated",
+    },
+    "--multiline": {"action": "store_true", "help": "let quoted CSV fields hold line breaks"},
     "--run-id": {"help": "a restart under the same id goes on after the last finished step"},
     "--stop-after": {"metavar": "STEP", "help": "parse, normalised, dimensions, fact or check"},
     "--keep": {"type": int, "default": 2, "help": "versions still needed (default: %(default)s)"},
@@ -172,12 +201,14 @@ _ARGUMENTS = {
     "--batch-files": {"type": int, "help": "work off a backlog in batches of this many files"},
 }
 
-_EXTRACT = ("input", "warehouse", "--format", "--suffix", "--strict")
+_OPTIONS = ("--strict", "--max-rejected-share", "--date-format", "--multiline")
+_EXTRACT = ("input", "warehouse", "--format", "--suffix", *_OPTIONS)
 
 _COMMANDS: dict[Callable[[SparkSession, Namespace], None], tuple[str, ...]] = {
     load: (*_EXTRACT, "--run-id", "--stop-after"),
     merge: _EXTRACT,
     replay: _EXTRACT,
+    erase: ("students", "warehouse"),
     restore: ("warehouse", "version"),
     status: ("warehouse",),
     unused: ("warehouse", "--keep"),

@@ -24,12 +24,12 @@ def definition_of(query: Callable[..., object]) -> str:
 def with_shared_tables(statement: str) -> str:
     """The statement, preceded by the cleaned, sound, kept and accepted rows and the fact.
 
-    These come in three sets, named with the suffix of their extract: none for the first, ``_next``
-    for the later one and ``_csv`` for the CSV delivery.
+    These come in four sets, named with the suffix of their extract: none for the first, ``_next``
+    for the later one, ``_delta`` for the one of changes only and ``_csv`` for the CSV delivery.
     """
     extract_tables = _sql_file(__package__, "extract_tables").read_text("utf-8")
     shared = [_sql_file(__package__, "csv_tables").read_text("utf-8")]
-    shared += [extract_tables.replace("$suffix", suffix) for suffix in ("", "_next", "_csv")]
+    shared += [extract_tables.replace("$suffix", each) for each in ("", "_next", "_delta", "_csv")]
     return f"WITH {', '.join(shared)} SELECT * FROM (\n{statement})"
 
 

@@ -6,6 +6,8 @@ not on other rows, the time zone, the locale or Spark's ANSI mode.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -47,6 +49,12 @@ _MANTISSA = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 _PLAIN_NUMBER = rf"\A *+{_MANTISSA} *+\z"
 _SCIENTIFIC_NUMBER = rf"\A *+{_MANTISSA}[eE][+-]?[0-9]++ *+\z"
 
+# The parts of a named date format, and the digits that each stands for.
+_DATE_PARTS = {"YYYY": "[0-9]{4}", "MM": "[0-9]{2}", "DD": "[0-9]{2}"}
+_TIME_PARTS = {"hh": "(?:[01][0-9]|2[0-3])", "mm": "[0-5][0-9]", "ss": "[0-5][0-9]"}
+_FORMAT_PARTS = _DATE_PARTS | _TIME_PARTS
+_FORMAT_TOKEN = f"{'|'.join(_FORMAT_PARTS)}|[-/.:, TZ]"
+
 
 def is_missing(column: str) -> Column:
     """True for null and for the missing markers."""
@@ -87,15 +95,20 @@ def to_integer(column: str, sql_type: str) -> Column:
     )
 
 
-def to_date(column: str) -> Column:
-    """A real day written year-month-day, padded or not, with nothing around it."""
-    day = f"try_cast({column} AS date)"
-    return F.expr(
-        f"""CASE
-            WHEN {column} RLIKE r'{_DATE}' AND {day} BETWEEN DATE'{FIRST_DAY}' AND DATE'{LAST_DAY}'
-                THEN {day}
-        END"""
-    )
+def to_date(column: str, formats: Sequence[str] = ()) -> Column:
+    """A real day written year-month-day, padded or not, with nothing around it.
+
+    ``formats`` names further spellings, such as ``DD/MM/YYYY`` or ``YYYY-MM-DD hh:mm:ss``, in which
+    each letter stands for one digit. The first that gives a real day counts, and a time is dropped.
+    """
+
+    def reading(pattern: str, year_month_day: str) -> Column:
+        day = f"try_cast({year_month_day} AS date)"
+        in_range = f"{day} BETWEEN DATE'{FIRST_DAY}' AND DATE'{LAST_DAY}'"
+        return F.expr(f"CASE WHEN {column} RLIKE r'{pattern}' AND {in_range} THEN {day} END")
+
+    named = (reading(*_named_format(column, name)) for name in formats)
+    return F.coalesce(reading(_DATE, column), *named)
 
 
 def is_number(column: str) -> Column:
@@ -128,3 +141,13 @@ def is_finer_than_cents(column: str) -> Column:
     whole_digits = f"length(regexp_extract({column}, '^[ +-]*([0-9]*)', 1))"
     exponent = f"coalesce(try_cast(regexp_extract({column}, '[eE]([+-]?[0-9]+)', 1) AS double), 0)"
     return F.expr(f"{significant_digits} > greatest(0, {whole_digits} + {exponent} + 2)")
+
+
+def _named_format(column: str, name: str) -> tuple[str, str]:
+    """The pattern of a date format, and the SQL that respells such a text as year-month-day."""
+    tokens = re.findall(_FORMAT_TOKEN, name)
+    if "".join(tokens) != name or any(tokens.count(part) != 1 for part in _DATE_PARTS):
+        raise ValueError(f"{name!r} is not a date format like DD/MM/YYYY or YYYY-MM-DD hh:mm:ss")
+    pattern = "".join(_FORMAT_PARTS.get(token, re.escape(token)) for token in tokens)
+    parts = (f"substring({column}, {name.index(part) + 1}, {len(part)})" for part in _DATE_PARTS)
+    return rf"\A{pattern}\z", f"concat_ws('-', {', '.join(parts)})"

@@ -14,6 +14,7 @@ _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _BARE_TEXT = r'[^",]*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"|{_BARE_TEXT})'
 _WELL_FORMED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_UNFINISHED_LINE = rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'
 _NEXT_FIELD = rf'\G"?((?<="){_QUOTED_TEXT}|{_BARE_TEXT})"?,'
 
 
@@ -25,6 +26,11 @@ def split_fields(line: Column) -> Column:
     )
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether the line is well formed but for a last field whose quotes are still open."""
+    return line.rlike(_UNFINISHED_LINE)
+
+
 def field_text(fields: Column, index: Column) -> Column:
     """The text of the field at ``index``, counted from 0, or null if there is no such field."""
     return F.replace(F.get(fields, index), F.lit('""'), F.lit('"'))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from termstar.functions.calendar import date_attributes
 from termstar.operators.changes import absent_rows
-from termstar.operators.numbering import number_rows
+from termstar.operators.joins import near_keys
+from termstar.operators.numbering import numbered_and_highest
 from termstar.session import side_by_side
 from termstar.sources.extracts import Records
 from termstar.sources.scratch import Scratch
@@ -45,21 +46,33 @@ def natural_key(dimension: Table) -> str:
 
 
 def highest_key(snapshot: Snapshot, table: Table) -> int:
-    """The table's highest surrogate key, 0 if it has no rows."""
-    if not snapshot.folders(table):
-        return 0
-    return snapshot.read(table).agg(F.max(table.key)).first()[0] or 0
+    """The last surrogate key given out. Only a table that lacks a note of it is scanned."""
+    noted = snapshot.notes.get(_key_note(table))
+    if noted is None and snapshot.folders(table):
+        noted = snapshot.read(table).agg(F.max(table.key)).first()[0]
+    return noted or 0
+
+
+def with_next_keys(
+    draft: Draft, table: Table, rows: DataFrame, scratch: Scratch, restart: bool = False
+) -> DataFrame:
+    """Give rows the table's next surrogate keys, and note the last one in the draft."""
+    after = 0 if restart else highest_key(draft, table)
+    keyed, draft.notes[_key_note(table)] = numbered_and_highest(rows, table.key, scratch, (), after)
+    return keyed
 
 
 def insert_absent(draft: Draft, dimension: Table, members: DataFrame) -> None:
     """Append the members that are not stored yet, numbered on from the highest surrogate key."""
-    new = absent_rows(members, draft.read(dimension), natural_key(dimension))
-    if natural_key(dimension) == dimension.key:
-        draft.append(dimension, new)
-        return
+    member = natural_key(dimension)
     with Scratch(draft.spark) as scratch:
-        after = highest_key(draft, dimension)
-        draft.append(dimension, number_rows(new, dimension.key, scratch, after=after))
+        if draft.folders(dimension):
+            offered = scratch.keep(members)
+            stored = near_keys(draft.read(dimension), offered, member)
+            members = absent_rows(offered, stored, member)
+        if member != dimension.key:
+            members = with_next_keys(draft, dimension, members, scratch)
+        draft.append(dimension, members)
 
 
 def extend_dimensions(draft: Draft, records: Records) -> None:
@@ -90,3 +103,7 @@ def dimension_growth(before: Snapshot, after: Snapshot, dimension: Table) -> Dat
         .join(first_keys, member, "left")
         .selectExpr(*dimension.columns, "if(first_key IS NULL, 2, 1) AS added_in_run", "first_key")
     )
+
+
+def _key_note(table: Table) -> str:
+    return f"{table.name}_highest_key"

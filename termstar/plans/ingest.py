@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termstar.operators.frames import union_labelled
-from termstar.plans.normalised import require_none
+from termstar.plans.normalised import LoadOptions, RejectedRowsError, require_few_rejects
 from termstar.quality.acceptance import cleaned_rows
 from termstar.session import side_by_side
-from termstar.sources.csv_delivery import parse_lines, read_delivery
+from termstar.sources.csv_delivery import Delivery, parse_lines, read_delivery
+from termstar.sources.csv_layout import HIDDEN, MISPLACED, SKIPPED_FILES, skipped_files
 from termstar.sources.extracts import Records
 from termstar.sources.scratch import Scratch
 from termstar.sources.store import Draft, Snapshot, TableStore
 from termstar.tables import AMOUNT, NORMALISED_TABLES, STUDENTS, TOTAL, Field, Table, plain_fields
 
+logger = logging.getLogger(__name__)
+
 _FILE_NAME = Field("file_name", "string")
 
 
@@ -34,13 +39,14 @@ def malformed_of(table: Table) -> Table:
     return Table(f"{table.name}_malformed", plain_fields(file_name="string", line_text="string"))
 
 
-def ingest_delivery(store: TableStore, delivery: Records) -> Snapshot:
+def ingest_delivery(store: TableStore, delivery: Delivery) -> Snapshot:
     """Add a delivery's records to the four typed tables, and publish them together."""
     draft = store.draft()
 
     def ingest(table: Table) -> None:
         append_records(draft, table, delivery[table])
 
+    _report_skipped_files(draft, delivery, strict=False)
     side_by_side(draft.spark, ingest, NORMALISED_TABLES)
     return draft.publish()
 
@@ -53,13 +59,14 @@ def append_records(draft: Draft, table: Table, lines: DataFrame) -> None:
         draft.append_split(ingested(table), malformed_of(table), typed, "malformed")
 
 
-def stage_delivery(draft: Draft, folder: str, strict: bool = False) -> None:
-    """Replace the staged delivery with the one in a folder.
+def stage_delivery(draft: Draft, location: str, options: LoadOptions) -> None:
+    """Stage a delivery's records, and replace the malformed lines and skipped files with its own.
 
-    Values stay text, so that the quarantine can show them as they were sent. If ``strict``, any
-    malformed line raises ``RejectedRowsError``.
+    Values stay text, so that the quarantine can show them as they were sent. A strict load is also
+    refused for a skipped file that may hold records.
     """
-    delivery = read_delivery(draft.spark, folder)
+    delivery = read_delivery(draft.spark, location, options.multiline)
+    _report_skipped_files(draft, delivery, options.strict)
 
     def stage(table: Table) -> None:
         records, malformed = delivered(table), malformed_of(table)
@@ -69,11 +76,12 @@ def stage_delivery(draft: Draft, folder: str, strict: bool = False) -> None:
             parsed = parse_lines(delivery[table], table, scratch)
             draft.append_split(records, malformed, parsed, "malformed")
 
+    def split(table: Table) -> tuple[DataFrame, DataFrame]:
+        set_aside = draft.read(malformed_of(table)).withColumn("reason", F.lit("malformed"))
+        return draft.read(delivered(table)), set_aside
+
     side_by_side(draft.spark, stage, NORMALISED_TABLES)
-    if strict:
-        set_aside = {table.name: draft.read(malformed_of(table)) for table in NORMALISED_TABLES}
-        rejected = union_labelled("table_name", set_aside).withColumn("reason", F.lit("malformed"))
-        require_none(rejected, draft)
+    require_few_rejects(draft, options, NORMALISED_TABLES, split)
 
 
 def staged_delivery(snapshot: Snapshot) -> Records:
@@ -81,14 +89,13 @@ def staged_delivery(snapshot: Snapshot) -> Records:
     return Records(lambda table: snapshot.read(delivered(table)).select(table.columns))
 
 
-def receive_delivery(store: TableStore, folder: str, strict: bool = False) -> Records:
-    """Stage and publish the delivery in a folder, and return it as a raw extract."""
-    draft = store.draft()
-    stage_delivery(draft, folder, strict)
-    return staged_delivery(draft.publish())
+def clear_staged_delivery(draft: Draft) -> None:
+    """Leave the staged text out of the version, once its rows are stored or quarantined."""
+    for table in NORMALISED_TABLES:
+        draft.clear(delivered(table))
 
 
-def file_accounts(snapshot: Snapshot, delivery: Records) -> DataFrame:
+def file_accounts(snapshot: Snapshot, delivery: Delivery) -> DataFrame:
     """What became of each file of an ingested delivery, also of one without records."""
 
     def accounts(table: Table) -> DataFrame:
@@ -98,6 +105,7 @@ def file_accounts(snapshot: Snapshot, delivery: Records) -> DataFrame:
             "record": snapshot.read(ingested(table)),
             "malformed": snapshot.read(malformed_of(table)),
             "delivered": delivery[table].select("file_name"),
+            "skipped": snapshot.read(SKIPPED_FILES).where(F.col("table_name") == table.name),
         }
         return (
             union_labelled("kind", kinds)
@@ -128,3 +136,14 @@ def student_records(lines: DataFrame, scratch: Scratch) -> DataFrame:
     return cleaned_rows(records, unlimited, "file_name", has_birth_column).select(
         "file_name", *STUDENTS.columns, "has_birth_column"
     )
+
+
+def _report_skipped_files(draft: Draft, delivery: Delivery, strict: bool) -> None:
+    draft.clear(SKIPPED_FILES)
+    if delivery.skipped:
+        draft.append(SKIPPED_FILES, skipped_files(draft.spark, delivery.skipped))
+    unread = [file for file in delivery.skipped if file.skip_reason in (HIDDEN, MISPLACED)]
+    for file in unread:
+        logger.warning("%s is not read: %s", file.path, file.skip_reason)
+    if strict and unread:
+        raise RejectedRowsError({(file.name, file.skip_reason): 1 for file in unread}, draft)

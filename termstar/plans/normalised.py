@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
+from typing import Any
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,8 +25,39 @@ from termstar.sources.store import Draft, Snapshot, TableStore
 from termstar.tables import NORMALISED_TABLES, Table
 
 
+@dataclass(frozen=True)
+class LoadOptions:
+    """How an extract is read, and when it is refused. Every load and merge takes these keywords.
+
+    A ``strict`` load is refused for any rejected row. With ``max_rejected_share``, a load is
+    refused if more than that share of one table's lines is malformed, or of its rows rejected.
+    ``date_formats`` names further spellings for each date column, such as ``DD/MM/YYYY``, and
+    ``multiline`` lets quoted CSV fields hold line breaks.
+    """
+
+    strict: bool = False
+    max_rejected_share: float = 1.0
+    date_formats: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    multiline: bool = False
+
+    def __post_init__(self) -> None:
+        dates = [name for table in NORMALISED_TABLES for name in table.columns_of_type("date")]
+        if not set(self.date_formats) <= set(dates):
+            raise ValueError(f"only {', '.join(dates)} can have date formats")
+        if not 0 <= self.max_rejected_share <= 1:
+            raise ValueError("the share of rejected rows must lie from 0 to 1")
+
+    @property
+    def tolerated_share(self) -> float:
+        return 0 if self.strict else self.max_rejected_share
+
+    def screen(self, extract: Records, table: Table) -> DataFrame:
+        """Every raw row of a table, with a ``reason`` if its values or its key are rejected."""
+        return screen_values_and_keys(extract[table], table.with_date_formats(self.date_formats))
+
+
 class RejectedRowsError(ValueError):
-    """A strict load was offered rows that break the warehouse's rules.
+    """A load was offered more rows that break the warehouse's rules than it tolerates.
 
     ``counts`` has their number for each table and reason. ``attempt`` is the unpublished load,
     whose quarantine holds the rows themselves.
@@ -37,41 +71,31 @@ class RejectedRowsError(ValueError):
 
 
 def load_normalised(
-    store: TableStore,
-    extract: Records,
-    tables: Sequence[Table] = NORMALISED_TABLES,
-    strict: bool = False,
-    known: Records | None = None,
+    store: TableStore, extract: Records, tables: Sequence[Table] = NORMALISED_TABLES, **options: Any
 ) -> Snapshot:
     """Replace normalised tables with an extract's accepted rows, and publish them together."""
     draft = store.draft()
-    replace_normalised(draft, extract, tables, strict, known)
+    replace_normalised(draft, extract, LoadOptions(**options), tables)
     return draft.publish()
 
 
 def replace_normalised(
     draft: Draft,
     extract: Records,
+    options: LoadOptions,
     tables: Sequence[Table] = NORMALISED_TABLES,
-    strict: bool = False,
-    known: Records | None = None,
 ) -> None:
     """Replace the tables with the extract's accepted rows and their quarantines with the rest.
 
     Each table is read, screened and written in one pass, parents first. A row may refer to the
-    extract's accepted students and courses, whether or not they are being stored, and to those of
-    ``known``. If ``strict``, any rejected row raises ``RejectedRowsError``.
+    extract's accepted students and courses, whether or not they are being stored.
     """
 
-    def screen(table: Table) -> DataFrame:
-        return screen_values_and_keys(extract[table], table)
-
     def parent_ids(table: Table) -> DataFrame:
         rows = draft.read(table) if table in tables else kept_ids(extract[table], table)
-        ids = rows.select(table.key)
-        return ids.union(known[table].select(table.key)).distinct() if known else ids
+        return rows.select(table.key)
 
-    screened = side_by_side(draft.spark, screen, tables)
+    screened = side_by_side(draft.spark, lambda table: options.screen(extract, table), tables)
     parents = Records(parent_ids)
 
     def replace(table: Table) -> None:
@@ -81,8 +105,9 @@ def replace_normalised(
 
     side_by_side(draft.spark, replace, [table for table in tables if not table.parents])
     side_by_side(draft.spark, replace, [table for table in tables if table.parents])
-    if strict:
-        require_none(rejected_rows(draft, tables), draft)
+    require_few_rejects(
+        draft, options, tables, lambda table: (draft.read(table), draft.read(quarantine_of(table)))
+    )
 
 
 def append_screened(draft: Draft, table: Table, screened: DataFrame) -> None:
@@ -116,11 +141,32 @@ def load_outcomes(snapshot: Snapshot) -> DataFrame:
     )
 
 
-def require_none(rejected: DataFrame, attempt: Snapshot) -> None:
-    """Raise ``RejectedRowsError`` if there are rows, which have a ``table_name`` and ``reason``."""
-    broken = rejected.groupBy("table_name", "reason").count().collect()
-    if broken:
-        raise RejectedRowsError({(table, reason): rows for table, reason, rows in broken}, attempt)
+def require_few_rejects(
+    attempt: Snapshot,
+    options: LoadOptions,
+    tables: Sequence[Table],
+    split: Callable[[Table], tuple[DataFrame, DataFrame]],
+) -> None:
+    """Raise ``RejectedRowsError`` if a table has a greater share of rejects than is tolerated.
+
+    ``split`` gives a table's good rows, and its rejected ones with their ``reason``.
+    """
+
+    def reasons(table: Table) -> DataFrame:
+        good, rejected = split(table)
+        return good.selectExpr("string(NULL) AS reason").union(rejected.select("reason"))
+
+    if options.tolerated_share == 1:
+        return
+    outcomes = union_labelled("table_name", {table.name: reasons(table) for table in tables})
+    counts, offered, rejects = {}, Counter(), Counter()
+    for name, reason, rows in outcomes.groupBy("table_name", "reason").count().collect():
+        offered[name] += rows
+        if reason:
+            counts[name, reason] = rows
+            rejects[name] += rows
+    if any(rows / offered[name] > options.tolerated_share for name, rows in rejects.items()):
+        raise RejectedRowsError(counts, attempt)
 
 
 def reload_summary(before: Snapshot, after: Snapshot) -> DataFrame:

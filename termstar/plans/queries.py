@@ -1,7 +1,7 @@
 """The loading jobs, run on a folder of extracts into a new store in the shared working folder.
 
 Each returns what it stored, read back. The folder holds a first extract and, for the jobs that
-load twice, a later one.
+load twice, a later one or one of changes only.
 """
 
 from __future__ import annotations
@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from termstar.functions.money import total
 from termstar.operators.frames import union_labelled
 from termstar.plans import dimensions, facts, ingest, merging, normalised, refresh, warehouse
+from termstar.plans.erasure import erase_students
 from termstar.quality.acceptance import read_accepted, read_later_accepted
 from termstar.quality.integrity import star_violations
 from termstar.sources.csv_delivery import read_delivery
-from termstar.sources.extracts import read_extract, read_later_extract
+from termstar.sources.extracts import CHANGES_SUFFIX, Records, read_extract, read_later_extract
 from termstar.sources.scratch import Scratch
 from termstar.sources.store import TableStore
 from termstar.tables import (
@@ -37,6 +38,9 @@ from termstar.tables import (
 FIRST_EXTRACT_DATE = date(2023, 12, 31)
 LATER_EXTRACT_DATE = date(2024, 6, 30)
 
+# The other ways in which the campuses write their dates.
+OTHER_DATE_FORMATS = ("DD/MM/YYYY", "YYYYMMDD", "YYYY-MM-DD hh:mm:ss")
+
 
 def warehouse_run_from_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Load a CSV delivery into an empty warehouse, and show the fact through its dimensions."""
@@ -92,6 +96,62 @@ def warehouse_restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.table_totals("stage", stages).groupBy("stage").agg(*columns)
 
 
+def warehouse_strict_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """Offer the strict load the first extract's accepted rows, then the later extract as it is."""
+    accepted = read_accepted(spark, folder)
+    with Scratch(spark) as scratch:
+        spotless = Records(lambda table: scratch.keep(accepted[table]))
+        offers = [spotless, read_later_extract(spark, folder)]
+        return normalised.strict_load_log(TableStore.temporary(spark), offers)
+
+
+def warehouse_merge_changes_only(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact after merging in an extract that holds only new and changed rows."""
+    store = TableStore.temporary(spark)
+    warehouse.load_warehouse(store, read_extract(spark, folder))
+    merged = refresh.merge_extract(store, read_extract(spark, folder, CHANGES_SUFFIX))
+    return facts.fact_with_dimensions(merged).select(
+        "enrolment_id",
+        "payment_id",
+        "student_id",
+        "course_id",
+        "full_name",
+        "course_code",
+        "date_key",
+        "semester",
+        "enrolment_status",
+        "payment_amount",
+    )
+
+
+def merged_course_code_clashes(spark: SparkSession, folder: str) -> DataFrame:
+    """The courses that share a code once the changes to the catalogue are merged in."""
+    store = TableStore.temporary(spark)
+    normalised.load_normalised(store, read_extract(spark, folder), [COURSES])
+    changes = read_extract(spark, folder, CHANGES_SUFFIX)
+    catalogue = Records(lambda table: changes[table].where(F.lit(table == COURSES)))
+    return refresh.shared_course_codes(refresh.merge_extract(store, catalogue))
+
+
+def warehouse_restore_version(spark: SparkSession, folder: str) -> DataFrame:
+    """A recovery drill: load the CSV delivery by mistake, undo that, and load the later extract."""
+    store = TableStore.temporary(spark)
+    stages = {"loaded": warehouse.load_warehouse(store, read_extract(spark, folder))}
+    stages["bad_load"] = warehouse.load_warehouse_from_csv(spark, folder, store.root)
+    stages["restored"] = store.restore(stages["loaded"].version)
+    stages["next_load"] = warehouse.load_warehouse(store, read_later_extract(spark, folder))
+    keys = warehouse.highest_keys("stage", stages)
+    return warehouse.table_totals("stage", stages).join(keys, ["stage", "table_name"], "left")
+
+
+def warehouse_erase_students(spark: SparkSession, folder: str) -> DataFrame:
+    """What each table loses when the students that the later extract lacks are erased."""
+    store, first = TableStore.temporary(spark), read_extract(spark, folder)
+    warehouse.load_warehouse(store, first)
+    remaining = read_later_extract(spark, folder).students.select(STUDENTS.key)
+    return erase_students(store, first.students.select(STUDENTS.key).subtract(remaining)).summary
+
+
 def check_star_integrity(spark: SparkSession, folder: str) -> DataFrame:
     """Load the first extract, and count the rows that break each of the star's constraints."""
     star = warehouse.load_warehouse(TableStore.temporary(spark), read_extract(spark, folder))
@@ -138,6 +198,22 @@ def load_payments(spark: SparkSession, folder: str) -> DataFrame:
     return _load_table(spark, folder, PAYMENTS)
 
 
+def load_named_date_formats(spark: SparkSession, folder: str) -> DataFrame:
+    """The date of each stored row, when the load is told the other formats that dates come in."""
+    dates = {table: table.columns_of_type("date")[0] for table in (STUDENTS, ENROLMENTS, PAYMENTS)}
+    loaded = normalised.load_normalised(
+        TableStore.temporary(spark),
+        read_extract(spark, folder),
+        date_formats=dict.fromkeys(dates.values(), OTHER_DATE_FORMATS),
+    )
+
+    def dated(table: Table) -> DataFrame:
+        columns = (f"{table.key} AS row_id", "student_id", f"{dates[table]} AS stored_date")
+        return loaded.read(table).selectExpr(*columns)
+
+    return union_labelled("table_name", {table.name: dated(table) for table in dates})
+
+
 def quarantine_rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Every row that the load of the first extract rejects, with the reason."""
     loaded = normalised.load_normalised(TableStore.temporary(spark), read_extract(spark, folder))

@@ -1,96 +1,115 @@
 """Bring a loaded warehouse up to date from a later extract without losing its older history.
 
+The work follows the size of the change: stored files are read only near the changed keys, new rows
+are appended, and only a year that loses a row is written again. If nothing changes, no version is
+published.
+
 Unlike a full load, these jobs delete nothing. A retired course therefore stays stored even when a
-new course has taken over its code: codes are unique within an extract, not across extracts.
+new course has taken over its code. ``shared_course_codes`` reports those.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import logging
+from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termstar.operators.changes import absent_rows
 from termstar.operators.frames import union_all, union_labelled
-from termstar.operators.joins import sharing_keys
-from termstar.operators.numbering import number_rows
-from termstar.plans.dimensions import extend_dimensions, highest_key
+from termstar.operators.joins import key_ranges, look_up, sharing_keys
+from termstar.plans.dimensions import extend_dimensions, with_next_keys
 from termstar.plans.facts import keyed_fact_rows
-from termstar.plans.merging import append_absent, replace_keys, upsert
-from termstar.quality.acceptance import quarantine_of, screen_references, unknown_parent_reason
-from termstar.quality.integrity import require_sound_star
+from termstar.plans.ingest import malformed_of, stage_delivery, staged_delivery
+from termstar.plans.merging import exchange_rows, upsert
+from termstar.plans.normalised import LoadOptions, require_few_rejects
+from termstar.quality.acceptance import (
+    quarantine_of,
+    screen_again,
+    screen_references,
+    waits_for_parent,
+    with_raw_text,
+)
+from termstar.quality.integrity import require_sound_rows
 from termstar.session import side_by_side
+from termstar.sources.csv_layout import SKIPPED_FILES
 from termstar.sources.extracts import Records
 from termstar.sources.scratch import Scratch
 from termstar.sources.store import Draft, Snapshot, TableStore
 from termstar.tables import (
     ACCOUNT,
     CHILD_TABLES,
+    COURSES,
     FACT_ENROLMENTS,
     NORMALISED_TABLES,
     PARENT_TABLES,
+    STUDENTS,
     Table,
 )
 
+logger = logging.getLogger(__name__)
 
-def refresh_warehouse(store: TableStore, later: Records) -> Snapshot:
-    """Merge validated records in by id, and redo the fact for the accounts that they change.
+# The reason of a row that waited for its student or course until a newer row with its id came.
+SUPERSEDED = "superseded"
 
-    The fact then equals one built afresh from the merged tables, except that its ids have gaps. If
-    the records change nothing, no new version is published.
+
+def merge_extract(store: TableStore, extract: Records | str, **options: Any) -> Snapshot:
+    """Validate raw new and changed rows, or the CSV delivery at a location, and merge them in.
+
+    A row may refer to stored students and courses as well as to the extract's. Rejected rows join
+    the warehouse's quarantine in the same version, where a replay finds them. ``options`` are the
+    fields of ``LoadOptions``.
     """
     draft = store.draft()
     with Scratch(store.spark) as scratch:
+        accepted = _receive(draft, extract, LoadOptions(**options), NORMALISED_TABLES, scratch)
+        return _merge(draft, accepted, scratch)
 
-        def merge(table: Table) -> DataFrame:
-            return upsert(draft, table, later[table], scratch).where("action != 'unchanged'")
 
-        changes = side_by_side(store.spark, merge, NORMALISED_TABLES)
-        if union_all(rows.select("action") for rows in changes.values()).isEmpty():
-            return store.current()
+def refresh_warehouse(store: TableStore, later: Records) -> Snapshot:
+    """Merge records in by id that are already validated, and bring the star up to date.
+
+    The fact then equals one built afresh from the merged tables, except that its ids have gaps.
+    Rows that are the same as before keep their ids.
+    """
+    with Scratch(store.spark) as scratch:
+        return _merge(store.draft(), later, scratch)
 
-        extend_dimensions(draft, Records(lambda table: changes[table].select("new.*")))
-        _redo_accounts(draft, (_both_versions(changes[table]) for table in CHILD_TABLES), scratch)
-    return draft.publish()
+
+def replay_extract(store: TableStore, extract: Records | str, **options: Any) -> Snapshot:
+    """Like ``replay_quarantine``, with the students and courses of a raw extract or delivery."""
+    draft = store.draft()
+    with Scratch(store.spark) as scratch:
+        accepted = _receive(draft, extract, LoadOptions(**options), PARENT_TABLES, scratch)
+        return _merge(draft, _released(draft, accepted, scratch), scratch)
 
 
 def replay_quarantine(store: TableStore, later: Records) -> Snapshot:
-    """Add the later records' new students and courses, and release the rows that waited for them.
+    """Add the later records' new students and courses, and release the rows that waited for any.
 
-    Rows that were quarantined for any other reason stay where they are. A released row gives way to
-    one that has been stored under its id meanwhile. If the store has a star, that follows suit.
+    Rows that were quarantined for another reason stay where they are. A waiting row is the latest
+    that was sent with its id, so it replaces a stored one. If the store has a star, that follows.
     """
     draft = store.draft()
-
-    def add_new(table: Table) -> None:
-        append_absent(draft, table, later[table])
-
-    side_by_side(store.spark, add_new, PARENT_TABLES)
     with Scratch(store.spark) as scratch:
+        return _merge(draft, _released(draft, later, scratch), scratch)
 
-        def release(table: Table) -> DataFrame:
-            other_reason = F.expr(f"if({_waits_for_parent(table)}, NULL, reason)")
-            held = draft.read(quarantine_of(table)).withColumn("reason", other_reason)
-            retried = scratch.keep(screen_references(held, table, draft.records()))
-            released = retried.where("reason IS NULL")
-            draft.replace(quarantine_of(table), retried.where("reason IS NOT NULL"))
-            append_absent(draft, table, released)
-            return released
-
-        released = side_by_side(store.spark, release, CHILD_TABLES)
-        if draft.holds(FACT_ENROLMENTS):
-            stored = draft.records()
-            extend_dimensions(draft, Records(lambda table: released.get(table, stored[table])))
-            _redo_accounts(draft, released.values(), scratch)
-    return draft.publish()
+
+def shared_course_codes(snapshot: Snapshot) -> DataFrame:
+    """The stored courses whose code another stored course has too."""
+    courses = snapshot.read(COURSES).select("course_code", "course_id", "course_name")
+    shared = courses.groupBy("course_code").agg(F.count("*").alias("courses")).where("courses > 1")
+    return look_up(courses, shared, ["course_code"], "inner")
 
 
 def replay_outcomes(before: Snapshot, after: Snapshot) -> DataFrame:
     """Where each row that waited for a student or course is now: ``released``, or held and why."""
 
     def outcomes(table: Table) -> DataFrame:
-        waited = before.read(quarantine_of(table)).where(_waits_for_parent(table))
-        waiting = after.read(quarantine_of(table)).where(_waits_for_parent(table))
+        waited = before.read(quarantine_of(table)).where(waits_for_parent(table))
+        waiting = after.read(quarantine_of(table)).where(waits_for_parent(table))
         now = sharing_keys(union_all([after.read(table), waiting]), waited, [table.key])
         return now.selectExpr(
             f"{table.key} AS row_id", *ACCOUNT, "coalesce(reason, 'released') AS outcome"
@@ -99,24 +118,128 @@ def replay_outcomes(before: Snapshot, after: Snapshot) -> DataFrame:
     return union_labelled("table_name", {table.name: outcomes(table) for table in CHILD_TABLES})
 
 
-def _both_versions(changes: DataFrame) -> DataFrame:
-    """Changed rows as they are and as they were, since a change may move one between accounts."""
-    versions = changes.select(F.explode(F.array("old", "new")).alias("version"))
-    return versions.where("version IS NOT NULL").select("version.*")
-
+def _receive(
+    draft: Draft,
+    extract: Records | str,
+    options: LoadOptions,
+    tables: Sequence[Table],
+    scratch: Scratch,
+) -> Records:
+    """The extract's accepted rows. All that it rejects is added to the draft's quarantines."""
+    if isinstance(extract, str):
+        staging = TableStore(draft.spark, scratch.path("delivery")).draft()
+        stage_delivery(staging, extract, options)
+        for report in (SKIPPED_FILES, *map(malformed_of, tables)):
+            _append_unseen(draft, report, staging.read(report))
+        extract = staged_delivery(staging)
+
+    screened = side_by_side(draft.spark, lambda t: scratch.keep(options.screen(extract, t)), tables)
+    accepted = Records(lambda table: screened[table].where("reason IS NULL").select(table.columns))
+
+    def with_references(table: Table) -> DataFrame:
+        def known(parent: Table) -> DataFrame:
+            stored = draft.read(parent).where(key_ranges(screened[table], parent.key))
+            return stored.select(parent.key).union(accepted[parent].select(parent.key)).distinct()
+
+        rows = screen_references(screened[table], table, Records(known))
+        return scratch.keep(rows)
+
+    def rejected(table: Table) -> DataFrame:
+        return with_raw_text(screened[table].where("reason IS NOT NULL"), table)
+
+    def quarantine(table: Table) -> None:
+        if table.parents:
+            _supersede(draft, table, rejected(table).where(waits_for_parent(table)))
+        _append_unseen(draft, quarantine_of(table), rejected(table))
+
+    screened |= side_by_side(draft.spark, with_references, [t for t in tables if t.parents])
+    side_by_side(draft.spark, quarantine, tables)
+    require_few_rejects(draft, options, tables, lambda table: (accepted[table], rejected(table)))
+    return accepted
+
+
+def _append_unseen(draft: Draft, table: Table, rows: DataFrame) -> None:
+    """Append the rows that the table lacks, so that offering them again adds nothing."""
+    if not rows.isEmpty():
+        keys = rows.select(table.key).distinct()
+        stored = look_up(draft.read(table), keys, [table.key], "left_semi", nulls_match=True)
+        unseen = rows.select(table.columns).exceptAll(stored)
+        if not unseen.isEmpty():
+            draft.append(table, unseen)
+
+
+def _supersede(draft: Draft, table: Table, newer: DataFrame) -> None:
+    """End the wait of quarantined rows for which ``newer`` has another row with the same id."""
+    quarantine = quarantine_of(table)
+    if not draft.folders(quarantine):
+        return
+    held, row = draft.read(quarantine), f"struct({', '.join(quarantine.columns)})"
+    successors = union_all([held.limit(0), newer]).selectExpr(table.key, f"{row} AS successor")
+    is_stale = F.expr(f"{waits_for_parent(table)} AND successor != {row}")
+    compared = look_up(held, successors, [table.key])
+    if not compared.where(is_stale).isEmpty():
+        reason = F.when(is_stale, SUPERSEDED).otherwise(F.col("reason"))
+        draft.replace(quarantine, compared.withColumn("reason", reason))
+
+
+def _released(draft: Draft, later: Records, scratch: Scratch) -> Records:
+    """The new students and courses, and the rows that leave the draft's quarantines for them."""
+
+    def new(table: Table) -> DataFrame:
+        return scratch.keep(absent_rows(later[table], draft.read(table), table.key))
+
+    def release(table: Table) -> DataFrame:
+        retried = scratch.keep(screen_again(draft.read(quarantine_of(table)), table, known))
+        draft.replace(quarantine_of(table), retried.where("reason IS NOT NULL"))
+        return retried.where("reason IS NULL").select(table.columns)
+
+    parents = side_by_side(draft.spark, new, PARENT_TABLES)
+    known = Records(lambda table: union_all([draft.read(table), parents[table]]))
+    rows = parents | side_by_side(draft.spark, release, CHILD_TABLES)
+    return Records(rows.__getitem__)
+
+
+def _merge(draft: Draft, accepted: Records, scratch: Scratch) -> Snapshot:
+    def merge(table: Table) -> DataFrame:
+        actions = upsert(draft, table, accepted[table], scratch)
+        if table.parents:
+            _supersede(draft, table, actions.select("new.*"))
+        return actions.where("action != 'unchanged'")
+
+    before = draft.store.at(draft.version - 1)
+    changes = side_by_side(draft.spark, merge, NORMALISED_TABLES)
+    if draft.contents["tables"] == before.contents["tables"]:
+        return before
+    if draft.holds(FACT_ENROLMENTS):
+        extend_dimensions(draft, Records(lambda table: changes[table].select("new.*")))
+        _redo_accounts(draft, changes, scratch)
+    if draft.folders(COURSES) != before.folders(COURSES):
+        if sharing := shared_course_codes(draft).count():
+            logger.warning("%d stored courses share their code with another one", sharing)
+    return draft.publish()
 
-def _redo_accounts(draft: Draft, touched: Iterable[DataFrame], scratch: Scratch) -> None:
-    """Build the fact rows anew for the accounts of the ``touched`` rows, and check the star."""
-    accounts = scratch.keep(union_all(rows.select(*ACCOUNT) for rows in touched).distinct())
-    merged = draft.records()
-    affected = Records(lambda table: sharing_keys(merged[table], accounts, ACCOUNT), merged)
-    rows = keyed_fact_rows(draft, affected)
-    after = highest_key(draft, FACT_ENROLMENTS)
-    fresh = number_rows(rows, FACT_ENROLMENTS.key, scratch, after=after)
-    replace_keys(draft, FACT_ENROLMENTS, accounts, ACCOUNT, fresh)
-    require_sound_star(draft)
 
+def _redo_accounts(draft: Draft, changes: Mapping[Table, DataFrame], scratch: Scratch) -> None:
+    """Build the fact anew for the changed accounts, and store only how it differs.
 
-def _waits_for_parent(table: Table) -> str:
-    reasons = ", ".join(f"'{unknown_parent_reason(parent)}'" for parent in table.parents)
-    return f"reason IN ({reasons})"
+    A change may move a row between accounts, so its old and its new account both count.
+    """
+    fact = FACT_ENROLMENTS
+    touched = (changes[table].selectExpr("inline(array(old, new))") for table in CHILD_TABLES)
+    accounts = scratch.keep(union_all(touched).select(*ACCOUNT).dropna().distinct())
+    students = key_ranges(accounts, STUDENTS.key)
+
+    def of_accounts(table: Table) -> DataFrame:
+        return scratch.keep(sharing_keys(draft.read(table).where(students), accounts, ACCOUNT))
+
+    affected = side_by_side(draft.spark, of_accounts, [*CHILD_TABLES, fact])
+    wanted = keyed_fact_rows(draft, Records(affected.__getitem__), students)
+    differences = scratch.keep(
+        union_all([affected[fact], wanted])
+        .groupBy(fact.attributes)
+        .agg(F.max(fact.key).alias(fact.key), F.count("*").alias("sides"))
+        .where("sides = 1")
+    )
+    fresh = with_next_keys(draft, fact, differences.where(F.isnull(fact.key)), scratch)
+    require_sound_rows(fresh, fact)
+    exchange_rows(draft, fact, differences.where(F.isnotnull(fact.key)), fresh)

@@ -14,6 +14,8 @@ loads that quarantine the rest. A rejected row's ``reason`` is the first that ap
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +39,12 @@ def unknown_parent_reason(parent: Table) -> str:
     return f"unknown_{parent.key.removesuffix('_id')}"
 
 
+def waits_for_parent(table: Table) -> str:
+    """The SQL condition for quarantined rows that lack nothing but their student or course."""
+    reasons = ", ".join(f"'{unknown_parent_reason(parent)}'" for parent in table.parents)
+    return f"reason IN ({reasons})"
+
+
 def cleaned_rows(raw: DataFrame, table: Table, *carried: Column | str) -> DataFrame:
     """The table's columns, cleaned and typed, followed by the ``carried`` columns.
 
@@ -49,7 +57,8 @@ def cleaned_rows(raw: DataFrame, table: Table, *carried: Column | str) -> DataFr
 
 def sound_rows(raw: DataFrame, table: Table, *carried: Column | str) -> DataFrame:
     """The cleaned rows that break no rule on their own. Works on streams too."""
-    rows = cleaned_rows(raw, table, *carried)
+    # Cleaning makes no value out of null, so this much of the filter can go down to the scan.
+    rows = cleaned_rows(raw.where(f"NOT ({_lacks_required(table)})"), table, *carried)
     return rows.where(f"NOT ({_lacks_required(table)}) AND NOT ({_has_long_text(table)})")
 
 
@@ -66,7 +75,8 @@ def kept_ids(raw: DataFrame, table: Table) -> DataFrame:
     """
     if table.unique:
         return kept_rows(raw, table).select(table.key)
-    return sound_rows(raw, table).select(table.key).distinct()
+    with_rules = tuple(field for field in table.fields if field.required or field.max_length)
+    return sound_rows(raw, replace(table, fields=with_rules)).select(table.key).distinct()
 
 
 class Accepted(Records):
@@ -142,6 +152,12 @@ def screen_references(rows: DataFrame, table: Table, parents: Records) -> DataFr
     return rows
 
 
+def screen_again(quarantined: DataFrame, table: Table, parents: Records) -> DataFrame:
+    """Quarantined rows, without a ``reason`` if all that they waited for is now in ``parents``."""
+    other_reason = F.expr(f"if({waits_for_parent(table)}, NULL, reason)")
+    return screen_references(quarantined.withColumn("reason", other_reason), table, parents)
+
+
 def with_raw_text(screened: DataFrame, table: Table) -> DataFrame:
     """Screened rows with their ``raw`` text, also where cleaning changed no spelling."""
     unchanged = _as_text({name: name for name in table.columns})
@@ -175,7 +191,7 @@ def _cleaned(field: Field, arriving_type: str | None) -> Column:
     if field.sql_type == "string":
         return cleaning.without_markers(field.name)
     if field.sql_type == "date":
-        return cleaning.to_date(field.name)
+        return cleaning.to_date(field.name, field.formats)
     if field.sql_type == AMOUNT:
         return cleaning.to_amount(field.name)
     return cleaning.to_integer(field.name, field.sql_type)

@@ -1,13 +1,14 @@
 """Read CSV deliveries whose files differ in column order, quoting and completeness.
 
-Each table's files are handled as lines: ``file_name`` (the table's name, a slash and the file's
-own name), ``line_no`` (any value that rises within a file) and ``line_text``. Only the headers are
-gathered per file. All other lines are parsed where they lie, so a large file is spread over many
-tasks.
+Each table's files are handled as lines: ``file_name`` (the file's path within the delivery),
+``line_no`` (any value that rises within a file) and ``line_text``. Only the headers are gathered
+per file. All other lines are parsed where they lie, so a large file is spread over many tasks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +16,9 @@ from termstar.functions.csv_fields import field_text, split_fields
 from termstar.operators.frames import select_once
 from termstar.operators.joins import look_up
 from termstar.session import prefer_split_joins, set_defaults
+from termstar.sources import csv_layout
+from termstar.sources.csv_layout import DeliveredFile
+from termstar.sources.csv_multiline import join_continued_lines
 from termstar.sources.extracts import Records
 from termstar.sources.files import Files
 from termstar.sources.scratch import Scratch
@@ -26,37 +30,62 @@ _LINE_SCHEMA = "file_name string, line_no bigint, line_text string"
 _LEADING_BYTE_ORDER_MARK = "\\A\ufeff"
 
 
-def read_delivery(spark: SparkSession, folder: str) -> Records:
-    """The lines of each table of the delivery in a folder.
+class Delivery(Records):
+    """The lines of each table, and the files that are ``skipped`` because they give none."""
 
-    The folder holds, for each of the four tables, a file ``<table>.csv`` or a folder ``<table>/``
-    of CSV files. It may instead hold the lines of all files, archived as one Parquet table.
-    """
-    files = Files(spark, folder)
-    if files.exists(f"{folder}/{LINE_ARCHIVE}"):
-        return read_line_archive(spark, folder)
+    def __init__(
+        self, open_table: Callable[[Table], DataFrame], files: Sequence[DeliveredFile] = ()
+    ) -> None:
+        super().__init__(open_table)
+        self.skipped = [file for file in files if file.skip_reason]
+
+
+def read_delivery(spark: SparkSession, location: str, multiline: bool = False) -> Delivery:
+    """The delivery in a folder, or in all that a glob matches. Every file is read or reported.
 
+    Each of the four tables needs a file ``<table>.csv`` or files anywhere below ``<table>/``. A
+    folder may instead hold the lines of all files, archived as one Parquet table. With
+    ``multiline``, a line break inside quotes belongs to the value, and a "line" is a whole record.
+    """
+    files = Files(spark, location)
+    if files.exists(f"{location}/{LINE_ARCHIVE}"):
+        if csv_layout.holds_table_files(files, location):
+            raise ValueError(f"{location} has both {LINE_ARCHIVE} and CSV files; keep them apart")
+        if multiline:
+            raise ValueError(f"{LINE_ARCHIVE} has lost its line ends, so no field can span lines")
+        return read_line_archive(spark, location)
+
+    root, found = csv_layout.find_files(spark, location)
+    for table in NORMALISED_TABLES:
+        if not any(file.table == table for file in found):
+            raise FileNotFoundError(f"{location} has no {table.name}.csv or file in {table.name}/")
     prefer_split_joins(spark)
     # Finding the headers and parsing the rest are two scans, which must number the lines alike. So
     # the way in which files are cut into tasks must not follow the size of the cluster.
     cores = spark.sparkContext.defaultParallelism
     set_defaults(spark, {"spark.sql.files.minPartitionNum": str(cores)})
-    paths = {table: _paths(files, folder, table) for table in NORMALISED_TABLES}
-    return Records(lambda table: number_lines(located_lines(spark.read.text(paths[table]), table)))
+
+    def read(table: Table) -> DataFrame:
+        paths = [file.path for file in found if file.table == table and not file.skip_reason]
+        patterns = list(map(csv_layout.without_globbing, paths))
+        text = spark.read.text(patterns, lineSep="\n" if multiline else None)
+        lines = number_lines(located_lines(text, root))
+        return join_continued_lines(lines, Scratch(spark)) if multiline else lines
+
+    return Delivery(read, found)
 
 
-def read_line_archive(spark: SparkSession, folder: str) -> Records:
+def read_line_archive(spark: SparkSession, folder: str) -> Delivery:
     """The lines of each table of a delivery that was archived as one Parquet table."""
     prefer_split_joins(spark)
     archive = spark.read.schema(_LINE_SCHEMA).parquet(f"{folder}/{LINE_ARCHIVE}")
-    return Records(lambda table: archive.where(F.col("file_name").startswith(f"{table.name}/")))
+    return Delivery(lambda table: archive.where(F.col("file_name").startswith(f"{table.name}/")))
 
 
-def located_lines(text: DataFrame, table: Table) -> DataFrame:
+def located_lines(text: DataFrame, root: str) -> DataFrame:
     """Lines from Spark's text source, with their file and the ``block`` of it they were read in."""
-    own_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     return text.select(
-        F.concat(F.lit(f"{table.name}/"), own_name).alias("file_name"),
+        csv_layout.name_below(root).alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("line_text"),
     )

@@ -11,6 +11,7 @@ from termstar.session import prefer_split_joins
 from termstar.tables import COURSES, ENROLMENTS, PAYMENTS, STUDENTS, Table
 
 LATER_SUFFIX = "_next"
+CHANGES_SUFFIX = "_delta"
 
 
 class Records:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +15,7 @@ class Files:
         context = spark.sparkContext
         self._path = context._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(folder).getFileSystem(context._jsc.hadoopConfiguration())
+        self._own: set[str] = set()
 
     def qualified(self, path: str) -> str:
         """The path with its file system, so that it means the same wherever it is used."""
@@ -29,6 +31,19 @@ class Files:
         entries = self._system.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def matching(self, pattern: str) -> list[str]:
+        """The sorted, qualified paths that a glob matches."""
+        entries = self._system.globStatus(self._path(pattern)) or []
+        return sorted(entry.getPath().toString() for entry in entries)
+
+    def walk(self, path: str) -> Iterator[tuple[str, int]]:
+        """The qualified path and the size of every file at or below a path, hidden ones too."""
+        for entry in self._system.listStatus(self._path(path)):
+            if entry.isDirectory():
+                yield from self.walk(entry.getPath().toString())
+            else:
+                yield entry.getPath().toString(), entry.getLen()
+
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
@@ -58,16 +73,29 @@ class Files:
             stream.close()
         self.move(unfinished, path)
 
+    def new_path(self, prefix: str) -> str:
+        """A path that nothing has used, for a folder that this object may delete again."""
+        path = f"{prefix}{uuid.uuid4().hex}"
+        self._own.add(path)
+        return path
 
-class OwnFolder(Files):
-    """A new, uniquely named folder that lasts at most as long as the Spark application.
+    def delete_if_own(self, folder: str) -> bool:
+        """Delete a folder from this object's ``new_path``, or one directly inside such a folder.
 
-    It is the only thing that this library ever deletes.
-    """
+        The library deletes nothing else. Returns whether the folder was one of those.
+        """
+        is_own = not self._own.isdisjoint({folder, folder.rpartition("/")[0]})
+        if is_own:
+            self._system.delete(self._path(folder), True)
+        return is_own
+
+
+class OwnFolder(Files):
+    """A new, uniquely named folder that lasts at most as long as the Spark application."""
 
     def __init__(self, spark: SparkSession, parent: str) -> None:
         super().__init__(spark, parent)
-        self._folder = f"{parent.rstrip('/')}/termstar-{uuid.uuid4().hex}"
+        self._folder = self.new_path(f"{parent.rstrip('/')}/termstar-")
         self.make_folder(self._folder)
         self._system.deleteOnExit(self._path(self._folder))
 
@@ -76,6 +104,5 @@ class OwnFolder(Files):
         return f"{self._folder}/{name}"
 
     def discard(self) -> None:
-        own = self._path(self._folder)
-        self._system.delete(own, True)
-        self._system.cancelDeleteOnExit(own)
+        self.delete_if_own(self._folder)
+        self._system.cancelDeleteOnExit(self._path(self._folder))

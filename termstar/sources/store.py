@@ -3,14 +3,13 @@
 Spark writes each change to a new folder, ``<root>/<table>/<write id>``. A small JSON file,
 ``<root>/_versions/<n>.json``, lists the folders that make up each table in version ``n``. Readers
 follow the highest version, so a job that fails before it publishes has changed nothing, and a
-reader that is under way is never disturbed: no folder is overwritten or deleted.
+reader that is under way is never disturbed: no folder is ever overwritten.
 """
 
 from __future__ import annotations
 
 import copy
 import json
-import uuid
 from collections import defaultdict
 from collections.abc import Collection
 from datetime import datetime, timezone
@@ -29,6 +28,13 @@ from termstar.tables import LOAD_TIME, Table, plain_fields
 # Once this many writes have been appended to a table, or to one year of it, they become one.
 COMPACT_AFTER = 100
 
+# The extra column of a table that is partitioned by year. A filter on it skips whole folders.
+PARTITION_YEAR = "partition_year"
+
+# Parquet keeps the range of each page, so small pages make look-ups in sorted files cheap.
+_PAGE_ROWS = {"parquet.page.row.count.limit": "2000"}
+
+_OLDEST_VERSION = "oldest_version"
 _COMPACTED = "compacted-"
 _PART = "part"
 _SET_ASIDE = "aside"
@@ -66,6 +72,8 @@ class TableStore:
     def restore(self, version: int) -> Snapshot:
         """Publish an earlier version again, as the next one. No data is copied."""
         draft = self.draft()
+        if version < draft.oldest_version:
+            raise ValueError(f"the versions before {draft.oldest_version} have been given up")
         draft.contents = self.at(version).contents
         return draft.publish()
 
@@ -76,20 +84,36 @@ class TableStore:
         """
         if versions_kept < 1:
             raise ValueError("at least the current version must be kept")
-        latest = self._latest_version()
+        current = self.current()
+        oldest = max(current.version - versions_kept + 1, current.oldest_version)
         used = {
-            tuple(folder.split("/")[:2])
-            for version in range(max(latest - versions_kept, 0) + 1, latest + 1)
+            folder
+            for version in range(oldest, current.version + 1)
             for entry in self.at(version).contents["tables"].values()
             for folder in entry["folders"]
         }
+        partly_used = {folder.rpartition("/")[0] for folder in used}
+
+        def folders(write: str) -> list[str]:
+            return self.parts_of(write) if write in partly_used else [write]
+
         return [
-            f"{self.root}/{table}/{write}"
-            for table in sorted(self.at(latest).contents["tables"])
+            f"{self.root}/{folder}"
+            for table in sorted(current.contents["tables"])
             for write in self.files.names(f"{self.root}/{table}")
-            if (table, write) not in used
+            for folder in folders(f"{table}/{write}")
+            if folder not in used
         ]
 
+    def release_unused(self) -> list[str]:
+        """Delete the unused folders that this very object wrote, and list all other unused ones."""
+        return [folder for folder in self.unused_folders(1) if not self.files.delete_if_own(folder)]
+
+    def parts_of(self, write: str) -> list[str]:
+        """The partition folders of a write, from the root on."""
+        names = self.files.names(f"{self.root}/{write}")
+        return [f"{write}/{name}" for name in names if name.startswith(f"{_PART}=")]
+
     def version_file(self, version: int) -> str:
         return f"{self.root}/_versions/{version:010d}.json"
 
@@ -118,6 +142,11 @@ class Snapshot:
         """Small facts that were published along with the tables, such as a stream's position."""
         return self.contents["notes"]
 
+    @property
+    def oldest_version(self) -> int:
+        """The earliest version that can still be restored."""
+        return self.notes.get(_OLDEST_VERSION, 0)
+
     @property
     def tables(self) -> list[Table]:
         """All tables of this version with their stored columns, but without their constraints."""
@@ -125,7 +154,7 @@ class Snapshot:
         for name, entry in sorted(self.contents["tables"].items()):
             columns = StructType.fromDDL(entry["schema"])
             types = {column.name: column.dataType.simpleString() for column in columns}
-            tables.append(Table(name, plain_fields(**types)))
+            tables.append(Table(name, plain_fields(**types), year=entry.get("year")))
         return tables
 
     def holds(self, table: Table) -> bool:
@@ -143,13 +172,26 @@ class Snapshot:
         """The full paths of the table's Parquet folders, for other tools to read."""
         return [f"{self.store.root}/{folder}" for folder in self.folders(table)]
 
-    def writes(self, table: Table) -> dict[str, str]:
-        """The path of each write that the table has rows in, with the SQL condition for them."""
+    def statement(self, table: Table) -> str:
+        """An SQL query for the table, with ``partition_year`` if it is partitioned by year."""
+        columns = [field.name for field in table.stored_fields]
+        columns += [f"try_cast({_PART} AS int) AS {PARTITION_YEAR}"] if table.year else []
         conditions = defaultdict(list)
-        for folder in self.folders(table):
-            write, is_split, part = folder.partition(f"/{_PART}=")
-            conditions[write].append(f"{_PART} = '{part}'" if is_split else "true")
-        return {f"{self.store.root}/{write}": " OR ".join(own) for write, own in conditions.items()}
+        for path in self.paths(table):
+            write, _, name = path.rpartition("/")
+            if name.startswith(f"{_PART}="):
+                conditions[write].append(f"{_PART} = '{name.partition('=')[2]}'")
+            else:
+                conditions[path].append("true")
+        scans = [
+            f"parquet.`{write.replace('`', '``')}` WHERE {' OR '.join(parts)}"
+            for write, parts in conditions.items()
+        ] or [f"(SELECT *, NULL AS {_PART} FROM ({table.empty_select}))"]
+        return " UNION ALL ".join(f"SELECT {', '.join(columns)} FROM {scan}" for scan in scans)
+
+    def read_with_year(self, table: Table) -> DataFrame:
+        """The rows of ``statement``, for callers that choose years by a filter."""
+        return self.spark.sql(self.statement(table))
 
     def read(self, table: Table, years: Collection[int] | None = None) -> DataFrame:
         """The table, or some years of it. A table that was never written is empty."""
@@ -188,7 +230,7 @@ class Draft(Snapshot):
     def declare(self, *tables: Table) -> None:
         """Create the tables that are absent, empty. Existing ones must have the same schema."""
         for table in tables:
-            absent = {"schema": table.schema, "folders": []}
+            absent = {"schema": table.schema, "year": table.year, "folders": []}
             stored = self.contents["tables"].setdefault(table.name, absent)["schema"]
             if stored != table.schema:
                 raise ValueError(f"{table.name} is stored as ({stored}), not as ({table.schema})")
@@ -209,8 +251,8 @@ class Draft(Snapshot):
             dated = rows.selectExpr(*columns, f"{table.year} AS {_PART}")
             folders = self._write_parts(table, dated)
         else:
-            folders = [f"{table.name}/{uuid.uuid4().hex}"]
-            rows.selectExpr(*columns).write.parquet(f"{self.store.root}/{folders[0]}")
+            folders = [self._new_folder(table)]
+            self._write(table, rows.selectExpr(*columns), folders[0])
         self._add(table, folders)
 
     def append_split(self, table: Table, side: Table, rows: DataFrame, set_aside: str) -> None:
@@ -234,6 +276,10 @@ class Draft(Snapshot):
             progress_file = f"{self._run_folder}/{len(self.finished_steps):03d}.json"
             self.store.files.create_text(progress_file, json.dumps(self.contents))
 
+    def give_up_history(self) -> None:
+        """Let no earlier version be restored, or keep a folder in use, once this is published."""
+        self.notes[_OLDEST_VERSION] = self.version
+
     def publish(self, **notes: Any) -> Snapshot:
         """Make all changes visible at once. Raises FileExistsError if another writer was first."""
         self.notes.update(notes)
@@ -253,11 +299,21 @@ class Draft(Snapshot):
         values = {LOAD_TIME: f"coalesce({LOAD_TIME}, {now})" if LOAD_TIME in rows.columns else now}
         return [field.holding(values.get(field.name, field.name)) for field in table.stored_fields]
 
+    def _new_folder(self, table: Table, label: str = "") -> str:
+        path = self.store.files.new_path(f"{self.store.root}/{table.name}/{label}")
+        return path.removeprefix(f"{self.store.root}/")
+
+    def _write(self, table: Table, rows: DataFrame, folder: str, *partitions: str) -> None:
+        if table.order:
+            rows = rows.sortWithinPartitions(*partitions, table.order)
+        writer = rows.write.options(**_PAGE_ROWS).partitionBy(*partitions)
+        writer.parquet(f"{self.store.root}/{folder}")
+
     def _write_parts(self, table: Table, rows: DataFrame) -> list[str]:
-        folder = f"{table.name}/{uuid.uuid4().hex}"
-        rows.write.partitionBy(_PART).parquet(f"{self.store.root}/{folder}")
-        names = self.store.files.names(f"{self.store.root}/{folder}")
-        return [f"{folder}/{name}" for name in names if name.startswith(f"{_PART}=")]
+        """Each partition gets as many files as its size calls for, however many tasks feed it."""
+        folder = self._new_folder(table)
+        self._write(table, rows.hint("rebalance", _PART), folder, _PART)
+        return self.store.parts_of(folder)
 
     def _add(self, table: Table, folders: list[str]) -> None:
         self._change(table, added=folders)
@@ -272,9 +328,8 @@ class Draft(Snapshot):
             if folder.endswith(ending) and f"/{_COMPACTED}" not in folder
         ]
         if len(appended) >= self.store.compact_after:
-            folder = f"{table.name}/{_COMPACTED}{uuid.uuid4().hex}{ending}"
-            rows = self._read_folders(table, appended).hint("rebalance")
-            rows.write.parquet(f"{self.store.root}/{folder}")
+            folder = self._new_folder(table, _COMPACTED) + ending
+            self._write(table, self._read_folders(table, appended).hint("rebalance"), folder)
             self._change(table, dropped=appended, added=[folder])
 
     def _change(

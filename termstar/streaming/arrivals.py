@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from termstar.sources.csv_delivery import located_lines
+from termstar.sources.csv_layout import parent_of
 from termstar.tables import Table
 
 GENERATION = "generation"
@@ -38,8 +39,9 @@ def watch_extracts(
 def watch_csv_files(
     spark: SparkSession, table: Table, folder: str, batch_files: int | None = None
 ) -> DataFrame:
-    """The located lines of the CSV files that arrive, each whole, in a folder."""
-    return located_lines(_reader(spark, batch_files).schema("value string").text(folder), table)
+    """The located lines of the CSV files that arrive, each whole, anywhere below a folder."""
+    text = _reader(spark, batch_files).schema("value string").text(folder, recursiveFileLookup=True)
+    return located_lines(text, parent_of(spark, folder))
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:

@@ -7,10 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from termstar.operators.changes import old_and_new, stored_versions
 from termstar.operators.dedupe import least_per_key
+from termstar.operators.joins import near_keys
 from termstar.plans.ingest import append_records
 from termstar.plans.merging import add_to_totals
 from termstar.quality.acceptance import sound_rows
 from termstar.sources.csv_delivery import number_lines
+from termstar.sources.csv_layout import SKIPPED_FILES, find_table_files, skipped_files
 from termstar.sources.scratch import Scratch
 from termstar.sources.store import Draft, TableStore
 from termstar.streaming.sink import commit_batches
@@ -24,21 +26,40 @@ HEADCOUNT = Table(
 ENROLMENT_VERSIONS = Table(
     "enrolment_versions",
     (ENROLMENTS.fields[0], Field("precedence", "int"), *ENROLMENTS.fields[1:]),
+    order=ENROLMENTS.key,
 )
 
 
 def start_csv_ingest(
-    lines: DataFrame, table: Table, store: TableStore, every: str | None = None
+    lines: DataFrame,
+    table: Table,
+    store: TableStore,
+    every: str | None = None,
+    landing: str | None = None,
 ) -> StreamingQuery:
     """Append the records of arriving CSV files to a typed table, and set malformed lines aside.
 
     ``lines`` is a stream of located lines. A file is never split between batches, so each batch
-    finds the header of each of its files.
+    finds the header of each of its files. The files in the folder ``landing`` that give no lines
+    are listed in the table ``skipped_files``, at the start and with each batch.
     """
 
+    def report_skipped(draft: Draft) -> bool:
+        if landing is None:
+            return False
+        skipped = skipped_files(store.spark, find_table_files(store.spark, landing, table))
+        listed = draft.read(SKIPPED_FILES)
+        has_changed = not skipped.subtract(listed).union(listed.subtract(skipped)).isEmpty()
+        if has_changed:
+            draft.replace(SKIPPED_FILES, skipped)
+        return has_changed
+
     def ingest(draft: Draft, batch: DataFrame, scratch: Scratch) -> None:
         append_records(draft, table, scratch.keep(number_lines(batch)))
+        report_skipped(draft)
 
+    if report_skipped(opening := store.draft()):
+        opening.publish()
     return commit_batches(lines, store, ingest, every)
 
 
@@ -69,6 +90,6 @@ def start_headcount(
 def _superseding(arrived: DataFrame, versions: DataFrame) -> DataFrame:
     """The ids that get a ``new`` current row from the batch, with the ``old`` one if any."""
     key, order = ENROLMENT_VERSIONS.key, ENROLMENT_VERSIONS.attributes
-    rivals = stored_versions(arrived.select(key).distinct(), versions, key)
+    rivals = stored_versions(arrived.select(key).distinct(), near_keys(versions, arrived, key), key)
     current, offered = (least_per_key(rows, [key], order) for rows in (rivals, arrived))
     return old_and_new(current, offered, key, "right").where("old IS NULL OR new < old")

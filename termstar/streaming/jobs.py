@@ -19,28 +19,31 @@ from termstar.tables import ENROLMENTS, PAYMENTS, STUDENTS, Table
 class Feed:
     """Where a job's files arrive, the store that it alone writes to, and how often it looks.
 
-    ``warehouse`` has the validated records that some jobs look rows up in.
+    ``warehouse`` is where some jobs look rows up: a stored warehouse, or fixed validated records.
     """
 
     landing: str
     store: TableStore
-    warehouse: Records | None = None
+    warehouse: TableStore | Records | None = None
     every: str | None = None
     batch_files: int | None = None
 
     @property
-    def known(self) -> Records:
+    def known(self) -> TableStore | Records:
         if self.warehouse is None:
             raise ValueError("this job needs a warehouse to look rows up in")
         return self.warehouse
 
     def rows(self, table: Table, watch: Callable[..., DataFrame] = watch_table) -> DataFrame:
-        return watch(self.store.spark, table, f"{self.landing}/{table.name}", self.batch_files)
+        return watch(self.store.spark, table, self.folder(table), self.batch_files)
+
+    def folder(self, table: Table) -> str:
+        return f"{self.landing}/{table.name}"
 
 
 def _csv_enrolments(feed: Feed) -> StreamingQuery:
-    lines = feed.rows(ENROLMENTS, watch_csv_files)
-    return enrolments.start_csv_ingest(lines, ENROLMENTS, feed.store, feed.every)
+    lines, folder = feed.rows(ENROLMENTS, watch_csv_files), feed.folder(ENROLMENTS)
+    return enrolments.start_csv_ingest(lines, ENROLMENTS, feed.store, feed.every, folder)
 
 
 def _headcount(feed: Feed) -> StreamingQuery:

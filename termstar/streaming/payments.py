@@ -11,17 +11,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from termstar import matching
-from termstar.operators.joins import sharing_keys
+from termstar.operators.joins import near_keys, sharing_keys
 from termstar.plans.merging import add_to_totals
 from termstar.plans.normalised import append_screened
-from termstar.quality.acceptance import screen_references, screen_values, sound_rows
+from termstar.quality.acceptance import (
+    quarantine_of,
+    screen_again,
+    screen_references,
+    screen_values,
+    sound_rows,
+)
 from termstar.reports.standard import TOP_COURSES
 from termstar.sources.extracts import Records
 from termstar.sources.scratch import Scratch
 from termstar.sources.store import Draft, TableStore
 from termstar.streaming.arrivals import first_arrivals
 from termstar.streaming.sink import commit_batches
-from termstar.tables import ACCOUNT, PAYMENTS, TOTAL, Table, plain_fields
+from termstar.tables import ACCOUNT, PAYMENTS, STUDENTS, TOTAL, Table, plain_fields
+
+# The version of the warehouse against which the ledger's waiting payments were last checked.
+CHECKED_VERSION = "warehouse_version"
 
 LEDGER = Table("payment_ledger", PAYMENTS.fields, parents=PAYMENTS.parents)
 
@@ -48,16 +57,28 @@ TOP_COURSES_PER_SEMESTER = Table(
 
 
 def start_ledger(
-    payments: DataFrame, known: Records, store: TableStore, every: str | None = None
+    payments: DataFrame,
+    warehouse: TableStore | Records,
+    store: TableStore,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Append each valid payment to the ledger once, and each invalid one to its quarantine.
 
-    ``known`` has the accepted students and courses that a payment must refer to.
+    A payment must refer to a student and a course of the ``warehouse``, as it is at each batch. One
+    that came too early waits in the quarantine. It is checked again when the job starts, and with
+    the first batch after each new version of the warehouse.
     """
 
     def book(draft: Draft, batch: DataFrame, scratch: Scratch) -> None:
+        version, known = _current(warehouse)
+        if version != draft.notes.get(CHECKED_VERSION):
+            _release_waiting(draft, known)
+            draft.notes[CHECKED_VERSION] = version
         append_screened(draft, LEDGER, screen_references(scratch.keep(batch), LEDGER, known))
 
+    if _release_waiting(opening := store.draft(), _current(warehouse)[1]):
+        opening.publish()
+
     # Two spellings of one sound payment are the same payment, so only unsound rows keep raw text.
     raw_if_unsound = F.when(F.isnotnull("reason"), F.col("raw"))
     screened = screen_values(payments, PAYMENTS).withColumn("raw", raw_if_unsound)
@@ -82,14 +103,17 @@ def start_daily_receipts(
 
 
 def start_top_courses(
-    payments: DataFrame, known: Records, store: TableStore, every: str | None = None
+    payments: DataFrame,
+    warehouse: TableStore | Records,
+    store: TableStore,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep each semester's highest-earning courses.
 
-    ``known`` has the accepted enrolments and courses. Every course's total is stored, not only the
-    leaders', since a refund can let any other course move up.
+    Enrolments and courses are those of the ``warehouse`` when the job starts. Every course's total
+    is stored, not only the leaders', since a refund can let any other course move up.
     """
-    keys = ["semester", "course_id"]
+    keys, (_, known) = ["semester", "course_id"], _current(warehouse)
 
     def credit(draft: Draft, revenue: DataFrame) -> None:
         add_to_totals(draft, COURSE_REVENUE, keys, revenue)
@@ -97,8 +121,9 @@ def start_top_courses(
 
     def add(draft: Draft, batch: DataFrame, scratch: Scratch) -> None:
         arrived = scratch.keep(batch.select(*ACCOUNT, "payment_date", "amount"))
-        everything = Records.of(enrolments=known.enrolments, payments=arrived)
-        paid_for = sharing_keys(known.enrolments, arrived, ACCOUNT)
+        nearby = near_keys(known.enrolments, arrived, STUDENTS.key)
+        everything = Records.of(enrolments=nearby, payments=arrived)
+        paid_for = sharing_keys(nearby, arrived, ACCOUNT)
         totals = matching.enrolment_totals(
             Records.of(everything, enrolments=paid_for, payments=arrived)
         )
@@ -111,6 +136,27 @@ def start_top_courses(
     return commit_batches(first_arrivals(sound_rows(payments, PAYMENTS)), store, add, every)
 
 
+def _current(warehouse: TableStore | Records) -> tuple[int | None, Records]:
+    """The version and the records that are current now. Fixed records have no version."""
+    if isinstance(warehouse, Records):
+        return None, warehouse
+    snapshot = warehouse.current()
+    return snapshot.version, snapshot.records()
+
+
+def _release_waiting(draft: Draft, known: Records) -> bool:
+    """Book the quarantined payments whose student and course are now known, if there are any."""
+    quarantine = quarantine_of(LEDGER)
+    if not draft.folders(quarantine):
+        return False
+    retried = screen_again(draft.read(quarantine), LEDGER, known)
+    if retried.where("reason IS NULL").isEmpty():
+        return False
+    draft.clear(quarantine)
+    append_screened(draft, LEDGER, retried)
+    return True
+
+
 def _leaders(revenue: DataFrame, courses: DataFrame) -> DataFrame:
     """Each semester's first courses. All that outrank one of them are among them."""
     semester = Window.partitionBy("semester")

@@ -119,4 +119,6 @@ def _stream_both_extracts(
 def _static_records(scratch: Scratch, folder: str) -> Records:
     """The accepted tables, each validated once rather than for every batch."""
     records = read_accepted(scratch.spark, folder)
-    return Records(lambda table: scratch.keep(records[table]))
+    return Records(
+        lambda table: scratch.keep(records[table].sortWithinPartitions(table.order or table.key))
+    )

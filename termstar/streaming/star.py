@@ -10,8 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from termstar import matching
 from termstar.operators.dedupe import least_per_key
-from termstar.operators.frames import union_all, union_labelled
-from termstar.operators.joins import sharing_keys
+from termstar.operators.frames import union_labelled
+from termstar.operators.joins import look_up, near_keys, sharing_keys
 from termstar.plans.dimensions import insert_absent, with_full_name
 from termstar.quality.acceptance import sound_rows
 from termstar.sources.extracts import Records
@@ -46,12 +46,15 @@ _PAIR_FIELDS = plain_fields(
     payment_amount=AMOUNT,
 )
 
-# A pair is final and only ever appended. An unpaid row lasts until a payment matches it.
+# A pair is final and only ever appended. An unpaid row lasts until a payment matches it, so it is
+# appended with a change of 1 when it begins, and of -1 when it ends.
 PAID_ROWS = Table("paid_fact_rows", _PAIR_FIELDS)
-UNPAID_ROWS = Table("unpaid_fact_rows", _PAIR_FIELDS)
+UNPAID_CHANGES = Table("unpaid_fact_changes", _PAIR_FIELDS + plain_fields(change="int"))
 
 # Every distinct enrolment and payment seen so far, each with nulls in the other's columns.
-ACCOUNT_EVENTS = Table("account_events", tuple(dict.fromkeys(ENROLMENTS.fields + PAYMENTS.fields)))
+ACCOUNT_EVENTS = Table(
+    "account_events", tuple(dict.fromkeys(ENROLMENTS.fields + PAYMENTS.fields)), order=STUDENTS.key
+)
 
 
 def start_student_dimension(
@@ -84,14 +87,13 @@ def start_fact(
 
     def pair(draft: Draft, batch: DataFrame, scratch: Scratch) -> None:
         arrived = scratch.keep(batch)
-        events = scratch.keep(_account_histories(arrived, draft.read(ACCOUNT_EVENTS)))
+        stored = near_keys(draft.read(ACCOUNT_EVENTS), arrived, STUDENTS.key)
+        events = scratch.keep(_account_histories(arrived, stored))
         draft.append(ACCOUNT_EVENTS, events.where("is_new"))
-
-        newly_paid = events.where("is_new AND payment_id IS NOT NULL")
-        waiting = matching.with_unpaid_flag(draft.read(UNPAID_ROWS), newly_paid).where("unpaid")
-        draft.clear(UNPAID_ROWS)
-        rows = union_all([_new_rows(events), waiting])
-        draft.append_split(PAID_ROWS, UNPAID_ROWS, rows, "payment_id IS NULL")
+        if len(draft.folders(UNPAID_CHANGES)) + 1 >= store.compact_after:
+            draft.replace(UNPAID_CHANGES, _unpaid_rows(draft))
+        changes = union_labelled("change", {1: _new_rows(events), -1: _ended_rows(events)})
+        draft.append_split(PAID_ROWS, UNPAID_CHANGES, changes, "payment_id IS NULL")
 
     sound = sound_rows(enrolments, ENROLMENTS).unionByName(
         sound_rows(payments, PAYMENTS), allowMissingColumns=True
@@ -101,7 +103,12 @@ def start_fact(
 
 def streamed_fact(snapshot: Snapshot) -> DataFrame:
     """All fact rows as of the last committed batch."""
-    return snapshot.read(PAID_ROWS).union(snapshot.read(UNPAID_ROWS))
+    return snapshot.read(PAID_ROWS).union(_unpaid_rows(snapshot).drop("change"))
+
+
+def _unpaid_rows(snapshot: Snapshot) -> DataFrame:
+    changes = snapshot.read(UNPAID_CHANGES).groupBy(PAID_ROWS.columns)
+    return changes.agg(F.sum("change").alias("change")).where("change > 0")
 
 
 def _account_histories(arrived: DataFrame, stored: DataFrame) -> DataFrame:
@@ -126,3 +133,21 @@ def _new_rows(events: DataFrame) -> DataFrame:
     records = Records.of(enrolments=enrolments, payments=payments)
     rows = matching.fact_rows(records, keys=[*ACCOUNT, "is_new"])
     return rows.where("is_new OR payment_id IS NOT NULL").select(PAID_ROWS.columns)
+
+
+def _ended_rows(events: DataFrame) -> DataFrame:
+    """The unpaid rows of the old enrolments that a new payment is the first to match."""
+    last_days = (
+        events.groupBy(*ACCOUNT)
+        .agg(
+            F.expr("max(payment_date) FILTER (WHERE NOT is_new) AS paid_before"),
+            F.expr("max(payment_date) FILTER (WHERE is_new) AS paid_now"),
+        )
+        .where("paid_now IS NOT NULL")
+    )
+    return (
+        look_up(events.where("NOT is_new"), last_days, ACCOUNT, "inner")
+        .where("enrolment_date <= paid_now AND (enrolment_date <= paid_before) IS NOT TRUE")
+        .selectExpr("*", "status AS enrolment_status", "0 AS payment_amount")
+        .select(PAID_ROWS.columns)
+    )

@@ -5,7 +5,8 @@ Cleaning, validation, storage and the integrity checks are all driven by these d
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 AMOUNT = "decimal(12,2)"
 TOTAL = "decimal(22,2)"
@@ -17,12 +18,13 @@ ACCOUNT = ("student_id", "course_id")
 
 @dataclass(frozen=True)
 class Field:
-    """One column. ``max_length`` counts code points."""
+    """One column. ``max_length`` counts code points. A date may come in further ``formats``."""
 
     name: str
     sql_type: str
     required: bool = False
     max_length: int | None = None
+    formats: tuple[str, ...] = ()
 
     @property
     def raw_type(self) -> str:
@@ -40,7 +42,8 @@ class Table:
 
     ``unique`` names a further column without repeats. The table refers to each of its ``parents``
     by a column named like that parent's key. ``year`` is the SQL expression that its files are
-    partitioned by, and a ``stamped`` table also stores the time at which each row was loaded.
+    partitioned by, and ``order`` the column that each file is sorted by, so that a look-up of a few
+    values reads a few pages. A ``stamped`` table also stores the time at which each row was loaded.
     """
 
     name: str
@@ -48,6 +51,7 @@ class Table:
     unique: str | None = None
     parents: tuple[Table, ...] = ()
     year: str | None = None
+    order: str | None = None
     stamped: bool = False
 
     @property
@@ -83,6 +87,11 @@ class Table:
     def columns_of_type(self, sql_type: str) -> list[str]:
         return [field.name for field in self.fields if field.sql_type == sql_type]
 
+    def with_date_formats(self, formats: Mapping[str, Sequence[str]]) -> Table:
+        """The table as an extract delivers it whose date columns also use the named formats."""
+        fields = (replace(each, formats=tuple(formats.get(each.name, ()))) for each in self.fields)
+        return replace(self, fields=tuple(fields))
+
 
 def plain_fields(**sql_types: str) -> tuple[Field, ...]:
     """Fields without constraints, for tables that the jobs derive themselves."""
@@ -99,6 +108,7 @@ STUDENTS = Table(
         Field("gender", "string", max_length=20),
         Field("country", "string", max_length=100),
     ),
+    order="student_id",
     stamped=True,
 )
 
@@ -128,6 +138,7 @@ ENROLMENTS = Table(
     ),
     parents=(STUDENTS, COURSES),
     year="year(enrolment_date)",
+    order="student_id",
 )
 
 PAYMENTS = Table(
@@ -142,6 +153,7 @@ PAYMENTS = Table(
     ),
     parents=(STUDENTS, COURSES),
     year="year(payment_date)",
+    order="student_id",
 )
 
 DIM_DATE = Table(
@@ -167,6 +179,7 @@ DIM_STUDENT = Table(
         Field("country", "string", max_length=100),
     ),
     unique="student_id",
+    order="student_id",
 )
 
 DIM_COURSE = Table(
@@ -200,6 +213,7 @@ FACT_ENROLMENTS = Table(
     ),
     parents=(DIM_STUDENT, DIM_COURSE, DIM_DATE),
     year="date_key div 10000",
+    order="student_id",
 )
 
 PARENT_TABLES = (STUDENTS, COURSES)

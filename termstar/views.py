@@ -18,29 +18,20 @@ def create_views(snapshot: Snapshot, databases: Mapping[str, Sequence[Table]] =
     """Point a view in the session's catalog at each table of one version of the warehouse.
 
     With a shared metastore the views outlast the session, so any SQL client can use them. They keep
-    showing this version until they are created again.
+    showing this version until they are created again. Enrolments, payments and the fact have one
+    more column, ``partition_year``, and a filter on it reads only those years' folders.
     """
     for database, tables in databases.items():
         snapshot.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
         for table in tables:
             view = f"{_quoted(database)}.{table.name}"
-            snapshot.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_select(snapshot, table)}")
+            snapshot.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {snapshot.statement(table)}")
 
 
 def create_temporary_views(snapshot: Snapshot) -> None:
     """Give this session a view of every table that the version holds, under its plain name."""
     for table in snapshot.tables:
-        snapshot.read(table).createOrReplaceTempView(table.name)
-
-
-def _select(snapshot: Snapshot, table: Table) -> str:
-    """An SQL query for the table, with one scan of each write that it has rows in."""
-    columns = ", ".join(field.name for field in table.stored_fields)
-    scans = [
-        f"SELECT {columns} FROM parquet.{_quoted(path)} WHERE {condition}"
-        for path, condition in snapshot.writes(table).items()
-    ]
-    return " UNION ALL ".join(scans) or table.empty_select
+        snapshot.read_with_year(table).createOrReplaceTempView(table.name)
 
 
 def _quoted(name: str) -> str:

@@ -25,14 +25,16 @@ STATUSES = ["COMPLETED", "COMPLETED", "FAILED", "WITHDRAWN", "ACTIVE", "complete
 
 
 def awkward_tables() -> Tables:
-    """Both extracts and a CSV delivery. Their ids overlap, and collide within each table."""
+    """Three extracts and a CSV delivery. Their ids overlap, and collide within each table."""
     chance = Random(11)
     first, later, delivered = _extract(chance), _extract(chance), _extract(chance)
     for name, rows in first.items():
         later[name] += chance.sample(rows, len(rows) // 2)
     _add_hot_keys(chance, first)
     renamed = {f"{name}_next": rows for name, rows in later.items()}
-    return {**first, **renamed, "csv_lines": _csv_lines(chance, delivered)}
+    lines = _csv_lines(chance, delivered)
+    changes = {f"{name}_delta": rows[::4] for name, rows in _extract(chance).items()}
+    return {**first, **renamed, **changes, "csv_lines": lines}
 
 
 def _extract(chance: Random) -> dict[str, list[tuple]]:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import csv
+import json
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from termstar.definitions import definition_of, with_shared_tables
 from termstar.queries import Query
-from termstar.sources.extracts import LATER_SUFFIX, Records
+from termstar.sources.extracts import CHANGES_SUFFIX, LATER_SUFFIX, Records
 from termstar.tables import NORMALISED_TABLES
 
 Tables = Mapping[str, Sequence[tuple]]
@@ -28,7 +29,7 @@ RAW_SCHEMAS = {
         [(field.name, _ARROW_TYPES[field.raw_type]) for field in table.fields]
     )
     for table in NORMALISED_TABLES
-    for suffix in ("", LATER_SUFFIX)
+    for suffix in ("", LATER_SUFFIX, CHANGES_SUFFIX)
 }
 RAW_SCHEMAS["csv_lines"] = pa.schema(
     [("file_name", pa.string()), ("line_no", pa.int64()), ("line_text", pa.string())]
@@ -56,7 +57,7 @@ def write_rows(path: Path, name: str, rows: Iterable[tuple]) -> None:
 
 
 def write_extracts(folder: Path, tables: Tables) -> str:
-    """Write both extracts and the line archive. A table that is not given is empty."""
+    """Write all extracts and the line archive. A table that is not given is empty."""
     for name in RAW_SCHEMAS:
         write_rows(folder / f"{name}.parquet", name, tables.get(name, []))
     return str(folder)
@@ -70,6 +71,13 @@ def write_csv_delivery(folder: Path, tables: Tables) -> str:
     return str(folder)
 
 
+def write_files(folder: Path, texts: Mapping[str, str]) -> str:
+    for name, text in texts.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
 def frame(spark: SparkSession, columns: str, rows: Sequence[tuple]) -> DataFrame:
     """A DataFrame with the column names that ``columns`` lists, separated by spaces."""
     return spark.createDataFrame(pa.table(list(map(list, zip(*rows))), names=columns.split()))
@@ -95,7 +103,8 @@ def values(rows: DataFrame, column: str) -> list:
 
 def run_sql(folder: str | Path, statement: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives for a statement over a folder's raw tables."""
-    with duckdb.connect() as database:
+    # With several threads, DuckDB has been seen to miscount these statements on a busy machine.
+    with duckdb.connect(config={"threads": 1}) as database:
         for name in RAW_SCHEMAS:
             database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
         result = database.sql(statement)
@@ -129,3 +138,27 @@ def largest_task_share(rows: DataFrame) -> float:
     """The share of the rows that the busiest task of the last stage gives out."""
     counts = Counter(row[-1] for row in in_order(rows.withColumn("_task", F.spark_partition_id())))
     return max(counts.values()) / counts.total()
+
+
+def rows_scanned(spark: SparkSession, folder: Path, job: Callable[[], object]) -> int:
+    """The rows that a job reads from files, by an event log that is written to a new folder."""
+    folder.mkdir()
+    jvm, context = spark.sparkContext._jvm, spark.sparkContext._jsc.sc()
+    plain = context.getConf()
+    for option in ("compress", "rolling.enabled"):
+        plain.set(f"spark.eventLog.{option}", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        job()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    with open(folder / "events", encoding="utf-8") as events:
+        tasks = [json.loads(event).get("Task Metrics") for event in events]
+    return sum(task["Input Metrics"]["Records Read"] for task in tasks if task)

@@ -152,3 +152,19 @@ def test_only_regular_semester_labels_have_a_place_in_time(spark):
     assert calendar.index_of_semester("2021S2") == 4043
     with pytest.raises(ValueError, match="2021S2"):
         calendar.index_of_semester("spring")
+
+
+def test_named_date_formats_must_match_the_whole_text(spark):
+    october = date(2021, 10, 2)
+    readable = ["02/10/2021", "20211002", "2021-10-02 23:59:59", "2021-10-2"]
+    unreadable = ["2/10/2021", "30/02/2021", "16770921", "20211002 ", "2021-10-02 24:00:00", None]
+    texts = frame(spark, "text", [(text,) for text in [*readable, "10/13/2021", *unreadable]])
+    formats = ["DD/MM/YYYY", "YYYYMMDD", "YYYY-MM-DD hh:mm:ss", "MM/DD/YYYY"]
+    days = [day for (day,) in in_order(texts.select(cleaning.to_date("text", formats)))]
+    assert days == [october] * 4 + [date(2021, 10, 13)] + [None] * 6
+
+
+@pytest.mark.parametrize("name", ["", "DD/MM/YY", "DD'MM'YYYY", "DD/MM/YYYY/DD", "%d/%m/%Y"])
+def test_an_unknown_date_format_is_refused(spark, name):
+    with pytest.raises(ValueError, match="not a date format"):
+        cleaning.to_date("text", [name])

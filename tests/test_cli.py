@@ -67,6 +67,17 @@ def test_a_refused_load_fails_with_its_reason(run, warehouse, tmp_path):
     assert "students: repeated_id (3)" in run("load", extracts, warehouse, *options, status=1)
 
 
+def test_a_merge_with_other_dates_and_line_breaks_and_then_an_erasure(run, warehouse, tmp_path):
+    changes = dict.fromkeys(campus.FIRST, [])
+    changes["payments"] = [(30, 8, 52, "01.09.2022", "5", "two\nlines")]
+    options = ("--strict", "--multiline", "--date-format", "payment_date=DD.MM.YYYY")
+    merged = run("merge", write_csv_delivery(tmp_path / "later", changes), warehouse, *options)
+    assert "|2|fact_enrolments|8|900.50|" in merged
+    write_rows(tmp_path / "leavers.parquet", "students", campus.STUDENTS[1:2])
+    erased = run("erase", tmp_path / "leavers.parquet", warehouse)
+    assert "|fact_enrolments|8|4|1|900.50|490.50|" in erased and "/fact_enrolments/" in erased
+
+
 def test_a_mistyped_warehouse_is_not_taken_for_an_empty_one(run, tmp_path):
     assert "nothing has been published" in run("status", tmp_path / "nowhere", status=1)
 

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import gzip
+from collections import defaultdict
 from datetime import date
+from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
@@ -12,11 +15,22 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from termstar.functions.csv_fields import field_text, split_fields
-from termstar.plans.ingest import ingest_delivery, ingested, malformed_of, student_records
+from termstar.plans.ingest import (
+    file_accounts,
+    ingest_delivery,
+    ingested,
+    malformed_of,
+    student_records,
+)
+from termstar.plans.normalised import RejectedRowsError
+from termstar.plans.warehouse import load_warehouse_from_csv
 from termstar.sources.csv_delivery import read_delivery
-from termstar.tables import COURSES, PAYMENTS, STUDENTS
+from termstar.sources.csv_layout import SKIPPED_FILES
+from termstar.sources.store import TableStore
+from termstar.streaming.jobs import JOBS, Feed
+from termstar.tables import COURSES, ENROLMENTS, NORMALISED_TABLES, PAYMENTS, STUDENTS
 from tests import campus
-from tests.support import bag, frame, in_order, settings, values, write_csv_delivery
+from tests.support import bag, frame, in_order, settings, values, write_csv_delivery, write_files
 
 
 def fields_of(spark, lines):
@@ -27,7 +41,7 @@ def fields_of(spark, lines):
 
 
 def quoted(text, always):
-    needs_quotes = always or '"' in text or "," in text
+    needs_quotes = always or any(special in text for special in '",\r\n')
     return '"' + text.replace('"', '""') + '"' if needs_quotes else text
 
 
@@ -115,3 +129,91 @@ def test_a_delivery_that_lacks_a_table_is_refused(spark, tmp_path):
     folder = write_csv_delivery(tmp_path, {"students": campus.STUDENTS})
     with pytest.raises(FileNotFoundError, match="courses"):
         read_delivery(spark, folder)
+
+
+def test_every_file_is_read_by_its_own_path_or_reported(spark, delivery, store):
+    read = {
+        "students.csv": "student_id,first_name\n1,Ada\n",
+        "students/students.csv": "first_name,student_id\nBo,2\n",
+        "students/campus=north/all.csv": "student_id,first_name\n3,Cy\n",
+        "students/campus=south/all.csv": "first_name,student_id\nDi,4\n",
+        "students/late/[2] {b}*.csv": "student_id,first_name\n5,Ed\n",
+    }
+    skipped = {
+        "students/_march.csv": "hidden_file",
+        "students/.late/april.csv": "hidden_file",
+        "students/nothing.csv": "empty_file",
+        "students_2024.csv": "misplaced_file",
+        "notes.txt": "unrelated_file",
+    }
+    unread = dict.fromkeys(skipped, "student_id\n9\n") | {"students/nothing.csv": ""}
+    lines = read_delivery(spark, write_files(delivery, read | unread))
+    snapshot = ingest_delivery(store, lines)
+    assert bag(snapshot.read(ingested(STUDENTS)), "file_name", "student_id", "first_name") == bag(
+        zip(read, range(1, 6), ["Ada", "Bo", "Cy", "Di", "Ed"])
+    )
+    assert dict(in_order(snapshot.read(SKIPPED_FILES), "file_name", "reason")) == skipped
+    accounts = file_accounts(snapshot, lines).where("table_name = 'students'")
+    empty = {name: 0 for name in skipped if name.startswith("students/")}
+    assert dict(in_order(accounts, "file_name", "records")) == dict.fromkeys(read, 1) | empty
+    with pytest.raises(RejectedRowsError, match="_march.csv: hidden_file.*misplaced_file"):
+        load_warehouse_from_csv(spark, str(delivery), store.root, strict=True)
+
+
+@pytest.mark.parametrize("pattern", ["2024-*", "2024-0[12]/*.csv"])
+def test_a_glob_joins_the_deliveries_that_it_matches(spark, tmp_path, scratch, pattern):
+    for month, student in zip(["2024-01", "2024-02", "2023-12"], campus.STUDENTS):
+        write_csv_delivery(tmp_path / month, {**campus.FIRST, "students": [student]})
+    records = student_records(read_delivery(spark, f"{tmp_path}/{pattern}").students, scratch)
+    assert bag(records, "file_name", "student_id") == bag(
+        [("2024-01/students.csv", 7), ("2024-02/students.csv", 8)]
+    )
+
+
+def test_a_table_whose_only_file_is_empty_has_no_records(spark, delivery, scratch):
+    lines = read_delivery(spark, write_files(delivery, {"students.csv": ""})).students
+    assert student_records(lines, scratch).isEmpty()
+
+
+def test_an_archive_beside_real_files_is_refused(spark, delivery):
+    with pytest.raises(ValueError, match="has both"):
+        read_delivery(spark, write_files(delivery, {"csv_lines.parquet": ""}))
+
+
+def test_real_files_give_the_same_tables_as_their_archive(spark, data_dir, tmp_path, store):
+    archive, texts = data_dir / "sf0.001", defaultdict(str)
+    for line in pq.read_table(archive / "csv_lines.parquet").sort_by("line_no").to_pylist():
+        texts[line["file_name"]] += line["line_text"] + "\n"
+    real = write_files(tmp_path / "real", texts)
+    from_archive, from_files = (
+        ingest_delivery(TableStore.temporary(spark), read_delivery(spark, str(folder)))
+        for folder in (archive, real)
+    )
+    for table in [*map(ingested, NORMALISED_TABLES), *map(malformed_of, NORMALISED_TABLES)]:
+        assert bag(from_files.read(table)) == bag(from_archive.read(table))
+    JOBS["csv-enrolments"](Feed(real, store)).awaitTermination()
+    streamed = store.current().read(ingested(ENROLMENTS))
+    assert bag(streamed) == bag(from_archive.read(ingested(ENROLMENTS)))
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_fields_may_span_lines_and_tasks(spark, delivery, scratch, line_end):
+    chance = Random(3)
+    texts = ["x" + "".join(chance.choices('a ,"\\\n\n\r', k=size % 9)) for size in range(1_500)]
+    texts[700] = 'several "blocks" long\n' * 700
+    rows = [(number, *texts[2 * number : 2 * number + 2]) for number in range(750)]
+    records = [",".join(quoted(str(value), chance.random() < 0.3) for value in row) for row in rows]
+    text = line_end.join(["student_id,first_name,last_name", *records])
+    write_files(delivery, {"students.csv": text})
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2048"}):
+        lines = read_delivery(spark, str(delivery), multiline=True).students
+    assert bag(student_records(lines, scratch), *STUDENTS.columns[:3]) == bag(rows)
+
+
+def test_stray_and_unclosed_quotes_spoil_only_their_own_line(spark, delivery, store):
+    text = 'student_id,last_name\n1,O"Neil\n2,"two\nlines"\n3,"never closed\n4,Fine\n'
+    lines = read_delivery(spark, write_files(delivery, {"students.csv": text}), multiline=True)
+    snapshot = ingest_delivery(store, lines)
+    assert values(snapshot.read(ingested(STUDENTS)), "last_name") == ["Fine", "two\nlines"]
+    set_aside = snapshot.read(malformed_of(STUDENTS))
+    assert values(set_aside, "line_text") == ['1,O"Neil', '3,"never closed']

@@ -50,6 +50,13 @@ def test_the_top_five_are_cut_before_they_are_ranked(plan_of):
     assert "TakeOrderedAndProject" in plan_of(reports.top_five_courses_by_revenue)
 
 
+def test_null_ids_are_dropped_by_the_scan_and_look_ups_skip_the_birth_date(plan_of):
+    plan = plan_of(reports.revenue_per_course)
+    filters = re.findall(r"PushedFilters: (.*)\nReadSchema: struct<(\w+)", plan)
+    assert len(filters) >= 4 and all(f"IsNotNull({key})" in pushed for pushed, key in filters)
+    assert "date_of_birth" not in plan
+
+
 def test_each_amount_is_parsed_in_one_place(plan_of):
     steps = plan_of(reports.revenue_per_course).split("\n\n")
     assert sum("RLIKE(amount" in step for step in steps) == 1

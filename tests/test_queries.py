@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from termstar.definitions import has_definition
 from termstar.queries import QUERIES
@@ -15,6 +17,9 @@ from tests.support import assert_meets_definition, write_extracts
 
 DEFINED = [name for name, query in QUERIES.items() if has_definition(query)]
 
+LISTED_COLUMNS = (Path(__file__).parent / "result_columns.txt").read_text()
+RESULT_COLUMNS = dict(line.split(": ") for line in LISTED_COLUMNS.splitlines())
+
 # The queries that no SQL can state, with the columns that identify a result row.
 # Their values are checked in the tests of their own modules.
 OPEN_ENDED = {
@@ -78,6 +83,13 @@ def test_query_meets_its_definition(runs, name):
     assert_meets_definition(QUERIES[name], runs.folder, runs[name])
 
 
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_has_its_columns_and_types(runs, name):
+    columns = from_arrow_schema(runs[name].schema)
+    found = ", ".join(f"{column.name} {column.dataType.simpleString()}" for column in columns)
+    assert found == RESULT_COLUMNS[name]
+
+
 @pytest.mark.parametrize("name", OPEN_ENDED)
 def test_open_ended_query_has_one_row_per_key(runs, name):
     result = runs[name]

@@ -12,7 +12,7 @@ from termstar.session import side_by_side
 from termstar.sources.scratch import Scratch, shared_folder
 from termstar.sources.store import TableStore
 from termstar.tables import Table, plain_fields
-from tests.support import frame, values
+from tests.support import frame, settings, values
 
 PLAIN = Table("plain", plain_fields(n="bigint"))
 BY_YEAR = replace(PLAIN, name="by_year", year="n div 10")
@@ -71,6 +71,23 @@ def test_one_year_is_replaced_without_touching_the_others(spark, store):
     assert draft.folders(BY_YEAR, [2, 11]) == before.folders(BY_YEAR, [2, 11])
 
 
+@pytest.mark.parametrize(("rows", "fewest", "most"), [(1_000, 2, 2), (400_000, 4, 32)])
+def test_the_number_of_files_follows_the_size(spark, store, tmp_path, rows, fewest, most):
+    numbers = spark.range(0, rows, numPartitions=32).selectExpr("xxhash64(id) AS n")
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m"}):
+        store.draft().append(replace(BY_YEAR, year="n & 1"), numbers)
+    assert fewest <= len(list(tmp_path.rglob("*.parquet"))) <= most
+
+
+def test_only_folders_written_through_the_same_store_are_ever_deleted(spark, store):
+    earlier_run = publish(TableStore(spark, store.root), PLAIN, 1)
+    this_run = publish(store, PLAIN, 2, change="replace")
+    publish(store, PLAIN, 3, change="replace")
+    assert store.release_unused() == earlier_run.paths(PLAIN)
+    assert not store.files.exists(*this_run.paths(PLAIN))
+    assert (stored(earlier_run, PLAIN), stored(store.current(), PLAIN)) == ([1], [3])
+
+
 def test_many_appends_become_one_folder(spark, tmp_path):
     store = TableStore(spark, str(tmp_path), compact_after=3)
     versions = [publish(store, PLAIN, n) for n in range(7)]

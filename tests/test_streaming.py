@@ -9,13 +9,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from termstar.plans.ingest import ingested, malformed_of
+from termstar.plans.normalised import load_normalised
 from termstar.quality.acceptance import Accepted, quarantine_of
-from termstar.sources.store import Draft
+from termstar.sources.csv_layout import SKIPPED_FILES
+from termstar.sources.store import Draft, TableStore
 from termstar.streaming import enrolments, payments, star
 from termstar.streaming.jobs import JOBS, Feed
 from termstar.tables import ENROLMENTS
 from tests import campus
-from tests.support import bag, in_order, raw_extract, values, write_rows
+from tests.support import bag, in_order, raw_extract, rows_scanned, values, write_files, write_rows
 
 
 @pytest.fixture
@@ -54,6 +56,62 @@ def test_the_ledger_books_each_payment_once_and_quarantines_the_invalid(send):
     )
 
 
+def test_the_ledger_books_a_waiting_payment_once_its_student_is_known(spark, store, landing):
+    warehouse = TableStore.temporary(spark)
+    load_normalised(warehouse, raw_extract(spark, campus.FIRST))
+    write_rows(landing / "payments" / "early.parquet", "payments", campus.LATER["payments"][1:])
+    query = JOBS["ledger"](Feed(str(landing), store, warehouse, every="200 milliseconds"))
+    try:
+        query.processAllAvailable()
+        assert store.current().read(payments.LEDGER).isEmpty()
+        load_normalised(warehouse, raw_extract(spark, campus.LATER))
+        write_rows(landing / "unfinished", "payments", campus.LATER["payments"][1:])
+        (landing / "unfinished").rename(landing / "payments" / "again.parquet")
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert values(store.current().read(payments.LEDGER), "payment_id") == [27]
+    assert store.current().read(quarantine_of(payments.LEDGER)).isEmpty()
+
+
+def test_a_restarted_ledger_checks_waiting_payments_without_a_new_file(spark, send, store, landing):
+    send("ledger", payments=campus.LATER["payments"])
+    feed = Feed(str(landing), store, Accepted(raw_extract(spark, campus.LATER)))
+    for _ in range(2):
+        JOBS["ledger"](feed).awaitTermination()
+        assert values(store.current().read(payments.LEDGER), "payment_id") == [25, 27]
+
+
+@pytest.mark.parametrize(
+    ("job", "history", "arrival"),
+    [
+        ("fact", "enrolments", "payments"),
+        ("headcount", "enrolments", "enrolments"),
+        ("students", "students", "students"),
+        ("top-courses", "enrolments", "payments"),
+    ],
+)
+def test_a_batch_of_one_row_reads_little_history(spark, store, landing, job, history, arrival):
+    def row(table, number):
+        ids = (number,) if table == "students" else (number, number)
+        return (*ids, *campus.FIRST[table][0][len(ids) :])
+
+    def run():
+        JOBS[job](Feed(str(landing), store, warehouse)).awaitTermination()
+
+    stored_rows, warehouse = 60_000, TableStore.temporary(spark)
+    shuffled = (row(history, number * 7_919 % stored_rows) for number in range(stored_rows))
+    write_rows(landing / history / "history.parquet", history, shuffled)
+    if job == "top-courses":
+        draft = warehouse.draft()
+        draft.append(ENROLMENTS, spark.read.parquet(str(landing / history)))
+        draft.publish()
+    run()
+    write_rows(landing / arrival / "one.parquet", arrival, [row(arrival, 31_000)])
+    assert 0 < rows_scanned(spark, landing.parent / "log", run) < stored_rows / 10
+
+
 @pytest.mark.parametrize("published", [False, True], ids=["before publishing", "after publishing"])
 def test_a_batch_that_fails_counts_exactly_once(send, monkeypatch, published):
     publish = Draft.publish
@@ -114,7 +172,10 @@ def test_a_streamed_student_keeps_their_key_and_values(send):
     assert bag(later) == bag(first) + bag([(4, 6, "Maja Quist", "F", "Denmark", 1)])
 
 
-def test_an_unpaid_row_lasts_until_its_payment_arrives(send):
+@pytest.mark.parametrize("compact_after", [2, 100])
+def test_an_unpaid_row_lasts_until_its_payment_arrives(send, store, compact_after):
+    store.compact_after = compact_after
+
     def pairs(**arriving):
         return bag(star.streamed_fact(send("fact", **arriving)), "enrolment_id", "payment_id")
 
@@ -136,3 +197,18 @@ def test_each_arriving_csv_file_is_ingested_once(send, landing):
     )
     assert in_order(stored.read(malformed_of(ENROLMENTS))) == [("enrolments/a.csv", '2,"broken')]
     assert send("csv-enrolments").version == stored.version
+
+
+def test_arriving_csv_files_are_read_in_subfolders_or_reported(send, landing):
+    texts = {
+        "enrolments/2024-06/a.csv": "enrolment_id,student_id\n1,10\n",
+        "enrolments/campus=south/a.csv": "student_id,enrolment_id\n20,2\n",
+        "enrolments/_late.csv": "enrolment_id\n3\n",
+        "enrolments/nothing.csv": "",
+    }
+    write_files(landing, texts)
+    stored, names = send("csv-enrolments"), list(texts)
+    records = bag(stored.read(ingested(ENROLMENTS)), "file_name", "enrolment_id", "student_id")
+    assert records == bag([(names[0], 1, 10), (names[1], 2, 20)])
+    skipped = dict(in_order(stored.read(SKIPPED_FILES), "file_name", "reason"))
+    assert skipped == {names[2]: "hidden_file", names[3]: "empty_file"}

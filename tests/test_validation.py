@@ -103,6 +103,19 @@ def test_a_strict_load_names_the_broken_rules_and_changes_nothing(spark, store):
     assert store.current().contents == good.contents
 
 
+def test_a_load_with_too_many_rejects_is_refused_unless_its_dates_are_named(spark, store):
+    one_in_seven = raw_extract(spark, campus.first_with(payments=campus.PAYMENTS[:1]))
+    good = load_normalised(store, one_in_seven, max_rejected_share=0.2)
+    respelt = [(*payment[:3], "02/10/2022", *payment[4:]) for payment in campus.PAYMENTS]
+    extract = raw_extract(spark, {**campus.FIRST, "payments": respelt})
+    with pytest.raises(RejectedRowsError, match=r"payments: required \(6\)"):
+        load_normalised(store, extract, max_rejected_share=0.2)
+    assert store.current().contents == good.contents
+    formats = {"payment_date": ["DD/MM/YYYY"]}
+    named = load_normalised(store, extract, strict=True, date_formats=formats)
+    assert in_order(named.read(PAYMENTS), "string(payment_date)") == [("2022-10-02",)] * 6
+
+
 def test_the_log_of_strict_loads(spark, store):
     offers = [raw_extract(spark, tables) for tables in (campus.LATER, DIRTY)]
     log = strict_load_log(store, offers).where("table_name = 'payments'")
