@@ -52,6 +52,7 @@ class Element:
     """
 
     tag: str
+    classes: str | None = None
     parent: int = 0
     box: int = 0
     is_boilerplate: bool = False
@@ -69,7 +70,10 @@ class Block:
 
 
 def split_page(html: str) -> tuple[list[Element], list[Block]]:
-    """A page's elements, each after its parent and beginning with a root, and its text blocks."""
+    """A page's elements, each after its parent and beginning with a root, and its text blocks.
+
+    A line break is a space, and two in a row end a block.
+    """
     splitter = _Splitter()
     splitter.feed(html)
     splitter.close()
@@ -82,7 +86,7 @@ class _Splitter(HTMLParser):
         super().__init__()
         self.elements, self.blocks = [Element("")], []
         self._open, self._open_tags = [0], Counter()
-        self._pieces, self._link_chars = [], 0
+        self._pieces, self._link_chars, self._after_break = [], 0, False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCK:
@@ -90,7 +94,10 @@ class _Splitter(HTMLParser):
             while (ended := self._box().tag) == "p" or ended in _ENDS.get(tag, ()):
                 self.handle_endtag(ended)
         elif tag == "br":
+            if self._after_break:
+                self.end_block()
             self.handle_data(" ")
+            self._after_break = True
         elif tag == "a":
             self.handle_endtag(tag)
         if tag not in _VOID:
@@ -116,10 +123,11 @@ class _Splitter(HTMLParser):
         inside = self.elements[self._open[-1]]
         if not inside.unseen:
             self._pieces.append(data)
+            self._after_break &= data.isspace()
             self._link_chars += len(data.strip()) if inside.in_link else 0
 
     def parse_marked_section(self, start: int, report: int = 1) -> int:
-        """Skip ``<![...>`` as browsers do. The base class fails on keywords that it doesn't know."""
+        """Skip ``<![...>`` as browsers do. The base class fails on unknown keywords."""
         return self.parse_bogus_comment(start, report)
 
     def end_block(self) -> None:
@@ -138,6 +146,7 @@ class _Splitter(HTMLParser):
             cues.update(word.lower() for word in _NAME_WORD.findall(names))
         return Element(
             tag,
+            attributes.get("class"),
             parent=outer.box,
             box=len(self.elements) if tag in _BLOCK else outer.box,
             is_boilerplate=not cues.isdisjoint(_BOILERPLATE),

@@ -9,6 +9,7 @@ the article, and drops a long one among the menus. Pages are independent, so not
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 from itertools import pairwise
 from operator import mul
@@ -34,6 +35,16 @@ _HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 _TEXT_TAGS = ("p", "pre", "blockquote", *_HEADINGS)
 _SENTENCE_ENDS = tuple(".!?…。！？\"”»")
 
+# Short lines that open a section of comments, links or adverts.
+_SECTION_LABEL = re.compile(
+    r"(\d+ |reader )?(comments?|responses|replies|kommentare|commentaires|comentarios|leave a \w+"
+    r"|related( articles| posts| stories)?|share( this)?|advertisement|sponsored)( \(\d+\))?:?",
+    re.IGNORECASE,
+)
+
+# An element with the headline and this much prose is more than a masthead.
+_ARTICLE_CHARS = 200
+
 
 class Features(NamedTuple):
     """What the classifier knows of a block, or the weight that it gives to each of those."""
@@ -41,23 +52,25 @@ class Features(NamedTuple):
     constant: float
     log_length: float
     link_share: float
+    bare_link_share: float
     ends_sentence: float
     is_text_tag: float
     in_boilerplate: float
     in_content: float
-    in_densest: float
+    in_body: float
 
 
 # Default weights, set by hand: markup decides where it is explicit, and else the page's shape.
 WEIGHTS = Features(
-    constant=-6.0,
+    constant=-7.0,
     log_length=0.7,
     link_share=-5.0,
+    bare_link_share=-3.0,
     ends_sentence=0.5,
     is_text_tag=1.0,
     in_boilerplate=-14.0,
     in_content=1.0,
-    in_densest=5.0,
+    in_body=6.0,
 )
 
 
@@ -86,8 +99,10 @@ def fit_weights(labelled: DataFrame, regularisation: float = 1e-3) -> Features:
     def examples(html: str, text: str) -> list[tuple[list[float], float]]:
         elements, blocks = split_page(html)
         content = set(text.split("\n\n"))
-        described = zip(blocks, _describe(elements, blocks), strict=True)
-        return [(list(map(float, row[1:])), float(block.text in content)) for block, row in described]
+        return [
+            (list(map(float, row[1:])), float(block.text in content))
+            for block, row in zip(blocks, _describe(elements, blocks), strict=True)
+        ]
 
     rows = labelled.select(F.inline(examples(or_empty("html"), or_empty("text"))))
     training = rows.withColumn("features", array_to_vector(F.col("features")))
@@ -113,29 +128,29 @@ def _describe(elements: list[Element], blocks: list[Block]) -> list[Features]:
     in_content = _inherited(elements, [element.is_content for element in elements])
     in_boilerplate = _inherited(elements, _boilerplate_marks(elements, blocks, prose))
     unmarked = [size * (not in_boilerplate[block.box]) for block, size in zip(blocks, prose)]
-    densest = _densest_element(elements, blocks, unmarked, in_content)
-    in_densest = _inherited(elements, [place == densest for place in range(len(elements))])
+    body = _body(elements, blocks, _densest_element(elements, blocks, unmarked, in_content))
     return [
         Features(
             constant=1,
             log_length=math.log(min(len(block.text), 400)),
             link_share=block.link_share,
+            bare_link_share=block.link_share * (elements[block.box].tag not in _TEXT_TAGS),
             ends_sentence=block.text.endswith(_SENTENCE_ENDS),
             is_text_tag=elements[block.box].tag in _TEXT_TAGS,
             in_boilerplate=in_boilerplate[block.box],
             in_content=in_content[block.box],
-            in_densest=in_densest[block.box],
+            in_body=place in body,
         )
-        for block in blocks
+        for place, block in enumerate(blocks)
     ]
 
 
 def _boilerplate_marks(
     elements: list[Element], blocks: list[Block], prose: list[float]
 ) -> list[bool]:
-    """The elements whose markup says boilerplate, other than an article's header and wrappers.
+    """The elements whose markup or opening label says boilerplate.
 
-    A wrapper, such as ``<div class="has-sidebar">``, holds most of the prose with its headline.
+    An article's own header is none, nor is a wrapper such as ``<div class="has-sidebar">``.
     """
     own_prose = [0.0] * len(elements)
     for block, size in zip(blocks, prose):
@@ -143,29 +158,69 @@ def _boilerplate_marks(
     held = _totals(elements, own_prose)
     headlines = _totals(elements, [element.tag in ("h1", "main") for element in elements])
     in_article = _inherited(elements, [element.tag == "article" for element in elements])
-    return [
-        (element.is_boilerplate or (element.is_header and not in_article[place]))
-        and not (headlines[place] and held[place] > max(held[0] / 2, 200))
-        for place, element in enumerate(elements)
-    ]
+    marks = []
+    for place, element in enumerate(elements):
+        is_masthead = element.is_header and not in_article[place]
+        enough = (max if is_masthead else min)(held[0] / 2, _ARTICLE_CHARS)
+        is_wrapper = headlines[place] and held[place] > enough
+        marks.append((element.is_boilerplate or is_masthead) and not is_wrapper)
+    for before, block in pairwise(blocks):
+        if _SECTION_LABEL.fullmatch(block.text):
+            section = elements[block.box].parent
+            opens_section = before.box < section and not headlines[section]
+            marks[section if opens_section else block.box] |= not headlines[block.box]
+    return marks
 
 
 def _densest_element(
     elements: list[Element], blocks: list[Block], prose: list[float], in_content: list[bool]
 ) -> int:
-    """The element with the most prose right below it, widened to its article or its headline."""
+    """The element with the most prose right below it. One with the headline comes first."""
     has_headline = _totals(elements, [element.tag == "h1" for element in elements])
-    scores = [0.0] * len(elements)
+    scores, paragraphs = [0.0] * len(elements), [0.0] * len(elements)
     for block, size in zip(blocks, prose):
         box = elements[block.box]
         holder = box.parent if box.tag in (*_TEXT_TAGS, "li") else block.box
+        paragraphs[holder] += size if box.tag == "p" else 0
         credit = size * (2 if in_content[block.box] else 1)
         scores[holder] += credit * (3 if has_headline[holder] else 1)
         scores[elements[holder].parent] += credit * (0.5 if holder != block.box else 0.9)
-    around = _lineage(elements, max(range(len(elements)), key=scores.__getitem__))
-    inner = [place for place in around if elements[place].tag not in ("", "html", "body")]
-    articles = [place for place in inner if elements[place].tag == "article"]
-    return (articles or [place for place in inner[:2] if has_headline[place]] or around)[0]
+    headed = [element.parent for element in elements if element.tag == "h1"]
+    full = [place for place in headed if paragraphs[place] >= _ARTICLE_CHARS]
+    return max(full or range(len(elements)), key=scores.__getitem__)
+
+
+def _body(elements: list[Element], blocks: list[Block], densest: int) -> range:
+    """The run of blocks that is probably the article.
+
+    That is the article element around the densest one. Without any, it is the densest element and
+    its like siblings, from the headline near their start, and less the nested boxes at their end.
+    """
+
+    def kind(element: Element) -> tuple:
+        return element.parent, element.tag, element.classes
+
+    articles = [place for place in _lineage(elements, densest) if elements[place].tag == "article"]
+    core = elements[articles[0] if articles else densest]
+    repeats = not articles and (core.tag == "section" or bool(core.classes))
+    cores = [each is core or (repeats and kind(each) == kind(core)) for each in elements]
+    inside = _inherited(elements, cores)
+    run = [place for place, block in enumerate(blocks) if inside[block.box]]
+    if not run or articles:
+        return range(min(run, default=0), max(run, default=-1) + 1)
+
+    tags = [elements[block.box].tag for block in blocks]
+    depths = {"li": 1, "div": 2 if any(tags[place] == "p" for place in run) else 1}
+
+    def is_shallow(place: int) -> bool:
+        boxes = _lineage(elements, blocks[place].box)
+        inner = (elements[box].tag for box in boxes if inside[box] and not cores[box])
+        return sum(depths.get(tag, 0) for tag in inner) < 2
+
+    nearby = range(max(run[0] - 4, 0), min(run[0] + 8, run[-1] + 1))
+    first = max((place for place in nearby if tags[place] == "h1"), default=run[0])
+    first = min([first, *(place for place in run if tags[place] == "p")])
+    return range(first, next(filter(is_shallow, reversed(run)), run[-1]) + 1)
 
 
 def _ties(elements: list[Element], blocks: list[Block]) -> Iterator[tuple[int, int, float]]:

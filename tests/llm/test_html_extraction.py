@@ -18,10 +18,15 @@ from tests.support import bag
 LAYOUTS = {
     "semantic": """<header><h2>{junk}</h2><nav>{links}</nav></header><main><article>{article}
         <footer>{junk}</footer></article><section id=comments><article><p>{junk} {junk}</article>
-        <form><p>{junk}<textarea>{junk}</textarea></form></section></main><aside><p>{junk}</aside>""",
-    "named": """<div class="cookieBanner"><p>{junk}</div><div class="page has-sidebar"><div id=menu>
+        <form><p>{junk}<textarea>{junk}</textarea></form></section></main>
+        <aside><p>{junk}</aside>""",
+    "named": """<div class=cookieBanner><p>{junk}</div><div class="page has-sidebar"><div id=menu>
         {links}</div><div class=post-body>{article}<div class=ad-slot>{junk}</div></div>
         <div class=sidebar><p>{junk}{links}</div><ol class=comment-list><li><p>{junk}</ol></div>""",
+    "unmarked comments": """{links}<div>{article}<div><div><b>Ann</b><p>{junk} {junk}</p></div>
+        <div><b>Ben</b><p>{junk}</p></div></div></div><div>{junk}</div>""",
+    "labelled comments": """<div class=a>{links}</div><div class=b>{article}
+        <div><h3>2 Comments</h3><p>{junk} {junk}<p>{junk}</div></div>""",
     "anonymous": """<div class=c1><div>{links}</div><div>{junk}</div></div><div class=c2>
         <div class=c3>{article}</div><div class=c4><h3>More</h3>{links}<p>{junk}</p></div></div>
         <div class=c5><p>{junk}</p>{links}</div>""",
@@ -44,7 +49,8 @@ def made_up_page(layout: str, seed: int) -> tuple[str, str]:
     while "{junk}" in html:
         html = html.replace("{junk}", sentence(4, 25), 1)
     links = "".join(f'<li><a href="/{word}">{word}</a>' for word in prose(rng, 5))
-    return html.replace("{links}", f"<ul>{links}</ul>"), "\n\n".join([title, *first, heading, item, *last])
+    text = "\n\n".join([title, *first, heading, item, *last])
+    return html.replace("{links}", f"<ul>{links}</ul>"), text
 
 
 def labelled_pages(spark, layouts, seeds):
@@ -87,12 +93,14 @@ def test_neighbours_keep_a_linked_line_that_the_classifier_would_drop(spark):
 
 
 def test_odd_pages(spark):
+    sections = "Top\n\nOne, two.\n\nThree."
     cases = [
         (None, ""),
         ("", ""),
         ("<nav><a href=x>Only a menu</a></nav>", ""),
         ("no markup at all", "no markup at all"),
-        ("<p>a &lt; b&amp;c &#233;&#x1F600;\n\t<i>it</i>alic<br>next", "a < b&c é😀 italic next"),
+        ("<p>a &lt; b&amp;c &#233;&#x1F600;\n\t<i>it</i>alic<br>on", "a < b&c é😀 italic on"),
+        ("<div><h1>Top</h1><section><p>One, two.</section><section><p>Three.", sections),
         ("<script>'<p>no</p>'</script><![odd]><p>Seen.<!-- no --><p hidden>No.</b>", "Seen."),
         ("<article><header><h1>Title</h1></header><p><b>One.<br><p>Two.", "Title\n\nOne.\n\nTwo."),
         ("<div>" * 20_000 + "Deep down.", "Deep down."),
