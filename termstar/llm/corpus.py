@@ -12,8 +12,9 @@ from termstar.sources.scratch import Scratch
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
-# A side of a join is broadcast only if it is counted and holds no more than this.
+# A side of a join is broadcast only if it measures no more than this, with an allowance per row.
 BROADCAST_BYTES = 32 << 20
+_ROW_BYTES = 40
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _RANGES_PER_PARTITION = 4
@@ -49,9 +50,19 @@ def document_key() -> Column:
     return F.xxhash64(F.col("doc_id").cast("long"), "text").alias("doc_key")
 
 
-def broadcast_if_small(stored: DataFrame, row_bytes: int = 64) -> DataFrame:
-    """Mark a stored table for broadcast if its counted rows fit. Otherwise its joins shuffle."""
-    return F.broadcast(stored) if stored.count() * row_bytes <= BROADCAST_BYTES else stored
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcast if its measured bytes fit. Otherwise its joins shuffle.
+
+    Its columns may be numbers, texts and arrays of numbers.
+    """
+    sizes = [f"{_ROW_BYTES + 8 * len(stored.columns)}L"]
+    for name, kind in stored.dtypes:
+        if kind == "string":
+            sizes.append(f"zeroifnull(octet_length({name}))")
+        elif kind.startswith("array"):
+            sizes.append(f"8L * zeroifnull(array_size({name}))")
+    size = stored.selectExpr(f"sum({' + '.join(sizes)})").first()[0] or 0
+    return F.broadcast(stored) if size <= BROADCAST_BYTES else stored
 
 
 def without_documents(documents: DataFrame, unwanted: DataFrame) -> DataFrame:

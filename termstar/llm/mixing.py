@@ -28,16 +28,14 @@ from termstar.operators.frames import select_once
 from termstar.operators.joins import look_up
 from termstar.operators.numbering import number_rows
 
-_SOURCE_ROW_BYTES = 512
-
 
 @dataclass(frozen=True)
 class Recipe:
     """How much of each source to take.
 
-    ``weights`` maps sources to weights, with 0 for any other source. A sequence is dealt, repeating,
-    to the sources in code point order. The sources share ``total`` times the size of the corpus.
-    None gives more than ``max_epochs`` times its own size; the excess is shared again by weight.
+    ``weights`` maps sources to weights, with 0 for any other source. A sequence is dealt,
+    repeating, to the sources in code point order. The sources share ``total`` times the size of the
+    corpus. None gives over ``max_epochs`` times its own size; the excess is shared again by weight.
     """
 
     weights: Mapping[str | None, float] | Sequence[float]
@@ -52,7 +50,7 @@ class Recipe:
 
 
 def allot_words(documents: DataFrame, recipe: Recipe) -> DataFrame:
-    """Per row: ``doc_id``, ``size``, ``source_size``, ``target``, words ``taken`` and ``source``."""
+    """Each row's ``size`` and words ``taken``, with its ``source_size`` and source ``target``."""
     sized = Workspace(documents.sparkSession).keep(_sized(documents))
     allotted = _apply_cuts(sized, _source_cuts(sized, recipe), recipe)
     return allotted.select("doc_id", "size", "source_size", "target", "taken", "source")
@@ -98,7 +96,7 @@ def _source_cuts(sized: DataFrame, recipe: Recipe) -> DataFrame:
             F.sum("size").alias("size"), F.count("*").alias("copies")
         )
         summed = prefix_sums(ties, "source", "key", "size", "before")
-        rests = broadcast_if_small(budgets.select("source", "rest"), _SOURCE_ROW_BYTES)
+        rests = broadcast_if_small(budgets.select("source", "rest"))
         cuts = (
             look_up(summed, rests, ["source"], nulls_match=True)
             .where("before <= rest AND rest < before + size")
@@ -140,7 +138,7 @@ def _with_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
 
 def _apply_cuts(sized: DataFrame, cuts: DataFrame, recipe: Recipe) -> DataFrame:
     keyed = sized.withColumn("key", _random_key(recipe))
-    cuts = broadcast_if_small(cuts, _SOURCE_ROW_BYTES)
+    cuts = broadcast_if_small(cuts)
     last_epoch = """CASE WHEN key < cut_key THEN size
                          WHEN key = cut_key THEN least(size, cut_words) ELSE 0 END"""
     joined = look_up(keyed, cuts, ["source"], nulls_match=True)

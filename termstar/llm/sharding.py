@@ -129,7 +129,7 @@ def _deal(permuted: DataFrame, matrix: DataFrame, shards: int) -> DataFrame:
     """Find each row's shard by a binary search for its rank in its sender's running quotas."""
     ends = """aggregate(quotas, array(0L),
         (ends, quota) -> concat(ends, array(element_at(ends, -1) + quota)))"""
-    bounds = broadcast_if_small(matrix.selectExpr("sender", f"{ends} AS firsts"), 8 * shards + 64)
+    bounds = broadcast_if_small(matrix.selectExpr("sender", f"{ends} AS firsts"))
     dealt = look_up(permuted, bounds, ["sender"]).withColumn("shard", F.lit(0))
     for power in reversed(range((shards - 1).bit_length())):
         further = f"shard + {1 << power}"

@@ -70,8 +70,8 @@ def write_archives(
     files.make_folder(folder)
     folder = files.qualified(folder)
     date = (captured or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    payload = or_empty("html").cast("binary")
-    payloads = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("sha1"))
+    payload = or_empty("html").cast("binary").alias("payload")
+    payloads = pages.select("page_id", "url", payload).withColumn("sha1", F.sha1("payload"))
     repeated = (
         payloads.where(F.length("payload") >= min_revisit_bytes)
         .groupBy("sha1")
@@ -79,7 +79,7 @@ def write_archives(
         .where("copies > 1")
     )
     with Workspace(pages.sparkSession) as passing:
-        originals = broadcast_if_small(passing.keep(repeated.drop("copies")), row_bytes=128)
+        originals = broadcast_if_small(passing.keep(repeated.drop("copies")))
         write = partial(_write_hidden, folder=folder, date=date, limit=archive_bytes)
         written = look_up(payloads, originals, ["sha1"]).mapInArrow(write, "name string")
         passing.keep(written).foreach(lambda archive: _publish(folder, archive.name))
