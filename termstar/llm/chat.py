@@ -71,10 +71,10 @@ def expand_replies(
 ) -> DataFrame:
     """From rows of ``conv_id``, ``turn``, ``role`` and ``text``, one example per reply.
 
-    An example has ``conv_id``, ``n_turns``, the formatted ``text``, the span ``loss_start`` (from 0)
-    and ``loss_length`` in code points, and ``is_whole`` if it holds the entire conversation. With
-    ``keep_unanswered``, a conversation that doesn't end in a reply gets one more example, whole and
-    with nothing under the mask, so that no turn is lost.
+    An example has ``conv_id``, ``n_turns``, the formatted ``text``, the span ``loss_start`` (from
+    0) and ``loss_length`` in code points, and ``is_whole`` if it holds the entire conversation.
+    With ``keep_unanswered``, a conversation that doesn't end in a reply gets one more example,
+    whole and with nothing under the mask, so that no turn is lost.
 
     A null role or text is empty. Null turn numbers come last, ties go by role and then text, and
     repeated rows stay as repeated turns. Null ids form one conversation. Other columns are ignored.

@@ -168,7 +168,9 @@ def _terms_by_rarity(windows: DataFrame, index: PositionalIndex) -> DataFrame:
     return look_up(terms, frequencies, ["term"]).withColumn("rarity", F.expr(rank)).drop("count")
 
 
-def _intersect(candidates: DataFrame, terms: DataFrame, postings: DataFrame, slop: int) -> DataFrame:
+def _intersect(
+    candidates: DataFrame, terms: DataFrame, postings: DataFrame, slop: int
+) -> DataFrame:
     """A row per candidate, term of its phrase and ``shift`` at which the postings hold the term."""
     expected = (
         candidates.join(broadcast_if_small(terms.select("phrase", "offset", "term")), "phrase")

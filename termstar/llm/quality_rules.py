@@ -25,6 +25,7 @@ INSULTS = (
     "asshole bastard bitch clown cretin disgusting dumbass idiot imbecile loser moron pathetic "
     "scum scumbag stupid trash worthless"
 ).split()
+_INSULT = rf"(?i)\b(?=\w{{4}})(?:{'|'.join(INSULTS)})s?\b"
 
 # When a document fails each rule. A rule's place is its bit in stored ledgers: only ever append.
 RULES = {
@@ -142,7 +143,7 @@ def _measure(documents: DataFrame) -> DataFrame:
         sort_array(transform(windows, (window, i) -> struct(window, i AS start))))"""
     staged = parts.withColumn("windows", F.expr(windows)).withColumn("sorted", F.expr(in_order))
     repeated_starts = """sort_array(filter(sorted, (this, i) ->
-        this.window = get(sorted, i - 1).window OR this.window = get(sorted, i + 1).window).start)"""
+        this.window IN (get(sorted, i - 1).window, get(sorted, i + 1).window)).start)"""
     measurements = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.concat_ws("", "words")),
@@ -153,7 +154,7 @@ def _measure(documents: DataFrame) -> DataFrame:
         "n_letters": F.length(F.regexp_replace("text", r"[^\p{L}\p{M}]+", "")),
         "n_capitals": F.regexp_count("text", F.lit(r"\p{Lu}")),
         "n_stutters": F.expr("size(filter(words, (word, i) -> word = get(words, i - 1)))"),
-        "n_insults": F.regexp_count("text", F.lit(rf"(?i)\b(?=\w{{4}})(?:{'|'.join(INSULTS)})s?\b")),
+        "n_insults": F.regexp_count("text", F.lit(_INSULT)),
     }
     counts = (value.cast("long").alias(name) for name, value in measurements.items())
     return staged.select("doc_id", "doc_key", *counts)

@@ -52,7 +52,9 @@ class _Encoder:
         self._may_split = words_stand_alone and whole == sum(parts)
 
     def count(self, texts: list[str], segment_chars: int, batch_bytes: int) -> np.ndarray:
-        split = [self._segments(text, segment_chars) if self._may_split else [text] for text in texts]
+        split = [
+            self._segments(text, segment_chars) if self._may_split else [text] for text in texts
+        ]
         segments = [segment for parts in split for segment in parts]
         lengths = np.zeros(len(segments), np.int64)
         sizes = np.array([len(segment.encode()) for segment in segments])

@@ -52,7 +52,7 @@ def test_hits_equal_a_plain_search(spark, monkeypatch, broadcast_bytes):
 
 
 def test_proximity_matches_from_a_stored_index(spark, tmp_path):
-    texts = ["a b c rare d e", "a x b c rare d e", "a x x b c rare d e", "b c rare d e", "a a b c d e"]
+    texts = [f"{start} b c rare d e" for start in ("a", "a x", "a x x", "")] + ["a a b c d e"]
     PositionalIndex.build(documents(spark, enumerate(texts)), str(tmp_path))
     index = PositionalIndex.open(spark, str(tmp_path))
     matches = find_matches(index, table(spark, ITEMS, [(7, texts[0])]), slop=1)

@@ -13,6 +13,7 @@ from collections import Counter
 import duckdb
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from termstar.definitions import definition_of
@@ -74,14 +75,16 @@ def test_the_main_text_of_a_generated_page_is_its_article(spark, folder):
 def test_quality_verdicts_agree_with_the_labels(spark, folder):
     labels = queries.read_table(spark, folder, "labels")
     judged = queries.quality_verdicts(spark, folder).join(labels, "doc_id").where("NOT base_failed")
-    kept = dict(judged.where("toxic = 0").selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept").collect())
+    by_label = judged.where("toxic = 0").groupBy("quality")
+    kept = dict(by_label.agg(F.expr("avg(int(kept))")).collect())
     assert kept[1] > 0.99 and kept[0] < 0.05
 
 
 def run_pipeline(spark, folder, rows: list[tuple], item: str):
     documents = with_clashes(table(spark, DOCUMENTS, rows), "doc_key size document")
     documents.write.parquet(f"{folder}/documents.parquet")
-    table(spark, "item_id long, text string", [(0, item)]).write.parquet(f"{folder}/benchmark.parquet")
+    items = table(spark, "item_id long, text string", [(0, item)])
+    items.write.parquet(f"{folder}/benchmark.parquet")
     result = corpus_pipeline.run(spark, str(folder))
     assert result.columns == [*documents.columns, "shard", "slot"]
     return result

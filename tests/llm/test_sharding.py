@@ -13,7 +13,8 @@ from tests.support import bag, in_order, largest_task_share, settings
 
 def draw_matrix(spark, counts: list[int], shards: int) -> np.ndarray:
     senders = table(spark, "sender long, count long", enumerate(counts))
-    return np.array([quotas for _, quotas in sorted(communication_matrix(senders, shards, 1).collect())])
+    matrix = communication_matrix(senders, shards, seed=1)
+    return np.array([quotas for _, quotas in sorted(matrix.collect())])
 
 
 @pytest.mark.parametrize("count, shards", [(1000, 24), (3, 24), (50, 1)])

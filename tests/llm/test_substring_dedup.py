@@ -8,6 +8,7 @@ import pytest
 
 from termstar.llm.substring_dedup import remove_repeats
 from tests.llm.support import ODD_TEXTS, documents, prose, windows_of, with_clashes, words_of
+from tests.support import values
 
 
 def cut_by_brute_force(rows: list[tuple], width: int) -> list[tuple]:
@@ -22,7 +23,8 @@ def cut_by_brute_force(rows: list[tuple], width: int) -> list[tuple]:
         for start, window in enumerate(windows_of(words, width)):
             if doc_id is not None and first[window] < doc_id:
                 gone[start : start + width] = [True] * width
-        runs = [list(run) for is_gone, run in groupby(range(len(words)), gone.__getitem__) if is_gone]
+        stretches = groupby(range(len(words)), gone.__getitem__)
+        runs = [list(run) for is_gone, run in stretches if is_gone]
         kept = " ".join(word for word, is_gone in zip(words, gone) if not is_gone)
         spans = tuple((run[0], run[-1] + 1) for run in runs)
         results.append((doc_id, len(words), spans, sum(gone), kept))
@@ -50,4 +52,4 @@ def test_removal_equals_brute_force(spark, width):
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "too short"), (3, "too short")]])
 def test_corpora_without_windows(spark, rows):
-    assert [row.n_removed for row in remove_repeats(documents(spark, rows)).collect()] == [0] * len(rows)
+    assert values(remove_repeats(documents(spark, rows)), "n_removed") == [0] * len(rows)

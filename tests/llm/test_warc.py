@@ -28,9 +28,9 @@ DAMAGED = {
 
 
 def test_pages_survive_the_round_trip(spark, tmp_path):
-    # The second payload is made up to look like the end of one record and the start of the next.
-    htmls = [random.Random(8).randbytes(300_000).hex(), "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"]
-    htmls += [*ODD_TEXTS, *["copy"] * 20]
+    # This payload is made up to look like the end of one record and the start of the next.
+    forged = "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"
+    htmls = [random.Random(8).randbytes(300_000).hex(), forged, *ODD_TEXTS, *["copy"] * 20]
     rows = [(number, f"https://example.org/é{number}", html) for number, html in enumerate(htmls)]
     rows += [rows[0], (None, None, "copy"), (-1, "https://example.org/a b\r\nPage-ID: 5", "forged")]
     folder = tmp_path / "odd name 100%"
