@@ -166,9 +166,11 @@ def _boilerplate_marks(
         marks.append((element.is_boilerplate or is_masthead) and not is_wrapper)
     for before, block in pairwise(blocks):
         if _SECTION_LABEL.fullmatch(block.text):
-            section = elements[block.box].parent
-            opens_section = before.box < section and not headlines[section]
-            marks[section if opens_section else block.box] |= not headlines[block.box]
+            box = elements[block.box]
+            if box.tag in _HEADINGS and before.box < box.parent and not headlines[box.parent]:
+                marks[box.parent] = True
+            elif box.tag not in _HEADINGS and held[block.box] <= len(block.text):
+                marks[block.box] = True
     return marks
 
 
