@@ -189,8 +189,10 @@ def _released(draft: Draft, later: Records, scratch: Scratch) -> Records:
         return scratch.keep(absent_rows(later[table], draft.read(table), table.key))
 
     def release(table: Table) -> DataFrame:
-        retried = scratch.keep(screen_again(draft.read(quarantine_of(table)), table, known))
-        draft.replace(quarantine_of(table), retried.where("reason IS NOT NULL"))
+        held = draft.read(quarantine_of(table)).withColumn("old_reason", F.col("reason"))
+        retried = scratch.keep(screen_again(held, table, known))
+        if not retried.where("reason IS DISTINCT FROM old_reason").isEmpty():
+            draft.replace(quarantine_of(table), retried.where("reason IS NOT NULL"))
         return retried.where("reason IS NULL").select(table.columns)
 
     parents = side_by_side(draft.spark, new, PARENT_TABLES)
