@@ -6,8 +6,8 @@ edit distance over the longer length, reaches the threshold. Classes are the con
 1. Equal texts become one node, and each node falls into one bucket per sketch.
 2. Each member of a bucket is aligned with the bucket's most central member. That is linear in the
    bucket, and joins most of any group of near copies.
-3. Buckets that still hold several classes are cut into tiles of bounded size. There, a bitmap bound
-   that never errs rules out pairs of different classes, and the few others are aligned.
+3. Buckets that still hold several classes are cut into tiles of bounded size. There, texts of
+   different classes are aligned if they share enough k-mers, and only the links found come out.
 
 The classes are thus those of aligning every pair that shares a bucket; nothing is capped.
 
@@ -21,7 +21,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +37,7 @@ from termstar.llm.corpus import (
     or_empty,
     without_documents,
 )
-from termstar.llm.order_minhash import fold, label_occurrences, parity_bitmaps, sketch, word_kmers
+from termstar.llm.order_minhash import label_occurrences, shared_kmers, sketch, word_kmers
 from termstar.operators.graph import connected_components
 from termstar.operators.joins import look_up
 from termstar.session import prefer_split_joins, shuffle_partitions
@@ -46,6 +45,9 @@ from termstar.session import prefer_split_joins, shuffle_partitions
 # Bytes of text that are sketched at once. Their k-mers fit in a processor's cache.
 _BATCH_BYTES = 512 << 10
 
+# In a tile, a longer text counts as several of this many k-mers.
+_USUAL_KMERS = 512
+
 _ROW = ["doc_id", "doc_key"]
 _PAIR = "one long, other long"
 
@@ -73,6 +75,9 @@ class Similarity:
         """The most edits that leave two texts similar, with room for the rounding of floats."""
         return longer * (1 - self.threshold) + 1e-6
 
+    def holds_between(self, one: np.ndarray, other: np.ndarray) -> bool:
+        return within_edits(one, other, int(self.allowed_edits(max(len(one), len(other)))))
+
 
 SIMILARITY = Similarity()
 
@@ -109,7 +114,8 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = SIMILARI
     classes = near_duplicate_classes(documents, similarity)
     repeated = classes.where("is_leader").groupBy(*_ROW).count().where("count > 1")
     repeated = Workspace(documents.sparkSession).keep(repeated.select(*_ROW))
-    single = without_documents(documents, classes.where("NOT is_leader").select(*_ROW).union(repeated))
+    followers = classes.where("NOT is_leader").select(*_ROW)
+    single = without_documents(documents, followers.union(repeated))
     if repeated.isEmpty():
         return single
     keyed = documents.select("doc_id", document_key(), F.struct("*").alias("document"))
@@ -142,9 +148,7 @@ def _link_nodes(
     sequences = workspace.keep(
         their_texts.select("node", "text")
         .dropDuplicates(["node"])
-        .mapInArrow(
-            partial(_encode_texts, similarity=similarity), "node long, kmers binary, bitmap binary"
-        )
+        .mapInArrow(partial(_encode_texts, similarity=similarity), "node long, kmers binary")
     )
     members = workspace.keep(_members_with_centres(sharing))
     gap = F.abs(F.col("length") - F.col("centre.length"))
@@ -152,10 +156,10 @@ def _link_nodes(
     links = _align(spokes.selectExpr("node AS one", "centre.node AS other"), sequences, similarity)
     stars = workspace.keep(connected_components(links, workspace))
     tiles = _tiles(_with_components(members, stars), sequences, similarity.tile, workspace)
-    undecided = tiles.groupBy("bucket", "row", "column").applyInArrow(
-        lambda tile: _possible_pairs(tile, similarity), _PAIR
+    by_tile = tiles.groupBy("bucket", "row", "column")
+    further_links = workspace.keep(
+        by_tile.applyInArrow(lambda tile: _links_in_tile(tile, similarity), _PAIR)
     )
-    further_links = workspace.keep(_align(undecided, sequences, similarity))
     if further_links.isEmpty():
         return stars
     return connected_components(stars.union(further_links), workspace)
@@ -199,12 +203,12 @@ def _tiles(members: DataFrame, sequences: DataFrame, size: int, workspace: Works
     members = workspace.keep(members.select("bucket", "node", "length", "component"))
     grids = (
         members.groupBy("bucket", "component")
-        .count()
+        .agg(F.expr(f"sum(ceil(length / {_USUAL_KMERS})) AS load"))
         .groupBy("bucket")
         .agg(
-            F.expr("max(struct(count, component)).component AS largest"),
-            F.expr(f"ceil((sum(count) - max(count)) / {size}) AS rows"),
-            F.expr(f"ceil(sum(count) / {size}) AS columns"),
+            F.expr("max(struct(load, component)).component AS largest"),
+            F.expr(f"ceil((sum(load) - max(load)) / {size}) AS rows"),
+            F.expr(f"ceil(sum(load) / {size}) AS columns"),
         )
         .where("rows > 0")
     )
@@ -215,8 +219,8 @@ def _tiles(members: DataFrame, sequences: DataFrame, size: int, workspace: Works
             struct(pmod(xxhash64(node), rows) AS row, column, true AS is_stray))))"""
     return (
         look_up(members, grids, ["bucket"], "inner")
-        .join(sequences.select("node", "bitmap"), "node")
-        .selectExpr("bucket", "node", "length", "component", "bitmap", cells)
+        .join(sequences, "node")
+        .selectExpr("bucket", "component", "kmers", cells)
     )
 
 
@@ -227,7 +231,7 @@ def _align(pairs: DataFrame, sequences: DataFrame, similarity: Similarity) -> Da
     ones = sequences.selectExpr("node AS one", "kmers AS one_kmers")
     others = sequences.selectExpr("node AS other", "kmers AS other_kmers")
     needed = salted.groupBy("other").agg(F.collect_set("salt").alias("salts"))
-    copies = others.join(needed, "other").selectExpr("other", "other_kmers", "explode(salts) AS salt")
+    copies = others.join(needed, "other").withColumn("salt", F.explode("salts")).drop("salts")
     both = salted.join(ones, "one").join(copies, ["other", "salt"])
     return both.mapInArrow(partial(_similar_pairs, similarity=similarity), _PAIR)
 
@@ -247,52 +251,42 @@ def _sketch_texts(
 def _encode_texts(
     batches: Iterator[pa.RecordBatch], similarity: Similarity
 ) -> Iterator[pa.RecordBatch]:
-    """Each text's bitmap, and its k-mers at 32 bits each, which is ample within one pair."""
+    """Each text's k-mers at 32 bits each, which is ample within one pair."""
     for batch in by_bytes(batches, _BATCH_BYTES):
         kmers, counts = word_kmers(batch["text"], similarity.kmer_words)
-        yield pa.record_batch(
-            {
-                "node": batch["node"],
-                "kmers": as_binaries(kmers.astype(np.uint32), counts),
-                "bitmap": parity_bitmaps(label_occurrences(kmers, counts), counts),
-            }
-        )
+        packed = as_binaries(kmers.astype(np.uint32), counts)
+        yield pa.record_batch({"node": batch["node"], "kmers": packed})
+
+
+def _decode(kmers: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
+    return [np.frombuffer(text.as_buffer(), np.uint32) for text in kmers]
 
 
 def _similar_pairs(
     batches: Iterator[pa.RecordBatch], similarity: Similarity
 ) -> Iterator[pa.RecordBatch]:
-    def is_similar(*pair: pa.BinaryScalar) -> bool:
-        one, other = (np.frombuffer(kmers.as_buffer(), np.uint32) for kmers in pair)
-        return within_edits(one, other, int(similarity.allowed_edits(max(len(one), len(other)))))
-
     for batch in batches:
-        verdicts = list(map(is_similar, batch["one_kmers"], batch["other_kmers"]))
+        ones, others = _decode(batch["one_kmers"]), _decode(batch["other_kmers"])
+        verdicts = list(map(similarity.holds_between, ones, others))
         yield batch.select(["one", "other"]).filter(pa.array(verdicts, pa.bool_()))
 
 
-def _possible_pairs(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """The pairs of a stray and a member of another class that their bitmaps don't rule out.
+def _links_in_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
+    """Enough links between classes to join each stray with all the members that are similar to it.
 
-    The longer text has (unshared k-mers + difference in length) / 2 k-mers that the other lacks,
-    and each of them costs an edit.
+    Each k-mer of the longer text that the other lacks costs an edit, which rules out most pairs
+    without an alignment. Nor are two texts aligned once their classes are joined.
     """
-    nodes, lengths, components, bitmaps, is_stray = (
-        tile[name].to_numpy() for name in ("node", "length", "component", "bitmap", "is_stray")
-    )
-    sizes = pc.binary_length(tile["bitmap"]).to_numpy()
-    pairs = [np.empty((2, 0), np.int64)]
-    for stray_size, member_size in product(set(sizes[is_stray]), set(sizes[~is_stray])):
-        rows = np.flatnonzero(is_stray & (sizes == stray_size))
-        columns = np.flatnonzero(~is_stray & (sizes == member_size))
-        allowed = similarity.allowed_edits(np.maximum.outer(lengths[rows], lengths[columns]))
-        slack = 2 * allowed - np.abs(np.subtract.outer(lengths[rows], lengths[columns]))
-        possible = (slack >= 0) & np.not_equal.outer(components[rows], components[columns])
-        if not possible.any():
-            continue
-        size = min(stray_size, member_size)
-        strays, members = fold(bitmaps[rows], size), fold(bitmaps[columns], size)
-        unshared = np.array([np.bitwise_count(members ^ stray).sum(axis=1) for stray in strays])
-        row, column = np.nonzero(possible & (unshared <= slack))
-        pairs.append(np.sort([nodes[rows[row]], nodes[columns[column]]], axis=0))
-    return pa.table(list(np.concatenate(pairs, axis=1)), names=["one", "other"])
+    sides = tile.filter(tile["is_stray"]), tile.filter(pc.invert(tile["is_stray"]))
+    strays, members = (_decode(side["kmers"]) for side in sides)
+    stray_classes, member_classes = (side["component"].to_numpy().copy() for side in sides)
+    longer = np.maximum.outer(list(map(len, strays)), list(map(len, members)))
+    possible = longer - shared_kmers(strays, members) <= similarity.allowed_edits(longer)
+    links = []
+    for row, column in np.argwhere(possible & np.not_equal.outer(stray_classes, member_classes)):
+        one, other = stray_classes[row], member_classes[column]
+        if one != other and similarity.holds_between(strays[row], members[column]):
+            links.append((one, other))
+            stray_classes[stray_classes == one] = other
+            member_classes[member_classes == one] = other
+    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), names=["one", "other"])

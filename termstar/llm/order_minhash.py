@@ -1,4 +1,4 @@
-"""Order MinHash sketches of a batch of texts, and bitmaps that bound their edit distance.
+"""Order MinHash sketches of a batch of texts, and the k-mers that texts have in common.
 
 The sketch is that of Marçais et al., "Locality-sensitive hashing for the edit distance" (2019).
 Arrays hold the k-mers of all texts one after the other, and ``counts`` says how many each text has.
@@ -6,12 +6,14 @@ Arrays hold the k-mers of all texts one after the other, and ``counts`` says how
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from termstar.llm.batches import (
-    as_binaries,
+    MULTIPLIERS,
     hash_words,
     offsets,
     places_in_runs,
@@ -22,14 +24,11 @@ from termstar.llm.batches import (
 )
 
 _LOW_HALF = np.uint64(0xFFFFFFFF)
-
-# A bitmap has at least this many bits per k-mer, and from 2^6 to 2^17 bits in all.
-_BITS_PER_KMER = 4
-_BITMAP_POWERS = (6, 17)
+_CELLS_AT_ONCE = 1 << 22
 
 
 def word_kmers(texts: pa.Array, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all runs of ``k`` lower-cased words, and their counts. A shorter text is one run."""
+    """Hashes of all runs of ``k`` lower-cased words, and their counts. Short texts are padded."""
     words, counts = hash_words(pc.utf8_lower(texts))
     padded = np.insert(words, np.repeat(offsets(counts)[1:], np.maximum(k - counts, 0)), 0)
     starts, windows = window_starts(np.maximum(counts, k), k)
@@ -42,7 +41,7 @@ def label_occurrences(kmers: np.ndarray, counts: np.ndarray) -> np.ndarray:
     order = np.argsort(in_text, kind="stable")
     earlier_uses = np.empty_like(kmers)
     earlier_uses[order] = places_in_runs(np.diff(run_starts(in_text[order]), append=len(kmers)))
-    return scramble(kmers + earlier_uses)
+    return scramble(kmers + earlier_uses * MULTIPLIERS[0])
 
 
 def sketch(labelled: np.ndarray, counts: np.ndarray, sketches: int, picks: int) -> np.ndarray:
@@ -69,19 +68,20 @@ def sketch(labelled: np.ndarray, counts: np.ndarray, sketches: int, picks: int)
     return keys
 
 
-def parity_bitmaps(labelled: np.ndarray, counts: np.ndarray) -> pa.BinaryArray:
-    """Per text, a bitmap in which each of its k-mers flips one bit.
-
-    Two texts' bitmaps, folded to one size, differ in no more bits than the texts do in k-mers.
-    """
-    powers = np.clip(np.ceil(np.log2(_BITS_PER_KMER * counts)), *_BITMAP_POWERS)
-    sizes = 1 << powers.astype(np.int64)
-    bounds = offsets(sizes)
-    bits = np.repeat(bounds[:-1], counts) + (labelled.view(np.int64) & np.repeat(sizes - 1, counts))
-    return as_binaries(np.packbits(np.bincount(bits, minlength=bounds[-1]) & 1), sizes // 8)
-
-
-def fold(bitmaps: np.ndarray, size: int) -> np.ndarray:
-    """Bitmaps of one size, folded to ``size`` bytes each, as rows of 64-bit words."""
-    words = np.frombuffer(b"".join(bitmaps), np.uint64).reshape(len(bitmaps), -1, size // 8)
-    return np.bitwise_xor.reduce(words, axis=1)
+def shared_kmers(rows: Sequence[np.ndarray], columns: Sequence[np.ndarray]) -> np.ndarray:
+    """How many k-mers, repeats counted, each of some texts shares with each of some others."""
+    texts = [*rows, *columns]
+    counts = np.array([len(kmers) for kmers in texts])
+    labelled = label_occurrences(np.concatenate(texts).astype(np.uint64), counts)
+    owners = np.repeat(np.arange(len(texts)), counts)
+    common = np.intersect1d(labelled[owners < len(rows)], labelled[owners >= len(rows)])
+    shared = np.zeros((len(rows), len(columns)))
+    step = max(_CELLS_AT_ONCE // len(texts), 1)
+    for start in range(0, len(common), step):
+        wanted = common[start : start + step]
+        places = np.searchsorted(wanted, labelled) % len(wanted)
+        found = wanted[places] == labelled
+        holds = np.zeros((len(texts), len(wanted)), np.float32)
+        holds[owners[found], places[found]] = 1
+        shared += holds[: len(rows)] @ holds[len(rows) :].T
+    return shared

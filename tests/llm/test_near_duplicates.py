@@ -68,12 +68,11 @@ def test_the_band_widens_for_a_far_shift():
     assert not within_edits(one, other, 399)
 
 
-@given(SEQUENCES, SEQUENCES)
-def test_bitmaps_never_overstate_the_difference(one, other):
-    labelled, counts = labelled_kmers(" ".join(map(str, one)), " ".join(map(str, other)))
-    folded = [order_minhash.fold([b], 8) for b in order_minhash.parity_bitmaps(labelled, counts).tolist()]
-    unshared = np.setxor1d(labelled[: counts[0]], labelled[counts[0] :])
-    assert np.bitwise_count(folded[0] ^ folded[1]).sum() <= len(unshared)
+@given(*[st.lists(SEQUENCES, min_size=1, max_size=4)] * 2)
+def test_shared_kmers_are_counted_with_their_repeats(rows, columns):
+    sides = ([np.array(kmers, np.uint32) for kmers in side] for side in (rows, columns))
+    expected = [[(Counter(row) & Counter(column)).total() for column in columns] for row in rows]
+    assert order_minhash.shared_kmers(*sides).tolist() == expected
 
 
 def test_sketches_see_order_and_repetition():
