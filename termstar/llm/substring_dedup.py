@@ -1,7 +1,8 @@
 """Remove passages that an earlier document already holds, by Rabin-Karp hashes of word windows.
 
 Every window's hash is shuffled to one of many buckets, each of which finds the lowest ``doc_id``
-per hash. Later occurrences go back to their documents and merge into maximal intervals.
+per hash. Later occurrences go back to their documents and merge into maximal intervals. Both ways,
+windows travel in packed parcels, not as a row each.
 
 A task first settles the repeats among its own texts, so a passage that is everywhere reaches its
 bucket once per batch. The bucket comes from a second hash, and buckets grow in number with the
@@ -49,14 +50,17 @@ _BUCKET_BYTES = 4 << 20
 # Where a window is. The variant tells apart different texts that share an id, and is otherwise 0.
 _PLACE = np.dtype([("doc_id", "<i8"), ("variant", "<i4"), ("start", "<i4")])
 
+_PARCEL = "bucket long, places binary"
+_INTERVALS = "doc_id long, variant int, removed array<struct<start: int, end: int>>"
+
 # Stands for the hash of a window that is already known to be a repeat.
 _SETTLED = np.uint64(0)
 
 
 def remove_repeats(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """The documents with ``n_words``, ``removed``, ``n_removed`` and ``kept_text`` added or replaced.
+    """Add or replace the columns ``n_words``, ``removed``, ``n_removed`` and ``kept_text``.
 
-    A word is removed if a window that covers it also occurs in a document with a smaller ``doc_id``.
+    A word is removed if a window that covers it also occurs in a document with a smaller id.
     ``removed`` lists the maximal word intervals (``start`` from 0, ``end`` exclusive), and
     ``kept_text`` is the other words, joined by single spaces.
     """
@@ -64,8 +68,7 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFram
         raise ValueError("a window must have at least one word")
     workspace = Workspace(documents.sparkSession)
     keyed = _with_variants(documents, workspace)
-    starts = _repeated_starts(keyed.where("doc_id IS NOT NULL"), window)
-    intervals = workspace.keep(_merge_into_intervals(starts, window))
+    intervals = workspace.keep(_removal_intervals(keyed.where("doc_id IS NOT NULL"), window))
     gaps = """zip_with(concat(array(0), removed.end), concat(removed.start, array(size(words))),
         (start, end) -> slice(words, start + 1, end - start))"""
     cut = (
@@ -97,75 +100,58 @@ def _with_variants(documents: DataFrame, workspace: Workspace) -> DataFrame:
     )
 
 
-def _repeated_starts(keyed: DataFrame, window: int) -> DataFrame:
-    """Rows of ``doc_id``, ``variant`` and some of the ``starts`` of that text's repeated windows."""
+def _removal_intervals(keyed: DataFrame, window: int) -> DataFrame:
     texts = keyed.select("doc_id", "variant", or_empty("document.text").alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(size // _BUCKET_BYTES, 2 * shuffle_partitions(keyed.sparkSession))
-    parcels = texts.mapInArrow(
-        partial(_hash_windows, window=window, buckets=buckets),
-        "bucket long, hashes binary, places binary",
-    )
-    return parcels.groupBy("bucket").applyInArrow(
-        _later_occurrences, "doc_id long, variant int, starts array<int>"
-    )
-
-
-def _merge_into_intervals(starts: DataFrame, window: int) -> DataFrame:
-    """Windows that overlap or touch become one interval. A text's length bounds its group."""
-    firsts = f"filter(starts, (at, i) -> coalesce(at - get(starts, i - 1) > {window}, true))"
-    lasts = f"filter(starts, (at, i) -> coalesce(get(starts, i + 1) - at > {window}, true))"
-    intervals = f"zip_with({firsts}, {lasts}, (start, at) -> struct(start, at + {window} AS end))"
+    hash_windows = partial(_hash_windows, window=window, buckets=buckets)
     return (
-        starts.groupBy("doc_id", "variant")
-        .agg(F.expr("sort_array(flatten(collect_list(starts))) AS starts"))
-        .selectExpr("doc_id", "variant", f"{intervals} AS removed")
+        texts.mapInArrow(hash_windows, f"{_PARCEL}, hashes binary")
+        .groupBy("bucket")
+        .applyInArrow(lambda parcels: _later_occurrences(parcels, buckets), _PARCEL)
+        .groupBy("bucket")
+        .applyInArrow(lambda parcels: _merge_into_intervals(parcels, window), _INTERVALS)
     )
 
 
 def _hash_windows(
     batches: Iterator[pa.RecordBatch], window: int, buckets: int
 ) -> Iterator[pa.RecordBatch]:
-    """For each batch of texts, one parcel of windows per bucket."""
+    """The windows of each batch's distinct rows, in parcels by hash."""
     for batch in by_bytes(batches, _BATCH_BYTES):
-        word_hashes, counts = hash_words(batch["text"])
+        ids = np.column_stack([batch["doc_id"], batch["variant"]])
+        ids, rows = np.unique(ids, axis=0, return_index=True)
+        word_hashes, counts = hash_words(batch["text"].take(rows))
         starts, windows = window_starts(counts, window)
         places = np.empty(len(starts), _PLACE)
+        places["doc_id"], places["variant"] = (np.repeat(part, windows) for part in ids.T)
         places["start"] = places_in_runs(windows)
-        for name in ("doc_id", "variant"):
-            places[name] = np.repeat(batch[name].to_numpy(), windows)
         hashes, routes = (rolling_hashes(word_hashes, starts, window, base) for base in MULTIPLIERS)
         hashes[hashes == _SETTLED] += np.uint64(1)
         settled = _follows_another(hashes, places["doc_id"])
         hashes[settled] = _SETTLED
         routes[settled] = places["doc_id"][settled].astype(np.uint64)
-        routes = (scramble(routes) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-        order = np.argsort(routes, kind="stable")
-        targets, sizes = np.unique(routes, return_counts=True)
-        yield pa.record_batch(
-            {
-                "bucket": targets.astype(np.int64),
-                "hashes": as_binaries(hashes[order], sizes),
-                "places": as_binaries(_to_planes(places[order], sizes), sizes * _PLACE.itemsize),
-            }
-        )
+        yield pa.record_batch(_pack(routes, buckets, places, hashes=hashes))
 
 
-def _later_occurrences(parcels: pa.Table) -> pa.Table:
-    """The windows of one bucket that a document with a smaller id holds too, by document."""
-    hashes = np.frombuffer(b"".join(parcels["hashes"].to_numpy()), np.uint64)
-    sizes = pc.binary_length(parcels["hashes"]).to_numpy() // hashes.itemsize
-    places = _from_planes(np.frombuffer(b"".join(parcels["places"].to_numpy()), np.uint8), sizes)
+def _later_occurrences(parcels: pa.Table, buckets: int) -> pa.Table:
+    """The windows of a bucket that a document with a smaller id holds too, in parcels by id."""
+    places, hashes = _unpack(parcels), np.frombuffer(_joined(parcels["hashes"]), np.uint64)
     later = places[(hashes == _SETTLED) | _follows_another(hashes, places["doc_id"])]
-    later = later[np.lexsort((later["variant"], later["doc_id"]))]
-    firsts = run_starts(later["doc_id"], later["variant"])
-    return pa.table(
-        {
-            "doc_id": later["doc_id"][firsts],
-            "variant": later["variant"][firsts],
-            "starts": as_lists(later["start"].copy(), np.diff(firsts, append=len(later))),
-        }
-    )
+    return pa.table(_pack(later["doc_id"].astype(np.uint64), buckets, later))
+
+
+def _merge_into_intervals(parcels: pa.Table, window: int) -> pa.Table:
+    """For each text of a bucket, one interval per run of windows that overlap or touch."""
+    places = _unpack(parcels)
+    places = places[np.lexsort([places[name] for name in reversed(_PLACE.names)])]
+    gaps_so_far = np.cumsum(np.diff(places["start"], prepend=0) > window)
+    firsts = run_starts(places["doc_id"], places["variant"], gaps_so_far)
+    runs, ends = places[firsts], np.maximum.reduceat(places["start"], firsts) + window
+    intervals = pa.StructArray.from_arrays([runs["start"], ends], ["start", "end"])
+    texts = run_starts(runs["doc_id"], runs["variant"])
+    owners = {name: runs[name][texts] for name in ("doc_id", "variant")}
+    return pa.table({**owners, "removed": as_lists(intervals, np.diff(texts, append=len(runs)))})
 
 
 def _follows_another(hashes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
@@ -178,22 +164,36 @@ def _follows_another(hashes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
     return follows
 
 
-def _to_planes(places: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Lay out each parcel's first bytes, then its second bytes, and so on.
+def _pack(routes: np.ndarray, buckets: int, places: np.ndarray, **more: np.ndarray) -> dict:
+    """The columns of one parcel for each bucket that the windows' ``routes`` lead to.
 
-    Most of these planes are constant, so the shuffle compresses a place from 16 bytes to under 3.
+    A parcel lays out its places' first bytes, then their second bytes, and so on. Most of these
+    planes are constant, so the shuffle compresses a place from 16 bytes to about 3.
     """
-    planes = np.empty(places.nbytes, np.uint8)
+    routes = (scramble(routes) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+    order = np.argsort(routes, kind="stable")
+    targets, sizes = np.unique(routes, return_counts=True)
+    records, planes = places[order].view(np.uint8), np.empty(places.nbytes, np.uint8)
     for byte, slots in enumerate(_plane_slots(sizes)):
-        planes[slots] = places.view(np.uint8)[byte :: _PLACE.itemsize]
-    return planes
+        planes[slots] = records[byte :: _PLACE.itemsize]
+    return {
+        "bucket": targets.astype(np.int64),
+        "places": as_binaries(planes, sizes * _PLACE.itemsize),
+        **{name: as_binaries(values[order], sizes) for name, values in more.items()},
+    }
+
+
+def _unpack(parcels: pa.Table) -> np.ndarray:
+    planes = np.frombuffer(_joined(parcels["places"]), np.uint8)
+    sizes = pc.binary_length(parcels["places"]).to_numpy() // _PLACE.itemsize
+    records = np.empty_like(planes)
+    for byte, slots in enumerate(_plane_slots(sizes)):
+        records[byte :: _PLACE.itemsize] = planes[slots]
+    return records.view(_PLACE)
 
 
-def _from_planes(planes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    places = np.empty_like(planes)
-    for byte, slots in enumerate(_plane_slots(sizes)):
-        places[byte :: _PLACE.itemsize] = planes[slots]
-    return places.view(_PLACE)
+def _joined(binaries: pa.ChunkedArray) -> bytes:
+    return b"".join(binaries.to_numpy())
 
 
 def _plane_slots(sizes: np.ndarray) -> Iterator[np.ndarray]:
