@@ -56,8 +56,9 @@ _PAIR = "one long, other long"
 class Similarity:
     """What counts as a near duplicate, and how it is searched for.
 
-    Texts at the default threshold share two thirds of their k-mers or more. They meet in one of 32
-    sketches of 3 k-mers in all but about 1 case in 50,000. ``tile`` never changes a result.
+    Texts at the default threshold share two thirds of their k-mers or more. With 32 sketches of 3
+    k-mers, about 1 such pair in 50,000 meets in no bucket, and 1 in 1,000 among texts of ten words.
+    ``tile`` never changes a result.
     """
 
     threshold: float = 0.8
