@@ -6,10 +6,12 @@ edit distance over the longer length, reaches the threshold. Classes are the con
 1. Equal texts become one node, and each node falls into one bucket per sketch.
 2. Each member of a bucket is aligned with the bucket's most central member. That is linear in the
    bucket, and joins most of any group of near copies.
-3. Buckets that still hold several classes are cut into tiles of bounded size. There, texts of
+3. A common passage crowds buckets with texts that are otherwise unlike. The members of such
+   buckets are regrouped by their rarest k-mers, which parts them without losing a similar pair.
+4. Buckets that still hold several classes are cut into tiles of bounded size. There, texts of
    different classes are aligned if they share enough k-mers, and only the links found come out.
 
-The classes are thus those of aligning every pair that shares a bucket; nothing is capped.
+Every similar pair that shares a bucket thus ends in one class; nothing is capped.
 
 Odd input: a text of fewer than k words is one k-mer, so it matches only the same words. Null and
 blank texts are copies of each other. Every row gets a class, also with a null or repeated
@@ -38,8 +40,9 @@ from termstar.llm.corpus import (
     without_documents,
 )
 from termstar.llm.order_minhash import label_occurrences, shared_kmers, sketch, word_kmers
+from termstar.llm.prefix_filter import rare_kmer_buckets
 from termstar.operators.graph import connected_components
-from termstar.operators.joins import look_up
+from termstar.operators.joins import lacking_keys, look_up, sharing_keys
 from termstar.session import prefer_split_joins, shuffle_partitions
 
 # Bytes of text that are sketched at once. Their k-mers fit in a processor's cache.
@@ -58,7 +61,7 @@ class Similarity:
 
     Texts at the default threshold share two thirds of their k-mers or more. With 32 sketches of 3
     k-mers, about 1 such pair in 50,000 meets in no bucket, and 1 in 1,000 among texts of ten words.
-    ``tile`` never changes a result.
+    ``tile`` is the number of texts along a tile's side. No value of it loses a pair that meets.
     """
 
     threshold: float = 0.8
@@ -142,22 +145,19 @@ def _link_nodes(
 ) -> DataFrame:
     """The ``component`` of each ``node`` that is similar to another one."""
     sharing = workspace.keep(_nodes_sharing_buckets(nodes))
-    wanted = workspace.keep(
-        nodes.join(sharing, "node", "left_semi").select("node", "first.doc_id", "first.doc_key")
-    )
-    their_texts = look_up(texts, broadcast_if_small(wanted), _ROW, "inner", nulls_match=True)
     sequences = workspace.keep(
-        their_texts.select("node", "text")
-        .dropDuplicates(["node"])
-        .mapInArrow(partial(_encode_texts, similarity=similarity), "node long, kmers binary")
+        _with_texts(sharing.select("node"), nodes, texts, workspace).mapInArrow(
+            partial(_encode_texts, similarity=similarity), "node long, kmers binary"
+        )
     )
     members = workspace.keep(_members_with_centres(sharing))
     gap = F.abs(F.col("length") - F.col("centre.length"))
     spokes = members.where(gap <= similarity.allowed_edits(F.greatest("length", "centre.length")))
     links = _align(spokes.selectExpr("node AS one", "centre.node AS other"), sequences, similarity)
     stars = workspace.keep(connected_components(links, workspace))
-    tiles = _tiles(_with_components(members, stars), sequences, similarity.tile, workspace)
-    by_tile = tiles.groupBy("bucket", "row", "column")
+    classed = workspace.keep(_with_components(members.drop("centre"), stars))
+    regrouped = _regroup_crowds(classed, nodes, texts, similarity, workspace)
+    by_tile = _tiles(regrouped, sequences, similarity.tile).groupBy("bucket", "row", "column")
     further_links = workspace.keep(
         by_tile.applyInArrow(lambda tile: _links_in_tile(tile, similarity), _PAIR)
     )
@@ -166,6 +166,15 @@ def _link_nodes(
     return connected_components(stars.union(further_links), workspace)
 
 
+def _with_texts(
+    chosen: DataFrame, nodes: DataFrame, texts: DataFrame, workspace: Workspace
+) -> DataFrame:
+    """Add the ``text`` of each chosen ``node``."""
+    wanted = workspace.keep(chosen.join(nodes.select("node", "first.*"), "node"))
+    found = look_up(texts, broadcast_if_small(wanted), _ROW, "inner", nulls_match=True)
+    return found.select(*chosen.columns, "text").dropDuplicates(["node"])
+
+
 def _nodes_sharing_buckets(nodes: DataFrame) -> DataFrame:
     """The nodes that meet others, with those ``buckets`` and the number of their ``meetings``."""
     entries = nodes.selectExpr("node", "length", "explode(buckets) AS bucket")
@@ -196,13 +205,13 @@ def _leaders(nodes: DataFrame, components: DataFrame) -> DataFrame:
     return look_up(classed, leaders, ["component"]).select("digest", "leader")
 
 
-def _tiles(members: DataFrame, sequences: DataFrame, size: int, workspace: Workspace) -> DataFrame:
-    """Lay each undecided bucket out as a grid: its strays down the rows, all members across.
+def _grids(members: DataFrame, size: int) -> DataFrame:
+    """The ``rows`` and ``columns`` of tiles that each undecided bucket needs.
 
-    Strays are the members outside the bucket's largest class, so that class never meets itself.
+    All members go across, and the strays, which are outside the ``largest`` class, down the rows.
+    That class thus never meets itself.
     """
-    members = workspace.keep(members.select("bucket", "node", "length", "component"))
-    grids = (
+    return (
         members.groupBy("bucket", "component")
         .agg(F.expr(f"sum(ceil(length / {_USUAL_KMERS})) AS load"))
         .groupBy("bucket")
@@ -213,13 +222,40 @@ def _tiles(members: DataFrame, sequences: DataFrame, size: int, workspace: Works
         )
         .where("rows > 0")
     )
+
+
+def _regroup_crowds(
+    members: DataFrame,
+    nodes: DataFrame,
+    texts: DataFrame,
+    similarity: Similarity,
+    workspace: Workspace,
+) -> DataFrame:
+    """Replace the buckets with several rows of tiles, whose work grows with their size squared."""
+    crowded = workspace.keep(_grids(members, similarity.tile).where("rows > 1").select("bucket"))
+    if crowded.isEmpty():
+        return members
+    crowd = workspace.keep(sharing_keys(members, crowded, ["bucket"]).drop("bucket").distinct())
+    kmers = workspace.keep(
+        _with_texts(crowd, nodes, texts, workspace).mapInArrow(
+            partial(_label_texts, similarity=similarity),
+            "node long, component long, kmers array<long>",
+        )
+    )
+    least_shared = F.col("length") - similarity.allowed_edits(F.col("length"))
+    finer = rare_kmer_buckets(kmers, crowd, least_shared)
+    return workspace.keep(lacking_keys(members, crowded, ["bucket"]).unionByName(finer))
+
+
+def _tiles(members: DataFrame, sequences: DataFrame, size: int) -> DataFrame:
+    """Each member's k-mers, once for every tile of its bucket's grid that it takes part in."""
     cells = """inline(concat(
         transform(sequence(0, rows - 1), row ->
             struct(row, pmod(xxhash64(node), columns) AS column, false AS is_stray)),
         transform(if(component = largest, array(), sequence(0, columns - 1)), column ->
             struct(pmod(xxhash64(node), rows) AS row, column, true AS is_stray))))"""
     return (
-        look_up(members, grids, ["bucket"], "inner")
+        look_up(members, _grids(members, size), ["bucket"], "inner")
         .join(sequences, "node")
         .selectExpr("bucket", "component", "kmers", cells)
     )
@@ -259,6 +295,16 @@ def _encode_texts(
         yield pa.record_batch({"node": batch["node"], "kmers": packed})
 
 
+def _label_texts(
+    batches: Iterator[pa.RecordBatch], similarity: Similarity
+) -> Iterator[pa.RecordBatch]:
+    """Each text's occurrence-labelled k-mers at 64 bits each, to be counted over many texts."""
+    for batch in by_bytes(batches, _BATCH_BYTES):
+        kmers, counts = word_kmers(batch["text"], similarity.kmer_words)
+        labelled = as_lists(label_occurrences(kmers, counts).view(np.int64), counts)
+        yield batch.select(["node", "component"]).append_column("kmers", labelled)
+
+
 def _decode(kmers: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
     return [np.frombuffer(text.as_buffer(), np.uint32) for text in kmers]
 

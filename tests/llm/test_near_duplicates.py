@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -9,15 +9,18 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from termstar.llm import order_minhash
 from termstar.llm.alignment import within_edits
 from termstar.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
+from termstar.llm.prefix_filter import rare_kmer_buckets
 from tests.llm.support import (
     ODD_TEXTS,
     documents,
     edited,
     prose,
+    table,
     windows_of,
     with_clashes,
     words_of,
@@ -56,6 +59,15 @@ def labelled_kmers(*texts: str) -> tuple[np.ndarray, np.ndarray]:
     return order_minhash.label_occurrences(kmers, counts), counts
 
 
+def pairs_that_meet(spark, kmers: list[list[int]], components: list[int]) -> set[tuple[int, int]]:
+    rows = zip(range(len(kmers)), components, map(len, kmers), kmers)
+    texts = table(spark, "node long, component long, length long, kmers array<long>", rows)
+    buckets = defaultdict(list)
+    for row in rare_kmer_buckets(texts, texts.drop("kmers"), F.expr("0.8 * length")).collect():
+        buckets[row.bucket].append(row.node)
+    return {pair for nodes in buckets.values() for pair in combinations(sorted(nodes), 2)}
+
+
 @given(SEQUENCES, SEQUENCES, st.integers(0, 30))
 def test_banded_alignment_equals_the_full_table(one, other, limit):
     verdict = within_edits(np.array(one, np.uint32), np.array(other, np.uint32), limit)
@@ -82,6 +94,26 @@ def test_sketches_see_order_and_repetition():
     assert (keys == keys[0]).mean(axis=1) == pytest.approx([1, 1, 1 / 4, 1 / 8], abs=0.04)
 
 
+def test_rare_kmers_bring_every_overlapping_pair_together(spark):
+    rng = random.Random(7)
+    kmers = [rng.sample(range(16), rng.randint(1, 15)) for _ in range(150)]
+    kmers = [[*each, *range(100 * n, 100 * n + n % 4)] for n, each in enumerate(kmers, 1)]
+    components = [rng.randrange(60) for _ in kmers]
+    overlapping = {
+        (one, other)
+        for (one, these), (other, those) in combinations(enumerate(map(set, kmers)), 2)
+        if components[one] != components[other]
+        and 5 * len(these & those) >= 4 * max(len(these), len(those))
+    }
+    assert overlapping and overlapping <= pairs_that_meet(spark, kmers, components)
+
+
+def test_a_common_passage_alone_brings_no_texts_together(spark):
+    kmers = [[*range(70), *range(100 * n, 100 * n + 30)] for n in range(1, 1001)]
+    kmers.append(kmers[7][:-5])
+    assert pairs_that_meet(spark, kmers, list(range(len(kmers)))) == {(7, 1000)}
+
+
 @pytest.mark.parametrize("tile", [4, 512])
 def test_classes_equal_aligning_all_pairs(spark, tile):
     rng = random.Random(5)
