@@ -2,56 +2,18 @@
 
 from __future__ import annotations
 
-import random
 from itertools import product
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from termstar.llm.html_extraction import extract_main_text, fit_weights
+from termstar.llm.html_extraction import WEIGHTS, extract_main_text, fit_weights
 from termstar.llm.min_cut import source_side
-from tests.llm.support import prose, table, with_clashes
+from tests.llm.pages import LAYOUTS, TRAINING_LAYOUTS, UNSEEN_LAYOUTS, made_up_page
+from tests.llm.support import table, with_clashes
 from tests.support import bag
 
-# Page frames around {article}. Each {junk} becomes a sentence, and each {links} a list of links.
-LAYOUTS = {
-    "semantic": """<header><h2>{junk}</h2><nav>{links}</nav></header><main><article>{article}
-        <footer>{junk}</footer></article><section id=comments><article><p>{junk} {junk}</article>
-        <form><p>{junk}<textarea>{junk}</textarea></form></section></main>
-        <aside><p>{junk}</aside>""",
-    "named": """<div class=cookieBanner><p>{junk}</div><div class="page has-sidebar"><div id=menu>
-        {links}</div><div class=post-body>{article}<div class=ad-slot>{junk}</div></div>
-        <div class=sidebar><p>{junk}{links}</div><ol class=comment-list><li><p>{junk}</ol></div>""",
-    "unmarked comments": """{links}<div>{article}<div><div><b>Ann</b><p>{junk} {junk}</p></div>
-        <div><b>Ben</b><p>{junk}</p></div></div></div><div>{junk}</div>""",
-    "labelled comments": """<div class=a>{links}</div><div class=b>{article}
-        <div><h3>2 Comments</h3><p>{junk} {junk}<p>{junk}</div></div>""",
-    "anonymous": """<div class=c1><div>{links}</div><div>{junk}</div></div><div class=c2>
-        <div class=c3>{article}</div><div class=c4><h3>More</h3>{links}<p>{junk}</p></div></div>
-        <div class=c5><p>{junk}</p>{links}</div>""",
-    "table": """<form><table><tr><td colspan=2>{links}<tr><td>{links}<td>{article}
-        <tr><td>{junk}</table></form>""",
-}
-
-
-def made_up_page(layout: str, seed: int) -> tuple[str, str]:
-    rng = random.Random(seed)
-
-    def sentence(shortest: int, longest: int) -> str:
-        return " ".join(prose(rng, rng.randint(shortest, longest))).capitalize() + "."
-
-    title, heading, item = (sentence(2, 6)[:-1] for _ in range(3))
-    first = [sentence(40, 90), *(sentence(1, 60) for _ in range(rng.randrange(4)))]
-    last = [sentence(1, 60) for _ in range(rng.randint(1, 3))]
-    article = f"<h1>{title}</h1><p>{'<p>'.join(first)}<h2>{heading}</h2><ul><li>{item}</ul>"
-    html = LAYOUTS[layout].replace("{article}", article + "".join(f"<p>{p}</p>" for p in last))
-    while "{junk}" in html:
-        html = html.replace("{junk}", sentence(4, 25), 1)
-    links = "".join(f'<li><a href="/{word}">{word}</a>' for word in prose(rng, 5))
-    text = "\n\n".join([title, *first, heading, item, *last])
-    return html.replace("{links}", f"<ul>{links}</ul>"), text
-
 
 def labelled_pages(spark, layouts, seeds):
     rows = [made_up_page(layout, seed) for layout in layouts for seed in seeds]
@@ -77,17 +39,19 @@ def test_the_cut_is_the_cheapest_of_all_labellings(leanings, edges):
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_article_is_found_in_every_layout(spark, layout):
-    assert share_exact(labelled_pages(spark, [layout], range(100))) >= 0.98
+    assert share_exact(labelled_pages(spark, [layout], range(100, 200))) >= 0.98
 
 
-def test_fitted_weights_hold_on_other_pages(spark):
-    weights = fit_weights(labelled_pages(spark, LAYOUTS, range(15)))
-    assert share_exact(labelled_pages(spark, LAYOUTS, range(100, 150)), weights=weights) >= 0.95
+def test_training_gives_the_default_weights_and_they_hold_on_other_layouts(spark):
+    weights = fit_weights(labelled_pages(spark, TRAINING_LAYOUTS, range(50)))
+    assert tuple(weights) == pytest.approx(tuple(WEIGHTS), abs=0.1)
+    held_out = labelled_pages(spark, UNSEEN_LAYOUTS, range(1000, 1100))
+    assert share_exact(held_out, weights=weights) >= 0.98
 
 
 def test_neighbours_keep_a_linked_line_that_the_classifier_would_drop(spark):
     long = "word " * 40 + "end."
-    page = f"<div><p>{long}<p><a href=x>Source</a><p>{long}</div>", f"{long}\n\nSource\n\n{long}"
+    page = f"<article><p>{long}<p><a href=x>Source</a><p>{long}", f"{long}\n\nSource\n\n{long}"
     labelled = table(spark, "html string, text string", [page])
     assert (share_exact(labelled), share_exact(labelled, smoothness=0)) == (1, 0)
 
@@ -99,6 +63,8 @@ def test_odd_pages(spark):
         ("", ""),
         ("<nav><a href=x>Only a menu</a></nav>", ""),
         ("no markup at all", "no markup at all"),
+        ("<p>a", "a"),
+        ("<div><p>One.<p><a href=x>Source</a><p>Two.</div>", "One.\n\nSource\n\nTwo."),
         ("<p>a &lt; b&amp;c &#233;&#x1F600;\n\t<i>it</i>alic<br>on", "a < b&c é😀 italic on"),
         ("<div><h1>Top</h1><section><p>One, two.</section><section><p>Three.", sections),
         ("<script>'<p>no</p>'</script><![odd]><p>Seen.<!-- no --><p hidden>No.</b>", "Seen."),
