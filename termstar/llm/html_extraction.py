@@ -4,6 +4,9 @@ A logistic classifier gives each block its log odds of being content, which beco
 from the source or to the sink. Edges tie a block to the next one and to its next sibling, the more
 strongly the closer they are in the element tree. The minimum cut then keeps a short line inside
 the article, and drops a long one among the menus. Pages are independent, so nothing is shuffled.
+
+An article may be split over unlike containers. So lying in the densest element is only one cue, and
+each block is also judged by its own container: how much prose that holds, and where it stands.
 """
 
 from __future__ import annotations
@@ -33,6 +36,8 @@ _CAPACITY_UNIT = 0.01
 
 _HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 _TEXT_TAGS = ("p", "pre", "blockquote", *_HEADINGS)
+_ITEM_TAGS = ("li", "dt", "th", "td", "caption", "figcaption")
+_FLOW_TAGS = frozenset([*_TEXT_TAGS, *"dd dl figure li ol table tbody tfoot thead tr ul".split()])
 _SENTENCE_ENDS = tuple(".!?…。！？\"”»")
 
 # Short lines that open a section of comments, links or adverts.
@@ -45,6 +50,18 @@ _SECTION_LABEL = re.compile(
 # An element with the headline and this much prose is more than a masthead.
 _ARTICLE_CHARS = 200
 
+# More prose than this makes a container no likelier to be part of the article.
+_AMPLE_CHARS = 1500
+
+# A bare line of up to this length that opens a container reads as a name or a date.
+_LABEL_CHARS = 40
+
+# A block with more of its text in links than this is a link, not prose that holds one.
+_LINK_SHARE = 0.75
+
+# The features that speak against a container's being a part of the article.
+_DOUBTS = ("box_links", "box_is_signed", "box_is_teaser", "among_small_boxes")
+
 
 class Features(NamedTuple):
     """What the classifier knows of a block, or the weight that it gives to each of those."""
@@ -58,19 +75,55 @@ class Features(NamedTuple):
     in_boilerplate: float
     in_content: float
     in_body: float
+    is_link: float
+    is_bare_link: float
+    is_stray_line: float
+    before_headline: float
+    by_headline: float
+    between_parts: float
+    in_frame: float
+    in_article: float
+    outside_article: float
+    log_box_prose: float
+    box_is_full: float
+    box_share: float
+    box_paragraphs: float
+    box_links: float
+    box_is_signed: float
+    box_is_teaser: float
+    among_small_boxes: float
+    branch_prose: float
 
 
 # What ``fit_weights`` learns from the generated pages in tests/llm/pages.py, to one decimal.
 WEIGHTS = Features(
-    constant=-7.3,
-    log_length=0.2,
-    link_share=-9.8,
-    bare_link_share=-6.4,
-    ends_sentence=-0.4,
-    is_text_tag=-1.0,
-    in_boilerplate=-21.9,
-    in_content=-5.6,
-    in_body=22.2,
+    constant=-8.5,
+    log_length=0.0,
+    link_share=5.9,
+    bare_link_share=-6.1,
+    ends_sentence=-0.1,
+    is_text_tag=-4.0,
+    in_boilerplate=-1.6,
+    in_content=6.5,
+    in_body=7.7,
+    is_link=5.1,
+    is_bare_link=-6.3,
+    is_stray_line=-12.4,
+    before_headline=-17.3,
+    by_headline=1.9,
+    between_parts=8.7,
+    in_frame=7.0,
+    in_article=8.8,
+    outside_article=-3.9,
+    log_box_prose=0.0,
+    box_is_full=6.3,
+    box_share=11.2,
+    box_paragraphs=15.9,
+    box_links=-29.8,
+    box_is_signed=-33.3,
+    box_is_teaser=-6.7,
+    among_small_boxes=-32.7,
+    branch_prose=8.2,
 )
 
 
@@ -106,7 +159,8 @@ def fit_weights(labelled: DataFrame, regularisation: float = 1e-5) -> Features:
 
     rows = labelled.select(F.inline(examples(or_empty("html"), or_empty("text"))))
     training = rows.withColumn("features", array_to_vector(F.col("features")))
-    model = LogisticRegression(regParam=regularisation, tol=1e-9).fit(training)
+    # The features overlap, so MLlib's usual 100 iterations would stop short of the optimum.
+    model = LogisticRegression(regParam=regularisation, tol=1e-9, maxIter=1000).fit(training)
     return Features(model.intercept, *map(float, model.coefficients))
 
 
@@ -128,21 +182,137 @@ def _describe(elements: list[Element], blocks: list[Block]) -> list[Features]:
     in_content = _inherited(elements, [element.is_content for element in elements])
     in_boilerplate = _inherited(elements, _boilerplate_marks(elements, blocks, prose))
     unmarked = [size * (not in_boilerplate[block.box]) for block, size in zip(blocks, prose)]
-    body = _body(elements, blocks, _densest_element(elements, blocks, unmarked, in_content))
-    return [
-        Features(
-            constant=1,
-            log_length=math.log(min(len(block.text), 400)),
-            link_share=block.link_share,
-            bare_link_share=block.link_share * (elements[block.box].tag not in _TEXT_TAGS),
-            ends_sentence=block.text.endswith(_SENTENCE_ENDS),
-            is_text_tag=elements[block.box].tag in _TEXT_TAGS,
-            in_boilerplate=in_boilerplate[block.box],
-            in_content=in_content[block.box],
-            in_body=place in body,
+    densest = _densest_element(elements, blocks, unmarked, in_content)
+    body = _body(elements, blocks, densest)
+    surroundings = _surroundings(elements, blocks, unmarked, densest)
+    rows = []
+    for place, (block, around) in enumerate(zip(blocks, surroundings, strict=True)):
+        is_text_tag, is_link = elements[block.box].tag in _TEXT_TAGS, block.link_share > _LINK_SHARE
+        context = {"in_content": in_content[block.box], "in_body": place in body, **around}
+        # Adverts and links gain nothing from the article around them; only the cut can keep one.
+        if is_link or in_boilerplate[block.box]:
+            context = dict.fromkeys(context, 0)
+        rows.append(
+            Features(
+                constant=1,
+                log_length=math.log(min(len(block.text), 400)),
+                link_share=block.link_share,
+                bare_link_share=block.link_share * (not is_text_tag),
+                is_link=is_link,
+                is_bare_link=is_link and not is_text_tag,
+                ends_sentence=block.text.endswith(_SENTENCE_ENDS),
+                is_text_tag=is_text_tag,
+                in_boilerplate=in_boilerplate[block.box],
+                **context,
+            )
         )
-        for place, block in enumerate(blocks)
-    ]
+    return rows
+
+
+def _surroundings(
+    elements: list[Element], blocks: list[Block], prose: list[float], densest: int
+) -> Iterator[dict[str, float]]:
+    """The features that say where each block stands, and what else its container holds.
+
+    The spine is the densest element, the headline and their ancestors; all else hangs from it in
+    branches. The frame is the smallest element around those two, unless that is the whole page.
+    """
+    if not blocks:
+        return
+    tags = [elements[block.box].tag for block in blocks]
+    boxes = _containers(elements, blocks)
+    members: dict[int, list[int]] = {}
+    own_prose = [0.0] * len(elements)
+    for place, box in enumerate(boxes):
+        members.setdefault(box, []).append(place)
+        own_prose[box] += prose[place]
+    held = _totals(elements, own_prose)
+
+    in_densest = _inside(elements, densest)
+    run = [place for place, block in enumerate(blocks) if in_densest[block.box]]
+    headline = _headline(tags, [own_prose[box] for box in boxes], run)
+    is_headed = tags[headline] == "h1"
+    above_densest = _ancestry(elements, densest)
+    above_headline = _ancestry(elements, blocks[headline].box)
+    frame = max(above_densest & above_headline)
+    in_frame = _inside(elements, None if elements[frame].tag in ("", "html", "body") else frame)
+    articles = [place for place in above_densest if elements[place].tag == "article"]
+    in_article = _inside(elements, max(articles, default=None))
+
+    spine, branch_prose = above_densest | above_headline, list(own_prose)
+    for place, element in enumerate(elements):
+        if place not in spine:
+            is_branch = element.parent in spine
+            branch_prose[place] = held[place] if is_branch else branch_prose[element.parent]
+
+    # Comments come as several boxes that open with a name, and teasers as several with a link.
+    openers = {box: at[0] for box, at in members.items() if len(at) > 1 and at[0] > headline}
+    short = (box for box, first in openers.items() if len(blocks[first].text) <= _LABEL_CHARS)
+    signed = {box for box in short if tags[openers[box]] not in (*_TEXT_TAGS, *_ITEM_TAGS)}
+    linked = {box for box, first in openers.items() if blocks[first].link_share > _LINK_SHARE}
+
+    def describe(box: int, places: list[int]) -> dict[str, float]:
+        links = sum(blocks[place].link_share > _LINK_SHARE for place in places)
+        paragraphs = sum(tags[place] in _TEXT_TAGS and prose[place] > 0 for place in places)
+        share, branch = own_prose[box] / (held[0] or 1), min(branch_prose[box] / _AMPLE_CHARS, 1)
+        is_nested = branch_prose[box] > held[box] and not in_article[box]
+        return {
+            "log_box_prose": math.log1p(min(own_prose[box], _AMPLE_CHARS) / _ARTICLE_CHARS),
+            "box_is_full": own_prose[box] >= _ARTICLE_CHARS,
+            "box_share": share,
+            "box_paragraphs": paragraphs / (paragraphs + 1),
+            "box_links": (1 - share) * links / (len(places) + own_prose[box] / _ARTICLE_CHARS),
+            "box_is_signed": box in signed and len(signed) > 1,
+            "box_is_teaser": box in linked and len(linked) > 1,
+            "among_small_boxes": (1 - branch) * is_nested,
+            "branch_prose": branch,
+        }
+
+    described = {box: describe(box, places) for box, places in members.items()}
+    part_starts = (
+        members[box][0]
+        for box, cues in described.items()
+        if cues["box_is_full"] and not any(cues[name] for name in _DOUBTS)
+    )
+    last_part = max([run[0], *part_starts])
+    for place, block in enumerate(blocks):
+        cues = described[boxes[place]]
+        is_stray = tags[place] not in (*_TEXT_TAGS, "li") and not cues["box_is_full"]
+        yield {
+            "is_stray_line": is_stray * (1 - cues["box_share"]),
+            "before_headline": is_headed and place < headline,
+            "by_headline": place >= headline and boxes[place] == boxes[headline],
+            "between_parts": headline <= place < last_part,
+            "in_frame": in_frame[block.box],
+            "in_article": in_article[block.box],
+            "outside_article": bool(articles) and not in_article[block.box],
+            **cues,
+        }
+
+
+def _containers(elements: list[Element], blocks: list[Block]) -> list[int]:
+    """For each block, the container of whose running text it is a part.
+
+    Paragraphs, lists, tables and boxes with one bare block belong to the container around them.
+    """
+    own_blocks = [0] * len(elements)
+    for block in blocks:
+        own_blocks[block.box] += 1
+    all_blocks, containers = _totals(elements, own_blocks), list(range(len(elements)))
+    for place, element in enumerate(elements):
+        if element.tag in _FLOW_TAGS or own_blocks[place] == all_blocks[place] == 1:
+            containers[place] = containers[element.parent]
+    return [containers[block.box] for block in blocks]
+
+
+def _headline(tags: list[str], box_prose: list[float], run: list[int]) -> int:
+    """The block that opens the article whose densest part is ``run``.
+
+    That is the first ``h1`` with prose beside it, or else the last one, or else the run's start.
+    """
+    found = [place for place in range(run[-1] + 1) if tags[place] == "h1" and box_prose[place]]
+    full = (place for place in found if box_prose[place] >= _ARTICLE_CHARS)
+    return next(full, found[-1] if found else run[0])
 
 
 def _boilerplate_marks(
@@ -177,23 +347,20 @@ def _boilerplate_marks(
 def _densest_element(
     elements: list[Element], blocks: list[Block], prose: list[float], in_content: list[bool]
 ) -> int:
-    """The element with the most prose right below it. One with the headline comes first."""
+    """The element with the most prose right below it. Prose by the headline counts more."""
     has_headline = _totals(elements, [element.tag == "h1" for element in elements])
-    scores, paragraphs = [0.0] * len(elements), [0.0] * len(elements)
+    scores = [0.0] * len(elements)
     for block, size in zip(blocks, prose):
         box = elements[block.box]
         holder = box.parent if box.tag in (*_TEXT_TAGS, "li") else block.box
-        paragraphs[holder] += size if box.tag == "p" else 0
         credit = size * (2 if in_content[block.box] else 1)
         scores[holder] += credit * (3 if has_headline[holder] else 1)
         scores[elements[holder].parent] += credit * (0.5 if holder != block.box else 0.9)
-    headed = [element.parent for element in elements if element.tag == "h1"]
-    full = [place for place in headed if paragraphs[place] >= _ARTICLE_CHARS]
-    return max(full or range(len(elements)), key=scores.__getitem__)
+    return max(range(len(elements)), key=scores.__getitem__)
 
 
 def _body(elements: list[Element], blocks: list[Block], densest: int) -> range:
-    """The run of blocks that is probably the article.
+    """The run of blocks that is probably the article, or its largest part.
 
     That is the article element around the densest one. Without any, it is the densest element and
     its like siblings, from the headline near their start, and less the nested boxes at their end.
@@ -246,6 +413,19 @@ def _lineage(elements: list[Element], place: int) -> list[int]:
     return lineage
 
 
+def _ancestry(elements: list[Element], place: int) -> set[int]:
+    """An element and all its ancestors."""
+    ancestry = {place}
+    while place:
+        place = elements[place].parent
+        ancestry.add(place)
+    return ancestry
+
+
+def _inside(elements: list[Element], outer: int | None) -> list[bool]:
+    return _inherited(elements, [place == outer for place in range(len(elements))])
+
+
 def _inherited(elements: list[Element], marks: list[bool]) -> list[bool]:
     """Whether each element, or a block element around it, is marked."""
     marked = list(marks)

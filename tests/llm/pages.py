@@ -8,6 +8,7 @@ import re
 from tests.llm.support import prose
 
 # Page frames around {article}. {junk} becomes a sentence or a label, and {links} a list of links.
+# A split article has a {headline} and several containers, each with a {part} or a {paragraph}.
 TRAINING_LAYOUTS = {
     "semantic": """<header><h2>{junk}</h2><nav>{links}</nav></header><main><article>{article}
         <footer>{junk}</footer></article><section id=comments><article><p>{junk} {junk}</article>
@@ -29,6 +30,58 @@ TRAINING_LAYOUTS = {
     "read more": """<div>{junk}</div><article>{article}<div><div><p><a href=x>{junk}</a>
         <p><a href=x>{junk}</a><p><a href=x>{junk}</a><p><a href=x>{junk}</a></article>""",
     "bare": "{article}",
+    "plain last line": "<div>{article}</div><div><p>{junk}</p></div>",
+    "one bare line": "{links}<div>{text}</div>",
+    "text alone": "{text}",
+    "brief": "<div>{links}</div><div>{headline}<p>{text}</div><footer>{junk}</footer>",
+    "about box": "<div>{article}</div><div><h3>About</h3><p>{junk} {junk}</p>{links}</div>",
+    "many teasers": "<main><article>{article}</article><div>{teasers}</div></main>",
+    "paragraph menus": "<div>{menu}</div><div>{article}</div><div>{menu}</div>",
+    "long thread": "<div>{article}</div><div>{thread}</div>",
+    "thread inside": "<main><div>{article}<div>{thread}</div></div></main>",
+    "cards": """<div><div><p>{junk} {junk}</div><div>{article}</div><div><div><p>{junk} {junk}</div>
+        <div><p>{junk}</div><div><p>{junk} {junk}</div></div></div>""",
+    "cards in content": """<div id=content><div><p>{junk} {junk}</div><div>{article}</div><section>
+        <div><p>{junk} {junk}</div><div><p>{junk}<p>{junk}</div><div><p>{junk}</div></section>""",
+    "lead apart": """{links}<div>{headline}<p>{lead}</p></div><div>{part}</div>
+        <div><p>{junk}</p>{links}</div>""",
+    "plain parts": """<nav>{links}</nav><main>{headline}<div>{part}</div><div>{part}</div>
+        <div>{part}</div></main><div><p>{junk}</div>""",
+    "unlike parts": """<div>{junk}{links}</div><div class=a>{article}</div>
+        <div class=ad>{junk}</div><section class=b>{part}</section>
+        <div class=c><div>{part}</div></div><footer><p>{junk} {junk}</footer>""",
+    "headline apart": """<div><p>{junk}</p>{links}</div><div>{headline}<p>{text}</div>
+        <div class=a>{part}</div><div class=b>{part}</div><div>{thread}</div>""",
+    "wrapped parts": """<div>{headline}<p>{lead}</div><div><div class=a>{part}{part}</div>
+        <div class=b>{part}{part}</div></div><div>{junk}</div>""",
+    "short parts": """<div>{headline}<div class=a><p>{text}</div><div class=b>{part}</div>
+        <div class=c><h2>{words}</h2></div><div class=d>{part}</div><div class=e><p>{text}</div>
+        </div><div><p>{junk}</p></div>""",
+    "parts in content": """<div id=content><div>{article}</div><div><div>{part}</div></div>
+        <div class=a>{paragraph}</div></div><div><p>{junk}</p></div>""",
+    "short end in main": """<main><div>{article}</div><section>{part}</section><div><p>{text}</div>
+        </main><div>{junk}</div>""",
+    "bare last line": """<div><div>{headline}<p>{text}</div><div class=a>{part}</div>
+        <div class=b>{part}</div><div>{junk}</div></div>""",
+    "short lines apart": """<div>{headline}<p>{lead}</div>
+        <div><p>{source}<p>{source}<p>{source}</div><div><p>{junk}{links}<p>{junk}</div>""",
+    "boxed paragraphs": """<div>{headline}<p>{lead}</div><div><div>{paragraph}</div>
+        <div>{paragraph}</div><div>{paragraph}</div><div>{paragraph}</div></div>""",
+    "boxed lines": "<div>{headline}<p>{lead}</div><div>" + "<div><p>{text}</div>" * 12 + "</div>",
+    "sibling lines": "{links}<div>{headline}" + "<div class=a><p>{text}</div>" * 6 + "</div>",
+    "boxes in article": """<article><div>{article}</div><div><div><p>{text}</div><div>{text}</div>
+        <div><p>{source}</div></div></article><div><p>{junk}</div>""",
+    "like siblings": """{links}<div class=a>{article}</div><div class=a><p>{source}</div>
+        <div class=b><p>{junk}</div>""",
+    "line between parts": """<div>{article}</div><div class=a><p>{source}</div>
+        <div class=b>{paragraph}<p>{text}</div><div><p>{junk}</div>""",
+    "last paragraph apart": "<div>{article}</div><div>{paragraph}</div><div>{junk}{links}</div>",
+    "lead before article": """<div>{headline}<p>{text}</div><article>{part}{part}</article>
+        <div><p>{junk}</div>""",
+    "rest after article": "<article>{article}</article><div>{part}{part}</div><p>{junk}",
+    "no headline": "{links}<div>{part}{part}</div><section>{part}{part}</section><div>{junk}</div>",
+    "bare parts": """{links}<div>{headline}<p>{lead}</div><div>{lead}<br><br>{text}</div>
+        <div><div>{lead}</div><div>{text}</div></div>""",
 }
 UNSEEN_LAYOUTS = {
     "blog": """<div id=header><h1>{junk}</h1></div><div id=content><div class=entry>{article}
@@ -45,6 +98,15 @@ UNSEEN_LAYOUTS = {
         </p></div><div><p>{junk} {junk}</p></div></div></main>""",
     "site headline": """<div><h1><a href=/>{junk}</a></h1>{links}</div><div>{article}</div>
         <div><p>{junk}</p><form><label>{junk}</label><input></form></div>""",
+    "hero": """<header>{links}</header><section class=hero>{headline}<p>{lead}</section>
+        <div class=row><div class=wide>{part}{part}</div><aside><p>{junk}</aside></div>
+        <footer>{junk}</footer>""",
+    "columns": """<div id=menu>{links}</div><div>{headline}<div class=left>{part}</div>
+        <div class=right>{part}</div></div><div id=comments>{thread}</div>""",
+    "table rows": """<table><tr><td>{links}<tr><td>{article}<tr><td>{part}<tr><td>{part}
+        <tr><td>{junk}</table>""",
+    "interrupted": """<main><div>{article}</div><div>{links}</div><section>{part}</section>
+        <div class=newsletter><p>{junk}</div><div><div>{part}</div></div></main><p>{junk}""",
 }
 LAYOUTS = TRAINING_LAYOUTS | UNSEEN_LAYOUTS
 
@@ -82,7 +144,21 @@ def made_up_page(layout: str, seed: int) -> tuple[str, str]:
     def partly_linked(text: str) -> str:
         return re.sub(r"^\w+ ", r"<a href=x>\g<0></a>", text) if rng.random() < 0.2 else text
 
+    def part(_: re.Match) -> str:
+        return "{paragraph}" + "".join(rng.choices(_PARTS, k=rng.randrange(5))) + "<p>{text}</p>"
+
+    def comment() -> str:
+        return f"<div><b>{prose(rng, 1)[0]}</b><p>{sentence(4, 70)}</p></div>"
+
+    def teaser() -> str:
+        return f"<div><h3><a href=x>{line()}</a></h3><p>{sentence(10, 40)}</p></div>"
+
     fillers = {
+        "{headline}": lambda: f"<h1>{content(sentence(1, 6)[:-1])}</h1>",
+        "{paragraph}": lambda: f"<p>{content(sentence(30, 90))}</p>",
+        "{thread}": lambda: "".join(comment() for _ in range(rng.randint(2, 6))),
+        "{teasers}": lambda: "".join(teaser() for _ in range(rng.randint(2, 8))),
+        "{menu}": lambda: "".join(f"<p><a href=x>{line()}</a></p>" for _ in range(20)),
         "{lead}": lambda: content(sentence(40, 90)),
         "{text}": lambda: partly_linked(content(sentence(1, 60))),
         "{words}": lambda: partly_linked(content(sentence(1, 6)[:-1])),
@@ -92,6 +168,6 @@ def made_up_page(layout: str, seed: int) -> tuple[str, str]:
     }
     middle = "".join(rng.choices(_PARTS, k=rng.randrange(8)))
     article = "<h1>{words}</h1><p>{lead}" + middle + "<p>{text}</p>"
-    frame = LAYOUTS[layout].replace("{article}", article)
+    frame = re.sub(r"\{part\}", part, LAYOUTS[layout].replace("{article}", article))
     html = re.sub(r"\{\w+\}", lambda slot: fillers[slot[0]](), frame)
     return html, "\n\n".join(blocks)

@@ -56,6 +56,24 @@ def test_neighbours_keep_a_linked_line_that_the_classifier_would_drop(spark):
     assert (share_exact(labelled), share_exact(labelled, smoothness=0)) == (1, 0)
 
 
+@pytest.mark.parametrize(
+    "frame",
+    [
+        "<div><h1>Top</h1>{}</div><div>{}</div>",
+        "<main><h1>Top</h1><div>{}</div><div>{}</div></main>",
+        "<div class=a><h1>Top</h1>{}</div><div class=ad>Buy it.</div><section><div>{}</section>",
+    ],
+)
+def test_an_article_in_unlike_containers_is_kept_whole(spark, frame):
+    pages = []
+    for sizes in product([1, 2, 6, 200], repeat=2):
+        parts = [[f"{'word ' * 45}{number}." for number in range(size)] for size in sizes]
+        article = frame.format(*("".join(map("<p>{}</p>".format, part)) for part in parts))
+        html = f"<div><a href=x>Home</a></div>{article}<div><p>All rights reserved.</div>"
+        pages.append((html, "\n\n".join(["Top", *parts[0], *parts[1]])))
+    assert share_exact(table(spark, "html string, text string", pages)) == 1
+
+
 def test_odd_pages(spark):
     sections = "Top\n\nOne, two.\n\nThree."
     cases = [
