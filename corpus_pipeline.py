@@ -14,14 +14,14 @@ from termstar.llm.corpus import Workspace
 from termstar.llm.decontamination import drop_contaminated
 from termstar.llm.mixing import mix_documents
 from termstar.llm.near_duplicates import drop_near_duplicates
-from termstar.llm.quality_rules import build_ledger, filter_documents
-from termstar.llm.queries import RECIPE, SHARDS, read_table
+from termstar.llm.quality_rules import filter_documents
+from termstar.llm.queries import RECIPE, SHARDS, quality_ledger, read_table
 from termstar.llm.sharding import shuffle_into_shards
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the standard policy rejects."""
-    return filter_documents(docs, build_ledger(docs))
+    return filter_documents(docs, quality_ledger(spark, docs, sf_dir))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

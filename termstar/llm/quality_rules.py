@@ -1,7 +1,8 @@
 """Quality rules as a ledger of measurements and failure bits, in DataFrame operations alone.
 
 The texts are read once, without a shuffle. Policies and ablations are bit operations on the stored
-ledger, so trying another policy never touches a text again.
+ledger, so trying another policy never touches a text again. Learning more insults from labelled
+documents is a pass of its own, before that.
 
 Odd input: a null or blank text has no words, all its measurements are 0, and it fails
 ``too_few_words``. Every row is judged on its own text, whatever its ``doc_id`` and however often it
@@ -16,7 +17,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termstar.llm.corpus import WORD, Workspace, document_key, or_empty, without_documents, words
+from termstar.llm.corpus import (
+    WORD,
+    Workspace,
+    broadcast_if_small,
+    document_key,
+    or_empty,
+    without_documents,
+    words,
+)
+from termstar.operators.joins import look_up
 
 REPEAT_WINDOW = 5
 
@@ -25,7 +35,14 @@ INSULTS = (
     "asshole bastard bitch clown cretin disgusting dumbass idiot imbecile loser moron pathetic "
     "scum scumbag stupid trash worthless"
 ).split()
-_INSULT = rf"(?i)\b(?=\w{{4}})(?:{'|'.join(INSULTS)})s?\b"
+
+# A term is learned as an insult if so many different toxic texts hold it, they are such a share of
+# its labelled documents, and it is so many times as common in toxic documents as in the others.
+MIN_TOXIC_TEXTS = 5
+MIN_TOXIC_SHARE = 0.9
+MIN_TOXIC_LIFT = 10
+
+_TERM = r"[\p{L}\p{M}\p{N}_]+"
 
 # When a document fails each rule. A rule's place is its bit in stored ledgers: only ever append.
 RULES = {
@@ -80,13 +97,44 @@ STANDARD = Policy(
 STRICT = Policy("strict-1", (*STANDARD.rules, "short", "some_repeated_lines"))
 
 
-def build_ledger(documents: DataFrame, folder: str | None = None) -> DataFrame:
+def learn_insults(documents: DataFrame, labels: DataFrame) -> list[str]:
+    """All terms, in lower case and of any language, that mark the documents labelled toxic.
+
+    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). Null labels say nothing, and an id with both
+    labels is toxic. Without documents of both kinds, nothing is learned.
+    """
+    with Workspace(documents.sparkSession) as passing:
+        known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
+        verdicts = passing.keep(known.agg(F.expr("max(int(toxic)) = 1 AS toxic")))
+        texts = documents.select("doc_id", "text")
+        labelled = look_up(texts, broadcast_if_small(verdicts), ["doc_id"], "inner")
+        counts = F.expr("count_if(toxic) AS n_toxic"), F.expr("count_if(NOT toxic) AS n_clean")
+        all_toxic, all_clean = labelled.agg(*counts).first()
+        if not all_toxic or not all_clean:
+            return []
+        marks = (
+            labelled.withColumn("toxic_text", F.expr("if(toxic, xxhash64(text), NULL)"))
+            .select("toxic", "toxic_text", F.explode(F.array_distinct(_terms())).alias("term"))
+            .groupBy("term")
+            .agg(*counts, F.count_distinct("toxic_text").alias("n_texts"))
+            .where(f"n_texts >= {MIN_TOXIC_TEXTS}")
+            .where(f"n_texts >= {MIN_TOXIC_SHARE} * (n_texts + n_clean)")
+            .where(f"n_toxic / {all_toxic} >= {MIN_TOXIC_LIFT} * (n_clean + 1) / {all_clean + 1}")
+        )
+        return sorted(row.term for row in passing.keep(marks.select("term")).collect())
+
+
+def build_ledger(
+    documents: DataFrame, folder: str | None = None, more_insults: Iterable[str] = ()
+) -> DataFrame:
     """Store, per row, ``doc_id``, ``doc_key``, the measurements and the ``failure_bits``.
 
     The ledger goes to the new Parquet ``folder``, or else lasts as long as the application.
+    ``more_insults`` are lower-case terms, as from ``learn_insults``, that count beside ``INSULTS``.
     """
     bits = " | ".join(f"if({fails}, {mask_of([name])}L, 0L)" for name, fails in RULES.items())
-    ledger = _measure(documents).withColumn("failure_bits", F.expr(bits))
+    insults = sorted({*INSULTS, *(f"{insult}s" for insult in INSULTS), *more_insults})
+    ledger = _measure(documents, insults).withColumn("failure_bits", F.expr(bits))
     if folder is None:
         return Workspace(documents.sparkSession).keep(ledger)
     ledger.write.parquet(folder)
@@ -128,7 +176,7 @@ def ablations(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     )
 
 
-def _measure(documents: DataFrame) -> DataFrame:
+def _measure(documents: DataFrame, insults: list[str]) -> DataFrame:
     """Each array gets a step of its own and is used twice, so Spark computes it once per row."""
     parts = documents.select(
         "doc_id",
@@ -154,12 +202,16 @@ def _measure(documents: DataFrame) -> DataFrame:
         "n_letters": F.length(F.regexp_replace("text", r"[^\p{L}\p{M}]+", "")),
         "n_capitals": F.regexp_count("text", F.lit(r"\p{Lu}")),
         "n_stutters": F.expr("size(filter(words, (word, i) -> word = get(words, i - 1)))"),
-        "n_insults": F.regexp_count("text", F.lit(_INSULT)),
+        "n_insults": F.size(F.filter(_terms(), lambda term: term.isin(insults))),
     }
     counts = (value.cast("long").alias(name) for name, value in measurements.items())
     return staged.select("doc_id", "doc_key", *counts)
 
 
+def _terms() -> Column:
+    return F.regexp_extract_all(F.lower(or_empty("text")), F.lit(_TERM), 0)
+
+
 def _words_covered(sorted_starts: str) -> Column:
     return F.expr(f"""aggregate({sorted_starts}, struct(0 AS covered, 0 AS reached),
         (so_far, start) -> struct(

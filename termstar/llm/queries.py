@@ -1,6 +1,6 @@
 """Each corpus operator on its whole table, with the settings used in production.
 
-A folder holds ``documents``, ``pages`` and ``benchmark`` as Parquet tables.
+A folder holds ``documents``, ``pages``, ``benchmark`` and perhaps ``labels`` as Parquet tables.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from termstar.llm.near_duplicates import near_duplicate_classes
 from termstar.llm.sharding import shuffle_into_shards
 from termstar.llm.substring_dedup import remove_repeats
 from termstar.llm.token_counts import count_tokens
+from termstar.sources.files import Files
 
 RECIPE = Recipe(weights=(3, 1, 2), total=1.5, max_epochs=2)
 SHARDS = 24
@@ -33,6 +34,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def quality_ledger(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
+    """The documents' ledger. If the folder has ``labels``, the insults they teach count too."""
+    learned = []
+    if Files(spark, folder).exists(f"{folder}/labels.parquet"):
+        learned = quality_rules.learn_insults(documents, read_table(spark, folder, "labels"))
+    return quality_rules.build_ledger(documents, more_insults=learned)
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix takes of each document, repeats counted."""
     return allot_words(read_table(spark, folder, "documents"), RECIPE)
@@ -109,7 +118,7 @@ def shard_assignments(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's base measurements, its failure bits and the standard policy's verdict."""
-    ledger = quality_rules.build_ledger(read_table(spark, folder, "documents"))
+    ledger = quality_ledger(spark, read_table(spark, folder, "documents"), folder)
     return quality_rules.apply_policy(ledger).select(
         "doc_id",
         "n_words",

@@ -80,6 +80,20 @@ def test_quality_verdicts_agree_with_the_labels(spark, folder):
     assert kept[1] > 0.99 and kept[0] < 0.05
 
 
+def test_insults_are_learned_from_the_labels(spark, tmp_path):
+    # The insults are made up for the test. Documents from 100 on have no label.
+    rng, folder = random.Random(11), str(tmp_path)
+    insults = [["Zörgle,", "blurfé!"] * (number % 10 == 0) for number in range(120)]
+    rows = [(n, " ".join(["the", *prose(rng, 80), "the", *bad])) for n, bad in enumerate(insults)]
+    labels = [(number, int(number % 10 == 0)) for number in range(100)] + [(None, 1), (110, None)]
+    documents = table(spark, "doc_id long, text string", rows)
+    documents.write.parquet(f"{folder}/documents.parquet")
+    table(spark, "doc_id long, toxic int", labels).write.parquet(f"{folder}/labels.parquet")
+    clean = [number for number in range(120) if number % 10]
+    assert values(queries.quality_verdicts(spark, folder).where("kept"), "doc_id") == clean
+    assert values(corpus_pipeline.filter_by_quality(spark, documents, folder), "doc_id") == clean
+
+
 def run_pipeline(spark, folder, rows: list[tuple], item: str):
     documents = with_clashes(table(spark, DOCUMENTS, rows), "doc_key size document")
     documents.write.parquet(f"{folder}/documents.parquet")
