@@ -26,6 +26,11 @@ def split_fields(line: Column) -> Column:
     )
 
 
+def is_well_formed(line: Column) -> Column:
+    """Whether all of the line's fields are bare or properly quoted."""
+    return line.rlike(_WELL_FORMED_LINE)
+
+
 def ends_inside_quotes(line: Column) -> Column:
     """Whether the line is well formed but for a last field whose quotes are still open."""
     return line.rlike(_UNFINISHED_LINE)

@@ -7,14 +7,14 @@ then says which answer holds for each.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termstar.functions.csv_fields import ends_inside_quotes
+from termstar.functions.csv_fields import ends_inside_quotes, is_well_formed
 from termstar.operators.joins import look_up
 from termstar.sources.scratch import Scratch
 
-# A quote that stays open for longer than this is taken for a stray one.
+# A quote is taken for a stray one if its record would be longer than this and malformed as well.
 MAX_RECORD_BYTES = 64 << 20
 
 _IN_BLOCK = "OVER (PARTITION BY file_name, line_no.block ORDER BY line_no.position)"
@@ -24,8 +24,9 @@ _RECORD = ["file_name", "first_no"]
 def join_continued_lines(lines: DataFrame, scratch: Scratch) -> DataFrame:
     """The lines, with those of one record as one. They must be cut at line feeds only.
 
-    If a quote is never closed, its lines stay apart: the first is then malformed, and the others
-    are read on their own.
+    A properly quoted record is joined whatever its size, so it must fit in one task. If a quote is
+    never closed, or is a stray one, its lines stay apart: the first is then malformed, and the
+    others are read on their own.
     """
     guessed = scratch.keep(_for_both_entries(lines))
     entries = scratch.keep(_block_entries(guessed))
@@ -37,8 +38,9 @@ def join_continued_lines(lines: DataFrame, scratch: Scratch) -> DataFrame:
         "coalesce(after[entry.inside].first_no, entry.first_no) AS first_no",
     )
     is_alone = F.expr("first_no = line_no AND NOT continues")
-    is_whole = f"NOT every(continues) AND sum(octet_length(line_text) + 1) <= {MAX_RECORD_BYTES}"
-    spans = placed.where(~is_alone).groupBy(_RECORD).agg(F.expr(f"{is_whole} AS is_whole"))
+    is_short = F.expr(f"sum(octet_length(line_text) + 1) <= {MAX_RECORD_BYTES}")
+    is_whole = ~F.every("continues") & (F.every(_fits_its_record()) | is_short)
+    spans = placed.where(~is_alone).groupBy(_RECORD).agg(is_whole.alias("is_whole"))
     in_order = "sort_array(collect_list(struct(line_no, line_text))).line_text"
     joined = (
         look_up(placed.where(~is_alone), spans, _RECORD)
@@ -50,6 +52,13 @@ def join_continued_lines(lines: DataFrame, scratch: Scratch) -> DataFrame:
     )
 
 
+def _fits_its_record() -> Column:
+    """Whether a line of a longer record is properly quoted. All but the first begin in quotes."""
+    reopened = F.expr("""if(line_no = first_no, line_text, concat('"', line_text))""")
+    closes = is_well_formed(F.regexp_replace(reopened, r"\r\z", ""))
+    return F.when(F.col("continues"), ends_inside_quotes(reopened)).otherwise(closes)
+
+
 def _for_both_entries(lines: DataFrame) -> DataFrame:
     """Add the state ``after`` each line, if its block begins outside (0) and inside (1) quotes.
 

@@ -24,6 +24,7 @@ from termstar.plans.ingest import (
 )
 from termstar.plans.normalised import RejectedRowsError
 from termstar.plans.warehouse import load_warehouse_from_csv
+from termstar.sources import csv_multiline
 from termstar.sources.csv_delivery import read_delivery
 from termstar.sources.csv_layout import SKIPPED_FILES
 from termstar.sources.store import TableStore
@@ -217,3 +218,14 @@ def test_stray_and_unclosed_quotes_spoil_only_their_own_line(spark, delivery, st
     assert values(snapshot.read(ingested(STUDENTS)), "last_name") == ["Fine", "two\nlines"]
     set_aside = snapshot.read(malformed_of(STUDENTS))
     assert values(set_aside, "line_text") == ['1,O"Neil', '3,"never closed']
+
+
+def test_size_alone_does_not_make_a_quote_stray(spark, delivery, store, monkeypatch):
+    monkeypatch.setattr(csv_multiline, "MAX_RECORD_BYTES", 100)
+    long, after = "start\n" + "7,Inner\n" * 50 + "end", "3,Fine\r\n" * 50
+    text = f'student_id,last_name\r\n1,"{long}"\r\n2,"stray\r\n{after}4,O"Neil\r\n'
+    lines = read_delivery(spark, write_files(delivery, {"students.csv": text}), multiline=True)
+    snapshot = ingest_delivery(store, lines)
+    records = bag(snapshot.read(ingested(STUDENTS)), "student_id", "last_name")
+    assert records == {(1, long): 1, (3, "Fine"): 50}
+    assert values(snapshot.read(malformed_of(STUDENTS)), "line_text") == ['2,"stray', '4,O"Neil']
