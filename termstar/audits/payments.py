@@ -11,6 +11,7 @@ from termstar import matching
 from termstar.functions.money import times, total
 from termstar.operators.frames import union_all
 from termstar.operators.joins import look_up
+from termstar.operators.sizing import subtotals, tasks_for
 from termstar.sources.extracts import Records
 from termstar.tables import ACCOUNT, ENROLMENTS, PAYMENTS
 
@@ -81,18 +82,27 @@ def revenue_reconciliation(records: Records) -> DataFrame:
 def repeated_charge_runs(records: Records, gap_days: int = REPEAT_GAP_DAYS) -> DataFrame:
     """Runs of equal charges on one account, each within ``gap_days`` of the one before.
 
-    Charges are counted per day first, so the calendar bounds the length of a window.
+    Charges are counted per day first, which keeps the window of a busy account short. Lone charges,
+    which are nearly all, leave before the runs are totalled.
     """
     charge = [*ACCOUNT, "amount"]
-    days = (
-        records.payments.where("amount > 0")
-        .groupBy(*charge, "payment_date")
-        .agg(F.count("*").alias("payments"), F.min("payment_id").alias("lowest_id"))
+    tasks = tasks_for(records.source.payments)
+    days = subtotals(
+        records.payments.where("amount > 0"),
+        [*charge, "payment_date"],
+        PAYMENTS.key,
+        tasks,
+        F.count("*").alias("payments"),
+        F.min("payment_id").alias("lowest_id"),
     )
     in_order = Window.partitionBy(*charge).orderBy("payment_date")
     pause = F.datediff("payment_date", F.lag("payment_date").over(in_order))
+    next_pause = F.datediff(F.lead("payment_date").over(in_order), "payment_date")
+    in_run = (F.col("payments") > 1) | (F.least(pause, next_pause) <= gap_days)
     runs = (
-        days.withColumn("starts_run", pause > gap_days)
+        days.repartition(tasks, *charge)
+        .withColumns({"starts_run": pause > gap_days, "in_run": in_run})
+        .where("in_run")
         .withColumn("run", F.count_if("starts_run").over(in_order))
         .groupBy(*charge, "run")
         .agg(

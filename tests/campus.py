@@ -57,3 +57,18 @@ LATER = {
 def first_with(**added: list[tuple]) -> dict[str, list[tuple]]:
     """The first extract with further rows in some tables."""
     return {name: [*rows, *added.get(name, [])] for name, rows in FIRST.items()}
+
+
+def crowded(students: int) -> dict[str, list[tuple]]:
+    """An extract in which each student takes three courses, one a year, and pays for each once."""
+    bookings = [
+        (3 * student + year, student, 50 + year, f"202{year}-03-01")
+        for student in range(students)
+        for year in range(3)
+    ]
+    return {
+        "students": [(student, *STUDENTS[0][1:]) for student in range(students)],
+        "courses": COURSES,
+        "enrolments": [(*booking, f"{booking[3][:4]}S1", "ACTIVE") for booking in bookings],
+        "payments": [(*booking, "10.00", "CARD") for booking in bookings],
+    }

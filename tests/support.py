@@ -141,7 +141,18 @@ def largest_task_share(rows: DataFrame) -> float:
 
 
 def rows_scanned(spark: SparkSession, folder: Path, job: Callable[[], object]) -> int:
-    """The rows that a job reads from files, by an event log that is written to a new folder."""
+    """The rows that a job reads from files."""
+    return sum(task["Input Metrics"]["Records Read"] for task in task_metrics(spark, folder, job))
+
+
+def rows_shuffled(spark: SparkSession, folder: Path, job: Callable[[], object]) -> int:
+    """The rows that a job writes to all of its shuffles."""
+    tasks = task_metrics(spark, folder, job)
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+
+def task_metrics(spark: SparkSession, folder: Path, job: Callable[[], object]) -> list[dict]:
+    """The metrics of a job's tasks, by an event log that is written to a new folder."""
     folder.mkdir()
     jvm, context = spark.sparkContext._jvm, spark.sparkContext._jsc.sc()
     plain = context.getConf()
@@ -161,4 +172,4 @@ def rows_scanned(spark: SparkSession, folder: Path, job: Callable[[], object]) -
         log.stop()
     with open(folder / "events", encoding="utf-8") as events:
         tasks = [json.loads(event).get("Task Metrics") for event in events]
-    return sum(task["Input Metrics"]["Records Read"] for task in tasks if task)
+    return [task for task in tasks if task]
