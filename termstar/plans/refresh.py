@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from termstar.operators.changes import absent_rows
 from termstar.operators.frames import union_all, union_labelled
 from termstar.operators.joins import key_ranges, look_up, sharing_keys
+from termstar.operators.key_filter import key_filter, split_by_filter
 from termstar.plans.dimensions import extend_dimensions, with_next_keys
 from termstar.plans.facts import keyed_fact_rows
 from termstar.plans.ingest import malformed_of, stage_delivery, staged_delivery
@@ -230,9 +231,11 @@ def _redo_accounts(draft: Draft, changes: Mapping[Table, DataFrame], scratch: Sc
     touched = (changes[table].selectExpr("inline(array(old, new))") for table in CHILD_TABLES)
     accounts = scratch.keep(union_all(touched).select(*ACCOUNT).dropna().distinct())
     students = key_ranges(accounts, STUDENTS.key)
+    account_filter = scratch.keep(key_filter(accounts, ACCOUNT))
 
     def of_accounts(table: Table) -> DataFrame:
-        return scratch.keep(sharing_keys(draft.read(table).where(students), accounts, ACCOUNT))
+        likely, _ = split_by_filter(draft.read(table).where(students), account_filter, ACCOUNT)
+        return scratch.keep(sharing_keys(likely, accounts, ACCOUNT))
 
     affected = side_by_side(draft.spark, of_accounts, [*CHILD_TABLES, fact])
     wanted = keyed_fact_rows(draft, Records(affected.__getitem__), students)

@@ -79,6 +79,11 @@ def test_the_number_of_files_follows_the_size(spark, store, tmp_path, rows, fewe
     assert fewest <= len(list(tmp_path.rglob("*.parquet"))) <= most
 
 
+def test_a_write_leaves_the_session_as_it_was(spark, store):
+    side_by_side(spark, lambda n: publish(TableStore.temporary(spark), BY_YEAR, n), [11, 21])
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
 def test_only_folders_written_through_the_same_store_are_ever_deleted(spark, store):
     earlier_run = publish(TableStore(spark, store.root), PLAIN, 1)
     this_run = publish(store, PLAIN, 2, change="replace")
