@@ -10,6 +10,7 @@ from termstar.functions.money import total
 from termstar.operators.frames import union_all
 from termstar.operators.joins import look_up
 from termstar.operators.numbering import rank_descending
+from termstar.operators.sizing import subtotals, tasks_for
 from termstar.sources.extracts import Records
 from termstar.sources.scratch import Scratch
 from termstar.tables import TOTAL
@@ -52,16 +53,42 @@ def department_rollup(records: Records) -> DataFrame:
     """Enrolments, students and revenue by department, level and semester, with subtotals.
 
     ``depth`` is the number of columns grouped by, which tells a subtotal from a null department.
+
+    A student's rows are sorted by the three columns, and the student counts at their first row in
+    each group. So the counts are plain sums, and no task holds the students of a group.
     """
+    groups = ["department", "level", "semester"]
+    tasks = tasks_for(records.source.enrolments)
     courses = records.courses.select("course_id", "department", "level")
+    studied = subtotals(
+        look_up(matching.enrolment_totals(records), courses, ["course_id"]),
+        ["student_id", *groups],
+        "enrolment_id",
+        tasks,
+        F.count("*").alias("enrolments"),
+        F.sum("payment_amount").alias("revenue"),
+    )
+    in_order = Window.partitionBy("student_id").orderBy(*groups)
+    first_from = F.when(F.row_number().over(in_order) == 1, 0)
+    for depth, name in enumerate(groups, start=1):
+        first_from = first_from.when(~F.lag(name).over(in_order).eqNullSafe(F.col(name)), depth)
+    students = [F.expr(f"sum(if(first_from <= {n}, visits, 0))") for n in range(len(groups) + 1)]
+    grouped_by = F.expr(f"{len(groups)} - bit_count(grouping_id())")
     return (
-        look_up(matching.enrolment_totals(records), courses, ["course_id"])
-        .rollup("department", "level", "semester")
+        studied.repartition(tasks, "student_id")
+        .withColumn("first_from", first_from)
+        .groupBy(*groups, "first_from")
+        .agg(
+            F.count("*").alias("visits"),
+            F.sum("enrolments").alias("enrolments"),
+            F.sum("revenue").alias("revenue"),
+        )
+        .rollup(*groups)
         .agg(
-            F.expr("3 - bit_count(grouping_id()) AS depth"),
-            F.count("*").alias("enrolments"),
-            F.count_distinct("student_id").alias("students"),
-            total("payment_amount").alias("total_revenue"),
+            grouped_by.alias("depth"),
+            F.sum("enrolments").alias("enrolments"),
+            F.get(F.array(students), grouped_by).alias("students"),
+            total("revenue").alias("total_revenue"),
         )
         .select(
             "depth", "department", "level", "semester", "enrolments", "students", "total_revenue"

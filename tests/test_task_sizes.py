@@ -25,3 +25,16 @@ def test_charge_runs_are_found_in_tasks_of_bounded_size(spark, tmp_path):
     runs = query(spark, folder)
     assert_meets_definition(query, folder, runs.toArrow())
     assert largest_task_share(runs) < 0.1
+
+
+def test_the_rollup_counts_students_in_tasks_of_bounded_size(spark, tmp_path):
+    tables, query = campus.crowded(1_000), QUERIES["department_revenue_rollup"]
+    tables["enrolments"] += [
+        (10_000 + n, n % 2, 53, "2020-03-01", f"202{n % 3}S1", "ACTIVE") for n in range(30)
+    ]
+    folder, results = write_extracts(tmp_path, tables), []
+    rollup = query(spark, folder)
+    tasks = task_metrics(spark, tmp_path / "log", lambda: results.append(rollup.toArrow()))
+    assert_meets_definition(query, folder, *results)
+    most_sent = max(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+    assert most_sent <= len(tables["enrolments"])
