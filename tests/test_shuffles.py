@@ -31,3 +31,9 @@ def test_an_exchange_shuffles_only_suspect_rows(spark, store, shuffled, monkeypa
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert shuffled(lambda: merging.exchange_rows(draft, table, outdated, fresh)) < most
     assert values(draft.read(table), "id") == list(range(10, ROWS + 5))
+
+
+def test_a_load_shuffles_each_payment_once(spark, store, shuffled):
+    extract = support.raw_extract(spark, CROWD)
+    assert shuffled(lambda: normalised.load_normalised(store, extract, [PAYMENTS])) < 2 * ROWS
+    assert values(store.current().read(PAYMENTS), "payment_id") == list(range(ROWS))
