@@ -37,3 +37,10 @@ def test_a_load_shuffles_each_payment_once(spark, store, shuffled):
     extract = support.raw_extract(spark, CROWD)
     assert shuffled(lambda: normalised.load_normalised(store, extract, [PAYMENTS])) < 2 * ROWS
     assert values(store.current().read(PAYMENTS), "payment_id") == list(range(ROWS))
+
+
+def test_the_numbered_fact_is_stored_without_a_shuffle(spark, store, shuffled):
+    warehouse.load_warehouse(store, support.raw_extract(spark, CROWD))
+    draft = store.draft()
+    assert shuffled(lambda: facts.rebuild_fact(draft, draft.records())) < ROWS / 10
+    assert values(draft.read(FACT_ENROLMENTS), FACT_ENROLMENTS.key) == list(range(1, ROWS + 1))
