@@ -9,6 +9,7 @@ from termstar.functions.calendar import semester_index
 from termstar.operators.cooccurrence import count_together
 from termstar.operators.joins import look_up
 from termstar.operators.numbering import sequence_within
+from termstar.operators.sizing import subtotals, tasks_for
 from termstar.sources.extracts import Records
 from termstar.sources.scratch import Scratch
 from termstar.tables import ACCOUNT
@@ -40,9 +41,13 @@ def course_popularity(records: Records) -> DataFrame:
 
 def credit_load(records: Records) -> DataFrame:
     """Each student's different courses and credit points per semester, with a running total."""
-    taken = records.enrolments.select("student_id", "semester", "course_id").distinct()
+    tasks = tasks_for(records.source.enrolments)
+    points = records.courses.select("course_id", "credit_points")
+    booked = look_up(records.enrolments, points, ["course_id"])
     semesters = (
-        look_up(taken, records.courses.select("course_id", "credit_points"), ["course_id"])
+        subtotals(booked, [*ACCOUNT, "semester", "credit_points"], "enrolment_id", tasks)
+        .repartition(tasks, "student_id")
+        .distinct()
         .groupBy("student_id", "semester")
         .agg(
             F.expr("count(*) AS courses"),

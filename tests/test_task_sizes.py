@@ -38,3 +38,12 @@ def test_the_rollup_counts_students_in_tasks_of_bounded_size(spark, tmp_path):
     assert_meets_definition(query, folder, *results)
     most_sent = max(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
     assert most_sent <= len(tables["enrolments"])
+
+
+def test_credit_loads_are_totalled_in_tasks_of_bounded_size(spark, tmp_path):
+    tables, query = campus.crowded(1_000), QUERIES["student_credit_load"]
+    tables["enrolments"] += [(10_000 + n, *tables["enrolments"][0][1:]) for n in range(300)]
+    folder = write_extracts(tmp_path, tables)
+    loads = query(spark, folder)
+    assert_meets_definition(query, folder, loads.toArrow())
+    assert largest_task_share(loads) < 0.1
