@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from termstar.sources.scratch import Scratch
+from termstar.sources.scratch import COMPRESSION, Scratch
 from termstar.streaming.arrivals import GENERATION
 from termstar.tables import Table
 
@@ -41,7 +41,7 @@ def stage_rows(landing: Landing, rows: DataFrame, together: str | None = None) -
     """Deal rows out to deliveries in turn, or so that those equal in ``together`` share one."""
     lot = F.xxhash64(together) if together else F.monotonically_increasing_id()
     dealt = rows.withColumn(_DELIVERY, _delivery_of(lot))
-    dealt.write.partitionBy(_DELIVERY).parquet(landing.waiting)
+    dealt.write.options(**COMPRESSION).partitionBy(_DELIVERY).parquet(landing.waiting)
 
 
 def stage_csv_files(landing: Landing, lines: DataFrame) -> None:

@@ -93,7 +93,7 @@ def start_fact(
         if len(draft.folders(UNPAID_CHANGES)) + 1 >= store.compact_after:
             draft.replace(UNPAID_CHANGES, _unpaid_rows(draft))
         changes = union_labelled("change", {1: _new_rows(events), -1: _ended_rows(events)})
-        draft.append_split(PAID_ROWS, UNPAID_CHANGES, changes, "payment_id IS NULL")
+        draft.append_split(PAID_ROWS, UNPAID_CHANGES, changes, "payment_id IS NULL", arranged=True)
 
     sound = sound_rows(enrolments, ENROLMENTS).unionByName(
         sound_rows(payments, PAYMENTS), allowMissingColumns=True
@@ -138,7 +138,8 @@ def _new_rows(events: DataFrame) -> DataFrame:
 def _ended_rows(events: DataFrame) -> DataFrame:
     """The unpaid rows of the old enrolments that a new payment is the first to match."""
     last_days = (
-        events.groupBy(*ACCOUNT)
+        events.where("payment_id IS NOT NULL")
+        .groupBy(*ACCOUNT)
         .agg(
             F.expr("max(payment_date) FILTER (WHERE NOT is_new) AS paid_before"),
             F.expr("max(payment_date) FILTER (WHERE is_new) AS paid_now"),

@@ -44,3 +44,11 @@ def test_the_numbered_fact_is_stored_without_a_shuffle(spark, store, shuffled):
     draft = store.draft()
     assert shuffled(lambda: facts.rebuild_fact(draft, draft.records())) < ROWS / 10
     assert values(draft.read(FACT_ENROLMENTS), FACT_ENROLMENTS.key) == list(range(1, ROWS + 1))
+
+
+def test_streamed_pairs_are_stored_without_a_further_shuffle(store, tmp_path, shuffled):
+    for name in ("enrolments", "payments"):
+        support.write_rows(tmp_path / "in" / name / "0.parquet", name, CROWD[name])
+    feed = jobs.Feed(str(tmp_path / "in"), store)
+    assert shuffled(lambda: jobs.JOBS["fact"](feed).awaitTermination()) < 3.5 * ROWS
+    assert values(star.streamed_fact(store.current()), "payment_id") == list(range(ROWS))
