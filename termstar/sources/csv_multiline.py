@@ -17,7 +17,8 @@ from termstar.sources.scratch import Scratch
 # A quote is taken for a stray one if its record would be longer than this and malformed as well.
 MAX_RECORD_BYTES = 64 << 20
 
-_IN_BLOCK = "OVER (PARTITION BY file_name, line_no.block ORDER BY line_no.position)"
+# Windows share one shuffle and one sort only if they name plain columns, not fields of a struct.
+_IN_BLOCK = "OVER (PARTITION BY file_name, block ORDER BY position)"
 _RECORD = ["file_name", "first_no"]
 
 
@@ -70,7 +71,7 @@ def _for_both_entries(lines: DataFrame) -> DataFrame:
     flips = F.expr(is_odd) & ends_inside_quotes(F.col("line_text"))
     resets = f"if({is_odd} AND NOT flips, flipped, NULL)"
     counted = (
-        lines.withColumn("flips", flips)
+        lines.select("*", "line_no.block", "line_no.position", flips.alias("flips"))
         .withColumn("flipped", F.expr(f"count_if(flips) {_IN_BLOCK}"))
         .withColumn("reset_at", F.expr(f"max({resets}) {_IN_BLOCK}"))
     )
@@ -81,7 +82,7 @@ def _for_both_entries(lines: DataFrame) -> DataFrame:
         first_no = f"max(if(starts_{entry}, line_no, NULL)) {_IN_BLOCK}"
         states.append(f"struct({inside} AS inside, {first_no} AS first_no)")
     return counted.withColumns(starts).selectExpr(
-        *lines.columns, "line_no.block", f"array({', '.join(states)}) AS after"
+        *lines.columns, "block", f"array({', '.join(states)}) AS after"
     )
 
 

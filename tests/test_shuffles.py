@@ -46,6 +46,13 @@ def test_the_numbered_fact_is_stored_without_a_shuffle(spark, store, shuffled):
     assert values(draft.read(FACT_ENROLMENTS), FACT_ENROLMENTS.key) == list(range(1, ROWS + 1))
 
 
+def test_lines_are_shuffled_once_to_find_their_records(spark, tmp_path, shuffled):
+    location = support.write_csv_delivery(tmp_path / "in", CROWD)
+    delivery = read_delivery(spark, location, multiline=True)
+    assert shuffled(lambda: delivery.payments) < 1.1 * ROWS
+    assert delivery.payments.count() == ROWS + 1
+
+
 def test_streamed_pairs_are_stored_without_a_further_shuffle(store, tmp_path, shuffled):
     for name in ("enrolments", "payments"):
         support.write_rows(tmp_path / "in" / name / "0.parquet", name, CROWD[name])
