@@ -74,7 +74,7 @@ def stage_delivery(draft: Draft, location: str, options: LoadOptions) -> None:
         draft.clear(malformed)
         with Scratch(draft.spark) as scratch:
             parsed = parse_lines(delivery[table], table, scratch)
-            draft.append_split(records, malformed, parsed, "malformed")
+            draft.append_split(records, malformed, parsed, "malformed", arranged=True)
 
     def split(table: Table) -> tuple[DataFrame, DataFrame]:
         set_aside = draft.read(malformed_of(table)).withColumn("reason", F.lit("malformed"))

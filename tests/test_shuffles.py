@@ -53,6 +53,12 @@ def test_lines_are_shuffled_once_to_find_their_records(spark, tmp_path, shuffled
     assert delivery.payments.count() == ROWS + 1
 
 
+def test_a_delivery_is_staged_without_shuffling_its_records(store, tmp_path, shuffled):
+    draft, location = store.draft(), support.write_csv_delivery(tmp_path / "in", CROWD)
+    assert shuffled(lambda: ingest.stage_delivery(draft, location, normalised.LoadOptions())) < 100
+    assert ingest.staged_delivery(draft).payments.count() == ROWS
+
+
 def test_streamed_pairs_are_stored_without_a_further_shuffle(store, tmp_path, shuffled):
     for name in ("enrolments", "payments"):
         support.write_rows(tmp_path / "in" / name / "0.parquet", name, CROWD[name])
