@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from termstar.models.pathways import transitions
 from termstar.operators.frames import union_all
 from termstar.operators.joins import look_up
+from termstar.operators.sizing import tasks_for
 from termstar.reports.study import timetables
 from termstar.sources.extracts import Records
 from termstar.sources.scratch import Scratch
@@ -24,6 +25,9 @@ RULE_PRIOR_STUDENTS = 20
 # What a course that every student took would add to a score. It is less than any rule.
 POPULARITY_WEIGHT = 0.02
 
+# About this many courses are scored for each timetable. It sizes the tasks, never the result.
+_CANDIDATES_PER_TIMETABLE = 10
+
 
 def recommendations(records: Records, semester: str, scratch: Scratch) -> DataFrame:
     """Five courses that each student hasn't taken, from what was taken before ``semester``.
@@ -34,13 +38,18 @@ def recommendations(records: Records, semester: str, scratch: Scratch) -> DataFr
     most popular that the student hasn't taken, and those are always considered.
     """
     schedules = scratch.keep(timetables(records.enrolments.where(F.col("semester") < semester)))
-    catalogue = scratch.keep(_popularity(records.courses, schedules))
+    tasks = tasks_for(schedules, _CANDIDATES_PER_TIMETABLE)
+    students = (
+        schedules.repartition(tasks, "student_id")
+        .groupBy("student_id")
+        .agg(
+            F.expr("array_distinct(flatten(collect_list(courses))) AS taken"),
+            F.expr("max_by(courses, semester) AS latest"),
+        )
+    )
+    catalogue = scratch.keep(_popularity(records.courses, students))
     pointers = scratch.keep(_pointers(transitions(schedules), catalogue))
 
-    students = schedules.groupBy("student_id").agg(
-        F.expr("array_distinct(flatten(collect_list(courses))) AS taken"),
-        F.expr("max_by(courses, semester) AS latest"),
-    )
     latest_courses = "transform(latest, course -> struct(false AS by_place, course AS cue))"
     places = f"sequence(1L, size(taken) + {SUGGESTIONS})"
     top_places = f"transform({places}, place -> struct(true AS by_place, place AS cue))"
@@ -59,12 +68,12 @@ def recommendations(records: Records, semester: str, scratch: Scratch) -> DataFr
     )
 
 
-def _popularity(courses: DataFrame, schedules: DataFrame) -> DataFrame:
+def _popularity(courses: DataFrame, students: DataFrame) -> DataFrame:
     """One row per catalogue course with its ``students``, ``place`` and ``popularity`` score."""
     takers = (
-        schedules.select("student_id", F.explode("courses").alias("course_id"))
+        students.select(F.explode("taken").alias("course_id"))
         .groupBy("course_id")
-        .agg(F.count_distinct("student_id").alias("students"))
+        .agg(F.count("*").alias("students"))
     )
     most_first = Window.orderBy(F.desc("students"), "course_id")
     share = F.col("students") / (F.first("students").over(most_first) + 1)

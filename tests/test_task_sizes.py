@@ -47,3 +47,10 @@ def test_credit_loads_are_totalled_in_tasks_of_bounded_size(spark, tmp_path):
     loads = query(spark, folder)
     assert_meets_definition(query, folder, loads.toArrow())
     assert largest_task_share(loads) < 0.1
+
+
+def test_courses_are_scored_in_tasks_of_bounded_size(spark, tmp_path):
+    folder = write_extracts(tmp_path, campus.crowded(200))
+    suggested = QUERIES["course_recommendations"](spark, folder)
+    assert sorted(map(tuple, suggested.collect())) == [(n, 1, 53, 0.0) for n in range(200)]
+    assert largest_task_share(suggested) < 0.1
