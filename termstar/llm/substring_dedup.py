@@ -4,6 +4,10 @@ Every window's hash is shuffled to one of many buckets, each of which finds the
 per hash. Later occurrences go back to their documents and merge into maximal intervals. Both ways,
 windows travel in packed parcels, not as a row each.
 
+The windows take several times the space of the compressed texts, and more as the buckets multiply
+and the parcels shrink. So they are split by hash into shares that are shuffled one after the other.
+Each share costs a scan of the texts and leaves only its later occurrences on disk.
+
 A task first settles the repeats among its own texts, so a passage that is everywhere reaches its
 bucket once per batch. The bucket comes from a second hash, and buckets grow in number with the
 corpus. The chance of a false match thus stays near 10^-13 per window at any size.
@@ -15,8 +19,8 @@ place in the order: it stays whole and removes nothing. No documents give no row
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Iterable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -47,11 +51,19 @@ WINDOW_WORDS = 13
 _BATCH_BYTES = 3 << 20
 _BUCKET_BYTES = 4 << 20
 
+# Equal windows fall into the same share, and only one share is on disk at a time.
+_SHARES = 3
+
+# Windows that a task gathers before it packs them, and later occurrences that make one bucket.
+_GATHERED_WINDOWS = 1 << 19
+
 # Where a window is. The variant tells apart different texts that share an id, and is otherwise 0.
 _PLACE = np.dtype([("doc_id", "<i8"), ("variant", "<i4"), ("start", "<i4")])
 
 _PARCEL = "bucket long, places binary"
-_INTERVALS = "doc_id long, variant int, removed array<struct<start: int, end: int>>"
+_OCCURRENCE = "doc_id long, variant int, start int"
+_INTERVALS = "doc_id long, variant int, starts array<int>, ends array<int>"
+_REMOVED = "array<struct<start: int, end: int>>"
 
 # Stands for the hash of a window that is already known to be a repeat.
 _SETTLED = np.uint64(0)
@@ -68,7 +80,9 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFram
         raise ValueError("a window must have at least one word")
     workspace = Workspace(documents.sparkSession)
     keyed = _with_variants(documents, workspace)
-    intervals = workspace.keep(_removal_intervals(keyed.where("doc_id IS NOT NULL"), window))
+    with Workspace(documents.sparkSession) as interim:
+        repeats = _repeated_windows(keyed.where("doc_id IS NOT NULL"), window, interim)
+        intervals = broadcast_if_small(workspace.keep(_removal_intervals(repeats, window)))
     gaps = """zip_with(concat(array(0), removed.end), concat(removed.start, array(size(words))),
         (start, end) -> slice(words, start + 1, end - start))"""
     cut = (
@@ -76,7 +90,7 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFram
         .select(
             "document",
             words("document.text").alias("words"),
-            F.expr("coalesce(removed, array()) AS removed"),
+            F.expr("coalesce(arrays_zip(starts, ends), array())").cast(_REMOVED).alias("removed"),
         )
         .selectExpr(
             "document",
@@ -100,33 +114,36 @@ def _with_variants(documents: DataFrame, workspace: Workspace) -> DataFrame:
     )
 
 
-def _removal_intervals(keyed: DataFrame, window: int) -> DataFrame:
+def _repeated_windows(keyed: DataFrame, window: int, workspace: Workspace) -> DataFrame:
+    """The stored places of all windows that a document with a smaller id holds too."""
     texts = keyed.select("doc_id", "variant", or_empty("document.text").alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(size // _BUCKET_BYTES, 2 * shuffle_partitions(keyed.sparkSession))
-    hash_windows = partial(_hash_windows, window=window, buckets=buckets)
+    buckets = max(size // _SHARES // _BUCKET_BYTES, 2 * shuffle_partitions(keyed.sparkSession))
+
+    def in_share(share: int) -> DataFrame:
+        hash_windows = partial(_hash_windows, window=window, share=share, buckets=buckets)
+        parcels = texts.mapInArrow(hash_windows, f"{_PARCEL}, hashes binary").groupBy("bucket")
+        return workspace.keep(parcels.applyInArrow(_later_occurrences, _OCCURRENCE))
+
+    return reduce(DataFrame.union, map(in_share, range(_SHARES)))
+
+
+def _removal_intervals(repeats: DataFrame, window: int) -> DataFrame:
+    fewest = 2 * shuffle_partitions(repeats.sparkSession)
+    buckets = max(repeats.count() // _GATHERED_WINDOWS, fewest)
     return (
-        texts.mapInArrow(hash_windows, f"{_PARCEL}, hashes binary")
-        .groupBy("bucket")
-        .applyInArrow(lambda parcels: _later_occurrences(parcels, buckets), _PARCEL)
+        repeats.mapInArrow(partial(_pack_by_document, buckets=buckets), _PARCEL)
         .groupBy("bucket")
         .applyInArrow(lambda parcels: _merge_into_intervals(parcels, window), _INTERVALS)
     )
 
 
 def _hash_windows(
-    batches: Iterator[pa.RecordBatch], window: int, buckets: int
+    batches: Iterator[pa.RecordBatch], window: int, share: int, buckets: int
 ) -> Iterator[pa.RecordBatch]:
-    """The windows of each batch's distinct rows, in parcels by hash."""
-    for batch in by_bytes(batches, _BATCH_BYTES):
-        ids = np.column_stack([batch["doc_id"], batch["variant"]])
-        ids, rows = np.unique(ids, axis=0, return_index=True)
-        word_hashes, counts = hash_words(batch["text"].take(rows))
-        starts, windows = window_starts(counts, window)
-        places = np.empty(len(starts), _PLACE)
-        places["doc_id"], places["variant"] = (np.repeat(part, windows) for part in ids.T)
-        places["start"] = places_in_runs(windows)
-        hashes, routes = (rolling_hashes(word_hashes, starts, window, base) for base in MULTIPLIERS)
+    """The windows of one share, in parcels by hash."""
+    parts = (_windows_in_share(batch, window, share) for batch in by_bytes(batches, _BATCH_BYTES))
+    for places, hashes, routes in _gathered(parts):
         hashes[hashes == _SETTLED] += np.uint64(1)
         settled = _follows_another(hashes, places["doc_id"])
         hashes[settled] = _SETTLED
@@ -134,11 +151,32 @@ def _hash_windows(
         yield pa.record_batch(_pack(routes, buckets, places, hashes=hashes))
 
 
-def _later_occurrences(parcels: pa.Table, buckets: int) -> pa.Table:
-    """The windows of a bucket that a document with a smaller id holds too, in parcels by id."""
+def _windows_in_share(batch: pa.RecordBatch, window: int, share: int) -> tuple[np.ndarray, ...]:
+    """The places, hashes and routes of the share's windows in the batch's distinct rows."""
+    ids = np.column_stack([batch["doc_id"], batch["variant"]])
+    ids, rows = np.unique(ids, axis=0, return_index=True)
+    word_hashes, counts = hash_words(batch["text"].take(rows))
+    starts, windows = window_starts(counts, window)
+    routes = rolling_hashes(word_hashes, starts, window, MULTIPLIERS[1])
+    chosen = np.flatnonzero(routes % np.uint64(_SHARES) == share)
+    starts, owners = starts[chosen], np.repeat(np.arange(len(ids)), windows)[chosen]
+    places = _places(*ids[owners].T, starts - offsets(counts)[owners])
+    return places, rolling_hashes(word_hashes, starts, window, MULTIPLIERS[0]), routes[chosen]
+
+
+def _later_occurrences(parcels: pa.Table) -> pa.Table:
+    """The windows of a bucket that a document with a smaller id holds too."""
     places, hashes = _unpack(parcels), np.frombuffer(_joined(parcels["hashes"]), np.uint64)
     later = places[(hashes == _SETTLED) | _follows_another(hashes, places["doc_id"])]
-    return pa.table(_pack(later["doc_id"].astype(np.uint64), buckets, later))
+    return pa.table({name: later[name] for name in _PLACE.names})
+
+
+def _pack_by_document(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """The later occurrences, in parcels by id."""
+    parts = (tuple(batch[name].to_numpy() for name in _PLACE.names) for batch in batches)
+    for doc_ids, variants, starts in _gathered(parts):
+        places = _places(doc_ids, variants, starts)
+        yield pa.record_batch(_pack(doc_ids.astype(np.uint64), buckets, places))
 
 
 def _merge_into_intervals(parcels: pa.Table, window: int) -> pa.Table:
@@ -148,10 +186,11 @@ def _merge_into_intervals(parcels: pa.Table, window: int) -> pa.Table:
     gaps_so_far = np.cumsum(np.diff(places["start"], prepend=0) > window)
     firsts = run_starts(places["doc_id"], places["variant"], gaps_so_far)
     runs, ends = places[firsts], np.maximum.reduceat(places["start"], firsts) + window
-    intervals = pa.StructArray.from_arrays([runs["start"], ends], ["start", "end"])
     texts = run_starts(runs["doc_id"], runs["variant"])
     owners = {name: runs[name][texts] for name in ("doc_id", "variant")}
-    return pa.table({**owners, "removed": as_lists(intervals, np.diff(texts, append=len(runs)))})
+    sizes = np.diff(texts, append=len(runs))
+    bounds = {"starts": as_lists(runs["start"], sizes), "ends": as_lists(ends, sizes)}
+    return pa.table({**owners, **bounds})
 
 
 def _follows_another(hashes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
@@ -164,6 +203,25 @@ def _follows_another(hashes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
     return follows
 
 
+def _places(doc_ids: np.ndarray, variants: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    places = np.empty(len(starts), _PLACE)
+    places["doc_id"], places["variant"], places["start"] = doc_ids, variants, starts
+    return places
+
+
+def _gathered(parts: Iterable[tuple[np.ndarray, ...]]) -> Iterator[list[np.ndarray]]:
+    """Join the columns of consecutive parts until they hold enough windows to fill parcels."""
+    held, count = [], 0
+    for part in parts:
+        held.append(part)
+        count += len(part[0])
+        if count >= _GATHERED_WINDOWS:
+            columns, held, count = list(map(np.concatenate, zip(*held))), [], 0
+            yield columns
+    if count:
+        yield list(map(np.concatenate, zip(*held)))
+
+
 def _pack(routes: np.ndarray, buckets: int, places: np.ndarray, **more: np.ndarray) -> dict:
     """The columns of one parcel for each bucket that the windows' ``routes`` lead to.
 

@@ -4,11 +4,13 @@ import random
 from collections import Counter
 from itertools import groupby
 
+import numpy as np
 import pytest
 
+from termstar.llm import corpus, substring_dedup
 from termstar.llm.substring_dedup import remove_repeats
 from tests.llm.support import ODD_TEXTS, documents, prose, windows_of, with_clashes, words_of
-from tests.support import values
+from tests.support import rows_shuffled, settings, task_metrics, values
 
 
 def cut_by_brute_force(rows: list[tuple], width: int) -> list[tuple]:
@@ -53,3 +55,50 @@ def test_removal_equals_brute_force(spark, width):
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "too short"), (3, "too short")]])
 def test_corpora_without_windows(spark, rows):
     assert values(remove_repeats(documents(spark, rows)), "n_removed") == [0] * len(rows)
+
+
+def with_common_passage(count: int, length: int) -> list[tuple]:
+    """Made-up texts of ``length`` words, which all end in the same 20."""
+    rng = random.Random(5)
+    passage = prose(rng, 20)
+    return [(doc_id, " ".join(prose(rng, length - 20) + passage)) for doc_id in range(count)]
+
+
+def test_only_a_share_of_the_windows_is_shuffled_at_once(spark, tmp_path, monkeypatch):
+    keep, written = corpus.Workspace.keep, []
+
+    def keep_and_measure(workspace, rows):
+        kept, log = [], tmp_path / str(len(written))
+        tasks = task_metrics(spark, log, lambda: kept.append(keep(workspace, rows)))
+        written.append(sum(t["Shuffle Write Metrics"]["Shuffle Bytes Written"] for t in tasks))
+        return kept[0]
+
+    monkeypatch.setattr(corpus.Workspace, "keep", keep_and_measure)
+    rows = with_common_passage(100, 2012)
+    cut = remove_repeats(documents(spark, rows)).collect()
+    found = [(r.doc_id, r.n_words, tuple(r.removed), r.n_removed, r.kept_text) for r in cut]
+    assert sorted(found) == cut_by_brute_force(rows, 13)
+    bytes_of_all_hashes = 100 * 2000 * 8
+    assert max(written) < bytes_of_all_hashes / 2
+
+
+@pytest.mark.parametrize("small", [True, False])
+def test_texts_are_shuffled_only_to_meet_many_intervals(spark, tmp_path, monkeypatch, small):
+    if not small:
+        monkeypatch.setattr(corpus, "BROADCAST_BYTES", 0)
+    rows, cut = with_common_passage(50, 40), []
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = remove_repeats(documents(spark, rows))
+        shuffled = rows_shuffled(spark, tmp_path / "log", lambda: cut.extend(result.collect()))
+    found = [(r.doc_id, r.n_words, tuple(r.removed), r.n_removed, r.kept_text) for r in cut]
+    assert sorted(found) == cut_by_brute_force(rows, 13)
+    assert dict(result.dtypes)["removed"] == "array<struct<start:int,end:int>>"
+    assert (shuffled == 0) == small
+
+
+def test_small_batches_are_gathered_up_to_a_bound(monkeypatch):
+    monkeypatch.setattr(substring_dedup, "_GATHERED_WINDOWS", 5)
+    parts = [(part, -part) for part in np.split(np.arange(13), [0, 3, 6, 6, 11])]
+    firsts, seconds = zip(*substring_dedup._gathered(parts))
+    assert [len(column) for column in firsts] == [6, 5, 2]
+    assert np.concatenate(firsts).tolist() == (-np.concatenate(seconds)).tolist() == list(range(13))
